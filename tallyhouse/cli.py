@@ -3,11 +3,13 @@
 import argparse
 import inspect
 import logging
+import signal
 import time
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.domain import DEFAULT_SEED
@@ -48,17 +50,29 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     started = time.monotonic()
     try:
-        args.action(open_session(f"tallyhouse {args.command}", args.master, dict(args.conf)), args)
-    except KeyboardInterrupt:
-        logger.warning("%s was interrupted", args.command)
-        return EXIT_INTERRUPTED
-    except Exception:
-        logger.exception("%s failed", args.command)
-        return EXIT_FAILED
+        spark = open_session(f"tallyhouse {args.command}", args.master, dict(args.conf))
+        # PySpark's own handler calls into the JVM, which fails if the signal came during such a call.
+        signal.signal(signal.SIGINT, signal.default_int_handler)
+        args.action(spark, args)
+    except (Exception, KeyboardInterrupt) as error:
+        return _report_failure(args.command, error)
     logger.info("%s took %.1f s", args.command, time.monotonic() - started)
     return 0
 
 
+def _report_failure(command: str, error: BaseException) -> int:
+    # An interrupt also ends the JVM, so it often arrives as the context of a lost connection.
+    cause = error
+    while cause is not None and not isinstance(cause, KeyboardInterrupt):
+        cause = cause.__context__
+    if cause is not None:
+        logger.warning("%s was interrupted", command)
+        return EXIT_INTERRUPTED
+    explains_itself = isinstance(error, AnalysisException | FileNotFoundError | ValueError)
+    logger.error("%s failed: %s", command, error, exc_info=not explains_itself)
+    return EXIT_FAILED
+
+
 def _synthesize(spark: SparkSession, args: argparse.Namespace) -> None:
     word_lists = spark.read.parquet(args.words) if args.words else invented_word_lists(spark, args.seed)
     target, settings = RawFolder(spark, args.folder, args.prefix), Settings(seed=args.seed)

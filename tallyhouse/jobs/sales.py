@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import breakdowns, lines, sales, trends
 from tallyhouse.sources.raw import DEFAULT_PREFIX, RawFolder
-
-# More rows than the calendar has months, so that no printed report is cut short.
-_ALL_ROWS = 200_000
+from tallyhouse.sources.sinks import print_report
 
 
 def sales_report_run(spark: SparkSession, folder: str, prefix: str = DEFAULT_PREFIX, **options) -> DataFrame:
@@ -17,8 +15,7 @@ def sales_report_run(spark: SparkSession, folder: str, prefix: str = DEFAULT_PRE
     reports = sales.sales_reports(orders, products, **options)
     titles = ("Top customers by revenue", "Latest daily sales by category", "Monthly revenue trend")
     for title, report in zip(titles, reports):
-        print(title)
-        report.show(_ALL_ROWS, truncate=False)
+        print_report(title, report)
     return reports.stacked()
 
 

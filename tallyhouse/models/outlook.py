@@ -1,14 +1,15 @@
 """What past buyers will do next: whether they order again, and how much they spend.
 
 Both models look at customers as they were at earlier dates, learn from what those customers did
-next, and are then applied to the customers as they are at the cutoff. They are generalized linear
-models, which Spark fits in a handful of passes over the data.
+next, and are then applied to the customers as they are at the cutoff.
 """
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ def repeat_purchase_model(
 ) -> DataFrame:
     """Each past buyer's ``probability`` of ordering within the horizon, beside whether they ``bought``."""
     snapshots = _snapshots(orders, products, cutoff, horizon_days)
-    probability = _fit(snapshots, F.col("bought").cast("double"), "binomial")
+    probability = _chance_to_buy(snapshots.where("days_back > 0"))
     return snapshots.where("days_back = 0").select("customer_id", probability.alias("probability"), "bought")
 
 
@@ -36,34 +37,28 @@ def customer_value_model(
 ) -> DataFrame:
     """Each past buyer's expected spend within the horizon, beside what they did spend.
 
-    The Poisson loss suits amounts that are mostly zero and sometimes huge, and keeps the sum of the
-    predictions in line with the sum of the amounts.
+    Most spend nothing and a few a fortune, which no single regression fits. So the chance to buy
+    and the spend of those who buy are learned apart, and multiplied.
     """
     snapshots = _snapshots(orders, products, cutoff, horizon_days)
-    spend = from_cents("later_cents")
-    predicted = _fit(snapshots, F.greatest(spend, F.lit(0.0)), "poisson")
+    training = snapshots.where("days_back > 0")
+    predicted = _chance_to_buy(training) * _spend_if_buying(training.where("bought"))
     return snapshots.where("days_back = 0").select(
-        "customer_id", predicted.alias("predicted_spend"), spend.alias("actual_spend")
+        "customer_id", predicted.alias("predicted_spend"), F.col("later_spend").alias("actual_spend")
     )
 
 
 def _features() -> dict[str, Column]:
     """Aggregates over a customer's days with orders, each of which lies ``age`` days in the past."""
     age = F.col("age")
-
-    def total(value: Column, days: int | None = None) -> Column:
-        return F.sum(F.when(age.between(1, days) if days else age >= 1, value))
-
-    measures = {
-        "recency": F.min(F.when(age >= 1, age)),
-        "tenure": F.max(age),
-        "days": total(F.lit(1)),
-        "lines": total(F.col("lines")),
-        "spend": total(from_cents("cents")),
-        **{f"days_{days}": total(F.lit(1), days) for days in _LOOKBACK_DAYS},
-        **{f"lines_{days}": total(F.col("lines"), days) for days in _LOOKBACK_DAYS},
+    spans = {"ever": age >= 1, **{str(days): age.between(1, days) for days in _LOOKBACK_DAYS}}
+    amounts = {"days": F.lit(1), "lines": F.col("lines"), "cents": F.col("cents")}
+    totals = {
+        f"{name}_{span}": F.greatest(F.sum(F.when(within, amount)), F.lit(0))
+        for name, amount in amounts.items()
+        for span, within in spans.items()
     }
-    return {name: F.log1p(F.greatest(measure, F.lit(0))) for name, measure in measures.items()}
+    return {"recency": F.min(F.when(spans["ever"], age)), "tenure": F.max(age), **totals}
 
 
 def _snapshots(orders: DataFrame, products: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
@@ -86,20 +81,42 @@ def _snapshots(orders: DataFrame, products: DataFrame, cutoff: date, horizon_day
         .agg(
             *(feature.alias(name) for name, feature in _features().items()),
             F.bool_or(later).alias("bought"),
-            F.coalesce(F.sum(F.when(later, F.col("cents"))), F.lit(0)).alias("later_cents"),
+            from_cents(F.coalesce(F.sum(F.when(later, F.col("cents"))), F.lit(0))).alias("later_spend"),
         )
-        .where("days > 0")
+        .where("days_ever > 0")
     )
 
 
-def _fit(snapshots: DataFrame, label: Column, family: str) -> Column:
-    """Learn ``label`` from the earlier snapshots and return the prediction as an expression."""
-    names = list(_features())
-    training = snapshots.where("days_back > 0").select(*names, label.alias("label"))
-    lowest, highest = training.agg(F.min("label"), F.max("label")).first()
+def _chance_to_buy(training: DataFrame) -> Column:
+    """A logistic regression on the logarithms of all features."""
+    outcomes = {bought for (bought,) in training.select("bought").distinct().collect()}
+    if len(outcomes) < 2:
+        return F.lit(float(True in outcomes))
+    inputs = [F.log1p(name) for name in _features()]
+    examples = training.select(_vector(inputs), F.col("bought").cast("double").alias("label"))
+    model = LogisticRegression(regParam=_PENALTY, tol=1e-4).fit(examples)
+    return 1 / (1 + F.exp(-_linear(inputs, model.coefficients, model.intercept)))
+
+
+def _spend_if_buying(buyers: DataFrame) -> Column:
+    """A linear regression on past spend, which stays in proportion for accounts of any size.
+
+    The spend of busy accounts varies more, so they get less weight; else one would decide the fit.
+    """
+    lowest, highest = buyers.agg(F.min("later_spend"), F.max("later_spend")).first()
     if lowest == highest:
-        return F.lit(highest or 0.0)
-    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(training)
-    model = GeneralizedLinearRegression(family=family, regParam=_PENALTY, tol=1e-3).fit(vectors)
-    score = sum((F.col(name) * float(weight) for name, weight in zip(names, model.coefficients)), model.intercept)
-    return 1 / (1 + F.exp(-score)) if family == "binomial" else F.exp(score)
+        return F.lit(max(highest or 0.0, 0.0))
+    spend = from_cents("cents_ever")
+    inputs = [spend / F.col("days_ever"), *(from_cents(f"cents_{days}") for days in _LOOKBACK_DAYS)]
+    weight = 1 / (1 + F.col(f"lines_{max(_LOOKBACK_DAYS)}"))
+    examples = buyers.select(_vector(inputs), F.col("later_spend").alias("label"), weight.alias("weight"))
+    model = LinearRegression(regParam=_PENALTY, weightCol="weight", solver="normal").fit(examples)
+    return F.greatest(_linear(inputs, model.coefficients, model.intercept), F.lit(0.0))
+
+
+def _vector(inputs: Sequence[Column]) -> Column:
+    return array_to_vector(F.array(*inputs)).alias("features")
+
+
+def _linear(inputs: Sequence[Column], coefficients: Sequence[float], intercept: float) -> Column:
+    return sum((value * float(weight) for value, weight in zip(inputs, coefficients)), F.lit(intercept))

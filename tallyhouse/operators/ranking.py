@@ -11,7 +11,7 @@ _PARTIAL_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 def top(rows: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     """The first ``n`` rows with their ``position`` from 1. Only those rows meet in one task."""
     first = rows.orderBy(*order).limit(n)
-    return first.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    return first.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:

@@ -7,7 +7,7 @@ from posixpath import join
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources import schemas
+from tallyhouse.sources import folders, schemas
 
 DEFAULT_PREFIX = "store_"
 
@@ -58,4 +58,6 @@ class RawFolder:
         return self._open(join(self.folder, "word_lists.parquet"), schemas.WORD_LISTS)
 
     def _open(self, path: str, schema: StructType) -> DataFrame:
+        if not folders.exists(self.spark, path):
+            raise FileNotFoundError(f"there is no table at {path}")
         return schemas.require_columns(self.spark.read.parquet(path), schema, path)

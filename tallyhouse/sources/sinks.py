@@ -1,16 +1,20 @@
-"""Writing Parquet datasets so that readers never meet half of one."""
+"""Printing reports, and writing Parquet datasets so that readers never meet half of one."""
 
 from datetime import datetime, timezone
 from posixpath import dirname, join, split
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.sources import folders
 
 MAX_ROWS_PER_FILE = 1_000_000
 REPLACED = "_replaced"
 
+# More rows than the calendar has months, so that no printed report is cut short.
+_PRINTED_ROWS = 200_000
+
 
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write a new dataset in files of bounded length; fails if ``path`` exists."""
@@ -41,3 +45,10 @@ def publish(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
         set_aside(spark, path)
         folders.rename(spark, staged, path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def print_report(title: str, report: DataFrame) -> None:
+    """Print a short report with whole cells, and amounts with two decimals instead of exponents."""
+    amounts = {name: F.col(name).cast("decimal(38, 2)") for name, kind in report.dtypes if kind == "double"}
+    print(title)
+    report.withColumns(amounts).show(_PRINTED_ROWS, truncate=False)

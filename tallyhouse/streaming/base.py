@@ -68,7 +68,7 @@ class StreamJob(ABC):
     def _arriving(self, table: str, schema: StructType) -> DataFrame:
         path = self._raw.path(table)
         if not folders.exists(self.spark, path):
-            raise FileNotFoundError(path)
+            raise FileNotFoundError(f"there is no table at {path}")
         # A file source wants a folder or a pattern; this pattern matches a file or a folder.
         parent, name = split(path)
         pattern = join(parent, "{" + name + "}")

@@ -46,3 +46,11 @@ def empty_store(tmp_path_factory):
     for table in TABLES:
         add_file(folder, table, word_rows() if table == "word_lists" else [])
     return str(folder)
+
+
+@pytest.fixture(params=["sample_store", "messy_store"])
+def store(request):
+    """The sample store, and then the messy one with the session set up like a large cluster."""
+    if request.param == "messy_store":
+        request.getfixturevalue("large_cluster")
+    return request.getfixturevalue(request.param)

@@ -2,19 +2,23 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources import schemas
+from tallyhouse.sources import folders, schemas
 from tallyhouse.statements import sql_statements
 
 TABLES = {
@@ -127,3 +131,28 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_gap(values: Iterable[float], cdf: Callable[[np.ndarray], np.ndarray] = np.asarray) -> float:
+    """How far the share of values at or below any of them is from ``cdf``, in units of 1/sqrt(n)."""
+    distinct, counts = np.unique(np.asarray(list(values), dtype=float), return_counts=True)
+    return np.abs(counts.cumsum() / counts.sum() - cdf(distinct)).max() * math.sqrt(counts.sum())
+
+
+class Crash(Exception):
+    """Stands for a job that was killed."""
+
+
+@contextmanager
+def crash_before_rename_to(ending: str) -> Iterator[None]:
+    """Expect the block to be stopped just as it is about to put a folder with this ending in place."""
+    rename = folders.rename
+
+    def failing(spark: SparkSession, source: str, target: str) -> None:
+        if target.endswith(ending):
+            raise Crash("killed for the test")
+        rename(spark, source, target)
+
+    with patch.object(folders, "rename", failing):
+        with pytest.raises((Crash, StreamingQueryException), match="killed for the test"):
+            yield
