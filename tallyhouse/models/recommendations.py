@@ -79,7 +79,8 @@ def _popular_fillers(owned: DataFrame, learned: DataFrame, products: DataFrame,
     are none, so only those are looked at.
     """
     buyers = products.select("product_id").join(owned.groupBy("product_id").count(), "product_id", "left")
-    chart = materialize(number_rows(buyers, [F.desc("count"), "product_id"], "rank").drop("count"))
+    by_buyers = materialize(buyers.select("product_id", (-F.coalesce("count", F.lit(0))).alias("descending")))
+    chart = materialize(number_rows(by_buyers, ["descending", "product_id"], "rank").drop("descending"))
     taken = owned.unionByName(learned, allowMissingColumns=True)
     short_lists = materialize(
         taken.groupBy("customer_id")

@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sizing import fits_broadcast, shuffle_partitions
+from tallyhouse.operators.sizing import fits_broadcast, hashed_if_small, shuffle_partitions, size_of
 from tallyhouse.sources.scratch import materialize
 
 # A hot key is cut into slices of half an average shuffle partition, measured on a sample.
@@ -55,7 +55,8 @@ def lookup(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is an inner or a left join, not {how!r}")
-    if fits_broadcast(dimension, dimension_rows):
+    size = size_of(dimension, dimension_rows)
+    if fits_broadcast(dimension, size):
         return facts.join(F.broadcast(dimension), key, how)
 
     hot = F.broadcast((hot_keys or HotKeys(facts, key)).slices)
@@ -65,7 +66,5 @@ def lookup(
     origin = F.spark_partition_id()
     salt = F.when(F.col(key).isNull(), origin).otherwise(origin % slices)
     salted = facts.join(hot, key, "left").withColumn("_salt", salt)
-    repeated = dimension.join(hot, key, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), slices - 1))
-    )
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt", "_slices")
+    repeated = dimension.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return salted.join(hashed_if_small(repeated, size), [key, "_salt"], how).drop("_salt", "_slices")

@@ -1,11 +1,8 @@
 """Row numbers, running sums and previous values over sequences too long for one task.
 
-A window sends all rows of a group to one task. Here the rows are instead cut into blocks by ranges
-of the whole sort key, so a long group covers many blocks. Each block is worked through on its own
-and then corrected by what the blocks before it hand on, which is one row per block.
-
-Range boundaries come from a sample and differ from one evaluation to the next, so the blocks are
-stored before they are read twice.
+A window sends all rows of a group to one task. Here the table is instead cut into blocks by ranges
+of the whole sort key, so a long group covers many blocks. The rows are shuffled once, each block
+runs a window of its own, and a table with a row or two per block supplies what the others add.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,89 +11,95 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.blocks import BLOCK, RangeBlocks
+from tallyhouse.operators.sizing import tasks_for
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
-
-
-def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Add column ``name``: each row's position from 1 in ``order``, which must leave no ties."""
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    blocks = materialize(
-        in_order.withColumns({"_block": F.spark_partition_id(), name: F.monotonically_increasing_id()})
-    )
-    rows_so_far = F.sum("_rows").over(Window.orderBy("_block"))
-    shifts = (
-        blocks.groupBy("_block")
-        .agg(F.count("*").alias("_rows"), F.max(name).alias("_last"))
-        .select("_block", (rows_so_far - F.col("_last")).alias("_shift"))
-    )
-    shifted = blocks.join(F.broadcast(shifts), "_block")
-    return shifted.select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name))
+_THROUGHOUT = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 class OrderedRows:
     """A table as one sequence per value of the ``per`` columns, or as a single sequence.
 
-    Rows ascend by the ``order`` columns, nulls first; these must leave no ties within a sequence.
+    Rows ascend by the ``order`` columns, nulls first. Rows that tie within a sequence must be
+    copies of each other, and count once.
+
+    ``rows`` is sampled before it is shuffled, so store it first if it is costly to compute. Pass
+    ``row_count`` if an upper bound is cheaper to get than a count of ``rows``.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[str], per: Sequence[str] = ()):
-        self._order = order
+    def __init__(self, rows: DataFrame, order: Sequence[str], per: Sequence[str] = (), row_count: int | None = None):
+        row_count = rows.count() if row_count is None else row_count
+        self._columns = rows.columns
         self._per = per
-        ranged = rows.repartitionByRange(*per, *order)
-        self._blocks = materialize(ranged.withColumn("_block", F.spark_partition_id()))
+        self._blocks = RangeBlocks(rows, [*per, *order], tasks_for(rows, row_count), row_count)
+        self._in_block = Window.partitionBy(*per, BLOCK).orderBy(*order)
 
-    @property
-    def rows(self) -> DataFrame:
-        """The stored rows, from which totals can be taken without computing the input again."""
-        return self._blocks.drop("_block")
+        placed = self._blocks.numbered().withColumn("_lead_in", F.lit(False))
+        if self._blocks.count > 1:
+            # A block's last row also leads the next block in, to give its first row previous values.
+            lead_ins = self._blocks.cuts().withColumns({BLOCK: F.col(BLOCK) + 1, "_lead_in": F.lit(True)})
+            placed = placed.unionByName(lead_ins).repartitionById(self._blocks.count, BLOCK)
+        is_copy = F.row_number().over(self._in_block) > F.rank().over(self._in_block)
+        self._placed = placed.withColumn("_copy", is_copy).where("NOT _copy")
+
+    def distinct(self) -> DataFrame:
+        """Each row once, in sorted partitions that each hold one range of the order."""
+        return self._placed.where("NOT _lead_in").select(*self._columns)
 
     def scan(
-        self, sums: Mapping[str, ColumnOrName] | None = None, previous: Mapping[str, str] | None = None
+        self,
+        sums: Mapping[str, ColumnOrName] | None = None,
+        totals: Mapping[str, ColumnOrName] | None = None,
+        previous: Mapping[str, str] | None = None,
     ) -> DataFrame:
-        """Add running sums and previous values; both arguments map new column names to inputs.
+        """Add columns that look along each row's sequence; every argument maps new names to inputs.
 
-        A running sum includes its own row and counts null as 0. A previous value is null in the
-        first row of a sequence.
+        ``sums`` run up to and including the row, and ``totals`` cover its whole sequence. Both
+        count null as 0. ``previous`` values are null in the first row of a sequence.
         """
-        amounts = {name: F.coalesce(amount, F.lit(0)) for name, amount in (sums or {}).items()}
-        previous = previous or {}
-        in_block = Window.partitionBy("_block", *self._per).orderBy(*self._order)
-        local = self._blocks.select(
+        sums, totals, previous = sums or {}, totals or {}, previous or {}
+        frames = dict.fromkeys(sums, _SO_FAR) | dict.fromkeys(totals, _THROUGHOUT)
+        amounts = {
+            name: F.when(F.col("_lead_in"), 0).otherwise(F.coalesce(amount, F.lit(0)))
+            for name, amount in {**sums, **totals}.items()
+        }
+        scanned = self._placed.select(
             "*",
-            (F.row_number().over(in_block) == 1).alias("_opens_block"),
-            *(F.sum(amounts[name]).over(in_block.rowsBetween(*_SO_FAR)).alias(name) for name in amounts),
-            *(F.lag(previous[name]).over(in_block).alias(name) for name in previous),
-        )
-        continues = (F.col("_block") == F.col("_next_block")) & (self._sequence() == F.col("_sequence"))
-        return local.join(F.broadcast(self._handovers(amounts, previous)), continues, "left").select(
-            *self.rows.columns,
-            *((F.col(name) + F.coalesce(f"_handed_{name}", F.lit(0))).alias(name) for name in amounts),
-            *(
-                F.when(F.col("_opens_block"), F.col(f"_handed_{name}")).otherwise(F.col(name)).alias(name)
-                for name in previous
-            ),
-        )
-
-    def _sequence(self) -> Column:
-        """A row's sequence as one value. Structs are equal also where both hold a null."""
-        return F.struct(*self._per) if self._per else F.lit(0)
+            *(F.sum(amounts[name]).over(self._in_block.rowsBetween(*frames[name])).alias(name) for name in amounts),
+            *(F.lag(previous[name]).over(self._in_block).alias(name) for name in previous),
+        ).where("NOT _lead_in")
+        if amounts and self._blocks.count > 1:
+            scanned = self._add_other_blocks(scanned, amounts, frames)
+        return scanned.select(*self._columns, *amounts, *previous)
+
+    def _add_other_blocks(
+        self, scanned: DataFrame, amounts: Mapping[str, Column], frames: Mapping[str, tuple[int, int]]
+    ) -> DataFrame:
+        """Complete the sums of the sequences that hold a cut, the only ones that can span blocks.
 
-    def _handovers(self, amounts: Mapping[str, Column], previous: Mapping[str, str]) -> DataFrame:
-        """One row per block: the state of its last sequence, the only one that can go on."""
-        tails = self._blocks.withColumn("_sequence", self._sequence())
+        These have fewer than two pieces per block between them, so their sums can be broadcast.
+        """
+        spanning = self._placed
         if self._per:
-            last_sequences = tails.groupBy("_block").agg(F.max("_sequence").alias("_sequence"))
-            tails = tails.join(F.broadcast(last_sequences), ["_block", "_sequence"], "semi")
-        ends = tails.groupBy("_block", "_sequence").agg(
-            *(F.sum(amounts[name]).alias(name) for name in amounts),
-            *(F.max_by(previous[name], F.struct(*self._order)).alias(name) for name in previous),
-        )
-        along_sequence = Window.partitionBy("_sequence").orderBy("_block").rowsBetween(*_SO_FAR)
-        return ends.withColumn("_next_block", F.lead("_block").over(Window.orderBy("_block"))).select(
-            "_next_block",
-            "_sequence",
-            *(F.sum(name).over(along_sequence).alias(f"_handed_{name}") for name in amounts),
-            *(F.col(name).alias(f"_handed_{name}") for name in previous),
+            spanning = _match(spanning, self._blocks.cuts().select(*self._per), self._per, "semi")
+        piece = [*self._per, BLOCK]
+        along = Window.partitionBy(*self._per).orderBy(BLOCK)
+        elsewhere = (
+            spanning.groupBy(*piece)
+            .agg(*(F.sum(amounts[name]).alias(name) for name in amounts))
+            .withColumns({name: F.sum(name).over(along.rowsBetween(*frames[name])) - F.col(name) for name in amounts})
         )
+        completed = {name: F.col(name) + F.coalesce(f"_other_{name}", F.lit(0)) for name in amounts}
+        return _match(scanned, elsewhere, piece, "left").withColumns(completed)
+
+
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, row_count: int | None = None) -> DataFrame:
+    """Each distinct row with its position from 1 in ascending ``order``, as column ``name``."""
+    return OrderedRows(rows, order, row_count=row_count).scan(sums={name: F.lit(1)})
+
+
+def _match(rows: DataFrame, per_block: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join a table of a few rows per block, with null as a key; its columns get the prefix ``_other_``."""
+    other = per_block.toDF(*(f"_other_{name}" for name in per_block.columns))
+    return rows.join(F.broadcast(other), [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in keys], how)

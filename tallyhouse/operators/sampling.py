@@ -1,13 +1,18 @@
 """Weighted and plain sampling that gives the same rows however the input is ordered or split."""
 
-from pyspark.sql import DataFrame
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.draws import Draws
 from tallyhouse.functions.numbers import quotient, wide
 from tallyhouse.operators.ordering import OrderedRows
-from tallyhouse.operators.sizing import fits_broadcast
-from tallyhouse.operators.spans import explode_span, serial_numbers
+from tallyhouse.operators.sizing import hashed_if_small, size_of
+from tallyhouse.operators.spans import explode_span
+
+# Far more than the rounding error of a double that counts fewer than 2 ** 31 points.
+_ROUNDING_SLACK = 1e-3
 
 
 class WeightLine:
@@ -18,43 +23,68 @@ class WeightLine:
     """
 
     def __init__(self, entities: DataFrame, key: str, weight: str):
-        ordered = OrderedRows(entities.where(F.col(weight) > 0), [key])
-        totals = ordered.rows.agg(F.count("*"), F.coalesce(F.sum(weight), F.lit(0)))
-        self.entity_count, self.length = totals.first()
-        self._stretches = ordered.scan(sums={"_end": weight}).withColumn(
-            "weight_before", F.col("_end") - F.col(weight)
-        )
-
-    def draw(self, rows: DataFrame, row_count: int, draws: Draws, name: str) -> DataFrame:
-        """Give each of ``row_count`` rows the columns of an entity drawn with replacement."""
-        points = rows.withColumn("point", draws.integer(name, 0, self.length - 1))
-        return self._locate(points, row_count).drop("point", "weight_before")
+        self._entities = entities.where(F.col(weight) > 0)
+        self._key = key
+        self._weight = weight
 
-    def evenly_spaced(self, count: int) -> DataFrame:
-        """The entities at the middles of ``count`` equal parts of the line.
+    def is_empty(self) -> bool:
+        """Whether no entity has a positive weight."""
+        return self._extent[0] == 0
 
-        Adds ``draw_no`` from 1, the ``point`` and the ``weight_before`` the entity.
-        """
-        numbers = serial_numbers(self._stretches.sparkSession, count, "draw_no")
-        middle = quotient(wide(F.col("draw_no") * 2 - 1) * self.length, 2 * count)
-        return self._locate(numbers.withColumn("point", middle), count)
-
-    def _locate(self, points: DataFrame, point_count: int) -> DataFrame:
-        """Match every ``point`` to the entity on which it falls.
+    def draw(self, rows: DataFrame, row_count: int, draws: Draws, name: str) -> DataFrame:
+        """Give each of ``row_count`` rows an entity's columns, drawn with replacement. Keys must be unique.
 
-        The line is cut into equal bins, which turns the range condition into an equi-join. Points
+        The line is cut into equal bins, which turns the search for a point into an equi-join. Points
         are spread evenly over the bins, and a heavy entity covers many of them, so its draws are
         spread over many tasks. The join looks at about as many pairs as both sides have rows.
         """
-        bins = max(1, min(self.entity_count, point_count))
-        width = self.length // bins + 1
+        entity_count, length = self._extent
+        bins = max(1, min(entity_count, row_count))
+        width = length // bins + 1
+        stretches = self._stretches(entity_count).drop(self._weight, "_length")
         first_bin, last_bin = quotient("weight_before", width), quotient(F.col("_end") - 1, width)
-        binned = explode_span(self._stretches, first_bin, last_bin, "_bin")
-        points = points.withColumn("_bin", quotient("point", width))
-        if point_count > self.entity_count and fits_broadcast(binned, self.entity_count + bins):
-            binned = F.broadcast(binned)
-        inside = (F.col("weight_before") <= F.col("point")) & (F.col("point") < F.col("_end"))
-        return points.join(binned, "_bin").where(inside).drop("_bin", "_end")
+        binned = explode_span(stretches, first_bin, last_bin, "_bin", longest=bins)
+        if row_count > entity_count:
+            binned = hashed_if_small(binned, size_of(binned, entity_count + bins))
+        return (
+            rows.withColumn("_point", draws.integer(name, 0, length - 1))
+            .withColumn("_bin", quotient("_point", width))
+            .join(binned, "_bin")
+            .where("weight_before <= _point AND _point < _end")
+            .drop("_point", "_bin", "weight_before", "_end")
+        )
+
+    def evenly_spaced(self, count: int, row_count: int | None = None) -> DataFrame:
+        """The entities at the middles of ``count`` equal parts of the line. Copies of an entity count once.
+
+        Adds ``draw_no`` from 1, the ``point`` and the ``weight_before`` the entity. There is no join:
+        each entity works out which of the points fall on it. ``row_count`` is as for ``OrderedRows``.
+        """
+        if not 0 < count < 2**31:
+            raise ValueError(f"the number of points must be a positive 32-bit integer, got {count}")
+        length = wide("_length")
+
+        def points_below(place: str) -> Column:
+            return quotient(wide(place) * (2 * count) + length - 1, length * 2)
+
+        def about_points_below(place: str, slack: float) -> Column:
+            return F.floor(F.col(place) / F.col("_length") * count + (0.5 + slack))
+
+        # Exact arithmetic is slow, so doubles first rule out the entities that are far from any point.
+        near = about_points_below("weight_before", -_ROUNDING_SLACK) < about_points_below("_end", _ROUNDING_SLACK)
+        stretches = self._stretches(row_count).where(near)
+        hits = explode_span(stretches, points_below("weight_before") + 1, points_below("_end"), "draw_no", count)
+        return hits.withColumn("point", quotient(length * (F.col("draw_no") * 2 - 1), 2 * count)).drop("_end", "_length")
+
+    @cached_property
+    def _extent(self) -> tuple[int, int]:
+        """The number of entities and their total weight."""
+        return tuple(self._entities.agg(F.count("*"), F.coalesce(F.sum(self._weight), F.lit(0))).first())
+
+    def _stretches(self, row_count: int | None) -> DataFrame:
+        ordered = OrderedRows(self._entities, [self._key], row_count=row_count)
+        ends = ordered.scan(sums={"_end": self._weight}, totals={"_length": self._weight})
+        return ends.withColumn("weight_before", F.col("_end") - F.col(self._weight))
 
 
 def mark_sample(rows: DataFrame, fraction: float, seed: int) -> DataFrame:

@@ -1,20 +1,54 @@
-"""What the session's settings allow: how wide to shuffle and how much to broadcast."""
+"""What the session's settings allow: how wide to shuffle and which side of a join to hold in memory.
+
+PySpark has no public way to ask for a size estimate or a parsed size setting, so this module asks
+the JVM session for them.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# About a megabyte of rows, below which adaptive execution merges shuffle partitions too.
+_MIN_ROWS_PER_TASK = 30_000
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that a shuffle of ``rows`` starts with."""
-    return rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
+    return _settings(rows).numShufflePartitions()
+
 
+def tasks_for(rows: DataFrame, row_count: int) -> int:
+    """The shuffle partitions worth using for ``row_count`` rows: all, unless the session merges small ones."""
+    if not _settings(rows).coalesceShufflePartitionsEnabled():
+        return shuffle_partitions(rows)
+    return max(1, min(shuffle_partitions(rows), row_count // _MIN_ROWS_PER_TASK))
 
-def fits_broadcast(rows: DataFrame, row_count: int | None = None) -> bool:
-    """Whether ``rows`` stays within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    The size is the optimizer's estimate, which is good for stored tables and far too high after a
-    join. A caller that knows an upper bound on the rows of a fixed-width table passes it instead.
+def size_of(rows: DataFrame, row_count: int | None = None) -> int:
+    """The bytes of a table, as the optimizer estimates them.
+
+    The estimate is good for stored tables and far too high after a join. A caller that knows an
+    upper bound on the rows of a fixed-width table passes it as ``row_count``.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if row_count is not None:
-        return row_count * rows._jdf.schema().defaultSize() <= limit
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+        return row_count * rows._jdf.schema().defaultSize()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame, size: int) -> bool:
+    """Whether ``size`` bytes stay within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return size <= _settings(rows).autoBroadcastJoinThreshold()
+
+
+def hashed_if_small(rows: DataFrame, size: int) -> DataFrame:
+    """Mark the smaller side of a join, of ``size`` bytes, so that the other is spared what work is safe.
+
+    If ``rows`` fits the broadcast limit, the other side is not shuffled. If its share of a shuffle
+    partition does, the other side is not sorted. Beyond that, Spark sorts and merges both.
+    """
+    if fits_broadcast(rows, size):
+        return F.broadcast(rows)
+    return rows.hint("shuffle_hash") if fits_broadcast(rows, size // shuffle_partitions(rows)) else rows
+
+
+def _settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()

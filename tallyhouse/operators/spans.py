@@ -19,20 +19,22 @@ def serial_numbers(spark: SparkSession, count: int, name: str) -> DataFrame:
 
 
 def explode_span(
-    rows: DataFrame, first: Column, last: Column, name: str, piece: int = 1_000_000
+    rows: DataFrame, first: Column, last: Column, name: str, longest: int | None = None, piece: int = 1_000_000
 ) -> DataFrame:
     """Repeat each row for every integer from ``first`` through ``last``, given as column ``name``.
 
     A span longer than ``piece`` is cut into pieces that are spread over the cluster before they
-    are expanded, so that one row cannot give one task an unbounded amount of work.
+    are expanded, so that one row cannot give one task an unbounded amount of work. Looking for such
+    spans reads ``rows`` a second time, unless a known bound on the ``longest`` rules them out.
     """
     spans = rows.withColumns({"_first": first.cast("bigint"), "_last": last.cast("bigint")})
     length = F.col("_last") - F.col("_first") + 1
-    pieces = (
-        spans.where(length > piece)
-        .withColumn("_first", F.explode(F.sequence("_first", "_last", F.lit(piece))))
-        .withColumn("_last", F.least("_last", F.col("_first") + (piece - 1)))
-        .repartition(shuffle_partitions(rows), *spans.columns)
-    )
-    short = spans.where(length.between(1, piece)).unionByName(pieces)
+    short = spans.where(length.between(1, piece))
+    if longest is None or longest > piece:
+        short = short.unionByName(
+            spans.where(length > piece)
+            .withColumn("_first", F.explode(F.sequence("_first", "_last", F.lit(piece))))
+            .withColumn("_last", F.least("_last", F.col("_first") + (piece - 1)))
+            .repartition(shuffle_partitions(rows), *spans.columns)
+        )
     return short.select(*rows.columns, F.explode(F.sequence("_first", "_last")).alias(name))

@@ -26,7 +26,7 @@ def purchases(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 def product_moves(orders: DataFrame, products: DataFrame) -> DataFrame:
     """How often a customer's order of ``product_id`` is followed by one of another product."""
-    paths = OrderedRows(purchases(orders, products).distinct(), ["order_date", "order_id"], ["customer_id"])
+    paths = OrderedRows(purchases(orders, products), ["order_date", "order_id"], ["customer_id"], orders.count())
     return (
         paths.scan(previous={"earlier": "product_id"})
         .where("earlier != product_id")

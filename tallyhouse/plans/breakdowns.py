@@ -100,11 +100,10 @@ def revenue_concentration(orders: DataFrame, products: DataFrame) -> DataFrame:
         .agg(F.sum("cents").alias("cents"))
     )
     runs = totals.where("cents > 0").groupBy("entity", "cents").agg(F.count("*").alias("ties"))
-    ordered = OrderedRows(runs.withColumn("descending", -F.col("cents")), ["descending"], per=["entity"])
     cents, ties, count, total = (F.col(name) for name in ("cents", "ties", "count", "total"))
-    # Two rows: one for customers and one for products.
-    wholes = ordered.rows.groupBy("entity").agg(F.sum(ties).alias("count"), F.sum(ties * cents).alias("total"))
-    ranked = ordered.scan(sums={"rank": ties, "so_far": ties * cents}).join(F.broadcast(wholes), "entity")
+    ranked = OrderedRows(materialize(runs).withColumn("descending", -cents), ["descending"], per=["entity"]).scan(
+        sums={"rank": ties, "so_far": ties * cents}, totals={"count": ties, "total": ties * cents}
+    )
 
     def taken(wanted: Column) -> Column:
         return F.least(F.greatest(wanted, F.lit(0)), ties)

@@ -65,9 +65,10 @@ def _score_floors(merits: DataFrame, levels: int) -> dict[str, list[tuple[int, i
     With these few numbers every row can be scored by comparison, without a join.
     """
     counts = merits.unpivot([], merits.columns, "measure", "value").groupBy("measure", "value").count()
-    ranked = OrderedRows(counts, ["value"], per=["measure"]).scan(sums={"rank": "count"})
+    row_count = merits.count()
+    ranked = OrderedRows(counts, ["value"], ["measure"], row_count * len(merits.columns)).scan(sums={"rank": "count"})
     worse = F.col("rank") - F.col("count")
-    scored = ranked.withColumn("score", 1 + quotient(worse * levels, merits.agg(F.count("*")).scalar()))
+    scored = ranked.withColumn("score", 1 + quotient(worse * levels, row_count))
     floors: dict[str, list[tuple[int, int]]] = {}
     for measure, score, floor in sorted(scored.groupBy("measure", "score").agg(F.min("value")).collect()):
         floors.setdefault(measure, []).append((score, floor))

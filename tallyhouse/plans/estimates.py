@@ -3,16 +3,15 @@
 A sketch has a fixed size and can be merged, so tasks exchange sketches instead of keys.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import DEFAULT_SEED
 from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.numbers import from_cents
-from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.sampling import mark_sample
-from tallyhouse.operators.spans import explode_span
 from tallyhouse.plans.lines import by_customer_and_product, priced_lines
+from tallyhouse.sources.scratch import materialize
 
 # Distinct counts use 2 ** 14 cells, for a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -51,13 +50,17 @@ def approx_category_buyer_overlap(orders: DataFrame, products: DataFrame) -> Dat
     result is one union and one intersection of two sketches.
     """
     lines = priced_lines(orders.where("customer_id IS NOT NULL"), products.where("category IS NOT NULL"))
-    sketches = lines.groupBy("category").agg(F.theta_sketch_agg("customer_id", SKETCH_BITS).alias("sketch"))
-    numbered = number_rows(sketches, ["category"], "place")
-    later = explode_span(numbered.toDF("category_b", "b", "place_b"), F.lit(1), F.col("place_b") - 1, "place_a")
+    sketches = materialize(lines.groupBy("category").agg(F.theta_sketch_agg("customer_id", SKETCH_BITS).alias("sketch")))
+    # The window sees one name per category.
+    earlier = F.collect_list("category").over(Window.orderBy("category").rowsBetween(Window.unboundedPreceding, -1))
+    pairs = sketches.select(F.col("category").alias("category_b"), earlier.alias("earlier"))
     either = F.theta_sketch_estimate(F.theta_union("a", "b", SKETCH_BITS))
-    shared = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
-    return later.join(numbered.toDF("category_a", "a", "place_a"), "place_a").select(
-        "category_a", "category_b", either.alias("either_buyers"), F.least(shared, either).alias("shared_buyers")
+    shared = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), either)
+    return (
+        pairs.withColumn("category_a", F.explode("earlier"))
+        .join(sketches.toDF("category_a", "a"), "category_a")
+        .join(sketches.toDF("category_b", "b"), "category_b")
+        .select("category_a", "category_b", either.alias("either_buyers"), shared.alias("shared_buyers"))
     )
 
 

@@ -23,15 +23,15 @@ def order_registration_lookup(orders: DataFrame, customers: DataFrame) -> DataFr
 
 def dense_order_numbers(orders: DataFrame) -> DataFrame:
     """Number the distinct orders 1 to n by time and id, undated orders last."""
-    distinct = orders.select("order_id", "order_date").distinct()
-    return number_rows(distinct, [F.asc_nulls_last("order_date"), "order_id"], "order_no")
+    dated = orders.select("order_id", "order_date", F.isnull("order_date").alias("undated"))
+    return number_rows(dated, ["undated", "order_date", "order_id"], "order_no").drop("undated")
 
 
 def customer_order_history(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Each distinct order's place in its customer's history, the pause before it and spend so far."""
     placed = orders.where("customer_id IS NOT NULL AND order_date IS NOT NULL")
     lines = priced_lines(placed, products, "left").select("customer_id", "order_date", "order_id", "cents")
-    histories = OrderedRows(lines.distinct(), ["order_date", "order_id"], per=["customer_id"]).scan(
+    histories = OrderedRows(lines, ["order_date", "order_id"], per=["customer_id"], row_count=orders.count()).scan(
         sums={"order_no": F.lit(1), "spent": "cents"}, previous={"previous_date": "order_date"}
     )
     return histories.select(
@@ -49,10 +49,10 @@ def revenue_weighted_order_sample(orders: DataFrame, products: DataFrame, draws:
     An order's chance is in proportion to its value, and a large one can be picked several times.
     """
     lines = priced_lines(orders, products).where("cents > 0")
-    values = lines.select("order_id", F.col("cents").alias("order_cents")).distinct()
+    values = lines.select("order_id", F.col("cents").alias("order_cents"))
     return (
         WeightLine(values, "order_id", "order_cents")
-        .evenly_spaced(draws)
+        .evenly_spaced(draws, row_count=orders.count())
         .select(
             F.col("draw_no").cast("int"),
             "point",

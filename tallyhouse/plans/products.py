@@ -12,6 +12,7 @@ from tallyhouse.functions.text import first_word, shelf_label
 from tallyhouse.operators.ordering import OrderedRows
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.plans.lines import priced_lines, sales_by
+from tallyhouse.sources.scratch import materialize
 
 
 def top_products_by_category_month(orders: DataFrame, products: DataFrame, n: int = 5) -> DataFrame:
@@ -42,11 +43,11 @@ def product_abc_classes(
     units = orders.groupBy("product_id").agg(F.sum("quantity").alias("units"))
     cents = F.coalesce(F.col("units") * to_cents("price"), F.lit(0))
     totals = products.join(units, "product_id", "left").select("product_id", (-cents).alias("descending"))
-    ordered = OrderedRows(totals, ["descending", "product_id"])
+    ordered = OrderedRows(materialize(totals), ["descending", "product_id"])
 
     revenue = -F.col("descending")
     earned = F.greatest(revenue, F.lit(0))
-    ranked = ordered.scan(sums={"so_far": earned}).withColumn("total", ordered.rows.agg(F.sum(earned)).scalar())
+    ranked = ordered.scan(sums={"so_far": earned}, totals={"total": earned})
     percent_before = wide(F.col("so_far") - earned) * 100
     return ranked.select(
         "product_id",

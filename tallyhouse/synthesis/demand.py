@@ -46,13 +46,13 @@ def make_orders(
     registered = customers.where("registration_date IS NOT NULL").select("customer_id", "registration_date")
     buyers = _weight_line(registered, "customer_id", _customer_weight(settings))
     goods = _weight_line(products.select("product_id"), "product_id", _product_weight(settings))
-    if count > 0 and not (buyers.entity_count and goods.entity_count):
+    if count > 0 and (buyers.is_empty() or goods.is_empty()):
         raise ValueError("orders need at least one registered customer and one product")
 
     draws = Draws(settings.seed, "order_id")
     orders = serial_numbers(customers.sparkSession, count, "order_id")
-    orders = buyers.draw(orders, count, draws, "buyer").drop("weight")
-    orders = goods.draw(orders, count, draws, "product").drop("weight")
+    orders = buyers.draw(orders, count, draws, "buyer")
+    orders = goods.draw(orders, count, draws, "product")
     details = {
         "quantity": draws.integer("quantity", *QUANTITY_RANGE),
         "order_date": draws.time_between("order_date", "registration_date", moment(settings.period_end)),

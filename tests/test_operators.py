@@ -83,8 +83,9 @@ def test_a_sequence_at_a_single_time_is_still_split(large_cluster):
 
 
 def test_row_numbers_equal_a_window(large_cluster):
-    rows, order = skewed_facts(large_cluster), [F.desc_nulls_first("key"), F.asc("id")]
-    assert_same_rows(number_rows(rows, order, "no"), rows.withColumn("no", F.row_number().over(Window.orderBy(*order))))
+    rows = skewed_facts(large_cluster).withColumn("descending", -F.col("key"))
+    expected = rows.withColumn("no", F.row_number().over(Window.orderBy(F.desc_nulls_first("key"), "id")))
+    assert_same_rows(number_rows(rows, ["descending", "id"], "no"), expected)
 
 
 @pytest.mark.parametrize("n", [0, 3, 1500])
