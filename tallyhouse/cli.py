@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.domain import DEFAULT_SEED
 from tallyhouse.jobs import customers, estimates, ingest, models, products, quality, sales, streams, synthesis
 from tallyhouse.session import open_session
-from tallyhouse.sources.raw import DEFAULT_PREFIX, RawFolder
+from tallyhouse.sources.raw import RawFolder
 from tallyhouse.sources.sinks import publish
 from tallyhouse.synthesis.settings import Settings, Sizes
 from tallyhouse.synthesis.star import land_star, measure_star
@@ -131,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (synthesize, report):
         command.add_argument("folder", help="the raw folder")
-        command.add_argument("--prefix", default=DEFAULT_PREFIX, help="what the tables' names start with")
+        command.add_argument("--prefix", help="what the tables' names start with; usually store_")
 
     run = spark_command("run", _run, "run one job and print the start of its result")
     run.add_argument("job", choices=all_jobs(), metavar="job", help="a name from the 'jobs' command")

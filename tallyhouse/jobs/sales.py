@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import breakdowns, lines, sales, trends
-from tallyhouse.sources.raw import DEFAULT_PREFIX, RawFolder
+from tallyhouse.sources.raw import RawFolder
 from tallyhouse.sources.sinks import print_report
 
 
-def sales_report_run(spark: SparkSession, folder: str, prefix: str = DEFAULT_PREFIX, **options) -> DataFrame:
+def sales_report_run(spark: SparkSession, folder: str, prefix: str | None = None, **options) -> DataFrame:
     """Print the three sales reports and return them stacked in one table."""
     raw = RawFolder(spark, folder, prefix)
     # No report reads the customers, but a folder without them is an incomplete load.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import day_of, moment
 from tallyhouse.functions.numbers import from_cents
 from tallyhouse.models import DEFAULT_CUTOFF
-from tallyhouse.plans.lines import priced_lines, sales_by
+from tallyhouse.plans.lines import period_sales
 from tallyhouse.sources.scratch import materialize
 
 # All spans are whole weeks, so that each holds every weekday equally often.
@@ -34,9 +34,9 @@ def category_revenue_forecast(
     revenue moved from the same four weeks into the same horizon a year ago.
     """
     dated = orders.where(F.col("order_date") < moment(cutoff + timedelta(horizon_days)))
-    lines = priced_lines(dated, products.where("category IS NOT NULL"))
+    sales = period_sales(dated, products.where("category IS NOT NULL"), "order_day", "category")
     offset = F.datediff("order_day", day_of(moment(cutoff))).alias("offset")
-    daily = materialize(sales_by(lines, "category", offset).drop("quantity"))
+    daily = materialize(sales.select("category", offset, "cents"))
     history = daily.where("offset < 0")
 
     factors = F.lit(_daily_factors(history, horizon_days))

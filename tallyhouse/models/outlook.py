@@ -19,7 +19,9 @@ from tallyhouse.models import DEFAULT_CUTOFF
 from tallyhouse.plans.lines import priced_lines
 from tallyhouse.sources.scratch import materialize
 
-_LOOKBACK_DAYS = (30, 92, 365)
+_QUARTER_DAYS = 91
+_YEAR_DAYS = 364
+_ACTIVITY = ("recency", "tenure", "lines_ever", "weeks_year", "weeks_quarter")
 _PENALTY = 1e-3
 
 
@@ -48,51 +50,54 @@ def customer_value_model(
     )
 
 
-def _features() -> dict[str, Column]:
-    """Aggregates over a customer's days with orders, each of which lies ``age`` days in the past."""
-    age = F.col("age")
-    spans = {"ever": age >= 1, **{str(days): age.between(1, days) for days in _LOOKBACK_DAYS}}
-    amounts = {"days": F.lit(1), "lines": F.col("lines"), "cents": F.col("cents")}
-    totals = {
-        f"{name}_{span}": F.greatest(F.sum(F.when(within, amount)), F.lit(0))
-        for name, amount in amounts.items()
-        for span, within in spans.items()
-    }
-    return {"recency": F.min(F.when(spans["ever"], age)), "tenure": F.max(age), **totals}
-
-
 def _snapshots(orders: DataFrame, products: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
     """Each buyer's past and following horizon, as of ``days_back`` days before the cutoff.
 
-    Training uses the latest horizon that has fully passed and the same season a year ago.
+    Training uses the latest horizon that has fully passed and the same season a year ago. All
+    snapshots come from one aggregation, which shuffles a row per buyer and task.
     """
     horizon_end = moment(cutoff + timedelta(horizon_days))
     placed = orders.where(F.col("customer_id").isNotNull() & (F.col("order_date") < horizon_end))
-    days_back = sorted({0, horizon_days, max(horizon_days, 365)})
-    later = F.col("age") <= 0
-    return materialize(
-        priced_lines(placed, products)
-        .groupBy("customer_id", "order_day")
-        .agg(F.count("*").alias("lines"), F.sum("cents").alias("cents"))
-        .withColumn("days_back", F.explode(F.lit(days_back)))
-        .withColumn("age", F.datediff(day_of(moment(cutoff)), "order_day") - F.col("days_back"))
-        .where(F.col("age") > -horizon_days)
-        .groupBy("customer_id", "days_back")
-        .agg(
-            *(feature.alias(name) for name, feature in _features().items()),
-            F.bool_or(later).alias("bought"),
-            from_cents(F.coalesce(F.sum(F.when(later, F.col("cents"))), F.lit(0))).alias("later_spend"),
-        )
-        .where("days_ever > 0")
+    lines = priced_lines(placed, products).withColumn("age", F.datediff(day_of(moment(cutoff)), "order_day"))
+    dates = sorted({0, horizon_days, max(horizon_days, 365)})
+    snapshots = F.array(*(_snapshot(days_back, horizon_days) for days_back in dates))
+    buyers = lines.groupBy("customer_id").agg(snapshots.alias("snapshots"))
+    return materialize(buyers.select("customer_id", F.inline("snapshots")).where("lines_ever > 0"))
+
+
+def _snapshot(days_back: int, horizon_days: int) -> Column:
+    """A buyer's features and outcome, as aggregates over lines that lie ``age`` days before the cutoff."""
+    age = F.col("age") - days_back
+    earlier, later = age >= 1, age.between(1 - horizon_days, 0)
+    quarter, year = age.between(1, _QUARTER_DAYS), age.between(1, _YEAR_DAYS)
+    # Each week of the last year has a bit, so active weeks are counted without a distinct aggregate.
+    weeks = F.bit_or(F.when(year, F.expr(f"1L << CAST((age - {days_back + 1}) DIV 7 AS INT)")).otherwise(0))
+
+    def spend(within: Column) -> Column:
+        return from_cents(F.coalesce(F.sum(F.when(within, F.col("cents"))), F.lit(0)))
+
+    return F.struct(
+        F.lit(days_back).alias("days_back"),
+        F.min(F.when(earlier, age)).alias("recency"),
+        (F.max("age") - days_back).alias("tenure"),
+        F.count_if(earlier).alias("lines_ever"),
+        F.count_if(year).alias("lines_year"),
+        F.bit_count(weeks).alias("weeks_year"),
+        F.bit_count(weeks.bitwiseAND(2 ** (_QUARTER_DAYS // 7) - 1)).alias("weeks_quarter"),
+        spend(earlier).alias("spend_ever"),
+        spend(year).alias("spend_year"),
+        spend(quarter).alias("spend_quarter"),
+        F.bool_or(later).alias("bought"),
+        spend(later).alias("later_spend"),
     )
 
 
 def _chance_to_buy(training: DataFrame) -> Column:
-    """A logistic regression on the logarithms of all features."""
+    """A logistic regression on how recently, for how long and how often a buyer has ordered."""
     outcomes = {bought for (bought,) in training.select("bought").distinct().collect()}
     if len(outcomes) < 2:
         return F.lit(float(True in outcomes))
-    inputs = [F.log1p(name) for name in _features()]
+    inputs = [F.log1p(name) for name in _ACTIVITY]
     examples = training.select(_vector(inputs), F.col("bought").cast("double").alias("label"))
     model = LogisticRegression(regParam=_PENALTY, tol=1e-4).fit(examples)
     return 1 / (1 + F.exp(-_linear(inputs, model.coefficients, model.intercept)))
@@ -106,9 +111,8 @@ def _spend_if_buying(buyers: DataFrame) -> Column:
     lowest, highest = buyers.agg(F.min("later_spend"), F.max("later_spend")).first()
     if lowest == highest:
         return F.lit(max(highest or 0.0, 0.0))
-    spend = from_cents("cents_ever")
-    inputs = [spend / F.col("days_ever"), *(from_cents(f"cents_{days}") for days in _LOOKBACK_DAYS)]
-    weight = 1 / (1 + F.col(f"lines_{max(_LOOKBACK_DAYS)}"))
+    inputs = [F.col("spend_ever") / F.col("lines_ever"), F.col("spend_year"), F.col("spend_quarter")]
+    weight = 1 / (1 + F.col("lines_year"))
     examples = buyers.select(_vector(inputs), F.col("later_spend").alias("label"), weight.alias("weight"))
     model = LinearRegression(regParam=_PENALTY, weightCol="weight", solver="normal").fit(examples)
     return F.greatest(_linear(inputs, model.coefficients, model.intercept), F.lit(0.0))

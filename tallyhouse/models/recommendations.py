@@ -1,95 +1,101 @@
-"""Product suggestions by item-to-item collaborative filtering.
+"""Product suggestions from popularity and item-to-item association rules.
 
-Customers are never scored against the whole catalogue. Each product they own votes for its few
-closest companions, so the work grows with the purchases and not with customers times products.
+A product's score for a customer is its share of all purchases, plus what the rules of the customer's
+own products add to it on average. A product that no rule names scores its share alone, so the best
+of those are at the head of the sales chart. The best scores of the whole catalogue are thus found
+exactly, with work that grows with the purchases and not with customers times products.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import moment
 from tallyhouse.functions.numbers import quotient
 from tallyhouse.models import DEFAULT_CUTOFF
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import HotKeys, lookup
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.spans import explode_span
-from tallyhouse.plans.affinity import product_moves, purchases
+from tallyhouse.plans.affinity import product_steps, purchases
 from tallyhouse.sources.scratch import materialize
 
-_PAIR = ["customer_id", "product_id"]
+# Imaginary steps that keep a rarely sold product from staking everything on one companion.
+_PRIOR_STEPS = 5
 
-# Imaginary moves that keep a rarely sold product from staking its whole vote on one companion.
-_PRIOR_MOVES = 5
-
-# Votes are integers, in steps this fine, so that ties do not depend on the order of addition.
-_VOTE_STEPS = 100_000
+# Shares are integers, in this many parts of the whole, so that ties do not depend on the order of addition.
+_WHOLE = 10**12
 
 
 def product_recommendations(
-    orders: DataFrame, products: DataFrame, cutoff: date = DEFAULT_CUTOFF, n: int = 10, companions: int = 12
+    orders: DataFrame,
+    products: DataFrame,
+    cutoff: date = DEFAULT_CUTOFF,
+    n: int = 10,
+    min_support: int = 3,
+    min_gain: float = 0.015,
 ) -> DataFrame:
     """For each buyer before the cutoff, the ``n`` best products that they have not bought yet.
 
-    A product's ``companions`` are those most often ordered right before or after it. Where they
-    yield fewer than ``n`` suggestions, the products with the most buyers fill the list.
+    Two products form a rule if customers ordered them one after the other ``min_support`` times, and
+    the companion's share of the product's neighbours lies ``min_gain`` above its share overall.
     """
     earlier = orders.where(F.col("order_date") < moment(cutoff))
-    owned = materialize(purchases(earlier, products).select(*_PAIR).distinct())
-    ballots = materialize(_ballots(product_moves(earlier, products), companions))
-    learned = materialize(_most_voted(owned, ballots, n))
-    return learned.unionByName(_popular_fillers(owned, learned, products, n))
-
-
-def _ballots(moves: DataFrame, companions: int) -> DataFrame:
-    """Per product, its closest companions, each with its share of the product's moves as ``votes``."""
-    ends = ["product_id", "next_product_id"]
-    both_ways = F.stack(F.lit(2), *ends, *reversed(ends)).alias("product_id", "companion")
-    links = materialize(
-        moves.select(both_ways, "moves").groupBy("product_id", "companion").agg(F.sum("moves").alias("moves"))
+    owned = materialize(purchases(earlier, products).select("customer_id", "product_id").distinct())
+    holdings = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("holding")))
+    chart = materialize(_sales_chart(owned, products))
+    rules = materialize(_rules(product_steps(earlier, products), chart, min_support, min_gain))
+
+    held = lookup(owned, holdings, "customer_id")
+    by_rule = (
+        lookup(held, rules, "product_id", hot_keys=HotKeys(owned, "product_id"))
+        .select("customer_id", "holding", F.inline("rules"))
+        .withColumn("gain", quotient("gain", F.col("holding")))
     )
-    totals = links.groupBy("product_id").agg((F.sum("moves") + _PRIOR_MOVES).alias("total"))
-    votes = quotient(F.col("moves") * _VOTE_STEPS, F.col("total")).alias("votes")
-    return (
-        top_per_group(links, ["product_id"], [F.desc("moves"), F.asc("companion")], companions)
-        .join(totals, "product_id")
-        .groupBy("product_id")
-        .agg(F.collect_list(F.struct(F.col("companion").alias("product_id"), votes)).alias("ballot"))
+    # Whoever owns k products finds n others among the first k + n of the chart, or else there are none.
+    by_chart = lookup(explode_span(holdings, F.lit(1), F.col("holding") + n, "rank"), chart, "rank")
+    # Owned products take part with a share that no gains can make up for, which saves an anti join.
+    scores = (
+        by_rule.unionByName(by_chart.withColumn("gain", F.lit(0)), allowMissingColumns=True)
+        .unionByName(owned.withColumn("share", F.lit(-_WHOLE)), allowMissingColumns=True)
+        .groupBy("customer_id", "product_id")
+        .agg((F.min("share") + F.sum("gain")).alias("score"))
+        .where("score >= 0")
     )
+    best = top_per_group(scores, ["customer_id"], [F.desc("score"), F.asc("product_id")], n)
+    return best.select("customer_id", "position", "product_id")
 
 
-def _most_voted(owned: DataFrame, ballots: DataFrame, n: int) -> DataFrame:
-    cast = lookup(owned, ballots, "product_id").select("customer_id", F.inline("ballot"))
-    # Owned products join the count as null votes, which rules them out without another shuffle.
-    tally = (
-        cast.unionByName(owned, allowMissingColumns=True)
-        .groupBy(*_PAIR)
-        .agg(F.sum("votes").alias("votes"), F.every(F.col("votes").isNotNull()).alias("is_new"))
-    )
-    best = top_per_group(tally.where("is_new"), ["customer_id"], [F.desc("votes"), F.asc("product_id")], n)
-    return best.select("customer_id", "position", "product_id")
+def _share(part: str, whole: Column | int) -> Column:
+    return F.floor(F.col(part) / whole * _WHOLE)
 
 
-def _popular_fillers(owned: DataFrame, learned: DataFrame, products: DataFrame, n: int) -> DataFrame:
-    """The remaining positions of short lists.
+def _sales_chart(owned: DataFrame, products: DataFrame) -> DataFrame:
+    """Every product with its ``share`` of what customers own, and its ``rank`` by that from 1."""
+    buyers = products.select("product_id").join(owned.groupBy("product_id").count(), "product_id", "left")
+    share = F.coalesce(_share("count", owned.count()), F.lit(0))
+    shares = buyers.select("product_id", share.alias("share"), (-share).alias("descending"))
+    return number_rows(shares, ["descending", "product_id"], "rank", products.count()).drop("descending")
+
+
+def _rules(steps: DataFrame, chart: DataFrame, min_support: int, min_gain: float) -> DataFrame:
+    """Per product, its ``rules``: a companion's ``product_id`` and ``share``, and the ``gain`` over that.
 
-    A customer who owns k products finds enough others among the k + n most popular, or else there
-    are none, so only those are looked at.
+    The gains of a product add up to less than 1, so it has fewer than ``1 / min_gain`` rules.
     """
-    buyers = products.select("product_id").join(owned.groupBy("product_id").count(), "product_id", "left")
-    by_buyers = materialize(buyers.select("product_id", (-F.coalesce("count", F.lit(0))).alias("descending")))
-    chart = materialize(number_rows(by_buyers, ["descending", "product_id"], "rank").drop("descending"))
-    taken = owned.unionByName(learned, allowMissingColumns=True)
-    short_lists = materialize(
-        taken.groupBy("customer_id")
-        .agg(F.count("position").alias("filled"), (F.count_if(F.isnull("position")) + n).alias("depth"))
-        .where(F.col("filled") < n)
-    )
-    offers = lookup(explode_span(short_lists, F.lit(1), F.col("depth"), "rank"), chart, "rank")
+    if min_gain <= 0:
+        raise ValueError(f"min_gain must be positive, got {min_gain}")
+    ends = F.least(*steps.columns).alias("low"), F.greatest(*steps.columns).alias("high")
+    both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("origin", "product_id")
+    links = materialize(steps.groupBy(*ends).count()).select(both_ways, "count")
+    totals = materialize(links.groupBy("origin").agg((F.sum("count") + _PRIOR_STEPS).alias("total")))
+    supported = links.where(F.col("count") >= min_support)
     return (
-        top_per_group(offers.join(taken, _PAIR, "anti"), ["customer_id"], [F.asc("rank")], n)
-        .select("customer_id", (F.col("position") + F.col("filled")).cast("int").alias("position"), "product_id")
-        .where(F.col("position") <= n)
+        lookup(lookup(supported, totals, "origin"), chart, "product_id", hot_keys=HotKeys(supported, "product_id"))
+        .withColumn("gain", _share("count", F.col("total")) - F.col("share"))
+        .where(F.col("gain") >= min_gain * _WHOLE)
+        .groupBy("origin")
+        .agg(F.collect_list(F.struct("product_id", "share", "gain")).alias("rules"))
+        .withColumnRenamed("origin", "product_id")
     )

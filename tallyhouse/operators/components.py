@@ -4,8 +4,6 @@ See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014).
 grows with the logarithm of the longest chain, and no step adds edges.
 """
 
-from itertools import cycle
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,16 +19,18 @@ def component_roots(links: DataFrame) -> DataFrame:
     ends = links.columns
     downhill = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = materialize(downhill.where(F.col("node") != F.col("root")))
-    steps = cycle([_skip_to_lowest, _join_roots])
-    quiet_steps = 0
-    while quiet_steps < 2:
-        stepped = next(steps)(edges).groupBy("node", "root").agg(F.max("moved").alias("moved"))
-        stepped = materialize(stepped)
-        quiet_steps = quiet_steps + 1 if stepped.where("moved").isEmpty() else 0
-        edges = stepped.drop("moved")
+    while not _are_stars(edges):
+        edges = materialize(_skip_to_lowest(materialize(_join_roots(edges))).distinct())
     return edges
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a root is in that one edge only."""
+    ends = edges.unpivot([], ["node", "root"], "role", "id")
+    tangled = F.bool_or(F.col("role") == "node") & (F.count("*") > 1)
+    return ends.groupBy("id").agg(tangled.alias("tangled")).where("tangled").isEmpty()
+
+
 def _lowest_roots(edges: DataFrame, name: str) -> DataFrame:
     return edges.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("lowest"))
 
@@ -38,16 +38,10 @@ def _lowest_roots(edges: DataFrame, name: str) -> DataFrame:
 def _skip_to_lowest(edges: DataFrame) -> DataFrame:
     """The large-star step: an edge moves on to the lowest node that its root points to."""
     onward = lookup(edges, _lowest_roots(edges, "root"), "root", "left")
-    return onward.select(
-        "node", F.coalesce("lowest", "root").alias("root"), F.col("lowest").isNotNull().alias("moved")
-    )
+    return onward.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _join_roots(edges: DataFrame) -> DataFrame:
     """The small-star step: a node keeps its lowest root and points its other roots to that one."""
-    moved = F.col("root") != F.col("lowest")
-    return lookup(edges, _lowest_roots(edges, "node"), "node").select(
-        F.when(moved, F.col("root")).otherwise(F.col("node")).alias("node"),
-        F.col("lowest").alias("root"),
-        moved.alias("moved"),
-    )
+    pointing = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
+    return lookup(edges, _lowest_roots(edges, "node"), "node").select(pointing, "lowest").toDF("node", "root")

@@ -1,11 +1,13 @@
 """Joining skewed facts to a dimension of any size."""
 
-from functools import cached_property
+from collections.abc import Sequence
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sizing import fits_broadcast, hashed_if_small, shuffle_partitions, size_of
+from tallyhouse.operators.sizing import fits_broadcast, hashed_if_small, shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
 # A hot key is cut into slices of half an average shuffle partition, measured on a sample.
@@ -19,7 +21,7 @@ class HotKeys:
     The measure only steers how work is spread. A stale or unlucky one cannot change a result.
     """
 
-    def __init__(self, rows: DataFrame, key: str):
+    def __init__(self, rows: DataFrame, *key: str):
         self._rows = rows
         self._key = key
 
@@ -31,20 +33,20 @@ class HotKeys:
         """
         all_slices = shuffle_partitions(self._rows) * _SLICES_PER_PARTITION
         fraction = min(1.0, all_slices * _SAMPLED_ROWS_PER_SLICE / max(self._rows.count(), 1))
-        sample = self._rows.select(self._key).sample(fraction, seed=0)
+        sample = self._rows.select(*self._key).sample(fraction, seed=0)
         needed = F.ceil(F.count("*") / _SAMPLED_ROWS_PER_SLICE).cast("int")
-        return materialize(sample.groupBy(self._key).agg(needed.alias("_slices")).where("_slices > 1"))
+        return materialize(sample.groupBy(*self._key).agg(needed.alias("_slices")).where("_slices > 1"))
 
 
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
-    key: str,
+    on: str | Sequence[str],
     how: str = "inner",
     hot_keys: HotKeys | None = None,
     dimension_rows: int | None = None,
 ) -> DataFrame:
-    """Join ``facts`` to a ``dimension`` that has one row per ``key``; ``how`` is inner or left.
+    """Join ``facts`` to a ``dimension`` that has one row per key ``on``; ``how`` is inner or left.
 
     A dimension within the session's broadcast limit is broadcast, so the facts stay where they
     are. A larger one is joined by a shuffle in which each hot key is salted over several tasks and
@@ -55,16 +57,17 @@ def lookup(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is an inner or a left join, not {how!r}")
-    size = size_of(dimension, dimension_rows)
-    if fits_broadcast(dimension, size):
+    key = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(dimension, dimension_rows):
         return facts.join(F.broadcast(dimension), key, how)
 
-    hot = F.broadcast((hot_keys or HotKeys(facts, key)).slices)
+    hot = F.broadcast((hot_keys or HotKeys(facts, *key)).slices)
     slices = F.coalesce("_slices", F.lit(1))
     # Salting by input partition also spreads identical rows, which a hash of the row would not,
     # and gives a retried task the same salts, which a random number would not.
     origin = F.spark_partition_id()
-    salt = F.when(F.col(key).isNull(), origin).otherwise(origin % slices)
+    salt = F.when(reduce(or_, map(F.isnull, key)), origin).otherwise(origin % slices)
     salted = facts.join(hot, key, "left").withColumn("_salt", salt)
     repeated = dimension.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return salted.join(hashed_if_small(repeated, size), [key, "_salt"], how).drop("_salt", "_slices")
+    sized = hashed_if_small(repeated, dimension_rows, like=dimension)
+    return salted.join(sized, [*key, "_salt"], how).drop("_salt", "_slices")

@@ -40,12 +40,7 @@ class OrderedRows:
             # A block's last row also leads the next block in, to give its first row previous values.
             lead_ins = self._blocks.cuts().withColumns({BLOCK: F.col(BLOCK) + 1, "_lead_in": F.lit(True)})
             placed = placed.unionByName(lead_ins).repartitionById(self._blocks.count, BLOCK)
-        is_copy = F.row_number().over(self._in_block) > F.rank().over(self._in_block)
-        self._placed = placed.withColumn("_copy", is_copy).where("NOT _copy")
-
-    def distinct(self) -> DataFrame:
-        """Each row once, in sorted partitions that each hold one range of the order."""
-        return self._placed.where("NOT _lead_in").select(*self._columns)
+        self._placed = placed
 
     def scan(
         self,
@@ -64,15 +59,18 @@ class OrderedRows:
             name: F.when(F.col("_lead_in"), 0).otherwise(F.coalesce(amount, F.lit(0)))
             for name, amount in {**sums, **totals}.items()
         }
-        scanned = self._placed.select(
-            "*",
-            *(F.sum(amounts[name]).over(self._in_block.rowsBetween(*frames[name])).alias(name) for name in amounts),
-            *(F.lag(previous[name]).over(self._in_block).alias(name) for name in previous),
-        ).where("NOT _lead_in")
+        summed = (F.sum(amounts[name]).over(self._in_block.rowsBetween(*frames[name])).alias(name) for name in amounts)
+        lagged = (F.lag(previous[name]).over(self._in_block).alias(name) for name in previous)
+        scanned = self._without_copies(self._placed).select("*", *summed, *lagged).where("NOT _lead_in")
         if amounts and self._blocks.count > 1:
             scanned = self._add_other_blocks(scanned, amounts, frames)
         return scanned.select(*self._columns, *amounts, *previous)
 
+    def _without_copies(self, placed: DataFrame) -> DataFrame:
+        """Copies lie side by side once a block is sorted, so dropping them needs no shuffle of its own."""
+        is_copy = F.row_number().over(self._in_block) > F.rank().over(self._in_block)
+        return placed.withColumn("_copy", is_copy).where("NOT _copy")
+
     def _add_other_blocks(
         self, scanned: DataFrame, amounts: Mapping[str, Column], frames: Mapping[str, tuple[int, int]]
     ) -> DataFrame:
@@ -82,11 +80,12 @@ class OrderedRows:
         """
         spanning = self._placed
         if self._per:
-            spanning = _match(spanning, self._blocks.cuts().select(*self._per), self._per, "semi")
+            spanning = _match(spanning, self._blocks.cuts().select(*self._per).distinct(), self._per, "inner")
         piece = [*self._per, BLOCK]
         along = Window.partitionBy(*self._per).orderBy(BLOCK)
         elsewhere = (
-            spanning.groupBy(*piece)
+            self._without_copies(spanning)
+            .groupBy(*piece)
             .agg(*(F.sum(amounts[name]).alias(name) for name in amounts))
             .withColumns({name: F.sum(name).over(along.rowsBetween(*frames[name])) - F.col(name) for name in amounts})
         )

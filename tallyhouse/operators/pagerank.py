@@ -9,7 +9,7 @@ from tallyhouse.operators.joins import HotKeys, lookup
 from tallyhouse.sources.scratch import materialize
 
 # Steps within one query share a single shuffle of the edges; the scores are stored in between.
-_STEPS_PER_QUERY = 5
+_STEPS_PER_QUERY = 4
 
 
 def pagerank(
@@ -28,10 +28,11 @@ def pagerank(
     edges = materialize(edges.select(F.col("source").alias("node"), "target", "weight"))
     outflows = edges.groupBy("node").agg(F.sum("weight").alias("outflow"))
     nodes = materialize(nodes.select("node").join(outflows, "node", "left"))
-    count, dead_ends = nodes.agg(F.count("*"), F.count_if(F.col("outflow").isNull())).first()
-    scores = nodes.withColumn("score", F.lit(1.0))
-    if count == 0:
-        return scores.select("node", "score")
+    count, dead_ends, weight = nodes.agg(F.count("*"), F.count_if(F.isnull("outflow")), F.sum("outflow")).first()
+    if weight is None:
+        return nodes.select("node", F.lit(1 / max(count, 1)).alias("score"))
+    # Paths leave a node about as often as they reach it, so its outflow is a good first guess.
+    scores = nodes.withColumn("score", 1 - damping + F.coalesce("outflow", F.lit(0)) * (damping * count / weight))
     hot_sources = HotKeys(edges, "node")
 
     def step(current: DataFrame, carried: DataFrame, base: float) -> DataFrame:
@@ -50,7 +51,7 @@ def pagerank(
 
     # A step's relative change adds up along walks, and walks beyond this length carry no weight.
     horizon = 1 + math.log(count / (1 - damping) ** 2) / math.log(1 / damping)
-    total, stranded, change = float(count), float(dead_ends), math.inf
+    total, stranded, change = float(count), (1 - damping) * dead_ends, math.inf
     while change * horizon > tolerance:
         base = ((1 - damping) * total + damping * stranded) / count
         for _ in range(_STEPS_PER_QUERY - 1):

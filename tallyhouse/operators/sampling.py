@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.draws import Draws
 from tallyhouse.functions.numbers import quotient, wide
 from tallyhouse.operators.ordering import OrderedRows
-from tallyhouse.operators.sizing import hashed_if_small, size_of
+from tallyhouse.operators.sizing import hashed_if_small
 from tallyhouse.operators.spans import explode_span
 
 # Far more than the rounding error of a double that counts fewer than 2 ** 31 points.
@@ -45,7 +45,7 @@ class WeightLine:
         first_bin, last_bin = quotient("weight_before", width), quotient(F.col("_end") - 1, width)
         binned = explode_span(stretches, first_bin, last_bin, "_bin", longest=bins)
         if row_count > entity_count:
-            binned = hashed_if_small(binned, size_of(binned, entity_count + bins))
+            binned = hashed_if_small(binned, entity_count + bins)
         return (
             rows.withColumn("_point", draws.integer(name, 0, length - 1))
             .withColumn("_bin", quotient("_point", width))
@@ -74,7 +74,8 @@ class WeightLine:
         near = about_points_below("weight_before", -_ROUNDING_SLACK) < about_points_below("_end", _ROUNDING_SLACK)
         stretches = self._stretches(row_count).where(near)
         hits = explode_span(stretches, points_below("weight_before") + 1, points_below("_end"), "draw_no", count)
-        return hits.withColumn("point", quotient(length * (F.col("draw_no") * 2 - 1), 2 * count)).drop("_end", "_length")
+        point = quotient(length * (F.col("draw_no") * 2 - 1), 2 * count)
+        return hits.withColumn("point", point).drop("_end", "_length")
 
     @cached_property
     def _extent(self) -> tuple[int, int]:

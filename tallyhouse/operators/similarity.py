@@ -49,20 +49,18 @@ def _ceil_times(count: Column, factor: Fraction) -> Column:
 def _ordered_entries(memberships: DataFrame) -> DataFrame:
     """Add the member's ``spread`` over sets, the set's ``size``, and how many members are ``left``
     in the set from this member's tier on."""
-    spreads = memberships.groupBy("member").agg(F.count("*").alias("spread"))
-    tier = F.floor(F.log2("spread") * _TIERS_PER_DOUBLING).alias("tier")
-    tiered = lookup(memberships, spreads, "member").withColumn("place", F.struct("set_id", tier))
-    in_set = Window.partitionBy("place.set_id")
+    tier = F.floor(F.log2(F.count("*")) * _TIERS_PER_DOUBLING)
+    spreads = memberships.groupBy("member").agg(F.count("*").alias("spread"), tier.alias("tier"))
+    tiered = lookup(memberships, materialize(spreads), "member")
+    in_set = Window.partitionBy("set_id")
+    from_tier_on = in_set.orderBy(F.desc("tier"))
     places = (
-        tiered.groupBy("place")
+        tiered.groupBy("set_id", "tier")
         .count()
-        .select(
-            "place",
-            F.sum("count").over(in_set).alias("size"),
-            F.sum("count").over(in_set.orderBy(F.desc("place.tier"))).alias("left"),
-        )
+        .withColumns({"size": F.sum("count").over(in_set), "left": F.sum("count").over(from_tier_on)})
+        .drop("count")
     )
-    return materialize(lookup(tiered, materialize(places), "place").drop("place"))
+    return materialize(lookup(tiered, materialize(places), ["set_id", "tier"]).drop("tier"))
 
 
 def _candidates(entries: DataFrame, bound: Fraction, slice_rows: int) -> DataFrame:
@@ -71,7 +69,7 @@ def _candidates(entries: DataFrame, bound: Fraction, slice_rows: int) -> DataFra
     slices = F.ceil(F.col("spread") / slice_rows)
 
     def side(name: str, least_overlap: Fraction, slice_no: Column) -> DataFrame:
-        early = entries.where(F.col("left") * 2 > _ceil_times(F.col("size"), least_overlap))
+        early = entries.where("spread > 1").where(F.col("left") * 2 > _ceil_times(F.col("size"), least_overlap))
         return early.select(
             "member",
             slice_no.alias("slice"),

@@ -1,8 +1,6 @@
-"""What the session's settings allow: how wide to shuffle and which side of a join to hold in memory.
+"""What the session's settings allow: how wide to shuffle and which side of a join to hold in memory."""
 
-PySpark has no public way to ask for a size estimate or a parsed size setting, so this module asks
-the JVM session for them.
-"""
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,45 +8,54 @@ from pyspark.sql import functions as F
 # About a megabyte of rows, below which adaptive execution merges shuffle partitions too.
 _MIN_ROWS_PER_TASK = 30_000
 
+_BYTES_PER_FIELD = 8
+_SIZE_UNITS = ("", "k", "m", "g", "t", "p")
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that a shuffle of ``rows`` starts with."""
-    return _settings(rows).numShufflePartitions()
+    settings = rows.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or settings.get("spark.sql.shuffle.partitions"))
 
 
 def tasks_for(rows: DataFrame, row_count: int) -> int:
     """The shuffle partitions worth using for ``row_count`` rows: all, unless the session merges small ones."""
-    if not _settings(rows).coalesceShufflePartitionsEnabled():
+    if rows.sparkSession.conf.get("spark.sql.adaptive.coalescePartitions.enabled").lower() == "false":
         return shuffle_partitions(rows)
     return max(1, min(shuffle_partitions(rows), row_count // _MIN_ROWS_PER_TASK))
 
 
-def size_of(rows: DataFrame, row_count: int | None = None) -> int:
-    """The bytes of a table, as the optimizer estimates them.
+def fits_broadcast(rows: DataFrame, row_count: int | None = None) -> bool:
+    """Whether ``rows`` stays within the session's ``spark.sql.autoBroadcastJoinThreshold``.
 
-    The estimate is good for stored tables and far too high after a join. A caller that knows an
-    upper bound on the rows of a fixed-width table passes it as ``row_count``.
+    The size is the optimizer's, which follows the files of a stored table and is far too high after
+    a join. A caller that knows an upper bound on the rows of a fixed-width table passes ``row_count``.
     """
-    if row_count is not None:
-        return row_count * rows._jdf.schema().defaultSize()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(rows: DataFrame, size: int) -> bool:
-    """Whether ``size`` bytes stay within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return size <= _settings(rows).autoBroadcastJoinThreshold()
+    return _size_of(rows, row_count) <= _broadcast_limit(rows)
 
 
-def hashed_if_small(rows: DataFrame, size: int) -> DataFrame:
-    """Mark the smaller side of a join, of ``size`` bytes, so that the other is spared what work is safe.
+def hashed_if_small(rows: DataFrame, row_count: int | None = None, like: DataFrame | None = None) -> DataFrame:
+    """Mark the smaller side of a join so that the other is spared what work is safe.
 
     If ``rows`` fits the broadcast limit, the other side is not shuffled. If its share of a shuffle
     partition does, the other side is not sorted. Beyond that, Spark sorts and merges both.
+    ``like`` is a table of about the same size whose size is better known.
     """
-    if fits_broadcast(rows, size):
+    size, limit = _size_of(rows if like is None else like, row_count), _broadcast_limit(rows)
+    if size <= limit:
         return F.broadcast(rows)
-    return rows.hint("shuffle_hash") if fits_broadcast(rows, size // shuffle_partitions(rows)) else rows
+    return rows.hint("shuffle_hash") if size // shuffle_partitions(rows) <= limit else rows
+
+
+def _size_of(rows: DataFrame, row_count: int | None) -> int:
+    if row_count is not None:
+        return row_count * len(rows.columns) * _BYTES_PER_FIELD
+    # This is the figure that explain("cost") prints; PySpark has no method that returns it.
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _settings(rows: DataFrame):
-    return rows.sparkSession._jsparkSession.sessionState().conf()
+def _broadcast_limit(rows: DataFrame) -> int:
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", setting.lower()).groups()
+    return int(number) * 1024 ** _SIZE_UNITS.index(unit)

@@ -25,13 +25,14 @@ def duplicate_account_clusters(customers: DataFrame) -> DataFrame:
     linked to the smallest among them only, so a mailbox with a million accounts costs a million
     links, not their pairs.
     """
+    # An email is padded to the three parts of a residence. No real part is empty, so the two cannot match.
+    mailbox = [match_key("email"), F.lit(""), F.lit("")]
     residence = [match_key(name) for name in ("name", "city", "country")]
-    traits = F.array(F.array(match_key("email")), F.array(*residence))
-    claims = materialize(
-        customers.select("customer_id", F.explode(traits).alias("trait")).where(~F.exists("trait", F.isnull))
-    )
-    shared = claims.groupBy("trait").agg(F.min("customer_id").alias("first"), F.count("*").alias("accounts"))
-    links = lookup(claims, shared.where("accounts > 1"), "trait").select("customer_id", "first")
+    trait = ["who", "city", "country"]
+    traits = F.stack(F.lit(2), *mailbox, *residence).alias(*trait)
+    claims = materialize(customers.select("customer_id", traits).dropna())
+    shared = claims.groupBy(*trait).agg(F.min("customer_id").alias("first"), F.count("*").alias("accounts"))
+    links = lookup(claims, materialize(shared.where("accounts > 1")), trait).select("customer_id", "first")
 
     members = component_roots(links).toDF("customer_id", "cluster_id")
     sizes = members.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import OrderedRows
 from tallyhouse.operators.pagerank import pagerank
 from tallyhouse.operators.ranking import top_per_group
@@ -24,18 +23,21 @@ def purchases(orders: DataFrame, products: DataFrame) -> DataFrame:
     return catalogued_orders(placed, products).select("customer_id", "order_date", "order_id", "product_id")
 
 
-def product_moves(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """How often a customer's order of ``product_id`` is followed by one of another product."""
+def product_steps(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """A row for each time that a customer's order of ``product_id`` is followed by one of another product."""
     paths = OrderedRows(purchases(orders, products), ["order_date", "order_id"], ["customer_id"], orders.count())
     return (
         paths.scan(previous={"earlier": "product_id"})
         .where("earlier != product_id")
         .select(F.col("earlier").alias("product_id"), F.col("product_id").alias("next_product_id"))
-        .groupBy("product_id", "next_product_id")
-        .agg(F.count("*").alias("moves"))
     )
 
 
+def product_moves(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """The number of ``moves`` from each ``product_id`` to each ``next_product_id``."""
+    return product_steps(orders, products).groupBy("product_id", "next_product_id").agg(F.count("*").alias("moves"))
+
+
 def products_bought_next(orders: DataFrame, products: DataFrame, n: int = 5) -> DataFrame:
     """For each product, the ``n`` other products that its buyers most often order next."""
     moves = materialize(product_moves(orders, products))
@@ -67,25 +69,26 @@ def frequent_product_sets(orders: DataFrame, products: DataFrame, min_share: flo
     A basket is what one customer ordered on one day. ``lift`` is how much more often the set occurs
     than if its products were bought independently.
 
-    Rare products are dropped before baskets become arrays. So even a reseller's basket holds at
-    most the mean basket size divided by ``min_share`` products, whatever the size of the data.
+    A product with fewer rows than that cannot be frequent, and is dropped before baskets become arrays.
+    So even a reseller's basket holds at most the mean rows per basket divided by ``min_share``.
     """
-    basket = ["customer_id", "order_day"]
-    dated = purchases(orders, products).withColumn("order_day", day_of("order_date"))
-    items = materialize(dated.select(*basket, "product_id").distinct())
-    basket_count = items.select(*basket).distinct().count()
+    basket = ["customer_id", day_of("order_date")]
+    basket_count = purchases(orders, products).select(*basket).distinct().count()
     min_baskets = max(2, math.ceil(basket_count * Fraction(str(min_share))))
-    common = materialize(items.groupBy("product_id").count().where(F.col("count") >= min_baskets))
-
-    contents = (
-        lookup(items, common.select("product_id"), "product_id")
+    contenders = orders.groupBy("product_id").count().where(F.col("count") >= min_baskets)
+    shortlist = materialize(products.select("product_id").join(contenders, "product_id", "semi"))
+    contents = materialize(
+        purchases(orders, shortlist)
         .groupBy(*basket)
-        .agg(F.collect_list("product_id").alias("items"))
+        .agg(F.collect_set("product_id").alias("items"))
+        .select("items")
     )
-    sets = _frequent_sets(materialize(contents.where(F.size("items") > 1).select("items")), min_baskets)
+    sets = _frequent_sets(contents.where(F.size("items") > 1), min_baskets)
+    singles = contents.select(F.explode("items").alias("product_id")).groupBy("product_id").count()
     expected = F.product(F.col("count") / basket_count) * basket_count
     return (
-        lookup(sets.withColumn("product_id", F.explode("product_ids")), common, "product_id")
+        sets.withColumn("product_id", F.explode("product_ids"))
+        .join(singles, "product_id")
         .groupBy("product_ids", "baskets")
         .agg((F.col("baskets") / expected).alias("lift"))
     )

@@ -1,15 +1,14 @@
 """Where revenue comes from: by category, country and age, and how concentrated it is."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import AGE_RANGE, CATEGORIES
 from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.numbers import clip, from_cents, quotient, wide
 from tallyhouse.functions.text import ascii_lower
-from tallyhouse.operators.joins import HotKeys, lookup
 from tallyhouse.operators.ordering import OrderedRows
-from tallyhouse.plans.lines import by_customer_and_product, priced_lines, sales_by
+from tallyhouse.plans.lines import by_customer_and_product, period_sales, priced_lines, sales_by
 from tallyhouse.sources.scratch import materialize
 
 
@@ -25,7 +24,7 @@ def monthly_category_mix(orders: DataFrame, products: DataFrame) -> DataFrame:
         return from_cents(F.coalesce(F.sum(F.when(condition, F.col("cents"))), F.lit(0)))
 
     return (
-        sales_by(priced_lines(orders, products), "month", "category")
+        period_sales(orders, products, "month", "category")
         .groupBy(month_label("month").alias("year_month"))
         .agg(
             *(revenue_where(spelled == name).alias(name.replace(" & ", "_")) for name in known),
@@ -39,39 +38,54 @@ def revenue_cube(orders: DataFrame, products: DataFrame, customers: DataFrame) -
 
     ``rolled_up`` adds 4 if the year is totalled over, 2 for the category and 1 for the country.
 
-    Subtotals over year and category are taken per customer, which leaves one row per buyer to
-    count. A buyer has one country, so countries can then simply be added up.
+    Distinct counts do not add up, so each buyer is counted in just one of their cells per subtotal:
+    the first of a year, the first of a category, and the first of all. The cube then only adds small
+    sums. A buyer has one row per year and category here, however many orders they have.
     """
     lines = priced_lines(orders, products).withColumn("order_year", F.year("order_day"))
-    purchases = _with_customer(sales_by(lines, "customer_id", "order_year", "category"), customers, "country", orders)
+    purchases = sales_by(lines, "customer_id", "order_year", "category")
+    by_year = Window.partitionBy("customer_id").orderBy("order_year", "category")
+    by_category = Window.partitionBy("customer_id").orderBy("category", "order_year")
+
+    def opens(group: str, cells: WindowSpec) -> Column:
+        return (F.row_number().over(cells) == 1) | ~F.col(group).eqNullSafe(F.lag(group).over(cells))
+
+    # In the order of the subtotals' numbers: over nothing, over categories, over years, over both.
+    counts_buyer = {
+        "in_cell": F.lit(True),
+        "in_year": opens("order_year", by_year),
+        "in_category": opens("category", by_category),
+        "overall": F.row_number().over(by_year) == 1,
+    }
     sums = [F.sum("cents").alias("cents"), F.sum("quantity").alias("quantity")]
-    buyer, cell = ["customer_id", "country"], ["level", "order_year", "category"]
-    subtotals = [buyer + kept for kept in ([], ["order_year"], ["category"], ["order_year", "category"])]
     return (
-        purchases.groupingSets(subtotals, *buyer, "order_year", "category")
-        .agg((F.grouping("order_year") * 4 + F.grouping("category") * 2).alias("level"), *sums)
-        .groupBy(*cell, "country")
-        .agg(*sums, F.count("customer_id").alias("buyers"))
-        .groupingSets([cell, [*cell, "country"]], *cell, "country")
-        .agg(F.grouping("country").alias("all_countries"), *sums, F.sum("buyers").alias("buyers"))
+        purchases.withColumns(counts_buyer)
+        .join(customers.select("customer_id", "country"), "customer_id", "left")
+        .groupBy("order_year", "category", "country")
+        .agg(*sums, *(F.count(F.when(F.col(name), F.col("customer_id"))).alias(name) for name in counts_buyer))
+        .cube("order_year", "category", "country")
+        .agg(F.grouping_id().cast("int").alias("rolled_up"), *sums, F.array(*map(F.sum, counts_buyer)).alias("buyers"))
         .select(
-            (F.col("level") + F.col("all_countries")).cast("int").alias("rolled_up"),
+            "rolled_up",
             "order_year",
             "category",
             "country",
             from_cents("cents").alias("revenue"),
             F.col("quantity").alias("units_sold"),
-            "buyers",
+            F.get("buyers", F.shiftright("rolled_up", 1)).alias("buyers"),
         )
     )
 
 
 def spend_by_age_band(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Revenue and buyers per decade of age and category, with the category's share of the decade."""
+    """Revenue and buyers per decade of age and category, with the category's share of the decade.
+
+    Lines are summed before they meet the customers, so no account brings more than a row per category.
+    """
     purchases = sales_by(priced_lines(orders, products), "customer_id", "category")
     age_band = (quotient(clip("age", *AGE_RANGE), 10) * 10).cast("int")
     return (
-        _with_customer(purchases, customers, "age", orders)
+        purchases.join(customers.select("customer_id", "age"), "customer_id", "left")
         .groupBy(age_band.alias("age_band"), "category")
         .agg(F.sum("cents").alias("cents"), F.count("customer_id").alias("buyers"))
         .select(
@@ -84,11 +98,6 @@ def spend_by_age_band(orders: DataFrame, products: DataFrame, customers: DataFra
     )
 
 
-def _with_customer(purchases: DataFrame, customers: DataFrame, attribute: str, orders: DataFrame) -> DataFrame:
-    accounts = customers.select("customer_id", attribute)
-    return lookup(purchases, accounts, "customer_id", "left", HotKeys(orders, "customer_id"))
-
-
 def revenue_concentration(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Test the 80/20 rule on customers and on products that have a positive total.
 

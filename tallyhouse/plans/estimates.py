@@ -50,7 +50,8 @@ def approx_category_buyer_overlap(orders: DataFrame, products: DataFrame) -> Dat
     result is one union and one intersection of two sketches.
     """
     lines = priced_lines(orders.where("customer_id IS NOT NULL"), products.where("category IS NOT NULL"))
-    sketches = materialize(lines.groupBy("category").agg(F.theta_sketch_agg("customer_id", SKETCH_BITS).alias("sketch")))
+    buyers = F.theta_sketch_agg("customer_id", SKETCH_BITS)
+    sketches = materialize(lines.groupBy("category").agg(buyers.alias("sketch")))
     # The window sees one name per category.
     earlier = F.collect_list("category").over(Window.orderBy("category").rowsBetween(Window.unboundedPreceding, -1))
     pairs = sketches.select(F.col("category").alias("category_b"), earlier.alias("earlier"))

@@ -1,12 +1,15 @@
 """Order lines: orders priced from the catalogue, the common ground of all reports."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName
 from tallyhouse.functions.dates import day_of, month_label, month_of
 from tallyhouse.functions.numbers import to_cents
 from tallyhouse.operators.joins import HotKeys, lookup
+from tallyhouse.operators.sizing import fits_broadcast
+
+_PERIODS = {"order_day": day_of, "month": month_of}
 
 
 def priced_lines(
@@ -19,13 +22,23 @@ def priced_lines(
     """
     catalogue = products.select("product_id", "category", "price")
     best_sellers = HotKeys(orders if stored_orders is None else stored_orders, "product_id")
-    return lookup(orders, catalogue, "product_id", how, best_sellers).withColumns(
-        {
-            "cents": F.col("quantity") * to_cents("price"),
-            "order_day": day_of("order_date"),
-            "month": month_of("order_date"),
-        }
-    )
+    periods = {name: period_of("order_date") for name, period_of in _PERIODS.items()}
+    return lookup(orders, catalogue, "product_id", how, best_sellers).withColumns({"cents": _cents(), **periods})
+
+
+def period_sales(orders: DataFrame, products: DataFrame, period: str, *product_keys: str) -> DataFrame:
+    """``cents`` and ``quantity`` per ``period`` ("order_day" or "month") and any columns of the catalogue.
+
+    If the catalogue is too large to broadcast, units are summed per product and period before they
+    are priced. Only those sums are shuffled, and a best seller has no more of them than any product.
+    """
+    sold = orders.select("product_id", _PERIODS[period]("order_date").alias(period), "quantity")
+    catalogue = products.select(*dict.fromkeys(["product_id", "price", *product_keys]))
+    if fits_broadcast(catalogue):
+        catalogue = F.broadcast(catalogue)
+    else:
+        sold = sold.groupBy("product_id", period).agg(F.sum("quantity").alias("quantity"))
+    return sales_by(sold.join(catalogue, "product_id").withColumn("cents", _cents()), period, *product_keys)
 
 
 def catalogued_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -67,3 +80,7 @@ def revenue_lines(orders: DataFrame, products: DataFrame) -> DataFrame:
         month_label("order_day").alias("year_month"),
         (F.col("quantity") * F.col("price")).alias("line_revenue"),
     )
+
+
+def _cents() -> Column:
+    return F.col("quantity") * to_cents("price")

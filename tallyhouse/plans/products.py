@@ -11,14 +11,14 @@ from tallyhouse.functions.numbers import from_cents, to_cents, wide
 from tallyhouse.functions.text import first_word, shelf_label
 from tallyhouse.operators.ordering import OrderedRows
 from tallyhouse.operators.ranking import top_per_group
-from tallyhouse.plans.lines import priced_lines, sales_by
+from tallyhouse.plans.lines import period_sales
 from tallyhouse.sources.scratch import materialize
 
 
 def top_products_by_category_month(orders: DataFrame, products: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` products with the most revenue in each month and category."""
-    lines = priced_lines(orders.where("order_date IS NOT NULL"), products).where("cents IS NOT NULL")
-    totals = sales_by(lines, "month", "category", "product_id")
+    dated = orders.where("order_date IS NOT NULL")
+    totals = period_sales(dated, products, "month", "category", "product_id").where("cents IS NOT NULL")
     winners = top_per_group(totals, ["month", "category"], [F.desc("cents"), F.asc("product_id")], n)
     # Names can be long, so only the winners fetch theirs.
     return winners.join(products.select("product_id", "product_name"), "product_id").select(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_label, month_of
 from tallyhouse.functions.numbers import from_cents, growth_pct
 from tallyhouse.operators.ranking import top
-from tallyhouse.plans.lines import priced_lines, sales_by
+from tallyhouse.plans.lines import period_sales, priced_lines, sales_by
 from tallyhouse.sources.scratch import materialize
 
 
@@ -25,13 +25,13 @@ def top_customers_by_revenue(orders: DataFrame, products: DataFrame, n: int = 10
 
 def daily_sales_by_category(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue and units per day and category: latest day first, then the strongest category."""
-    totals = sales_by(priced_lines(orders, products), "order_day", "category")
+    totals = period_sales(orders, products, "order_day", "category")
     return present_daily_sales(totals).orderBy(*_latest_and_strongest())
 
 
 def monthly_revenue_trend(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue per month, oldest first, with its growth over the last earlier month that had orders."""
-    return present_monthly_trend(sales_by(priced_lines(orders, products), "month")).drop("position")
+    return present_monthly_trend(period_sales(orders, products, "month")).drop("position")
 
 
 def revenue_by_customer(orders: DataFrame, products: DataFrame) -> DataFrame:

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label, month_number
 from tallyhouse.functions.numbers import from_cents, growth_pct, wide
-from tallyhouse.plans.lines import priced_lines, sales_by
+from tallyhouse.plans.lines import period_sales, priced_lines, sales_by
 from tallyhouse.sources.scratch import materialize
 
 
 def category_monthly_growth(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Each category's monthly revenue against its last month with orders and against a year ago."""
-    lines = priced_lines(orders.where("order_date IS NOT NULL"), products)
+    monthly = period_sales(orders.where("order_date IS NOT NULL"), products, "month", "category")
     timeline = Window.partitionBy("category").orderBy(month_number("month"))
-    compared = sales_by(lines, "category", "month").withColumns(
+    compared = monthly.withColumns(
         {
             "previous": F.lag("cents").over(timeline),
             "last_year": F.max("cents").over(timeline.rangeBetween(-12, -12)),
@@ -36,11 +36,10 @@ def category_monthly_growth(orders: DataFrame, products: DataFrame) -> DataFrame
 
 def rolling_category_revenue(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Each category's daily revenue with its totals over 7 days, 28 days and the year so far."""
-    lines = priced_lines(orders.where("order_date IS NOT NULL"), products)
+    daily = period_sales(orders.where("order_date IS NOT NULL"), products, "order_day", "category")
     timeline = Window.partitionBy("category").orderBy("day_no")
     this_year = Window.partitionBy("category", F.year("order_day")).orderBy("day_no")
-    daily = sales_by(lines, "category", "order_day").withColumn("day_no", F.unix_date("order_day"))
-    return daily.select(
+    return daily.withColumn("day_no", F.unix_date("order_day")).select(
         "category",
         "order_day",
         from_cents("cents").alias("daily_revenue"),
@@ -95,8 +94,8 @@ def daily_revenue_anomalies(
     """
     if baseline_days < 2:
         raise ValueError(f"a deviation needs at least 2 baseline days, got {baseline_days}")
-    lines = priced_lines(orders.where("order_date IS NOT NULL"), products).where("cents IS NOT NULL")
-    days = _with_quiet_days(materialize(sales_by(lines, "category", "order_day")), baseline_days)
+    daily = period_sales(orders.where("order_date IS NOT NULL"), products, "order_day", "category")
+    days = _with_quiet_days(materialize(daily.where("cents IS NOT NULL")), baseline_days)
     before = Window.partitionBy("category").orderBy("day_no").rangeBetween(-baseline_days, -1)
     moments = days.withColumns(
         {"total": F.sum("cents").over(before), "squares": F.sum(wide("cents") * wide("cents")).over(before)}

@@ -12,6 +12,8 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let files of a few megabytes be read by several tasks.
     "spark.sql.files.openCostInBytes": "1m",
+    # Let equal stages, such as the steps of an iteration, share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 

@@ -9,24 +9,25 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.sources import folders, schemas
 
-DEFAULT_PREFIX = "store_"
+_USUAL_PREFIX = "store_"
 
 
 @dataclass(frozen=True)
 class RawFolder:
     """The store's tables under ``folder``, each opened on first use with its stored schema.
 
-    ``prefix`` starts the names of the three main tables: ``store_orders.parquet`` by default,
-    ``orders.parquet`` if it is empty. A missing table or column fails when the table is opened.
+    The three main tables are called ``store_orders.parquet`` and so on, or plainly ``orders.parquet``
+    if the folder's catalogue is named that way. Pass a ``prefix`` for other names. A missing table or
+    column fails when the table is opened.
     """
 
     spark: SparkSession
     folder: str
-    prefix: str = DEFAULT_PREFIX
+    prefix: str | None = None
 
     def name(self, table: str) -> str:
         """The full name of ``"orders"``, ``"customers"`` or ``"products"``."""
-        return self.prefix + table
+        return (self._found_prefix if self.prefix is None else self.prefix) + table
 
     def path(self, table: str) -> str:
         """Where ``"orders"``, ``"customers"`` or ``"products"`` lie."""
@@ -57,6 +58,13 @@ class RawFolder:
         """The vocabulary from which synthetic names and places are made."""
         return self._open(join(self.folder, "word_lists.parquet"), schemas.WORD_LISTS)
 
+    @cached_property
+    def _found_prefix(self) -> str:
+        for prefix in (_USUAL_PREFIX, ""):
+            if folders.exists(self.spark, join(self.folder, f"{prefix}products.parquet")):
+                return prefix
+        return _USUAL_PREFIX
+
     def _open(self, path: str, schema: StructType) -> DataFrame:
         if not folders.exists(self.spark, path):
             raise FileNotFoundError(f"there is no table at {path}")

@@ -1,6 +1,9 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from posixpath import join
 from uuid import uuid4
 
@@ -8,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources import folders
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -30,12 +35,23 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and continue from a Parquet copy that lasts as long as the application.
+    """Compute ``rows`` once and continue from a Parquet copy.
 
     The copy cuts the lineage and outlives any executor. Its readers can prune columns, and the
-    optimizer knows its true size.
+    optimizer knows its true size. It lasts to the end of the ``scratch_scope``, or of the application.
     """
     spark = rows.sparkSession
-    path = join(folders.create_temporary(spark, shared_folder(spark)), "rows")
+    path = join(_scope.get() or folders.create_temporary(spark, shared_folder(spark)), uuid4().hex)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what the block materializes as it ends, so that a long-lived application piles nothing up."""
+    with folders.staging(spark, shared_folder(spark)) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)

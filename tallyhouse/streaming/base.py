@@ -13,7 +13,7 @@ from tallyhouse.plans.lines import priced_lines
 from tallyhouse.sources import folders
 from tallyhouse.sources.raw import RawFolder
 from tallyhouse.sources.schemas import ORDERS
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_scope
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -62,8 +62,13 @@ class StreamJob(ABC):
     def _stream(self) -> DataFrame:
         return self._arriving("orders", ORDERS)
 
+    def _settled(self, batch: DataFrame) -> DataFrame:
+        """The batch in a form that may be read more than once, as files already are."""
+        return batch
+
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._store(batch, batch_id)
+        with scratch_scope(self.spark):
+            self._store(self._settled(batch), batch_id)
 
     def _arriving(self, table: str, schema: StructType) -> DataFrame:
         path = self._raw.path(table)
@@ -88,10 +93,10 @@ class AggregatingJob(StreamJob):
         arrived = self.spark.read.schema(ORDERS).parquet(self._raw.path("orders"))
         return priced_lines(self._arriving("orders", ORDERS), self._raw.products, stored_orders=arrived)
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def _settled(self, batch: DataFrame) -> DataFrame:
         # Computing the batch is what advances the state. That has to happen exactly once, also for
         # a replayed batch whose result is already stored.
-        self._store(materialize(batch), batch_id)
+        return materialize(batch)
 
 
 @contextmanager

@@ -1,11 +1,11 @@
 """Streams that pass on single orders, each exactly once."""
 
+from datetime import timedelta
 from posixpath import join
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import seconds_between
 from tallyhouse.plans.lines import with_registration
 from tallyhouse.sources.raw import RawFolder
 from tallyhouse.sources.schemas import CUSTOMERS, ORDERS
@@ -56,7 +56,7 @@ class SignupOrders(StreamJob):
 
     def __init__(self, raw: RawFolder, folder: str, days: int = 7, **options):
         super().__init__(raw, folder, **options)
-        self._seconds = days * 86_400
+        self._period = timedelta(days)
         self.registrations = AppendedTable(self.spark, join(folder, "registrations"), _REGISTRATIONS)
         self.waiting = RestatedTable(self.spark, join(folder, "waiting"), _WAITING)
         self.matches = AppendedTable(self.spark, join(folder, "matches"), _MATCHES)
@@ -73,7 +73,8 @@ class SignupOrders(StreamJob):
         self.registrations.append(batch_id, batch.where("order_id IS NULL"))
         arrived = batch.where("order_id IS NOT NULL").drop("registration_date")
         looked_up = with_registration(self.waiting.read().unionByName(arrived), self.registrations.read(), "left")
-        early = seconds_between("registration_date", "order_date").between(0, self._seconds - 1)
+        ordered, registered = F.col("order_date"), F.col("registration_date")
+        early = (ordered >= registered) & (ordered - registered < F.lit(self._period))
         relevant = materialize(looked_up.where(early | ~F.col("known_customer")))
         _append_unseen(self.matches, batch_id, relevant.where("known_customer"))
         # The waiting list goes last: until it is restated, a replay sees the batch's own input again.

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import day_of
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.sources.raw import RawFolder
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.versioned import RestatedTable
 from tallyhouse.streaming.base import StreamJob
 
@@ -42,11 +41,7 @@ class TrendingProducts(StreamJob):
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         week = F.trunc(day_of("order_date"), "week").alias("week")
         sold = batch.select(week, "product_id", F.col("quantity").alias("units_sold")).dropna()
-        self.weekly.merge(
-            batch_id,
-            materialize(_units_by(sold, "week")),
-            lambda stored, added: _units_by(stored.unionByName(added), "week"),
-        )
+        self.weekly.merge(batch_id, sold, lambda stored, added: _units_by(stored.unionByName(added), "week"))
         changed = {int(part) for part in self.weekly.parts_of(batch_id)}
         stale = changed | {part - 1 for part in changed}
         weeks = self.weekly.read({str(part + step) for part in stale for step in (0, 1)})

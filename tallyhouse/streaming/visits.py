@@ -9,7 +9,6 @@ from tallyhouse.functions.dates import EPOCH, moment, month_of, plus_seconds, se
 from tallyhouse.functions.numbers import from_cents
 from tallyhouse.plans.lines import priced_lines
 from tallyhouse.sources.raw import RawFolder
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.versioned import RestatedTable, by_month
 from tallyhouse.streaming.base import StreamJob
 
@@ -17,19 +16,19 @@ _VISITS = "customer_id long, visit_start timestamp_ntz, visit_end timestamp_ntz,
 
 
 def visit_pieces(lines: DataFrame, pause_seconds: int) -> DataFrame:
-    """Sum each customer's lines per time slot as long as the pause.
+    """Sum each customer's lines per month and time slot as long as the pause.
 
     Lines of one slot always belong to one visit. Summing them first leaves even the busiest account
     with no more rows than the calendar has slots.
     """
     slot = F.floor(seconds_between(moment(EPOCH), "order_date") / pause_seconds)
-    pieces = lines.groupBy("customer_id", slot.alias("slot")).agg(
+    pieces = lines.groupBy("customer_id", "month", slot.alias("slot")).agg(
         F.min("order_date").alias("visit_start"),
         F.max("order_date").alias("visit_end"),
         F.count("*").alias("line_count"),
         F.sum("cents").alias("cents"),
     )
-    return pieces.drop("slot")
+    return pieces.drop("month", "slot")
 
 
 def join_pieces(pieces: DataFrame, pause_seconds: int, scope: Column) -> DataFrame:
@@ -66,10 +65,8 @@ class CustomerVisits(StreamJob):
 
     def read(self) -> DataFrame:
         stored = self.visits.read()
-        # A piece from the month before can overhang by one slot, hence the double pause.
-        inside_month = month_of(plus_seconds("visit_start", F.lit(-2 * self._pause))) == month_of(
-            plus_seconds("visit_end", F.lit(self._pause))
-        )
+        pause = F.lit(self._pause)
+        inside_month = month_of(plus_seconds("visit_start", -pause)) == month_of(plus_seconds("visit_end", pause))
         crossing = join_pieces(stored.where(~inside_month), self._pause, scope=F.lit(0))
         visits = stored.where(inside_month).unionByName(crossing)
         return visits.withColumn("revenue", from_cents("cents")).drop("cents")
@@ -78,8 +75,8 @@ class CustomerVisits(StreamJob):
         return super()._stream().drop("order_id").where("customer_id IS NOT NULL AND order_date IS NOT NULL")
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        pieces = materialize(visit_pieces(priced_lines(batch, self._raw.products), self._pause))
-        self.visits.merge(batch_id, pieces, self._with_pieces)
+        self.visits.merge(batch_id, batch.withColumn("visit_start", F.col("order_date")), self._with_orders)
 
-    def _with_pieces(self, stored: DataFrame, pieces: DataFrame) -> DataFrame:
+    def _with_orders(self, stored: DataFrame, orders: DataFrame) -> DataFrame:
+        pieces = visit_pieces(priced_lines(orders, self._raw.products), self._pause)
         return join_pieces(stored.unionByName(pieces), self._pause, scope=month_of("visit_start"))

@@ -1,6 +1,6 @@
 """The terms from which names, places and mail domains are picked."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.draws import Draws
@@ -17,27 +17,35 @@ class Vocabulary:
     """A word list of ``term_id``, ``kind`` and ``term``. Its size does not grow with the store."""
 
     def __init__(self, word_lists: DataFrame):
-        self._terms = word_lists
-        self._sizes = dict(word_lists.where(F.col("kind").isin(*KINDS)).groupBy("kind").count().collect())
+        self._terms = word_lists.where(F.col("kind").isin(*KINDS))
+        self._sizes = dict(self._terms.groupBy("kind").count().collect())
 
     def pick(self, rows: DataFrame, draws: Draws, *kinds: str) -> DataFrame:
         """Add a column per kind, holding a term picked uniformly among that kind's terms."""
-        slot = F.row_number().over(Window.partitionBy("kind").orderBy("term_id")).cast("bigint")
+        number = F.row_number().over(Window.partitionBy("kind").orderBy("term_id"))
+        terms = self._terms.select(_slot(number, F.col("kind")).alias("slot"), "term")
         for kind in kinds:
             if kind not in self._sizes:
                 raise ValueError(f"the word list has no term of kind {kind!r}")
-            terms = self._terms.where(F.col("kind") == kind).select(slot.alias("slot"), F.col("term").alias(kind))
-            slotted = rows.withColumn("slot", draws.integer(kind, 1, self._sizes[kind]))
-            rows = lookup(slotted, terms, "slot").drop("slot")
+            slotted = rows.withColumn("slot", _slot(draws.integer(kind, 1, self._sizes[kind]), F.lit(kind)))
+            rows = lookup(slotted, terms, "slot", "left").drop("slot").withColumnRenamed("term", kind)
         return rows
 
 
 def invented_word_lists(spark: SparkSession, seed: int) -> DataFrame:
     """A word list made of random syllables, for synthesis without any input."""
-    entries = F.array(*(F.struct(F.lit(kind).alias("kind"), F.lit(size).alias("size")) for kind, size in _INVENTED_TERMS.items()))
-    numbered = serial_numbers(spark, max(_INVENTED_TERMS.values()), "number").select("number", F.inline(entries))
+    sizes = F.map_from_arrays(F.lit(list(_INVENTED_TERMS)), F.lit(list(_INVENTED_TERMS.values())))
+    numbers = serial_numbers(spark, max(_INVENTED_TERMS.values()), "number")
     draws = Draws(seed, "kind", "number")
     stem = F.concat(*(draws.choice(f"syllable/{place}", _SYLLABLES) for place in range(3)))
-    term_id = F.col("number") * len(KINDS) + F.array_position(F.lit(list(KINDS)), F.col("kind"))
     term = F.when(F.col("kind") == "mail_domain", F.concat(stem, F.lit(".example"))).otherwise(F.initcap(stem))
-    return numbered.where("number <= size").select(term_id.alias("term_id"), "kind", term.alias("term"))
+    return (
+        numbers.select("number", F.explode(sizes).alias("kind", "size"))
+        .where("number <= size")
+        .select(_slot(F.col("number"), F.col("kind")).alias("term_id"), "kind", term.alias("term"))
+    )
+
+
+def _slot(number: Column, kind: Column) -> Column:
+    """One id for the ``number``-th term of a kind, so that a single table serves the picks of all kinds."""
+    return number * len(KINDS) + F.array_position(F.lit(list(KINDS)), kind)

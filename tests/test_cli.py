@@ -19,6 +19,8 @@ def test_synthesized_tables_can_be_reported_on(tmp_path, capsys):
     assert "|orders   |1234     |1234 " in capsys.readouterr().out
     assert cli.main(["report", str(tmp_path), "--prefix", "", "--top", "3"]) == 0
     assert "Monthly revenue trend" in capsys.readouterr().out
+    assert cli.main(["run", "dimension_audit", str(tmp_path)]) == 0
+    assert "|products " in capsys.readouterr().out
 
 
 def test_a_job_takes_options_and_saves_its_whole_result(spark, messy_store, tmp_path):
@@ -48,6 +50,7 @@ def test_an_interrupt_has_its_own_status_even_if_it_breaks_the_connection(monkey
 
 def test_a_failure_ends_the_process_with_an_error_status(tmp_path):
     command = [sys.executable, "-m", "tallyhouse", "report", str(tmp_path), "--master", "local[1]"]
-    ended = subprocess.run(command, cwd=Path(tallyhouse.__file__).parents[1], capture_output=True, text=True, timeout=300)
+    root = Path(tallyhouse.__file__).parents[1]
+    ended = subprocess.run(command, cwd=root, capture_output=True, text=True, timeout=300)
     assert ended.returncode == cli.EXIT_FAILED
     assert "there is no table at" in ended.stderr

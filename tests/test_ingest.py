@@ -121,7 +121,8 @@ def test_a_correction_leaves_no_trace_and_touches_only_its_months(spark, tmp_pat
     moved_to_may, quantity_lost = (1, 1, 1, 3, epoch("2025-05-05"), 1), (3, 1, 1, None, epoch("2025-03-05"), 1)
     chunks = frame(spark, ORDER_CHUNKS, [moved_to_may, quantity_lost])
 
-    report = DailySalesReport(orders, frame(spark, PRODUCTS, [(1, "P", "Toys", 10.0, 1, 1.0)]), str(tmp_path / "report"))
+    products = frame(spark, PRODUCTS, [(1, "P", "Toys", 10.0, 1, 1.0)])
+    report = DailySalesReport(orders, products, str(tmp_path / "report"))
     report.refresh(chunks)
     days = [(date(2025, 2, 5), 20.0, 2), (date(2025, 3, 5), None, None), (date(2025, 5, 5), 30.0, 3)]
     assert_same_rows(report.read().drop("category"), days)
@@ -129,5 +130,6 @@ def test_a_correction_leaves_no_trace_and_touches_only_its_months(spark, tmp_pat
     latest = OrderTable(spark, str(tmp_path / "latest"))
     latest.start_from(orders)
     latest.merge(chunks)
-    assert_same_rows(latest.read().select("order_id", "quantity", "source_chunk"), [(1, 3, 1), (2, 2, None), (3, None, 1)])
+    versions = [(1, 3, 1), (2, 2, None), (3, None, 1)]
+    assert_same_rows(latest.read().select("order_id", "quantity", "source_chunk"), versions)
     assert report.totals.parts_of(1) == latest.table.parts_of(1) == ["2025-01", "2025-03", "2025-05"]

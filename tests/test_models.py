@@ -1,5 +1,7 @@
 """Models on held-out data: they beat simple yardsticks and never look past the cutoff."""
 
+from collections import Counter, defaultdict
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -97,10 +99,38 @@ def test_a_list_is_short_only_when_the_catalogue_runs_out(spark):
     products = frame(spark, PRODUCTS, [(product, None, None, None, None, None) for product in (1, 2, 3, 4)])
     bought = [(1, 1), (1, 2), (1, 3), (2, 3)]
     orders = frame(spark, ORDERS, [(no, *pair, 1, at("2025-01-01")) for no, pair in enumerate(bought)])
-    expected = [(1, 1, 4), (2, 1, 2), (2, 2, 1), (2, 3, 4)]
+    expected = [(1, 1, 4), (2, 1, 1), (2, 2, 2), (2, 3, 4)]
     assert_same_rows(recommendations.product_recommendations(orders, products), expected)
 
 
+def test_suggestions_are_the_best_of_scoring_the_whole_catalogue(spark, store):
+    owned, catalogue_ids = purchased(store, "earlier"), query(store, "FROM store_products")[0].to_pylist()
+    sql = f"""
+        SELECT product_id, lead(product_id) OVER (PARTITION BY customer_id ORDER BY order_date, order_id) AS later
+        FROM (SELECT DISTINCT * FROM {LINES}) WHERE customer_id IS NOT NULL AND earlier QUALIFY later <> product_id"""
+    neighbours = defaultdict(Counter)
+    for one, other in rows_of(query(store, sql)):
+        neighbours[one][other] += 1
+        neighbours[other][one] += 1
+    buyers = Counter(product for products in owned.values() for product in products)
+    share = {product: int(buyers[product] / buyers.total() * 1e12) for product in catalogue_ids}
+    rules = defaultdict(dict)
+    for product, counts in neighbours.items():
+        for companion, count in counts.items():
+            gain = int(count / (counts.total() + 5) * 1e12) - share[companion]
+            if count >= 3 and gain >= 0.015e12:
+                rules[product][companion] = gain
+    expected = []
+    for customer, products in owned.items():
+        scores = Counter(share)
+        for product in products:
+            scores.update({companion: gain // len(products) for companion, gain in rules[product].items()})
+        best = sorted(scores.keys() - products, key=lambda product: (-scores[product], product))[:10]
+        expected += [(customer, position, product) for position, product in enumerate(best, 1)]
+    assert any(rules.values())
+    assert_same_rows(models.product_recommendations(spark, store), expected)
+
+
 @pytest.mark.parametrize(
     ("model", "outcome"),
     [

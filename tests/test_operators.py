@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.draws import Draws
+from tallyhouse.operators.blocks import BLOCK, RangeBlocks
 from tallyhouse.operators.components import component_roots
 from tallyhouse.operators.joins import HotKeys, lookup
 from tallyhouse.operators.ordering import OrderedRows, number_rows
@@ -17,6 +18,7 @@ from tallyhouse.operators.pagerank import pagerank
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.sampling import WeightLine, mark_sample
 from tallyhouse.operators.similarity import similar_sets
+from tallyhouse.operators.sizing import fits_broadcast
 from tallyhouse.operators.spans import explode_span, serial_numbers
 from tests.support import assert_same_rows, frame, physical_plan, rows_of, settings
 
@@ -46,6 +48,19 @@ def test_a_salted_lookup_equals_the_join_and_spreads_hot_keys(large_cluster, how
         assert busiest_share(joined) < 0.15 < 0.33 < busiest_share(plain)
 
 
+def test_a_salted_lookup_on_two_columns_equals_the_join(large_cluster):
+    facts = skewed_facts(large_cluster).withColumn("side", F.nullif(F.col("id") % 4, F.lit(3)))
+    values = dimension(large_cluster).withColumn("side", F.explode(F.lit([0, 1])))
+    key = ["key", "side"]
+    assert_same_rows(lookup(facts, values, key, "left"), facts.join(values, key, "left"))
+
+
+@pytest.mark.parametrize(("limit", "fits"), [("-1", False), ("16000", True), ("15KB", False), ("1m", True)])
+def test_the_broadcast_limit_is_read_in_any_unit(spark, limit, fits):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        assert fits_broadcast(dimension(spark), row_count=1000) == fits
+
+
 def test_a_lookup_in_a_small_dimension_does_not_shuffle(spark):
     plan = physical_plan(lookup(skewed_facts(spark), dimension(spark), "key"))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
@@ -82,6 +97,15 @@ def test_a_sequence_at_a_single_time_is_still_split(large_cluster):
         assert busiest_share(scanned.where("number = id + 1")) < 0.25
 
 
+def test_a_flood_of_copies_counts_once_and_never_meets_in_one_task(large_cluster):
+    rows = large_cluster.range(60_000).select(F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("id"))
+    expected = rows.distinct().withColumn("no", F.row_number().over(Window.orderBy("id")))
+    with settings(large_cluster, {"spark.sql.shuffle.partitions": "24"}):
+        assert_same_rows(number_rows(rows, ["id"], "no"), expected)
+    block_sizes = Counter(rows_of(RangeBlocks(rows, ["id"], 24, 60_000).numbered().select(BLOCK)))
+    assert max(block_sizes.values()) < 6_000
+
+
 def test_row_numbers_equal_a_window(large_cluster):
     rows = skewed_facts(large_cluster).withColumn("descending", -F.col("key"))
     expected = rows.withColumn("no", F.row_number().over(Window.orderBy(F.desc_nulls_first("key"), "id")))

@@ -27,10 +27,15 @@ def test_the_monthly_trend_reads_only_the_columns_that_it_needs(request, sample_
 
 
 def test_a_catalogue_beyond_the_broadcast_limit_is_joined_with_salt(large_cluster, sample_store):
-    plan = physical_plan(sales.daily_sales_by_category(large_cluster, sample_store))
+    plan = physical_plan(sales.top_customers_by_revenue(large_cluster, sample_store))
     assert re.search(r"(SortMerge|ShuffledHash)Join \[product_id#\w+, _salt#", plan)
 
 
+def test_sales_per_period_are_summed_before_they_meet_a_large_catalogue(large_cluster, sample_store):
+    plan = physical_plan(sales.daily_sales_by_category(large_cluster, sample_store))
+    assert "Broadcast" not in plan and "partial_sum(quantity" in plan.partition("Join")[2]
+
+
 def test_a_date_bound_reaches_the_scan(spark, sample_store):
     assert "LessThan(order_date" in physical_plan(products.stock_cover_days(spark, sample_store))
 

@@ -2,13 +2,14 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.raw import RawFolder
-from tallyhouse.sources.scratch import materialize, output_folder, shared_folder
+from tallyhouse.sources.scratch import materialize, output_folder, scratch_scope, shared_folder
 from tallyhouse.sources.sinks import REPLACED, publish
 from tallyhouse.sources.versioned import AppendedTable, RestatedTable
 from tests.support import assert_same_rows, crash_before_rename_to, settings
@@ -51,6 +52,19 @@ def test_scratch_tables_and_default_output_go_to_the_checkpoint_folder(spark, tm
             assert Path(output_folder(spark, None)).parent == tmp_path
 
 
+def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
+    def files(rows) -> list[Path]:
+        return [Path(urlparse(file).path) for file in rows.inputFiles()]
+
+    before = files(materialize(spark.range(3)))
+    with scratch_scope(spark):
+        inside = files(materialize(spark.range(3)))
+        assert inside and all(file.exists() for file in inside)
+    after = files(materialize(spark.range(3)))
+    assert not any(file.exists() for file in inside)
+    assert all(file.exists() for file in before + after)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

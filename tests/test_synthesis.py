@@ -94,7 +94,7 @@ def test_orders_follow_the_customers_probabilities(spark, sample_store):
 
 def test_pareto_weights(spark, store):
     weights = table(synthesis.customer_pareto_weights(spark, store)).sort_values("customer_id")
-    assert list(weights.customer_id) == query(store, "SELECT customer_id FROM store_customers ORDER BY 1")[0].to_pylist()
+    assert list(weights.customer_id) == query(store, "FROM store_customers ORDER BY customer_id")[0].to_pylist()
     assert largest_gap(weights.u) < 3 and abs(weights.u.autocorr()) < 5 / math.sqrt(len(weights))
     np.testing.assert_allclose(weights.weight, (1 - weights.u) ** (-1 / 1.16), rtol=1e-9)
     np.testing.assert_allclose(weights.probability, weights.weight / weights.weight.sum(), rtol=1e-9)
@@ -128,7 +128,9 @@ def test_only_orders_before_registration_get_a_new_time(spark, store):
 SEEDED = {
     "customers": lambda raw, split, seed: make_customers(split(raw.word_lists), 300, Settings(seed)),
     "products": lambda raw, split, seed: make_products(split(raw.word_lists), 300, Settings(seed)),
-    "orders": lambda raw, split, seed: demand.make_orders(split(raw.customers), split(raw.products), 300, Settings(seed)),
+    "orders": lambda raw, split, seed: demand.make_orders(
+        split(raw.customers), split(raw.products), 300, Settings(seed)
+    ),
     "sample": lambda raw, split, seed: demand.weighted_product_sample(split(raw.products), 300, seed),
     "repair": lambda raw, split, seed: repair_order_times(split(raw.orders), split(raw.customers), seed=seed),
 }
