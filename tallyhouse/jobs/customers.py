@@ -30,6 +30,12 @@ def signup_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return customers.signup_conversion(raw.orders, raw.customers)
 
 
+def repurchase_curve(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """The share of buyers who order again within so many days of their first order."""
+    raw = RawFolder(spark, folder)
+    return customers.repurchase_curve(raw.orders, raw.customers, **options)
+
+
 def customer_order_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every order's place in its customer's history, with their spend so far."""
     raw = RawFolder(spark, folder)
@@ -55,3 +61,9 @@ def email_from_name(spark: SparkSession, folder: str, **options) -> DataFrame:
 def duplicate_account_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The clusters of accounts that seem to belong to one person."""
     return accounts.duplicate_account_clusters(RawFolder(spark, folder).customers)
+
+
+def revenue_by_person(spark: SparkSession, folder: str) -> DataFrame:
+    """Every person's spend over all accounts that seem to be theirs."""
+    raw = RawFolder(spark, folder)
+    return accounts.revenue_by_person(raw.orders, raw.products, raw.customers)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.ingest import preview
 from tallyhouse.ingest.append import OrderLog
 from tallyhouse.ingest.chunks import conform_chunks, write_conformed
 from tallyhouse.ingest.refresh import DailySalesReport
@@ -10,6 +11,12 @@ from tallyhouse.sources.raw import RawFolder
 from tallyhouse.sources.scratch import output_folder
 
 
+def order_chunk_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """What each chunk would add, correct, resend or have rejected, without writing anything."""
+    raw = RawFolder(spark, folder)
+    return preview.order_chunk_preview(raw.orders, raw.order_chunks)
+
+
 def conform_order_chunks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the chunks in the declared order schema, and return every row with its fate."""
     chunks = RawFolder(spark, folder).order_chunks

@@ -24,6 +24,12 @@ def stock_cover_days(spark: SparkSession, folder: str, **options) -> DataFrame:
     return products.stock_cover_days(raw.orders, raw.products, **options)
 
 
+def reorder_points(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """The stock at which each product must be reordered, and how far it falls short."""
+    raw = RawFolder(spark, folder)
+    return products.reorder_points(raw.orders, raw.products, **options)
+
+
 def product_label(spark: SparkSession, folder: str) -> DataFrame:
     """A short label for every product."""
     return products.product_label(RawFolder(spark, folder).products)

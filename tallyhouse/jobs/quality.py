@@ -26,6 +26,12 @@ def repair_order_times(spark: SparkSession, folder: str, **options) -> DataFrame
     return quality.repair_order_times(raw.orders, raw.customers, **options)
 
 
+def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, the order rows that the reports pass over or count twice."""
+    raw = RawFolder(spark, folder)
+    return quality.revenue_reconciliation(raw.orders, raw.products)
+
+
 def dimension_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The missing and the invalid values in each column of customers and products."""
     raw = RawFolder(spark, folder)

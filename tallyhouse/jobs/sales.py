@@ -66,6 +66,12 @@ def monthly_growth_bridge(spark: SparkSession, folder: str) -> DataFrame:
     return trends.monthly_growth_bridge(raw.orders, raw.products)
 
 
+def monthly_revenue_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's change in revenue, by volume, category mix and unit price."""
+    raw = RawFolder(spark, folder)
+    return trends.monthly_revenue_drivers(raw.orders, raw.products)
+
+
 def rolling_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's daily revenue with 7-day, 28-day and year-to-date totals."""
     raw = RawFolder(spark, folder)

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.domain import DEFAULT_SEED
 from tallyhouse.plans.sales import sales_reports
 from tallyhouse.sources.raw import RawFolder
 from tallyhouse.sources.scratch import output_folder
 from tallyhouse.sources.sinks import publish
 from tallyhouse.synthesis import demand
 from tallyhouse.synthesis.dimensions import make_customers, make_products
+from tallyhouse.synthesis.fidelity import compare_stores
 from tallyhouse.synthesis.settings import Settings, Sizes, fit_parameters
 from tallyhouse.synthesis.star import land_star, measure_star
 
@@ -47,14 +49,14 @@ def synth_star_run(
 ) -> DataFrame:
     """Write a consistent set of customers, products and orders, and measure what was written."""
     chosen = Settings(**settings)
-    return measure_star(_synthetic_twin(spark, folder, output, sizes, chosen), chosen)
+    return measure_star(_synthetic_twin(RawFolder(spark, folder), output, sizes, chosen), chosen)
 
 
 def synth_star_to_reports(
     spark: SparkSession, folder: str, output: str | None = None, sizes: Sizes | None = None, **settings
 ) -> DataFrame:
     """A load test: synthesize the three tables, read them back, and stack the three sales reports."""
-    twin = _synthetic_twin(spark, folder, output, sizes, Settings(**settings))
+    twin = _synthetic_twin(RawFolder(spark, folder), output, sizes, Settings(**settings))
     return sales_reports(twin.orders, twin.products).stacked()
 
 
@@ -75,14 +77,19 @@ def fit_synth_parameters(spark: SparkSession, folder: str) -> DataFrame:
     return fit_parameters(raw.customers, raw.products, raw.orders)
 
 
+def synth_fidelity(spark: SparkSession, folder: str, output: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Synthesize tables with settings fitted to the real ones, and measure how alike they are."""
+    raw = RawFolder(spark, folder)
+    fitted = Settings(seed).fitted(fit_parameters(raw.customers, raw.products, raw.orders))
+    return compare_stores(raw, _synthetic_twin(raw, output, None, fitted))
+
+
 def _target(spark: SparkSession, output: str | None) -> RawFolder:
     return RawFolder(spark, output_folder(spark, output))
 
 
-def _synthetic_twin(
-    spark: SparkSession, folder: str, output: str | None, sizes: Sizes | None, settings: Settings
-) -> RawFolder:
-    raw, target = RawFolder(spark, folder), _target(spark, output)
+def _synthetic_twin(raw: RawFolder, output: str | None, sizes: Sizes | None, settings: Settings) -> RawFolder:
+    target = _target(raw.spark, output)
     sizes = sizes or Sizes(raw.customers.count(), raw.products.count(), raw.orders.count())
     land_star(raw.word_lists, target, sizes, settings)
     return target

@@ -1,11 +1,13 @@
-"""Work on the account records themselves: addresses, and accounts that belong together."""
+"""Account records: their addresses, and the accounts that belong to one person."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import from_cents
 from tallyhouse.functions.text import mail_address, match_key, words
 from tallyhouse.operators.components import component_roots
 from tallyhouse.operators.joins import lookup
+from tallyhouse.plans.lines import priced_lines, sales_by
 from tallyhouse.sources.scratch import materialize
 
 
@@ -44,3 +46,23 @@ def duplicate_account_clusters(customers: DataFrame) -> DataFrame:
         F.coalesce("cluster_id", "customer_id").alias("cluster_id"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
     )
+
+
+def revenue_by_person(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """The spend of each cluster of accounts, beside that of its best account.
+
+    The gap between the two is what a ranking of accounts hides of a person. Spend is null for a
+    cluster without priced orders.
+    """
+    totals = sales_by(priced_lines(orders, products), "customer_id").withColumn("bought", F.lit(True))
+    return (
+        duplicate_account_clusters(customers)
+        .join(totals, "customer_id", "left")
+        .groupBy("cluster_id")
+        .agg(
+            F.count("*").alias("accounts"),
+            F.count("bought").alias("buying_accounts"),
+            from_cents(F.sum("cents")).alias("total_spend"),
+            from_cents(F.max("cents")).alias("top_account_spend"),
+        )
+    )

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import PERIOD_END
@@ -114,5 +114,28 @@ def signup_conversion(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def repurchase_curve(orders: DataFrame, customers: DataFrame, as_of: date = PERIOD_END) -> DataFrame:
+    """The share of buyers who have ordered again within so many days of their first order day.
+
+    Recent buyers have not had the time to return, and counting them as lost would understate the
+    share. So this is the Kaplan-Meier estimate, in which a buyer is ``waiting`` only for as long as
+    they have been observed before ``as_of``. The windows see one row per length of wait.
+    """
+    earlier = _after_registration(orders.where(F.col("order_date") < moment(as_of)), customers)
+    days = earlier.select("customer_id", day_of("order_date").alias("day")).distinct()
+    second = F.max(F.when(F.col("position") == 2, F.col("day")))
+    wait = F.datediff(F.coalesce(second, F.date_sub(day_of(moment(as_of)), 1)), F.min("day"))
+    still_away = F.product(1 - F.col("returned") / F.col("waiting")).over(Window.orderBy("wait_days"))
+    return (
+        top_per_group(days, ["customer_id"], [F.asc("day")], 2)
+        .groupBy("customer_id")
+        .agg(wait.alias("wait_days"), second.alias("second"))
+        .groupBy("wait_days")
+        .agg(F.count("*").alias("buyers"), F.count("second").alias("returned"))
+        .withColumn("waiting", F.sum("buyers").over(Window.orderBy(F.desc("wait_days"))))
+        .select("wait_days", "waiting", "returned", (1 - still_away).alias("share_returned"))
+    )
+
+
 def _after_registration(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return with_registration(orders, customers, "inner").where("order_date >= registration_date")

@@ -17,10 +17,11 @@ def priced_lines(
 ) -> DataFrame:
     """Add ``category``, ``price``, the revenue in ``cents``, ``order_day`` and ``month`` to orders.
 
-    Orders of unknown products are dropped, unless ``how`` is ``"left"``. Where ``orders`` is a
-    stream or the result of a shuffle, best sellers are measured on ``stored_orders`` instead.
+    Orders of unknown products are dropped; if ``how`` is ``"left"``, they stay and their
+    ``known_product`` is null. Where ``orders`` is a stream or the result of a shuffle, best sellers
+    are measured on ``stored_orders`` instead.
     """
-    catalogue = products.select("product_id", "category", "price")
+    catalogue = products.select("product_id", "category", "price", F.lit(True).alias("known_product"))
     best_sellers = HotKeys(orders if stored_orders is None else stored_orders, "product_id")
     periods = {name: period_of("order_date") for name, period_of in _PERIODS.items()}
     return lookup(orders, catalogue, "product_id", how, best_sellers).withColumns({"cents": _cents(), **periods})

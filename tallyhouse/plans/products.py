@@ -1,12 +1,14 @@
-"""The catalogue: best sellers, revenue classes, stock cover and labels."""
+"""The catalogue: best sellers, revenue classes, stock levels and labels."""
 
+import math
 from datetime import date, timedelta
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import PERIOD_END
-from tallyhouse.functions.dates import moment, month_label
+from tallyhouse.functions.dates import day_of, moment, month_label
 from tallyhouse.functions.numbers import from_cents, to_cents, wide
 from tallyhouse.functions.text import first_word, shelf_label
 from tallyhouse.operators.ordering import OrderedRows
@@ -14,6 +16,8 @@ from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.plans.lines import period_sales
 from tallyhouse.sources.scratch import materialize
 
+_RECENT_DAYS = 90
+
 
 def top_products_by_category_month(orders: DataFrame, products: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` products with the most revenue in each month and category."""
@@ -62,8 +66,7 @@ def product_abc_classes(
 
 def stock_cover_days(orders: DataFrame, products: DataFrame, as_of: date = PERIOD_END) -> DataFrame:
     """How many days each product's stock lasts at the rate of the last 90 days, and its last sale."""
-    days = 90
-    recent = F.col("order_date") >= moment(as_of - timedelta(days))
+    recent = F.col("order_date") >= moment(as_of - timedelta(_RECENT_DAYS))
     sales = (
         orders.where(F.col("order_date") < moment(as_of))
         .groupBy("product_id")
@@ -77,11 +80,43 @@ def stock_cover_days(orders: DataFrame, products: DataFrame, as_of: date = PERIO
         "product_id",
         "stock",
         F.coalesce("units", F.lit(0)).alias("units_90d"),
-        F.when(F.col("units") > 0, on_hand * days / F.col("units")).alias("cover_days"),
+        F.when(F.col("units") > 0, on_hand * _RECENT_DAYS / F.col("units")).alias("cover_days"),
         "last_sold",
     )
 
 
+def reorder_points(
+    orders: DataFrame, products: DataFrame, as_of: date = PERIOD_END, lead_days: int = 14, service_level: float = 0.95
+) -> DataFrame:
+    """The stock at which each product must be reordered, and its ``shortfall`` against that.
+
+    The point is the demand expected while a delivery takes ``lead_days``, plus a safety stock that
+    covers the swings of daily demand with the chance ``service_level``. Both come from the last 90
+    days, in which a day without sales counts as 0. Negative stock is owed, and adds to the shortfall.
+    """
+    recent = (F.col("order_date") >= moment(as_of - timedelta(_RECENT_DAYS))) & (F.col("order_date") < moment(as_of))
+    demand = (
+        orders.where(recent & (F.col("quantity") > 0))
+        .groupBy("product_id", day_of("order_date"))
+        .agg(F.sum("quantity").alias("units"))
+        .groupBy("product_id")
+        .agg(F.sum("units").alias("total"), F.sum(wide("units") * wide("units")).alias("squares"))
+    )
+    total = F.coalesce("total", F.lit(0))
+    spread = F.coalesce((F.col("squares") * _RECENT_DAYS - wide(total) * wide(total)).cast("double"), F.lit(0))
+    deviation = F.sqrt(spread / (_RECENT_DAYS * (_RECENT_DAYS - 1)))
+    safety_stock = deviation * (NormalDist().inv_cdf(service_level) * math.sqrt(lead_days))
+    point = F.ceil(total * lead_days / _RECENT_DAYS + safety_stock)
+    return products.join(demand, "product_id", "left").select(
+        "product_id",
+        "stock",
+        (total / _RECENT_DAYS).alias("daily_units"),
+        deviation.alias("daily_deviation"),
+        point.alias("reorder_point"),
+        F.when(F.col("stock") > point, 0).otherwise(point - F.col("stock")).alias("shortfall"),
+    )
+
+
 def product_label(products: DataFrame) -> DataFrame:
     """A short label from the first words of each product's name and category."""
     return products.select("product_id", shelf_label(first_word("product_name"), "category").alias("label"))

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import domain
-from tallyhouse.functions.dates import day_of, moment
+from tallyhouse.functions.dates import day_of, moment, month_label
 from tallyhouse.functions.draws import Draws
-from tallyhouse.operators.joins import HotKeys, lookup
+from tallyhouse.functions.numbers import from_cents
 from tallyhouse.plans.estimates import SKETCH_BITS
-from tallyhouse.plans.lines import with_registration
+from tallyhouse.plans.lines import priced_lines, with_registration
 from tallyhouse.sources.schemas import ORDERS
 
 
@@ -24,8 +24,7 @@ def check_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -
     """
     distinct = orders.groupBy(*ORDERS.names).agg(F.count("*").alias("copies"))
     registered = with_registration(distinct, customers, "left", stored_orders=orders)
-    catalogue = products.select("product_id", F.lit(True).alias("known_product"))
-    matched = lookup(registered, catalogue, "product_id", "left", HotKeys(orders, "product_id"))
+    matched = priced_lines(registered, products, "left", stored_orders=orders)
     rules = {
         "missing_value": F.greatest(*map(F.isnull, ORDERS.names)),
         "unknown_customer": F.col("customer_id").isNotNull() & ~F.col("known_customer"),
@@ -66,6 +65,34 @@ def repair_order_times(
     )
 
 
+def revenue_reconciliation(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Tie each month's reported revenue back to its order rows.
+
+    The reports pass over orders of unknown products and those that lack a price or a quantity, and
+    they count repeated rows. This tells how many rows that concerns, and what the repeats add.
+    """
+    distinct = orders.groupBy("order_id", "product_id", "quantity", "order_date").agg(F.count("*").alias("copies"))
+    copies, cents = F.col("copies"), F.col("cents")
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, copies).otherwise(0))
+
+    return (
+        priced_lines(distinct, products, "left", stored_orders=orders)
+        .groupBy(F.col("month").alias("year_month"))
+        .agg(
+            F.sum(copies).alias("order_rows"),
+            rows_where(F.isnull("known_product")).alias("unknown_product_rows"),
+            rows_where(F.col("known_product") & cents.isNull()).alias("unpriced_rows"),
+            rows_where(cents.isNotNull()).alias("priced_rows"),
+            F.sum(copies - 1).alias("repeated_rows"),
+            from_cents(F.sum(cents * copies)).alias("reported_revenue"),
+            from_cents(F.sum(cents * (copies - 1))).alias("repeated_revenue"),
+        )
+        .withColumn("year_month", month_label("year_month"))
+    )
+
+
 def audit_customers(customers: DataFrame) -> DataFrame:
     """Per customer column, the number of rows, of nulls, and of values outside its domain."""
     registered = F.col("registration_date")

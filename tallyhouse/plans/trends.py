@@ -4,11 +4,11 @@ Lines are summed per day or month before any window runs. A window therefore hol
 per calendar day, however many orders a category or a customer has.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label, month_number
-from tallyhouse.functions.numbers import from_cents, growth_pct, wide
+from tallyhouse.functions.numbers import from_cents, growth_pct, quotient, wide
 from tallyhouse.plans.lines import period_sales, priced_lines, sales_by
 from tallyhouse.sources.scratch import materialize
 
@@ -84,6 +84,38 @@ def monthly_growth_bridge(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def monthly_revenue_drivers(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Split each month's change in revenue before returns into volume, category mix and unit price.
+
+    Volume is the change in units at the earlier mean price, mix is the shift of units between
+    categories at their earlier mean prices, and price is the rest: dearer or cheaper products within
+    categories. The three add up, to the cent, to the change since the last month with sales.
+    """
+    sold = orders.where("order_date IS NOT NULL AND quantity > 0")
+    sales = period_sales(sold, products.where("price IS NOT NULL"), "month", "category")
+    calendar, timeline = Window.orderBy("month"), Window.partitionBy("category").orderBy("month")
+
+    def at_earlier_price(months: WindowSpec) -> Column:
+        return quotient(wide("quantity") * wide(F.lag("cents").over(months)), F.lag("quantity").over(months))
+
+    sold_last_month = F.lag("month_no").over(timeline) == F.col("month_no") - 1
+    return (
+        sales.withColumn("month_no", F.dense_rank().over(calendar))
+        .withColumn("new_mix", F.when(sold_last_month, at_earlier_price(timeline)).otherwise(F.col("cents")))
+        .groupBy("month")
+        .agg(*(F.sum(name).alias(name) for name in ("cents", "quantity", "new_mix")))
+        .withColumns({"new_volume": at_earlier_price(calendar), "before": F.lag("cents").over(calendar)})
+        .select(
+            month_label("month").alias("year_month"),
+            from_cents("cents").alias("gross_revenue"),
+            F.col("quantity").alias("units_sold"),
+            from_cents(F.col("new_volume") - F.col("before")).alias("volume_effect"),
+            from_cents(F.col("new_mix") - F.col("new_volume")).alias("mix_effect"),
+            F.when(F.isnotnull("before"), from_cents(F.col("cents") - F.col("new_mix"))).alias("price_effect"),
+        )
+    )
+
+
 def daily_revenue_anomalies(
     orders: DataFrame, products: DataFrame, baseline_days: int = 28, threshold: float = 3.0
 ) -> DataFrame:

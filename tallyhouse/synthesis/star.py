@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import moment
-from tallyhouse.operators.joins import HotKeys, lookup
-from tallyhouse.plans.lines import with_registration
+from tallyhouse.plans.lines import priced_lines, with_registration
 from tallyhouse.sources import folders
 from tallyhouse.sources.raw import RawFolder
 from tallyhouse.sources.schemas import ORDERS
@@ -40,9 +39,8 @@ def measure_star(raw: RawFolder, settings: Settings = Settings()) -> DataFrame:
     A row is bad if it holds a null. An order is also bad if it refers to no customer or product, or
     lies before its customer's registration or after the period.
     """
-    catalogue = raw.products.select("product_id", F.lit(True).alias("known_product"))
     registered = with_registration(raw.orders, raw.customers, "left")
-    orders = lookup(registered, catalogue, "product_id", "left", HotKeys(raw.orders, "product_id"))
+    orders = priced_lines(registered, raw.products, "left", stored_orders=raw.orders)
     in_time = F.col("order_date").between(F.col("registration_date"), moment(settings.period_end))
     return (
         _measure("customers", raw.customers, "customer_id", _complete(raw.customers.columns))

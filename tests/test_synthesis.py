@@ -17,6 +17,7 @@ from tallyhouse.sources.raw import RawFolder
 from tallyhouse.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS
 from tallyhouse.synthesis import demand
 from tallyhouse.synthesis.dimensions import make_customers, make_products
+from tallyhouse.synthesis.fidelity import compare_stores
 from tallyhouse.synthesis.settings import Settings, Sizes, fit_parameters
 from tallyhouse.synthesis.star import measure_star
 from tests.messy_store import WORDS
@@ -190,6 +191,44 @@ def test_fitting_recovers_the_settings_that_made_the_tables(spark, messy_store):
         assert getattr(fitted, name) == pytest.approx(getattr(truth, name), rel=0.1)
 
 
+BANDS = {
+    "age": "SELECT CASE WHEN age < 18 THEN 18 WHEN age > 90 THEN 90 ELSE age END FROM store_customers",
+    "registration_month": "SELECT strftime(registration_date, '%Y-%m-01') FROM store_customers",
+    "category": f"SELECT CASE WHEN category IN {CATEGORIES} THEN category END FROM store_products",
+    "price": "SELECT if(price < 1, 0, 1 << (length(bin(CAST(floor(price) AS BIGINT))) - 1)) FROM store_products",
+    "stock": "SELECT if(stock < 1, 0, 1 << (length(bin(stock)) - 1)) FROM store_products",
+    "rating": "SELECT CAST(CASE WHEN rating < 1 THEN 1 ELSE floor(rating) END AS INTEGER) FROM store_products",
+    "quantity": "SELECT CASE WHEN quantity < 1 THEN 0 WHEN quantity > 5 THEN 6 ELSE quantity END FROM store_orders",
+    "order_month": "SELECT strftime(order_date, '%Y-%m-01') FROM store_orders",
+    "order_weekday": "SELECT isodow(order_date) - 1 FROM store_orders",
+    "order_hour": "SELECT hour(order_date) FROM store_orders",
+    **{
+        f"orders_per_{entity}": f"""SELECT 1 << (length(bin(count(*))) - 1) FROM store_orders
+                                    WHERE {entity}_id IS NOT NULL GROUP BY {entity}_id"""
+        for entity in ("customer", "product")
+    },
+}
+
+
+def test_fidelity_equals_the_distance_between_plain_histograms(spark, store, tmp_path):
+    def shares(folder, attribute: str) -> pd.Series:
+        bands = ["missing" if band is None else str(band) for (band,) in rows_of(query(folder, BANDS[attribute]))]
+        return pd.Series(bands).value_counts(normalize=True)
+
+    measured = rows_of(synthesis.synth_fidelity(spark, store, str(tmp_path)))
+    assert sorted(row[0] for row in measured) == sorted(BANDS)
+    for attribute, distance, band, *worst_shares in measured:
+        real, made = shares(store, attribute).align(shares(tmp_path, attribute), fill_value=0)
+        gaps = (real - made).abs()
+        assert distance == pytest.approx(gaps.sum() / 2) and gaps[band] == pytest.approx(gaps.max())
+        assert worst_shares == pytest.approx([real[band], made[band]])
+
+
+def test_a_store_is_at_no_distance_from_itself(spark, messy_store):
+    raw = RawFolder(spark, messy_store)
+    assert set(rows_of(compare_stores(raw, raw).select("distance"))) == {(0.0,)}
+
+
 def test_a_word_list_without_a_needed_kind_is_refused(spark, messy_store):
     with pytest.raises(ValueError, match="city"):
         make_customers(RawFolder(spark, messy_store).word_lists.where("kind != 'city'"), 5)
