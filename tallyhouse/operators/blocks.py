@@ -43,12 +43,12 @@ class RangeBlocks:
         A row whose copies fill a whole block is kept only once, since no range can split them.
         """
         key_schema = self._rows.select(*self._key).schema
-        numbered = self._without_floods().withColumn(BLOCK, F.lit(0))
+        numbered = self._without_floods().withColumns({BLOCK: F.lit(0), "_key": F.struct(*self._key)})
         for bit in reversed(range(len(self._cuts).bit_length())):
             middles = _constant(self._cuts[2**bit - 1 :: 2 ** (bit + 1)], key_schema)
-            in_upper_half = F.struct(*self._key) > F.get(middles, F.col(BLOCK))
+            in_upper_half = F.col("_key") > F.get(middles, F.col(BLOCK))
             numbered = numbered.withColumn(BLOCK, F.col(BLOCK) * 2 + F.when(in_upper_half, 1).otherwise(0))
-        return numbered
+        return numbered.drop("_key")
 
     def cuts(self) -> DataFrame:
         """The cuts, each with the block that it ends. There are fewer than ``count``."""

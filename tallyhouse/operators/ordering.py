@@ -61,15 +61,15 @@ class OrderedRows:
         }
         summed = (F.sum(amounts[name]).over(self._in_block.rowsBetween(*frames[name])).alias(name) for name in amounts)
         lagged = (F.lag(previous[name]).over(self._in_block).alias(name) for name in previous)
-        scanned = self._without_copies(self._placed).select("*", *summed, *lagged).where("NOT _lead_in")
+        scanned = self._without_copies(self._placed, *lagged).select("*", *summed).where("NOT _lead_in")
         if amounts and self._blocks.count > 1:
             scanned = self._add_other_blocks(scanned, amounts, frames)
         return scanned.select(*self._columns, *amounts, *previous)
 
-    def _without_copies(self, placed: DataFrame) -> DataFrame:
+    def _without_copies(self, placed: DataFrame, *added: Column) -> DataFrame:
         """Copies lie side by side once a block is sorted, so dropping them needs no shuffle of its own."""
         is_copy = F.row_number().over(self._in_block) > F.rank().over(self._in_block)
-        return placed.withColumn("_copy", is_copy).where("NOT _copy")
+        return placed.select("*", *added, is_copy.alias("_copy")).where("NOT _copy")
 
     def _add_other_blocks(
         self, scanned: DataFrame, amounts: Mapping[str, Column], frames: Mapping[str, tuple[int, int]]

@@ -34,10 +34,11 @@ def check_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -
         "before_registration": F.col("order_date") < F.col("registration_date"),
     }
     faults = {"repeated": F.col("copies") > 1, **rules}
+    named = F.array_remove(F.array(*(F.when(faults[name], name).otherwise("") for name in faults)), "")
     return matched.select(
         *ORDERS.names,
         "copies",
-        F.array_remove(F.array(*(F.when(faults[name], name).otherwise("") for name in faults)), "").alias("faults"),
+        F.when(F.greatest(*faults.values()), named).otherwise(F.array()).alias("faults"),
         F.when(F.greatest(*rules.values()), "quarantine").otherwise("clean").alias("verdict"),
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.draws import Draws
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import HotKeys, lookup
 from tallyhouse.operators.spans import serial_numbers
 
 KINDS = ("first_name", "last_name", "city", "country", "mail_domain", "word")
@@ -24,12 +24,14 @@ class Vocabulary:
         """Add a column per kind, holding a term picked uniformly among that kind's terms."""
         number = F.row_number().over(Window.partitionBy("kind").orderBy("term_id"))
         terms = self._terms.select(_slot(number, F.col("kind")).alias("slot"), "term")
+        picked = rows
         for kind in kinds:
             if kind not in self._sizes:
                 raise ValueError(f"the word list has no term of kind {kind!r}")
-            slotted = rows.withColumn("slot", _slot(draws.integer(kind, 1, self._sizes[kind]), F.lit(kind)))
-            rows = lookup(slotted, terms, "slot", "left").drop("slot").withColumnRenamed("term", kind)
-        return rows
+            slot = _slot(draws.integer(kind, 1, self._sizes[kind]), F.lit(kind)).alias("slot")
+            picked = lookup(picked.select("*", slot), terms, "slot", "left", HotKeys(rows.select(slot), "slot"))
+            picked = picked.drop("slot").withColumnRenamed("term", kind)
+        return picked
 
 
 def invented_word_lists(spark: SparkSession, seed: int) -> DataFrame:
