@@ -10,6 +10,7 @@ from tallyhouse.sources.sinks import publish
 from tallyhouse.synthesis import demand
 from tallyhouse.synthesis.dimensions import make_customers, make_products
 from tallyhouse.synthesis.fidelity import compare_stores
+from tallyhouse.synthesis.rhythm import weekly_rhythm
 from tallyhouse.synthesis.settings import Settings, Sizes, fit_parameters
 from tallyhouse.synthesis.star import land_star, measure_star
 
@@ -44,6 +45,16 @@ def synth_orders(
     return publish(orders, _target(spark, output).path("orders"))
 
 
+def synth_orders_with_rhythm(
+    spark: SparkSession, folder: str, output: str | None = None, count: int | None = None, **settings
+) -> DataFrame:
+    """Write and return synthetic orders that peak in the same hours of the week as the real ones."""
+    raw, chosen = RawFolder(spark, folder), Settings(**settings)
+    count = raw.orders.count() if count is None else count
+    orders = demand.make_orders(raw.customers, raw.products, count, chosen, weekly_rhythm(raw.orders, chosen))
+    return publish(orders, _target(spark, output).path("orders"))
+
+
 def synth_star_run(
     spark: SparkSession, folder: str, output: str | None = None, sizes: Sizes | None = None, **settings
 ) -> DataFrame:

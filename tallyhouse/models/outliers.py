@@ -30,7 +30,8 @@ def unusual_customer_scores(
     """
     buyers = materialize(_signals(orders, products, customers))
     logs = {name: F.log1p(F.greatest(name, F.lit(0))) for name in _SIGNALS}
-    percentiles = buyers.agg(*(F.percentile_approx(logs[name], [0.5, 0.9]).alias(name) for name in logs)).first()
+    typical = (F.percentile_approx(logs[name], [0.5, 0.9], accuracy=500).alias(name) for name in logs)
+    percentiles = buyers.agg(*typical).first()
 
     def deviations(name: str) -> Column:
         median, high = percentiles[name] or (0.0, 0.0)

@@ -10,18 +10,13 @@ from tallyhouse.domain import DEFAULT_SEED
 from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.numbers import from_cents
 from tallyhouse.operators.sampling import mark_sample
+from tallyhouse.operators.sketches import SKETCH_BITS, partial_sketches
 from tallyhouse.plans.lines import by_customer_and_product, priced_lines
 from tallyhouse.sources.scratch import materialize
 
-# Distinct counts use 2 ** 14 cells, for a standard error of 0.8%.
-SKETCH_BITS = 14
-
 # Quantiles are off by at most one part in this many of their group's rows.
 _QUANTILE_ACCURACY = 2_000
 
-# Sketches of a whole table are merged in this many tasks before one task merges the results.
-_MERGE_TASKS = 256
-
 
 def approx_distinct_buyers(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct buyers per month and category, per month, per category and overall.
@@ -50,8 +45,8 @@ def approx_category_buyer_overlap(orders: DataFrame, products: DataFrame) -> Dat
     result is one union and one intersection of two sketches.
     """
     lines = priced_lines(orders.where("customer_id IS NOT NULL"), products.where("category IS NOT NULL"))
-    buyers = F.theta_sketch_agg("customer_id", SKETCH_BITS)
-    sketches = materialize(lines.groupBy("category").agg(buyers.alias("sketch")))
+    buyers = partial_sketches(lines, ["category"], F.theta_sketch_agg("customer_id", SKETCH_BITS).alias("sketch"))
+    sketches = materialize(buyers.agg(F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch")))
     # The window sees one name per category.
     earlier = F.collect_list("category").over(Window.orderBy("category").rowsBetween(Window.unboundedPreceding, -1))
     pairs = sketches.select(F.col("category").alias("category_b"), earlier.alias("earlier"))
@@ -92,12 +87,9 @@ def approx_heavy_hitters(orders: DataFrame, share: float = 0.005) -> DataFrame:
     cut = 0.9 * share
     # A frequent-items sketch errs by at most 3.5 / counters of its rows.
     counters, most_hitters = int(40 / share), int(2 / cut)
+    frequent_ids = F.expr(f"approx_top_k_accumulate(entity_id, {counters})")
     return (
-        by_customer_and_product(orders)
-        .withColumn("merge_task", F.spark_partition_id() % _MERGE_TASKS)
-        .groupBy("entity", "merge_task")
-        .agg(F.expr(f"approx_top_k_accumulate(entity_id, {counters})").alias("sketch"))
-        .groupBy("entity")
+        partial_sketches(by_customer_and_product(orders), ["entity"], frequent_ids.alias("sketch"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"))
         .select("entity", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_hitters})")))
         .toDF("entity", "entity_id", "order_rows")

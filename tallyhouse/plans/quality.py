@@ -1,17 +1,17 @@
 """Data quality: order validation, repair of impossible times, and column audits."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse import domain
 from tallyhouse.functions.dates import day_of, moment, month_label
 from tallyhouse.functions.draws import Draws
 from tallyhouse.functions.numbers import from_cents
-from tallyhouse.plans.estimates import SKETCH_BITS
+from tallyhouse.operators.sketches import SKETCH_BITS, partial_sketches
 from tallyhouse.plans.lines import priced_lines, with_registration
 from tallyhouse.sources.schemas import ORDERS
 
@@ -127,13 +127,24 @@ def audit_products(products: DataFrame) -> DataFrame:
 
 def profile_columns(table: DataFrame) -> DataFrame:
     """Per column of any table, the exact rows and nulls and an estimate of its distinct values."""
-
-    def distinct_values(name: str) -> Column:
-        # The sketch takes few types and skips empty strings, so it is fed hashes.
-        value = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_BITS))
-
-    return _per_column(table, "distinct_values", {name: distinct_values(name) for name in table.columns})
+    # The sketch takes few types and skips empty strings, so it is fed hashes.
+    hashes = {name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in table.columns}
+    lanes = partial_sketches(
+        table,
+        [],
+        F.count("*").alias("rows"),
+        *(F.count(name).alias(f"values_{name}") for name in hashes),
+        *(F.hll_sketch_agg(hashes[name], SKETCH_BITS).alias(f"sketch_{name}") for name in hashes),
+    )
+    findings = {
+        name: [
+            F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum("rows") - F.sum(f"values_{name}"), F.lit(0)).alias("null_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg(f"sketch_{name}")).alias("distinct_values"),
+        ]
+        for name in table.columns
+    }
+    return _row_per_column(lanes, findings)
 
 
 def stack_tables(findings: Mapping[str, DataFrame]) -> DataFrame:
@@ -147,18 +158,18 @@ def _in_period(time: str) -> Column:
 
 
 def _audit(table: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    return _per_column(table, "invalid_rows", {name: F.count_if(~valid) for name, valid in rules.items()})
-
-
-def _per_column(table: DataFrame, measure: str, aggregates: Mapping[str, Column]) -> DataFrame:
-    """Take all columns' aggregates in one scan and turn them into one row per column."""
-    rows = (
-        F.struct(
-            F.lit(name).alias("column_name"),
+    findings = {
+        name: [
             F.count("*").alias("row_count"),
             (F.count("*") - F.count(name)).alias("null_rows"),
-            aggregate.alias(measure),
-        )
-        for name, aggregate in aggregates.items()
-    )
-    return table.agg(F.array(*rows).alias("columns")).select(F.inline("columns"))
+            F.count_if(~valid).alias("invalid_rows"),
+        ]
+        for name, valid in rules.items()
+    }
+    return _row_per_column(table.groupBy(), findings)
+
+
+def _row_per_column(whole: GroupedData, findings: Mapping[str, Sequence[Column]]) -> DataFrame:
+    """Take all columns' aggregates in one pass and turn them into one row per column."""
+    rows = (F.struct(F.lit(name).alias("column_name"), *aggregates) for name, aggregates in findings.items())
+    return whole.agg(F.array(*rows).alias("columns")).select(F.inline("columns"))

@@ -9,6 +9,7 @@ from tallyhouse.functions.draws import Draws
 from tallyhouse.operators.sampling import WeightLine
 from tallyhouse.operators.spans import serial_numbers
 from tallyhouse.sources.schemas import ORDERS, conform
+from tallyhouse.synthesis.rhythm import follow_rhythm
 from tallyhouse.synthesis.settings import Settings
 
 # Weights are drawn from as integers, in steps this fine, so that their running sum is exact.
@@ -36,12 +37,16 @@ def customer_pareto_weights(customers: DataFrame, settings: Settings = Settings(
 
 
 def make_orders(
-    customers: DataFrame, products: DataFrame, count: int, settings: Settings = Settings()
+    customers: DataFrame,
+    products: DataFrame,
+    count: int,
+    settings: Settings = Settings(),
+    rhythm: DataFrame | None = None,
 ) -> DataFrame:
     """Orders 1 to ``count``, whose buyer and product are drawn independently by popularity.
 
-    An order's time is uniform between its buyer's registration and the end of the period, so
-    customers without a registration date get no orders.
+    An order's time lies between its buyer's registration and the end of the period, so customers
+    without a registration date get no orders. It is uniform, or else follows a ``weekly_rhythm``.
     """
     registered = customers.where("registration_date IS NOT NULL").select("customer_id", "registration_date")
     buyers = _weight_line(registered, "customer_id", _customer_weight(settings))
@@ -57,7 +62,10 @@ def make_orders(
         "quantity": draws.integer("quantity", *QUANTITY_RANGE),
         "order_date": draws.time_between("order_date", "registration_date", moment(settings.period_end)),
     }
-    return conform(orders.withColumns(details), ORDERS)
+    orders = orders.withColumns(details)
+    if rhythm is not None:
+        orders = follow_rhythm(orders, count, rhythm, draws, settings.period_end)
+    return conform(orders, ORDERS)
 
 
 def weighted_product_sample(products: DataFrame, count: int, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -85,6 +85,23 @@ def test_orders(spark, store):
         assert made[key].value_counts().head(math.ceil(entities.count() / 5)).sum() >= 0.45 * len(made)
 
 
+def test_orders_with_a_rhythm_change_only_their_times(spark, store):
+    def hours_of_week(times: pd.Series) -> pd.Series:
+        return times.dt.weekday * 24 + times.dt.hour
+
+    raw, result = RawFolder(spark, store), synthesis.synth_orders_with_rhythm(spark, store, count=20_000)
+    assert_same_rows(result.drop("order_date"), synthesis.synth_orders(spark, store, count=20_000).drop("order_date"))
+    made = table(result).merge(table(raw.customers))
+    in_time = made.order_date.between(made.registration_date, END, inclusive="left")
+    assert (in_time | (made.order_date == made.registration_date)).all()
+
+    real = table(raw.orders).order_date
+    real_hours = np.sort(hours_of_week(real[real.between(START, END)]))
+    made_hours = hours_of_week(made.order_date[made.registration_date <= END - pd.Timedelta(weeks=1)])
+    assert set(made_hours) <= set(real_hours)
+    assert largest_gap(made_hours, lambda hour: np.searchsorted(real_hours, hour, "right") / len(real_hours)) < 3
+
+
 def test_orders_follow_the_customers_probabilities(spark, sample_store):
     raw = RawFolder(spark, sample_store)
     customers = raw.customers.where("registration_date IS NOT NULL")
