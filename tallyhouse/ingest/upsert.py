@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.ingest.append import quarantine_rejects
 from tallyhouse.ingest.chunks import accepted_rows
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import in_range_of, lookup
 from tallyhouse.sources.schemas import ORDERS, conform
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.versioned import RestatedTable, by_month
@@ -32,7 +32,7 @@ def order_changes(known: DataFrame, chunks: DataFrame) -> DataFrame:
     version that it replaces, if any, with ``sign`` -1. Chunks that were applied before give nothing.
     """
     offered = _latest(accepted_rows(chunks).withColumnRenamed("chunk_no", "source_chunk"), "new")
-    replaced = _latest(lookup(known, offered.select("order_id"), "order_id"), "old")
+    replaced = _latest(lookup(in_range_of(known, chunks, "order_id"), offered.select("order_id"), "order_id"), "old")
     return (
         offered.join(replaced, "order_id", "left")
         .where("old.source_chunk IS NULL OR old.source_chunk < new.source_chunk")

@@ -21,15 +21,14 @@ def customer_segments(
     """Put each buyer with a positive spend into one of ``count`` segments.
 
     The three measures are heavy-tailed, so they are compared as standardized logarithms. Segments
-    are numbered from 0 by rising spend, so that a number keeps its meaning from run to run.
+    are numbered from 0 by rising spend, so that a number keeps its meaning from run to run. Buyers
+    who are all alike form a single segment.
     """
     habits = buying_habits(orders, products, as_of).where("cents > 0")
     buyers = materialize(habits.withColumn("total_spend", from_cents("cents")).select("customer_id", *_MEASURES))
     logs = [F.log1p(name) for name in _MEASURES]
-    buyer_count, *moments = buyers.agg(
-        F.count("*"), *(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)
-    ).first()
-    if buyer_count == 0:
+    moments = buyers.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
+    if not any(deviation for _, deviation in moments):
         return buyers.withColumn("segment", F.lit(0))
 
     standardized = [(log - mean) / (deviation or 1.0) for log, (mean, deviation) in zip(logs, moments)]

@@ -1,4 +1,4 @@
-"""Joining skewed facts to a dimension of any size."""
+"""Joining skewed facts to a dimension of any size, and searching a large table for a few keys."""
 
 from collections.abc import Sequence
 from functools import cached_property, reduce
@@ -71,3 +71,13 @@ def lookup(
     repeated = dimension.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     sized = hashed_if_small(repeated, dimension_rows, like=dimension)
     return salted.join(sized, [*key, "_salt"], how).drop("_salt", "_slices")
+
+
+def in_range_of(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``stored`` rows whose ``key`` lies between the lowest and the highest of ``wanted``.
+
+    Ahead of a join of the two, these bounds reach the scan. Where keys grow with time, a search for
+    recent keys then skips nearly all files.
+    """
+    lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
+    return stored.where(F.col(key).between(lowest, highest))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import quotient
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.sizing import hashed_if_small
 from tallyhouse.sources.scratch import materialize
 
 # Members are ordered by tiers of their number of sets: two tiers per doubling, so fewer than 128.
@@ -28,8 +29,8 @@ def similar_sets(memberships: DataFrame, threshold: float, slice_rows: int = 20_
     ``memberships`` has a ``set_id`` and a ``member``, without nulls; repeats do not matter.
     Members and sets with more than ``slice_rows`` rows are split over several tasks.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError(f"threshold must be above 0 and at most 1, got {threshold}")
+    if not 0.0001 <= threshold <= 1:
+        raise ValueError(f"threshold must be from 0.0001 to 1, got {threshold}")
     # The filters use a fraction just at or below the threshold, so that they are exact in integers.
     bound = Fraction(int(Fraction(str(threshold)) * 10_000), 10_000)
     entries = _ordered_entries(materialize(memberships.select("set_id", "member").distinct()))
@@ -42,10 +43,6 @@ def similar_sets(memberships: DataFrame, threshold: float, slice_rows: int = 20_
     ).where(F.col("similarity") >= threshold)
 
 
-def _ceil_times(count: Column, factor: Fraction) -> Column:
-    return quotient(count * factor.numerator + (factor.denominator - 1), factor.denominator)
-
-
 def _ordered_entries(memberships: DataFrame) -> DataFrame:
     """Add the member's ``spread`` over sets, the set's ``size``, and how many members are ``left``
     in the set from this member's tier on."""
@@ -64,30 +61,30 @@ def _ordered_entries(memberships: DataFrame) -> DataFrame:
 
 
 def _candidates(entries: DataFrame, bound: Fraction, slice_rows: int) -> DataFrame:
-    """Pairs of a ``small`` and a ``large`` set that meet early at least ``needed / 2`` times."""
-    of_both_sizes = bound / (1 + bound)
-    slices = F.ceil(F.col("spread") / slice_rows)
-
-    def side(name: str, least_overlap: Fraction, slice_no: Column) -> DataFrame:
-        early = entries.where("spread > 1").where(F.col("left") * 2 > _ceil_times(F.col("size"), least_overlap))
-        return early.select(
-            "member",
-            slice_no.alias("slice"),
-            F.col("set_id").alias(name),
-            F.col("size").alias(f"{name}_size"),
-            F.col("left").alias(f"{name}_left"),
+    """Pairs of a ``small`` and a ``large`` set that meet early at least ``needed / 2`` times.
+
+    ``needed`` is a fixed part of the two sizes together. So a member is early only for partners up
+    to a certain size, its ``reach``.
+    """
+    part, whole = (bound / (1 + bound)).as_integer_ratio()
+    size, slices = F.col("size"), F.ceil(F.col("spread") / slice_rows)
+    reach = quotient(F.least(F.col("left") * 2 - 1, size) * whole, part) - size
+
+    def side(name: str, least_ratio: Fraction, slice_no: Column) -> DataFrame:
+        early = entries.where("spread > 1").where(reach * least_ratio.denominator >= size * least_ratio.numerator)
+        return early.select("member", slice_no, "set_id", size, reach).toDF(
+            "member", "slice", name, f"{name}_size", f"{name}_reach"
         )
 
-    smaller = side("small", 2 * of_both_sizes, F.explode(F.sequence(F.lit(0), slices - 1)))
+    smaller = side("small", Fraction(1), F.explode(F.sequence(F.lit(0), slices - 1)))
     larger = side("large", bound, F.pmod(F.xxhash64("set_id"), slices))
-    needed = _ceil_times(F.col("small_size") + F.col("large_size"), of_both_sizes)
     return (
         smaller.join(larger, ["member", "slice"])
-        .where(F.expr("small_size < large_size OR (small_size = large_size AND small < large)"))
-        .where((F.col("small_size") >= needed) & (F.least("small_left", "large_left") * 2 > needed))
+        .where("small_size < large_size OR (small_size = large_size AND small < large)")
+        .where("large_size <= small_reach AND small_size <= large_reach")
         .groupBy("small", "large", "small_size", "large_size")
         .agg(F.count("*").alias("meetings"))
-        .where(F.col("meetings") * 2 >= needed)
+        .where(F.col("meetings") * (2 * whole) >= (F.col("small_size") + F.col("large_size")) * part)
     )
 
 
@@ -100,7 +97,7 @@ def _overlaps(candidates: DataFrame, entries: DataFrame, slice_rows: int) -> Dat
     return (
         candidates.withColumn("slice", every_slice)
         .join(of_small, ["small", "slice"])
-        .join(of_large, ["large", "member"], "semi")
+        .join(hashed_if_small(of_large), ["large", "member"], "semi")
         .groupBy("small", "large", "small_size", "large_size")
         .agg(F.count("*").alias("shared"))
     )

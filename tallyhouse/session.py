@@ -1,9 +1,13 @@
 """The Spark session of the command line. Library functions use the session they are given."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Nobody watches these runs, so there is no web page, and columns do not record where they were written.
+_UNATTENDED = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 # Applied only where the deployment (spark-submit, spark-defaults.conf) has not chosen a value.
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -21,12 +25,19 @@ def open_session(
     name: str = "tallyhouse", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session; without ``master``, the deployment decides where it runs."""
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
+    os.environ.setdefault("SPARK_DRIVER_MEMORY", "4g")
+    builder = SparkSession.builder.appName(name).config(map=_UNATTENDED)
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    chosen = spark.sparkContext.getConf()
-    for key, value in _SQL_DEFAULTS.items():
+
+    context, defaults = spark.sparkContext, dict(_SQL_DEFAULTS)
+    chosen = context.getConf()
+    if context.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        if not chosen.contains("spark.log.level"):
+            context.setLogLevel("ERROR")
+    for key, value in defaults.items():
         if not chosen.contains(key):
             spark.conf.set(key, value)
     return spark

@@ -6,6 +6,7 @@ from posixpath import join
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import in_range_of
 from tallyhouse.plans.lines import with_registration
 from tallyhouse.sources.raw import RawFolder
 from tallyhouse.sources.schemas import CUSTOMERS, ORDERS
@@ -19,16 +20,10 @@ _MATCHES = "order_id long, customer_id long, registration_date timestamp_ntz, or
 
 
 def _append_unseen(table: AppendedTable, batch_id: int, orders: DataFrame) -> None:
-    """Append those of ``orders`` that the table lacks, once each.
-
-    The table itself is the memory of what has been seen. The batch's range of ids is pushed into
-    its scan, which skips most files as long as ids grow with time.
-    """
+    """Append those of ``orders`` that the table lacks, once each; the table is the memory of what was seen."""
     unseen = orders.distinct()
     if table.versions():
-        lowest, highest = orders.agg(F.min("order_id"), F.max("order_id")).first()
-        seen = table.read().where(F.col("order_id").between(lowest, highest))
-        unseen = unseen.join(seen, "order_id", "anti")
+        unseen = unseen.join(in_range_of(table.read(), orders, "order_id"), "order_id", "anti")
     table.append(batch_id, unseen)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.domain import CATEGORIES
 from tallyhouse.functions.dates import moment
 from tallyhouse.jobs import models
-from tallyhouse.models import DEFAULT_CUTOFF, catalogue, forecast, outliers, outlook, recommendations
+from tallyhouse.models import DEFAULT_CUTOFF, catalogue, forecast, outliers, outlook, recommendations, segments
 from tallyhouse.sources.raw import RawFolder
 from tallyhouse.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS
 from tests.support import assert_same_rows, at, frame, query, rows_of, sample_folder
@@ -169,6 +169,13 @@ def test_segments_cover_the_buyers_with_a_positive_spend(spark, store):
     assert_same_rows(models.customer_segments(spark, store).drop("segment"), query(store, sql))
 
 
+@pytest.mark.parametrize(("quantities", "expected"), [([2], [0]), ([2, 2, 2], [0, 0, 0]), ([5, 2, 2], [1, 0, 0])])
+def test_there_are_no_more_segments_than_kinds_of_buyer(spark, quantities, expected):
+    orders = frame(spark, ORDERS, [(no, no, 1, quantity, at("2025-01-01")) for no, quantity in enumerate(quantities)])
+    result = segments.customer_segments(orders, frame(spark, PRODUCTS, [(1, "thing", "Toys", 10.0, 1, 1.0)]))
+    assert_same_rows(result.select("customer_id", "segment"), enumerate(expected))
+
+
 def test_held_out_products_get_their_category(spark, store):
     products = query(store, "SELECT product_id, category FROM store_products").to_pandas()
     scored = products.merge(table(models.product_category_model(spark, store)), how="outer", validate="1:1")

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tallyhouse.cli import all_jobs
-from tallyhouse.jobs import products, sales
+from tallyhouse.jobs import ingest, products, sales, synthesis
 from tallyhouse.statements import sql_statements
 from tests.support import physical_plan
 
@@ -40,6 +40,15 @@ def test_a_date_bound_reaches_the_scan(spark, sample_store):
     assert "LessThan(order_date" in physical_plan(products.stock_cover_days(spark, sample_store))
 
 
+def test_the_id_range_of_the_chunks_reaches_the_scan_of_the_orders(spark, sample_store):
+    assert "GreaterThanOrEqual(order_id" in physical_plan(ingest.order_chunk_preview(spark, sample_store))
+
+
+def test_weighted_draws_need_no_nested_loop(large_cluster, sample_store):
+    plan = physical_plan(synthesis.weighted_product_sample(large_cluster, sample_store))
+    assert "NestedLoop" not in plan and re.search(r"Join \[_bin#", plan)
+
+
 @pytest.mark.parametrize("job", sorted(all_jobs().keys() - sql_statements().keys()))
 def test_jobs_without_a_statement_run_on_empty_tables(spark, empty_store, job):
     summaries = {"column_profile": 18, "synth_star_run": 3}
