@@ -91,7 +91,7 @@ class RestatedTable(_VersionedTable):
         """Make ``rows`` the content of the given parts, or of the table, unless ``version`` exists."""
         if self.has(version):
             return
-        # Rebalancing gives each part few files, yet splits a very large one over several tasks.
+        # Rebalancing gives each part few files, yet splits one above the advisory partition size over many tasks.
         placed = conform(rows, self._schema).withColumn("part", self._part).hint("rebalance", "part")
         restated = set(dict(self._part_folders()) if parts is None else parts)
         with folders.staging(self._spark, self._path) as staged:

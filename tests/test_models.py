@@ -220,3 +220,22 @@ def test_planted_resellers_are_the_only_unusual_accounts(spark):
     assert scores.count() == 202
     flagged = scores.where("unusual").select("customer_id", "known_account", "main_signal")
     assert_same_rows(flagged, [(500, True, "busiest_day"), (501, False, "returns")])
+
+
+def test_every_buyer_is_scored_on_their_true_signals(spark, store):
+    sql = """
+        WITH lines AS (
+            SELECT *, count(order_date) OVER (PARTITION BY customer_id, CAST(order_date AS DATE)) AS that_day
+            FROM store_orders JOIN store_products USING (product_id) WHERE customer_id IS NOT NULL),
+        accounts AS (
+            SELECT customer_id, nullif(lower(trim(email, ' ')), '') AS mailbox,
+                   count(mailbox) OVER (PARTITION BY mailbox) AS users FROM store_customers)
+        SELECT customer_id, count(users) > 0, count(*),
+               CAST(coalesce(sum(quantity * CAST(price AS DECIMAL(24, 2))), 0) AS DOUBLE),
+               count(DISTINCT CAST(order_date AS DATE)), max(that_day), count(*) FILTER (quantity > 5),
+               count(*) FILTER (quantity < 0), greatest(max(users) - 1, 0)
+        FROM lines LEFT JOIN accounts USING (customer_id) GROUP BY customer_id"""
+    result = models.unusual_customer_scores(spark, store)
+    assert_same_rows(result.drop("score", "main_signal", "unusual"), query(store, sql))
+    scored = table(result)
+    assert (scored.score >= 0).all() and scored.unusual[scored.line_count.idxmax()]

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -95,3 +96,11 @@ def test_a_restated_table_changes_only_the_parts_it_is_given(spark, tmp_path):
     assert reopened().superseded() == [f"{tmp_path}/version=0/part={part}" for part in (0, 1)]
     reopened().replace(2, spark.range(1))
     assert_same_rows(reopened().read(), [(0,)])
+
+
+def test_a_hot_part_is_written_by_many_tasks(spark, tmp_path):
+    table = RestatedTable(spark, str(tmp_path), "id long", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 20))
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
+        table.replace(0, spark.range(0, 300_000, numPartitions=24))
+    lengths = [pq.read_metadata(file).num_rows for file in tmp_path.glob("version=0/*/*.parquet")]
+    assert sum(lengths) == 300_000 and max(lengths) < 30_000
