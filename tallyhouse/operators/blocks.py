@@ -8,21 +8,15 @@ constants of the query, so a row's block is the same in every branch and after e
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+
+from tallyhouse.operators.constants import constant_rows, frozen
 
 BLOCK = "_block"
 
 _SAMPLED_ROWS_PER_BLOCK = 100
 
-# Rows become constants by way of JSON, since ``lit`` takes no structs. These options lose nothing.
-_EXACT_JSON = {
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
-    "mode": "FAILFAST",
-}
-
 
 class RangeBlocks:
     """``count`` ranges of the ``key`` columns that each hold about as many of the ``rows``.
@@ -45,7 +39,7 @@ class RangeBlocks:
         key_schema = self._rows.select(*self._key).schema
         numbered = self._without_floods().withColumns({BLOCK: F.lit(0), "_key": F.struct(*self._key)})
         for bit in reversed(range(len(self._cuts).bit_length())):
-            middles = _constant(self._cuts[2**bit - 1 :: 2 ** (bit + 1)], key_schema)
+            middles = constant_rows(self._cuts[2**bit - 1 :: 2 ** (bit + 1)], key_schema)
             in_upper_half = F.col("_key") > F.get(middles, F.col(BLOCK))
             numbered = numbered.withColumn(BLOCK, F.col(BLOCK) * 2 + F.when(in_upper_half, 1).otherwise(0))
         return numbered.drop("_key")
@@ -60,7 +54,7 @@ class RangeBlocks:
         tile = F.ntile(self.count).over(Window.orderBy(*self._key))
         last_row = F.max_by(F.struct(*self._rows.columns), F.struct(*self._key))
         tiles = self._rows.sample(fraction, seed=0).withColumn("_tile", tile).where(F.col("_tile") < self.count)
-        return [cut for _, cut in sorted(tiles.groupBy("_tile").agg(F.to_json(last_row, _EXACT_JSON)).collect())]
+        return [cut for _, cut in sorted(tiles.groupBy("_tile").agg(frozen(last_row)).collect())]
 
     def _without_floods(self) -> DataFrame:
         floods = [cut for cut, blocks in Counter(self._cuts).items() if blocks > 1]
@@ -71,9 +65,5 @@ class RangeBlocks:
         return self._rows.join(F.broadcast(once), same_key, "anti").unionByName(once)
 
     def _table(self, cuts: Sequence[str]) -> DataFrame:
-        listed = self._rows.sparkSession.tvf.posexplode(_constant(cuts, self._rows.schema))
+        listed = self._rows.sparkSession.tvf.posexplode(constant_rows(cuts, self._rows.schema))
         return listed.select("col.*", F.col("pos").alias(BLOCK))
-
-
-def _constant(rows: Sequence[str], schema: StructType) -> Column:
-    return F.from_json(F.lit(f"[{','.join(rows)}]"), ArrayType(schema), _EXACT_JSON)

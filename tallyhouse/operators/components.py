@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, release
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -20,7 +20,10 @@ def component_roots(links: DataFrame) -> DataFrame:
     downhill = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = materialize(downhill.where(F.col("node") != F.col("root")))
     while not _are_stars(edges):
-        edges = materialize(_skip_to_lowest(materialize(_join_roots(edges))).distinct())
+        joined = materialize(_join_roots(edges))
+        release(edges)
+        edges = materialize(_skip_to_lowest(joined).distinct())
+        release(joined)
     return edges
 
 

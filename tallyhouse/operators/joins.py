@@ -7,8 +7,8 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.constants import constant_rows, frozen
 from tallyhouse.operators.sizing import fits_broadcast, hashed_if_small, shuffle_partitions
-from tallyhouse.sources.scratch import materialize
 
 # A hot key is cut into slices of half an average shuffle partition, measured on a sample.
 _SLICES_PER_PARTITION = 2
@@ -29,13 +29,16 @@ class HotKeys:
     def slices(self) -> DataFrame:
         """Each hot key with the number of ``_slices`` to cut it into.
 
-        There are at most two such keys per shuffle partition, however large the table is.
+        There are at most two such keys per shuffle partition, however large the table is, so they are
+        kept as constants of the query.
         """
         all_slices = shuffle_partitions(self._rows) * _SLICES_PER_PARTITION
         fraction = min(1.0, all_slices * _SAMPLED_ROWS_PER_SLICE / max(self._rows.count(), 1))
         sample = self._rows.select(*self._key).sample(fraction, seed=0)
         needed = F.ceil(F.count("*") / _SAMPLED_ROWS_PER_SLICE).cast("int")
-        return materialize(sample.groupBy(*self._key).agg(needed.alias("_slices")).where("_slices > 1"))
+        hot = sample.groupBy(*self._key).agg(needed.alias("_slices")).where("_slices > 1")
+        listed = sorted(row for (row,) in hot.select(frozen(F.struct("*"))).collect())
+        return hot.sparkSession.tvf.inline(constant_rows(listed, hot.schema))
 
 
 def lookup(

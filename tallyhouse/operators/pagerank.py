@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import HotKeys, lookup
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, release
 
 # Steps within one query share a single shuffle of the edges; the scores are stored in between.
 _STEPS_PER_QUERY = 4
@@ -52,11 +52,14 @@ def pagerank(
     # A step's relative change adds up along walks, and walks beyond this length carry no weight.
     horizon = 1 + math.log(count / (1 - damping) ** 2) / math.log(1 / damping)
     total, stranded, change = float(count), (1 - damping) * dead_ends, math.inf
+    earlier = []
     while change * horizon > tolerance:
         base = ((1 - damping) * total + damping * stranded) / count
         for _ in range(_STEPS_PER_QUERY - 1):
             scores = step(scores, nodes, base)
         stored = materialize(step(scores, scores.withColumnRenamed("score", "before"), base))
+        release(*earlier)
+        earlier = [stored]
         total, stranded, change = stored.agg(
             F.sum("score"),
             F.sum(F.when(F.col("outflow").isNull(), F.col("score")).otherwise(0.0)),

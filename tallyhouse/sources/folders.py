@@ -1,4 +1,8 @@
-"""Folder operations through Hadoop's file system layer, so that they work wherever Spark writes."""
+"""Folder operations through Hadoop's file system layer, so that they work wherever Spark writes.
+
+This module remembers the folders that the running process has made, also across renames, and
+refuses to remove any other.
+"""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -7,6 +11,10 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+STAGING_PREFIX = "_staging-"
+
+_made: set[str] = set()
+
 
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -34,21 +42,27 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     system, location = _resolve(spark, source)
     if not system.rename(location, _resolve(spark, target)[1]):
         raise OSError(f"could not rename {source} to {target}")
+    if is_own(source):
+        _forget(spark, source)
+        _made.add(target)
 
 
-def partition_values(spark: SparkSession, path: str, name: str) -> list[str]:
-    """The values of the ``name=value`` folders directly under ``path``, which need not exist."""
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files and folders directly under ``path``, which need not exist."""
     system, location = _resolve(spark, path)
     if not system.exists(location):
         return []
-    children = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(child.partition("=")[2] for child in children if child.startswith(f"{name}="))
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def partition_values(spark: SparkSession, path: str, name: str) -> list[str]:
+    """The values of the ``name=value`` folders directly under ``path``, which need not exist."""
+    return [child.partition("=")[2] for child in children(spark, path) if child.startswith(f"{name}=")]
 
 
 def create_temporary(spark: SparkSession, parent: str) -> str:
     """Make a new folder under ``parent`` that is removed when the application ends."""
-    path = join(parent, f"tallyhouse-scratch-{uuid4().hex}")
-    create(spark, path)
+    path = _create_own(spark, parent, "tallyhouse-scratch-")
     system, location = _resolve(spark, path)
     system.deleteOnExit(location)
     return path
@@ -60,10 +74,38 @@ def staging(spark: SparkSession, parent: str) -> Iterator[str]:
 
     The block writes there and renames what is complete into place; what it leaves is removed.
     """
-    hidden = join(parent, f"_staging-{uuid4().hex}")
-    create(spark, hidden)
+    hidden = _create_own(spark, parent, STAGING_PREFIX)
     try:
         yield join(hidden, "rows")
     finally:
-        system, location = _resolve(spark, hidden)
-        system.delete(location, True)
+        remove_own(spark, hidden)
+
+
+def is_own(path: str) -> bool:
+    """Whether this process made ``path``, or a folder around it."""
+    while path not in _made and dirname(path) != path:
+        path = dirname(path)
+    return path in _made
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this process made; any other raises ``PermissionError``."""
+    if not is_own(path):
+        raise PermissionError(f"{path} was not made by this run")
+    system, location = _resolve(spark, path)
+    system.delete(location, True)
+    _forget(spark, path)
+
+
+def _create_own(spark: SparkSession, parent: str, prefix: str) -> str:
+    path = join(parent, prefix + uuid4().hex)
+    create(spark, path)
+    _made.add(path)
+    return path
+
+
+def _forget(spark: SparkSession, path: str) -> None:
+    for gone in [made for made in list(_made) if made == path or made.startswith(f"{path}/")]:
+        _made.discard(gone)
+        system, location = _resolve(spark, gone)
+        system.cancelDeleteOnExit(location)

@@ -4,29 +4,34 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from posixpath import join
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources import folders
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave it unset, and then gets a temporary folder.
+    Only a session in a single process may leave it unset. It then gets a temporary folder, which is
+    removed when the process ends.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+    return _folder_of_this_process().name
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
@@ -37,13 +42,23 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and continue from a Parquet copy.
 
-    The copy cuts the lineage and outlives any executor. Its readers can prune columns, and the
-    optimizer knows its true size. It lasts to the end of the ``scratch_scope``, or of the application.
+    The copy cuts the lineage and outlives any executor, so the shuffle files that led to it are dropped.
+    Its readers can prune columns, and the optimizer knows its true size. It lasts until it is released,
+    or else to the end of the ``scratch_scope`` or of the application.
     """
     spark = rows.sparkSession
-    path = join(_scope.get() or folders.create_temporary(spark, shared_folder(spark)), uuid4().hex)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = folders.create_temporary(spark, _scope.get() or shared_folder(spark))
+    with _dropping_shuffles(spark):
+        rows.write.parquet(join(folder, "rows"))
+    stored = spark.read.schema(rows.schema).parquet(join(folder, "rows"))
+    _stored_at[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that ``materialize`` returned and that nothing will read again."""
+    for table in tables:
+        folders.remove_own(table.sparkSession, _stored_at.pop(table))
 
 
 @contextmanager
@@ -55,3 +70,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             yield
         finally:
             _scope.reset(token)
+
+
+@cache
+def _folder_of_this_process() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="tallyhouse-", ignore_cleanup_errors=True)
+
+
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

@@ -12,9 +12,6 @@ from tallyhouse.sources import folders
 MAX_ROWS_PER_FILE = 1_000_000
 REPLACED = "_replaced"
 
-# More rows than the calendar has months, so that no printed report is cut short.
-_PRINTED_ROWS = 200_000
-
 
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write a new dataset in files of bounded length; fails if ``path`` exists."""
@@ -48,7 +45,7 @@ def publish(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 
 def print_report(title: str, report: DataFrame) -> None:
-    """Print a short report with whole cells, and amounts with two decimals instead of exponents."""
+    """Print all rows of a report with whole cells, and amounts with two decimals instead of exponents."""
     amounts = {name: F.col(name).cast("decimal(38, 2)") for name, kind in report.dtypes if kind == "double"}
     print(title)
-    report.withColumns(amounts).show(_PRINTED_ROWS, truncate=False)
+    report.withColumns(amounts).show(report.count(), truncate=False)
