@@ -6,7 +6,7 @@
 3. Each of these joins on its ``slack + 1`` rarest blocks. Similar sets have one of those in common.
 4. The Hamming distance of the folded sketches discards most false pairs, and the shingles decide the rest.
 
-For components, a block's documents are first compared with one of them only. Later, just the pairs
+For components, every document is first verified against one central neighbour only. Then just the pairs
 that are not yet connected are looked at, so a group of near copies costs links and not pairs.
 """
 
@@ -51,8 +51,8 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """Every row's ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
         roots = component_roots(self.copies().union(self._verified(self._pairs_with_leaders()).drop("similarity")))
-        followers = self._keys.where("node != leader").join(roots, "node", "left")
-        more = materialize(self._links_across(followers.withColumn("part", F.coalesce("root", "node"))))
+        placed = self._keys.join(roots, "node", "left").select("block", "node", F.coalesce("root", "node").alias("part"))
+        more = materialize(self._links_across(placed))
         if not more.isEmpty():
             roots = component_roots(roots.union(more.drop("similarity")))
         rooted = self._described.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -68,7 +68,7 @@ class JaccardJoin:
 
         Near copies all link with each other, so this grows with the square of their number.
         """
-        return self._links_across(self._keys.withColumn("part", F.col("node")))
+        return self._links_across(self._keys.select("block", "node", F.col("node").alias("part")))
 
     @cached_property
     def _described(self) -> DataFrame:
@@ -91,24 +91,43 @@ class JaccardJoin:
 
     @cached_property
     def _keys(self) -> DataFrame:
-        """The rarest blocks of every ``node``, if others chose them too, with the ``leader`` of each ``block``.
-
-        The leader has the smallest share of blocks of its own, so it lies in the middle of a group.
-        """
+        """Each ``block`` on which a ``node`` joins, and the node's ``oddity``: low if its blocks are common."""
         sketches = self._sets.select("node", F.xxhash64("folded").alias("set"), F.inline("sketches"))
-        blocks = sketches.withColumns({"filled": F.size("blocks"), "block": F.explode("blocks")}).drop("blocks")
+        blocks = sketches.withColumn("filled", F.size("blocks")).withColumn("block", F.explode("blocks")).drop("blocks")
         shared = lookup(blocks, blocks.groupBy("block").count().where("count > 1"), "block")
         in_sketch = Window.partitionBy("node", "set", "band")
         own = F.col("filled") - F.count("*").over(in_sketch)
-        rarity = own + F.row_number().over(in_sketch.orderBy("count", "block"))
-        ranked = shared.withColumns({"rarity": rarity, "own_share": own / F.col("filled")})
-        chosen = materialize(ranked.where("rarity <= slack + 1").select("block", "node", "own_share"))
-        groups = chosen.groupBy("block").agg(F.min(F.struct("own_share", "node")).alias("best"), F.count("*").alias("n"))
-        leaders = groups.where("n > 1").select("block", F.col("best.node").alias("leader"))
-        return materialize(lookup(chosen.drop("own_share"), leaders, "block"))
+        ranked = shared.withColumns(
+            {
+                "place": own + F.row_number().over(in_sketch.orderBy("count", "block")),
+                "oddity": (own + F.sum(1 / F.col("count")).over(in_sketch)) / F.col("filled"),
+            }
+        )
+        return materialize(ranked.where("place <= slack + 1").select("block", "node", F.col("oddity").cast("float")))
 
     def _pairs_with_leaders(self) -> DataFrame:
-        return self._keys.where("node != leader").select("node", "leader")
+        """Each node with the least odd of the leaders of its blocks that the sketches allow.
+
+        A block's leader is its least odd node, which lies in the middle of a group of near copies.
+        """
+        leaders = self._keys.groupBy("block").agg(F.min(F.struct("oddity", "node")).alias("best"))
+        led = lookup(self._keys, leaders, "block", hot_keys=self._common_blocks).where("node != best.node")
+        pairs = materialize(led.select(F.col("node").alias("left"), F.col("best.node").alias("right"), "best").distinct())
+        sketched = self._with_sets(pairs, "folded")
+        close = sketched.where(self._similarity.may_hold(F.col("left_set"), F.col("right_set")))
+        return close.groupBy("left").agg(F.min("best")["node"])
+
+    @cached_property
+    def _common_blocks(self) -> HotKeys:
+        return HotKeys(self._keys, "block")
+
+    def _with_sets(self, pairs: DataFrame, field: str) -> DataFrame:
+        """Add ``left_set`` and ``right_set``, with the ``size`` and one more field of each, to stored pairs."""
+        joined = pairs
+        for end in ("left", "right"):
+            sets = self._sets.select("node", F.struct("size", field)).toDF(end, f"{end}_set")
+            joined = lookup(joined, sets, end, hot_keys=HotKeys(pairs, end))
+        return joined
 
     def _links_across(self, keys: DataFrame) -> DataFrame:
         """The links between nodes that share a block and lie in different ``part``s.
@@ -120,7 +139,7 @@ class JaccardJoin:
         outsiders = (F.col("members") - F.col("main.count")).alias("outsiders")
         mixed = sizes.select("block", F.col("main.part").alias("main"), "members", outsiders).where("outsiders > 0")
         folds = self._sets.select("node", "size", "folded")
-        members = materialize(lookup(keys, mixed, "block", hot_keys=HotKeys(self._keys, "block")).join(folds, "node"))
+        members = materialize(lookup(keys, mixed, "block", hot_keys=self._common_blocks).join(folds, "node"))
 
         def tiled(rows: DataFrame, name: str, own: str, other: str) -> DataFrame:
             def tiles(count: str) -> Column:
@@ -143,14 +162,10 @@ class JaccardJoin:
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """Those pairs of nodes that are similar, as ``left < right`` with their ``similarity``."""
         candidates = candidates.toDF("a", "b").select(F.least("a", "b"), F.greatest("a", "b"))
-        pairs = joined = materialize(candidates.toDF("left", "right").distinct())
-        for end in ("left", "right"):
-            sets = self._sets.select("node", F.struct("size", "folded", "shingles")).toDF(end, f"{end}_set")
-            joined = lookup(joined, sets, end, hot_keys=HotKeys(pairs, end))
         left, right = F.col("left_set"), F.col("right_set")
         common = F.size(F.array_intersect(left["shingles"], right["shingles"])).cast("bigint")
         # Exploding the one number keeps the optimizer from repeating the intersection wherever it is used.
-        measured = joined.where(self._similarity.may_hold(left, right)).select(
+        measured = self._with_sets(materialize(candidates.toDF("left", "right").distinct()), "shingles").select(
             "left", "right", (left["size"] + right["size"]).alias("both"), F.explode(F.array(common)).alias("common")
         )
         union = F.col("both") - F.col("common")
