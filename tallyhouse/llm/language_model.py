@@ -18,9 +18,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import ColumnOrName
 from tallyhouse.llm.batches import Columns, lists, map_partitions, utf8
 from tallyhouse.llm.columns import ROW_KEY_TYPE, row_key, whole_text
 from tallyhouse.llm.words import eight_bytes, mix
@@ -38,14 +39,14 @@ _UNIFORM = 1 / 256
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
-def estimate(docs: DataFrame, order: int = 4) -> DataFrame:
-    """Count the n-grams of all ``docs`` per ``lang``, and return the entries ``hash``, ``weight``, ``count``.
+def estimate(docs: DataFrame, order: int = 4, by: ColumnOrName = "lang") -> DataFrame:
+    """Count the n-grams of all ``docs``, and return a stored table of entries: ``hash``, ``weight`` and ``count``.
 
-    A null language is one like any other, and a null text is empty. The result is a stored table.
+    Every value of ``by``, null too, is a language with a model of its own. A null text is empty.
     """
     if not 1 <= order <= 7:
         raise ValueError(f"order must be from 1 to 7, got {order}")
-    texts = docs.select(_language(), whole_text())
+    texts = docs.select(F.xxhash64(by).alias("language"), whole_text())
     counts = map_partitions(texts, partial(_count_grams, order), "language long, gram long, count long")
     grams = materialize(_all_orders(counts.groupBy("language", "gram").agg(F.sum("count").alias("count")), order))
     shares = materialize(_discounted(grams))
@@ -54,11 +55,14 @@ def estimate(docs: DataFrame, order: int = 4) -> DataFrame:
     return entries
 
 
-def perplexities(docs: DataFrame, model: DataFrame, order: int = 4, resident_entries: int = 2_000_000) -> DataFrame:
-    """The ``key``, ``lang`` and ``perplexity`` per byte of every distinct row of ``docs``, as a stored table.
+def perplexities(
+    docs: DataFrame, model: DataFrame, order: int = 4, resident_entries: int = 2_000_000, by: ColumnOrName = "lang"
+) -> DataFrame:
+    """A stored table with the ``key``, ``lang`` and ``perplexity`` per byte of every distinct row of ``docs``.
 
-    ``model`` is what ``estimate`` returned for this ``order``. Every Python worker holds at most
-    ``resident_entries`` of its entries, of 16 bytes each; that number changes the plan and not the result.
+    ``model`` is what ``estimate`` returned for this ``order``. ``by`` chooses each row's language, which is returned
+    as the hash ``language``. Every Python worker holds at most ``resident_entries`` entries of 16 bytes; that
+    number changes the plan and not the result.
     """
     least = _least_resident_count(model, resident_entries)
     frequent = model.where(F.col("count") >= least).select("hash", "weight").toArrow().sort_by("hash")
@@ -66,22 +70,18 @@ def perplexities(docs: DataFrame, model: DataFrame, order: int = 4, resident_ent
     hashes = np.append(frequent["hash"].to_numpy(), np.iinfo(np.int64).max)
     arrays = docs.sparkSession.sparkContext.broadcast((hashes, np.append(frequent["weight"].to_numpy(), 0)))
     scored = map_partitions(
-        docs.select(_language(), whole_text(), row_key(), F.col("lang").cast("string")),
+        docs.select(F.xxhash64(by).alias("language"), whole_text(), row_key(), F.col("lang").cast("string")),
         partial(_score, arrays, order, least > 1),
-        f"key {ROW_KEY_TYPE}, lang string, predicted long, weight long, missed array<long>",
+        f"key {ROW_KEY_TYPE}, lang string, language long, predicted long, weight long, missed array<long>",
     ).distinct()
     if least > 1:
         scored = _add_rare_weights(materialize(scored), model.where(F.col("count") < least))
     perplexity = F.exp(-F.col("weight") / F.col("predicted") / _PER_NAT) / _UNIFORM
-    result = materialize(scored.select("key", "lang", perplexity.alias("perplexity")))
+    result = materialize(scored.select("key", "lang", "language", perplexity.alias("perplexity")))
     arrays.unpersist()
     return result
 
 
-def _language() -> Column:
-    return F.xxhash64(F.col("lang").cast("string")).alias("language")
-
-
 def _grams(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends at every byte and at every text's end, first byte lowest; and how many each text has."""
     data = b"".join(_START * (order - 1) + text + _END for text in texts)
@@ -204,7 +204,7 @@ def _score(arrays: Broadcast, order: int, report_missed: bool, slices: Iterator[
             misses = absent.sum(axis=1)[which]
             open_grams = which[misses > 0]
             missed = lists(wanted[open_grams][absent[open_grams]], np.add.reduceat(misses, firsts))
-        yield piece["key"], piece["lang"], predicted, totals, missed
+        yield piece["key"], piece["lang"], piece["language"], predicted, totals, missed
 
 
 def _add_rare_weights(scored: DataFrame, rare: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Quality rules: two base rules on words, and a band of perplexity for each language.
 
 Text far above its language's usual perplexity is noise, markup or another language. Text far below it
-is filler that the model predicts too well.
+is widespread filler that the model predicts too well. So that no text vouches for itself, each language is
+split into two halves by a hash of the text, and each half is scored by the model of the other.
 """
 
 from collections.abc import Sequence
@@ -40,8 +41,8 @@ def assess(docs: DataFrame, band: Sequence[float] = (0.6, 2.0), order: int = 4)
 
     A document has ``base_failed`` if it has fewer than 20 words, or if more than 30% of them lie in
     eight-word windows that it holds twice. It is ``kept`` if it has not, and if its ``perplexity`` lies from
-    ``lowest_perplexity`` to ``highest_perplexity``: the two ends of ``band`` times its language's median.
-    The model and the medians come from all of ``docs``.
+    ``lowest_perplexity`` to ``highest_perplexity``: the two ends of ``band`` times the median of its half
+    of its language. The models and the medians come from all of ``docs``.
 
     A null text is empty and fails. A null language is one like any other. Ids may be null or repeated, and
     equal rows get equal results. Texts of any length are read whole, other columns are ignored, and an
@@ -65,12 +66,12 @@ def _judged(docs: DataFrame, band: Sequence[float], order: int) -> DataFrame:
     lower, upper = band
     if not 0 <= lower <= 1 <= upper:
         raise ValueError(f"the band must hold 1, got {lower} to {upper}")
-    docs = docs.select("doc_id", "text", "lang")
-    model = language_model.estimate(_teaching_texts(docs), order)
-    scores = language_model.perplexities(docs, model, order)
+    docs = docs.select("doc_id", "text", "lang", (F.xxhash64("text") < 0).alias("half"))
+    model = language_model.estimate(_teaching_texts(docs), order, by=F.struct("lang", "half"))
+    scores = language_model.perplexities(docs, model, order, by=F.struct("lang", ~F.col("half")))
     release(model)
 
-    scores = scores.withColumns({"which": F.struct("key", "lang"), "language": F.struct("lang")})
+    scores = scores.withColumn("which", F.struct("key", "lang"))
     banded = lookup(scores, materialize(_medians(scores)), "language").withColumns(
         {"lowest_perplexity": F.col("median") * lower, "highest_perplexity": F.col("median") * upper}
     )
@@ -92,7 +93,7 @@ def _judged(docs: DataFrame, band: Sequence[float], order: int) -> DataFrame:
 
 
 def _teaching_texts(docs: DataFrame) -> DataFrame:
-    """All texts without markup. A much copied one counts once, since the model would learn it by heart."""
+    """All texts without markup. A much copied one counts once, so that it does not crowd out its language."""
     docs = docs.withColumn("content", F.xxhash64("text", "lang"))
     much_copied = (
         docs.groupBy(F.col("content").alias("copied"))
