@@ -17,6 +17,9 @@ from tallyhouse.functions.dates import moment, plus_seconds, seconds_between
 # A double holds every 52-bit integer plus one half exactly.
 _UNIFORM_BITS = 52
 
+_EXACT_MEAN = 50
+_INVERSION = "struct<rest: double, mass: double, count: bigint>"
+
 
 class Draws:
     """Random values for the rows that ``key`` identifies.
@@ -51,6 +54,30 @@ class Draws:
         """Pareto distributed with minimum 1; it rises with ``uniform(name)``."""
         return F.pow(1 - self.uniform(name), -1 / shape)
 
+    def binomial(self, name: str, trials: Column, chance: float) -> Column:
+        """The successes in ``trials`` independent trials, from one draw.
+
+        The distribution is inverted exactly while few successes or failures are expected. Beyond that the
+        normal one stands in for it, with the same mean and variance.
+        """
+        if chance > 0.5:
+            return trials - self.binomial(name, trials, 1 - chance)
+
+        def step(state: Column, count: Column) -> Column:
+            rest = state["rest"] - state["mass"]
+            mass = state["mass"] * (trials - count + 1) / count * (chance / (1 - chance))
+            return F.when(rest > 0, F.struct(rest, mass, count).cast(_INVERSION)).otherwise(state)
+
+        start = F.struct(self.uniform(name), F.pow(F.lit(1 - chance), trials), F.lit(0)).cast(_INVERSION)
+        counts = F.sequence(F.lit(1), F.least(trials, F.lit(4 * _EXACT_MEAN)))
+        mean = trials * chance
+        near = F.rint(mean + F.sqrt(mean * (1 - chance)) * self.normal(name, 0, 1)).cast("bigint")
+        return (
+            F.when(mean > _EXACT_MEAN, F.least(F.greatest(near, F.lit(0)), trials))
+            .when(start["rest"] <= start["mass"], 0)
+            .otherwise(F.aggregate(counts, start, step)["count"])
+        )
+
     def choice(self, name: str, options: Sequence[str]) -> Column:
         """One of a few options, each equally likely."""
         return F.get(F.lit(list(options)), self.integer(name, 0, len(options) - 1).cast("int"))

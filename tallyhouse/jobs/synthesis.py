@@ -14,6 +14,8 @@ from tallyhouse.synthesis.rhythm import weekly_rhythm
 from tallyhouse.synthesis.settings import Settings, Sizes, fit_parameters
 from tallyhouse.synthesis.star import land_star, measure_star
 
+_STAR_TABLES = ("customers", "products", "orders")
+
 
 def synth_customers(
     spark: SparkSession, folder: str, output: str | None = None, count: int | None = None, **settings
@@ -55,19 +57,18 @@ def synth_orders_with_rhythm(
     return publish(orders, _target(spark, output).path("orders"))
 
 
-def synth_star_run(
-    spark: SparkSession, folder: str, output: str | None = None, sizes: Sizes | None = None, **settings
-) -> DataFrame:
-    """Write a consistent set of customers, products and orders, and measure what was written."""
-    chosen = Settings(**settings)
-    return measure_star(_synthetic_twin(RawFolder(spark, folder), output, sizes, chosen), chosen)
+def synth_star_run(spark: SparkSession, folder: str, output: str | None = None, **options) -> DataFrame:
+    """Write a consistent set of customers, products and orders, and measure what was written.
 
+    The options are the numbers of ``customers``, ``products`` and ``orders``, and the settings.
+    """
+    sizes, settings = _sizes_and_settings(options)
+    return measure_star(_synthetic_twin(RawFolder(spark, folder), output, sizes, settings), settings)
 
-def synth_star_to_reports(
-    spark: SparkSession, folder: str, output: str | None = None, sizes: Sizes | None = None, **settings
-) -> DataFrame:
+
+def synth_star_to_reports(spark: SparkSession, folder: str, output: str | None = None, **options) -> DataFrame:
     """A load test: synthesize the three tables, read them back, and stack the three sales reports."""
-    twin = _synthetic_twin(RawFolder(spark, folder), output, sizes, Settings(**settings))
+    twin = _synthetic_twin(RawFolder(spark, folder), output, *_sizes_and_settings(options))
     return sales_reports(twin.orders, twin.products).stacked()
 
 
@@ -92,15 +93,20 @@ def synth_fidelity(spark: SparkSession, folder: str, output: str | None = None,
     """Synthesize tables with settings fitted to the real ones, and measure how alike they are."""
     raw = RawFolder(spark, folder)
     fitted = Settings(seed).fitted(fit_parameters(raw.customers, raw.products, raw.orders))
-    return compare_stores(raw, _synthetic_twin(raw, output, None, fitted))
+    return compare_stores(raw, _synthetic_twin(raw, output, {}, fitted))
 
 
 def _target(spark: SparkSession, output: str | None) -> RawFolder:
     return RawFolder(spark, output_folder(spark, output))
 
 
-def _synthetic_twin(raw: RawFolder, output: str | None, sizes: Sizes | None, settings: Settings) -> RawFolder:
+def _sizes_and_settings(options: dict) -> tuple[dict[str, int], Settings]:
+    sizes = {name: value for name, value in options.items() if name in _STAR_TABLES}
+    return sizes, Settings(**{name: value for name, value in options.items() if name not in sizes})
+
+
+def _synthetic_twin(raw: RawFolder, output: str | None, sizes: dict[str, int], settings: Settings) -> RawFolder:
     target = _target(raw.spark, output)
-    sizes = sizes or Sizes(raw.customers.count(), raw.products.count(), raw.orders.count())
-    land_star(raw.word_lists, target, sizes, settings)
+    counts = {name: sizes[name] if name in sizes else getattr(raw, name).count() for name in _STAR_TABLES}
+    land_star(raw.word_lists, target, Sizes(**counts), settings)
     return target

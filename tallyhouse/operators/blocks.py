@@ -6,7 +6,7 @@ constants of the query, so a row's block is the same in every branch and after e
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,26 +17,34 @@ BLOCK = "_block"
 
 _SAMPLED_ROWS_PER_BLOCK = 100
 
+# Turns each row of a table, on its own, into at most one row: a filter, a projection or a lookup.
+Derivation = Callable[[DataFrame], DataFrame]
+
 
 class RangeBlocks:
     """``count`` ranges of the ``key`` columns that each hold about as many of the ``rows``.
 
     Every block but the last ends with a row of the table, its cut. Rows with equal keys must be
-    copies. ``row_count`` is the size of the table or an upper bound on it.
+    copies. ``row_count`` is the size of the table or an upper bound on it. With ``derive``, the table is
+    ``derive(rows)``; the sample is drawn before that, so that a join in it meets all rows only once.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str], count: int, row_count: int):
+    def __init__(
+        self, rows: DataFrame, key: Sequence[str], count: int, row_count: int, derive: Derivation | None = None
+    ):
+        derive = derive or (lambda same: same)
         self.count = count
-        self._rows = rows
+        self.rows = derive(rows)
         self._key = key
-        self._cuts = self._sample_cuts(row_count) if count > 1 else []
+        fraction = min(1.0, count * _SAMPLED_ROWS_PER_BLOCK / max(row_count, 1))
+        self._cuts = self._cuts_in(derive(rows.sample(fraction, seed=0))) if count > 1 else []
 
     def numbered(self) -> DataFrame:
         """The table with each row's block from 0, which a binary search among the cuts finds.
 
         A row whose copies fill a whole block is kept only once, since no range can split them.
         """
-        key_schema = self._rows.select(*self._key).schema
+        key_schema = self.rows.select(*self._key).schema
         numbered = self._without_floods().withColumns({BLOCK: F.lit(0), "_key": F.struct(*self._key)})
         for bit in reversed(range(len(self._cuts).bit_length())):
             middles = constant_rows(self._cuts[2**bit - 1 :: 2 ** (bit + 1)], key_schema)
@@ -48,22 +56,21 @@ class RangeBlocks:
         """The cuts, each with the block that it ends. There are fewer than ``count``."""
         return self._table(self._cuts)
 
-    def _sample_cuts(self, row_count: int) -> list[str]:
+    def _cuts_in(self, sample: DataFrame) -> list[str]:
         """One task sorts the sample, whose size depends on the number of blocks and not on the table."""
-        fraction = min(1.0, self.count * _SAMPLED_ROWS_PER_BLOCK / max(row_count, 1))
         tile = F.ntile(self.count).over(Window.orderBy(*self._key))
-        last_row = F.max_by(F.struct(*self._rows.columns), F.struct(*self._key))
-        tiles = self._rows.sample(fraction, seed=0).withColumn("_tile", tile).where(F.col("_tile") < self.count)
+        last_row = F.max_by(F.struct(*self.rows.columns), F.struct(*self._key))
+        tiles = sample.withColumn("_tile", tile).where(F.col("_tile") < self.count)
         return [cut for _, cut in sorted(tiles.groupBy("_tile").agg(frozen(last_row)).collect())]
 
     def _without_floods(self) -> DataFrame:
         floods = [cut for cut, blocks in Counter(self._cuts).items() if blocks > 1]
         if not floods:
-            return self._rows
+            return self.rows
         once = self._table(floods).drop(BLOCK)
-        same_key = [self._rows[name].eqNullSafe(once[name]) for name in self._key]
-        return self._rows.join(F.broadcast(once), same_key, "anti").unionByName(once)
+        same_key = [self.rows[name].eqNullSafe(once[name]) for name in self._key]
+        return self.rows.join(F.broadcast(once), same_key, "anti").unionByName(once)
 
     def _table(self, cuts: Sequence[str]) -> DataFrame:
-        listed = self._rows.sparkSession.tvf.posexplode(constant_rows(cuts, self._rows.schema))
+        listed = self.rows.sparkSession.tvf.posexplode(constant_rows(cuts, self.rows.schema))
         return listed.select("col.*", F.col("pos").alias(BLOCK))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName
-from tallyhouse.operators.blocks import BLOCK, RangeBlocks
+from tallyhouse.operators.blocks import BLOCK, Derivation, RangeBlocks
 from tallyhouse.operators.sizing import tasks_for
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -24,15 +24,22 @@ class OrderedRows:
     Rows ascend by the ``order`` columns, nulls first. Rows that tie within a sequence must be
     copies of each other, and count once.
 
-    ``rows`` is sampled before it is shuffled, so store it first if it is costly to compute. Pass
-    ``row_count`` if an upper bound is cheaper to get than a count of ``rows``.
+    ``rows`` is sampled before it is shuffled, so it should be a stored table; pass a lookup on it as ``derive``,
+    which is applied after sampling. Pass ``row_count`` if an upper bound is cheaper to get than a count.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[str], per: Sequence[str] = (), row_count: int | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        order: Sequence[str],
+        per: Sequence[str] = (),
+        row_count: int | None = None,
+        derive: Derivation | None = None,
+    ):
         row_count = rows.count() if row_count is None else row_count
-        self._columns = rows.columns
+        self._blocks = RangeBlocks(rows, [*per, *order], tasks_for(rows, row_count), row_count, derive)
+        self._columns = self._blocks.rows.columns
         self._per = per
-        self._blocks = RangeBlocks(rows, [*per, *order], tasks_for(rows, row_count), row_count)
         self._in_block = Window.partitionBy(*per, BLOCK).orderBy(*order)
 
         placed = self._blocks.numbered().withColumn("_lead_in", F.lit(False))

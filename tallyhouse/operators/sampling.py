@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.draws import Draws
 from tallyhouse.functions.numbers import quotient, wide
+from tallyhouse.operators.blocks import Derivation
 from tallyhouse.operators.ordering import OrderedRows
 from tallyhouse.operators.sizing import hashed_if_small
 from tallyhouse.operators.spans import explode_span
@@ -19,11 +20,12 @@ class WeightLine:
     """Entities laid end to end in ``key`` order, each as long as its integer ``weight``.
 
     A point on the line falls on an entity with a chance in proportion to its weight. Entities
-    whose weight is null, zero or negative take no room.
+    whose weight is null, zero or negative take no room. ``derive`` is as for ``OrderedRows``.
     """
 
-    def __init__(self, entities: DataFrame, key: str, weight: str):
-        self._entities = entities.where(F.col(weight) > 0)
+    def __init__(self, entities: DataFrame, key: str, weight: str, derive: Derivation | None = None):
+        self._rows = entities
+        self._derive = derive
         self._key = key
         self._weight = weight
 
@@ -80,24 +82,26 @@ class WeightLine:
     @cached_property
     def _extent(self) -> tuple[int, int]:
         """The number of entities and their total weight."""
-        return tuple(self._entities.agg(F.count("*"), F.coalesce(F.sum(self._weight), F.lit(0))).first())
+        return tuple(self._weighted(self._rows).agg(F.count("*"), F.coalesce(F.sum(self._weight), F.lit(0))).first())
+
+    def _weighted(self, rows: DataFrame) -> DataFrame:
+        return (self._derive(rows) if self._derive else rows).where(F.col(self._weight) > 0)
 
     def _stretches(self, row_count: int | None) -> DataFrame:
-        ordered = OrderedRows(self._entities, [self._key], row_count=row_count)
+        ordered = OrderedRows(self._rows, [self._key], row_count=row_count, derive=self._weighted)
         ends = ordered.scan(sums={"_end": self._weight}, totals={"_length": self._weight})
         return ends.withColumn("weight_before", F.col("_end") - F.col(self._weight))
 
 
-def mark_sample(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Add ``sampled``, which is true for each row independently with chance ``fraction``.
+def sample_counts(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Each distinct row with how many of its copies are ``sampled``, each independently with chance ``fraction``.
 
     Hashing a row would take all of its copies or none, and one much repeated row would then
-    ruin any estimate. So equal rows are counted first and every copy gets a draw of its own. The
+    ruin any estimate. So equal rows are counted, and one binomial draw stands for all of them. The
     fewer columns ``rows`` has, the less that count has to shuffle.
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"fraction must be above 0 and at most 1, got {fraction}")
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    copies = explode_span(counted, F.lit(1), F.col("_copies"), "_copy")
-    sampled = Draws(seed, *rows.columns, "_copy").uniform("sample") < fraction
-    return copies.select(*rows.columns, sampled.alias("sampled"))
+    sampled = Draws(seed, *rows.columns).binomial("sample", F.col("_copies"), fraction)
+    return counted.select(*rows.columns, sampled.alias("sampled"))

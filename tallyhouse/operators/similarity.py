@@ -5,8 +5,9 @@ the rarer half of those comes early in both sets: more than ``needed / 2`` membe
 come. Only such early meetings are produced and counted, and the few pairs with enough of them are
 then measured. This is prefix and positional filtering (Xiao et al., WWW 2008) with a count filter.
 
-A member of nearly all sets comes last in each, and there it brings two sets together only if it
-alone makes them similar. Sets are never collected into arrays, so their size does not matter.
+Counting is worth its price only on rare members. A widespread one is held to the full bound: it comes
+late in each set, and brings two sets together only if the members from there on could alone make them
+similar. Sets are never collected into arrays, so their size does not matter.
 """
 
 from fractions import Fraction
@@ -22,6 +23,9 @@ from tallyhouse.sources.scratch import materialize
 # Members are ordered by tiers of their number of sets: two tiers per doubling, so fewer than 128.
 _TIERS_PER_DOUBLING = 2
 
+# A member of about 128 sets or more is widespread.
+_WIDESPREAD_TIER = 7 * _TIERS_PER_DOUBLING
+
 
 def similar_sets(memberships: DataFrame, threshold: float, slice_rows: int = 20_000) -> DataFrame:
     """All pairs ``set_a < set_b`` whose Jaccard ``similarity`` is at least ``threshold``.
@@ -44,8 +48,8 @@ def similar_sets(memberships: DataFrame, threshold: float, slice_rows: int = 20_
 
 
 def _ordered_entries(memberships: DataFrame) -> DataFrame:
-    """Add the member's ``spread`` over sets, the set's ``size``, and how many members are ``left``
-    in the set from this member's tier on."""
+    """Add the member's ``spread`` over sets and ``tier``, the set's ``size`` and its ``widespread`` members,
+    and how many members are ``left`` in the set from this member's tier on."""
     tier = F.floor(F.log2(F.count("*")) * _TIERS_PER_DOUBLING)
     spreads = memberships.groupBy("member").agg(F.count("*").alias("spread"), tier.alias("tier"))
     tiered = lookup(memberships, materialize(spreads), "member")
@@ -55,25 +59,31 @@ def _ordered_entries(memberships: DataFrame) -> DataFrame:
         tiered.groupBy("set_id", "tier")
         .count()
         .withColumns({"size": F.sum("count").over(in_set), "left": F.sum("count").over(from_tier_on)})
+        .withColumn("widespread", F.sum(F.when(_is_widespread(), F.col("count")).otherwise(0)).over(in_set))
         .drop("count")
     )
-    return materialize(lookup(tiered, materialize(places), ["set_id", "tier"]).drop("tier"))
+    return materialize(lookup(tiered, materialize(places), ["set_id", "tier"]))
 
 
-def _candidates(entries: DataFrame, bound: Fraction, slice_rows: int) -> DataFrame:
-    """Pairs of a ``small`` and a ``large`` set that meet early at least ``needed / 2`` times.
+def _is_widespread() -> Column:
+    return F.col("tier") >= _WIDESPREAD_TIER
+
+
+def _meetings(entries: DataFrame, bound: Fraction, slice_rows: int) -> DataFrame:
+    """A row for each member that comes early in both a ``small`` and a ``large`` set.
 
     ``needed`` is a fixed part of the two sizes together. So a member is early only for partners up
     to a certain size, its ``reach``.
     """
     part, whole = (bound / (1 + bound)).as_integer_ratio()
     size, slices = F.col("size"), F.ceil(F.col("spread") / slice_rows)
-    reach = quotient(F.least(F.col("left") * 2 - 1, size) * whole, part) - size
+    attainable = F.when(_is_widespread(), F.col("left")).otherwise(F.least(F.col("left") * 2 - 1, size))
+    reach = quotient(attainable * whole, part) - size
 
     def side(name: str, least_ratio: Fraction, slice_no: Column) -> DataFrame:
         early = entries.where("spread > 1").where(reach * least_ratio.denominator >= size * least_ratio.numerator)
-        return early.select("member", slice_no, "set_id", size, reach).toDF(
-            "member", "slice", name, f"{name}_size", f"{name}_reach"
+        return early.select("member", slice_no, "set_id", size, reach, "widespread").toDF(
+            "member", "slice", name, f"{name}_size", f"{name}_reach", f"{name}_widespread"
         )
 
     smaller = side("small", Fraction(1), F.explode(F.sequence(F.lit(0), slices - 1)))
@@ -82,9 +92,18 @@ def _candidates(entries: DataFrame, bound: Fraction, slice_rows: int) -> DataFra
         smaller.join(larger, ["member", "slice"])
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
         .where("large_size <= small_reach AND small_size <= large_reach")
+    )
+
+
+def _candidates(entries: DataFrame, bound: Fraction, slice_rows: int) -> DataFrame:
+    """The pairs that meet ``needed / 2`` times, or so often that their widespread members could do the rest."""
+    part, whole = (bound / (1 + bound)).as_integer_ratio()
+    uncounted = F.greatest(F.count("*"), F.max(F.least("small_widespread", "large_widespread")))
+    return (
+        _meetings(entries, bound, slice_rows)
         .groupBy("small", "large", "small_size", "large_size")
-        .agg(F.count("*").alias("meetings"))
-        .where(F.col("meetings") * (2 * whole) >= (F.col("small_size") + F.col("large_size")) * part)
+        .agg((F.count("*") + uncounted).alias("attainable"))
+        .where(F.col("attainable") * whole >= (F.col("small_size") + F.col("large_size")) * part)
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.domain import DEFAULT_SEED
 from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.numbers import from_cents
-from tallyhouse.operators.sampling import mark_sample
+from tallyhouse.operators.sampling import sample_counts
 from tallyhouse.operators.sketches import SKETCH_BITS, partial_sketches
 from tallyhouse.plans.lines import by_customer_and_product, priced_lines
 from tallyhouse.sources.scratch import materialize
@@ -103,11 +103,11 @@ def sampled_monthly_revenue(
     """Monthly revenue scaled up from a repeatable sample of lines; a month with none shows 0."""
     lines = priced_lines(orders.where("order_date IS NOT NULL"), products).where("cents IS NOT NULL")
     return (
-        mark_sample(lines.select("month", "cents"), fraction, seed)
+        sample_counts(lines.select("month", "cents"), fraction, seed)
         .groupBy("month")
         .agg(
-            F.count_if("sampled").alias("sampled_lines"),
-            F.sum(F.when(F.col("sampled"), F.col("cents")).otherwise(0)).alias("cents"),
+            F.sum("sampled").alias("sampled_lines"),
+            F.sum(F.col("sampled") * F.col("cents")).alias("cents"),
         )
         .select(
             month_label("month").alias("year_month"),

@@ -30,16 +30,18 @@ def priced_lines(
 def period_sales(orders: DataFrame, products: DataFrame, period: str, *product_keys: str) -> DataFrame:
     """``cents`` and ``quantity`` per ``period`` ("order_day" or "month") and any columns of the catalogue.
 
-    If the catalogue is too large to broadcast, units are summed per product and period before they
-    are priced. Only those sums are shuffled, and a best seller has no more of them than any product.
+    If the catalogue is too large to broadcast, a month's units are summed per product before they are
+    priced. Only those sums are shuffled, and a best seller has no more of them than any product. Sums per
+    day would be nearly as many as the orders, so there one salted join moves less.
     """
     sold = orders.select("product_id", _PERIODS[period]("order_date").alias(period), "quantity")
     catalogue = products.select(*dict.fromkeys(["product_id", "price", *product_keys]))
-    if fits_broadcast(catalogue):
-        catalogue = F.broadcast(catalogue)
+    if period == "month" and not fits_broadcast(catalogue):
+        summed = sold.groupBy("product_id", period).agg(F.sum("quantity").alias("quantity"))
+        priced = summed.join(catalogue, "product_id")
     else:
-        sold = sold.groupBy("product_id", period).agg(F.sum("quantity").alias("quantity"))
-    return sales_by(sold.join(catalogue, "product_id").withColumn("cents", _cents()), period, *product_keys)
+        priced = lookup(sold, catalogue, "product_id")
+    return sales_by(priced.withColumn("cents", _cents()), period, *product_keys)
 
 
 def catalogued_orders(orders: DataFrame, products: DataFrame) -> DataFrame:

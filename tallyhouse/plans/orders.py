@@ -29,9 +29,12 @@ def dense_order_numbers(orders: DataFrame) -> DataFrame:
 
 def customer_order_history(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Each distinct order's place in its customer's history, the pause before it and spend so far."""
-    placed = orders.where("customer_id IS NOT NULL AND order_date IS NOT NULL")
-    lines = priced_lines(placed, products, "left").select("customer_id", "order_date", "order_id", "cents")
-    histories = OrderedRows(lines, ["order_date", "order_id"], per=["customer_id"], row_count=orders.count()).scan(
+
+    def lines(some: DataFrame) -> DataFrame:
+        placed = some.where("customer_id IS NOT NULL AND order_date IS NOT NULL")
+        return priced_lines(placed, products, "left").select("customer_id", "order_date", "order_id", "cents")
+
+    histories = OrderedRows(orders, ["order_date", "order_id"], per=["customer_id"], derive=lines).scan(
         sums={"order_no": F.lit(1), "spent": "cents"}, previous={"previous_date": "order_date"}
     )
     return histories.select(
@@ -48,11 +51,13 @@ def revenue_weighted_order_sample(orders: DataFrame, products: DataFrame, draws:
 
     An order's chance is in proportion to its value, and a large one can be picked several times.
     """
-    lines = priced_lines(orders, products).where("cents > 0")
-    values = lines.select("order_id", F.col("cents").alias("order_cents"))
+
+    def values(some: DataFrame) -> DataFrame:
+        return priced_lines(some, products).select("order_id", F.col("cents").alias("order_cents"))
+
     return (
-        WeightLine(values, "order_id", "order_cents")
-        .evenly_spaced(draws, row_count=orders.count())
+        WeightLine(orders, "order_id", "order_cents", derive=values)
+        .evenly_spaced(draws)
         .select(
             F.col("draw_no").cast("int"),
             "point",

@@ -1,5 +1,7 @@
 """Synthetic demand: heavy-tailed popularity, and the orders that follow from it."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,10 @@ from tallyhouse.sources.schemas import ORDERS, conform
 from tallyhouse.synthesis.rhythm import follow_rhythm
 from tallyhouse.synthesis.settings import Settings
 
-# Weights are drawn from as integers, in steps this fine, so that their running sum is exact.
+# Weights are drawn from as integers, in steps this fine, so that their running sum is exact. Very heavy
+# tails get coarser steps, so that the total keeps within these bits.
 _WEIGHT_STEPS = 1_000
+_TOTAL_BITS = 60
 _CUSTOMER_POPULARITY = "customer_popularity"
 
 
@@ -26,7 +30,12 @@ def _product_weight(settings: Settings) -> Column:
 
 
 def _weight_line(entities: DataFrame, key: str, weight: Column) -> WeightLine:
-    return WeightLine(entities.withColumn("weight", F.rint(weight * _WEIGHT_STEPS).cast("bigint")), key, "weight")
+    total = entities.agg(F.sum(weight)).first()[0] or 1.0
+    if not math.isfinite(total):
+        raise ValueError(f"the Pareto shape is too low for the weights of {key} to be finite")
+    # A power of two does not depend on the order in which the total was added up.
+    steps = min(_WEIGHT_STEPS, 2.0 ** (_TOTAL_BITS - math.ceil(math.log2(total))))
+    return WeightLine(entities.withColumn("weight", F.rint(weight * steps).cast("bigint")), key, "weight")
 
 
 def customer_pareto_weights(customers: DataFrame, settings: Settings = Settings()) -> DataFrame:

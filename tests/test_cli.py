@@ -30,6 +30,11 @@ def test_a_job_takes_options_and_saves_its_whole_result(spark, messy_store, tmp_
     assert days == {"2025-03-01", "2025-03-02", "2025-03-03"}
 
 
+def test_the_sizes_of_a_synthetic_store_can_be_set(messy_store, capsys):
+    assert cli.main(["run", "synth_star_run", messy_store, "--set", "orders=1234"]) == 0
+    assert "|orders   |1234     |1234 " in capsys.readouterr().out
+
+
 def test_every_job_is_listed_with_what_it_does(capsys):
     assert cli.main(["jobs"]) == 0
     lines = capsys.readouterr().out.splitlines()

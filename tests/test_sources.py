@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources.raw import RawFolder
 from tallyhouse.sources.scratch import materialize, output_folder, scratch_scope, shared_folder
-from tallyhouse.sources.sinks import REPLACED, publish
+from tallyhouse.sources.sinks import REPLACED, print_report, publish
 from tallyhouse.sources.versioned import AppendedTable, RestatedTable
 from tests.support import assert_same_rows, crash_before_rename_to, settings
 
@@ -40,6 +40,12 @@ def test_a_failed_write_leaves_earlier_output_and_nothing_else(spark, tmp_path):
     assert spark.read.parquet(path).count() == 3
 
 
+def test_a_long_report_is_printed_whole(spark, capsys):
+    print_report("Numbers", spark.range(200_005))
+    printed = capsys.readouterr().out
+    assert "|200004|" in printed and "only showing" not in printed
+
+
 def test_a_table_without_a_declared_column_is_refused(spark, messy_store, tmp_path):
     publish(RawFolder(spark, messy_store).products.drop("price"), str(tmp_path / "store_products.parquet"))
     with pytest.raises(ValueError, match="price"):

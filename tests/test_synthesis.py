@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.domain import CATEGORIES
 from tallyhouse.jobs import quality, sales, synthesis
@@ -18,7 +19,7 @@ from tallyhouse.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS
 from tallyhouse.synthesis import demand
 from tallyhouse.synthesis.dimensions import make_customers, make_products
 from tallyhouse.synthesis.fidelity import compare_stores
-from tallyhouse.synthesis.settings import Settings, Sizes, fit_parameters
+from tallyhouse.synthesis.settings import Settings, fit_parameters
 from tallyhouse.synthesis.star import measure_star
 from tests.messy_store import WORDS
 from tests.support import add_file, assert_matches_sql, assert_same_rows, at, largest_gap, query, rows_of
@@ -164,7 +165,7 @@ def test_rows_depend_on_the_seed_and_not_on_the_cluster(spark, messy_store, requ
 
 
 def test_a_star_has_exact_sizes_and_bounded_files(spark, messy_store, tmp_path):
-    measured = synthesis.synth_star_run(spark, messy_store, str(tmp_path), Sizes(700, 60, 1_000_003))
+    measured = synthesis.synth_star_run(spark, messy_store, str(tmp_path), customers=700, products=60, orders=1_000_003)
     sizes = {"customers": 700, "products": 60, "orders": 1_000_003}
     assert_same_rows(measured, [(dataset, size, size, 1, size, 0) for dataset, size in sizes.items()])
     files = Path(tmp_path, "store_orders.parquet").glob("*.parquet")
@@ -182,7 +183,7 @@ def test_a_new_star_replaces_unfinished_output_and_feeds_the_reports(large_clust
 def test_a_failed_synthesis_leaves_the_earlier_tables(spark, messy_store, tmp_path):
     add_file(tmp_path, "store_customers", [(1, *[None] * 6)])
     with pytest.raises(ValueError, match="at least one"):
-        synthesis.synth_star_run(spark, messy_store, str(tmp_path), Sizes(customers=5, products=0, orders=5))
+        synthesis.synth_star_run(spark, messy_store, str(tmp_path), customers=5, products=0, orders=5)
     assert [path.name for path in tmp_path.iterdir()] == ["store_customers.parquet"]
     assert RawFolder(spark, str(tmp_path)).customers.count() == 1
 
@@ -249,3 +250,10 @@ def test_a_store_is_at_no_distance_from_itself(spark, messy_store):
 def test_a_word_list_without_a_needed_kind_is_refused(spark, messy_store):
     with pytest.raises(ValueError, match="city"):
         make_customers(RawFolder(spark, messy_store).word_lists.where("kind != 'city'"), 5)
+
+
+def test_a_very_heavy_tail_gives_nearly_all_orders_to_its_heaviest_customers(spark, sample_store):
+    weights = synthesis.customer_pareto_weights(spark, sample_store, customer_shape=0.2)
+    buyers = synthesis.synth_orders(spark, sample_store, count=1000, customer_shape=0.2).join(weights, "customer_id")
+    assert weights.agg(F.max("weight")).first()[0] > 2**63 / 1000
+    assert buyers.count() == 1000 and buyers.where("probability > 0.001").count() > 980
