@@ -99,7 +99,9 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _option_value(text: str) -> int | float | date | str:
+def _option_value(text: str) -> bool | int | float | date | str:
+    if text.lower() in ("true", "false"):
+        return text.lower() == "true"
     for convert in (int, float, date.fromisoformat):
         with suppress(ValueError):
             return convert(text)

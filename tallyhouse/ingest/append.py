@@ -1,27 +1,29 @@
 """Datasets that grow by one folder per delivered chunk."""
 
 import logging
+from collections.abc import Sequence
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.ingest.chunks import accepted_rows, rejected_rows
-from tallyhouse.sources import folders
+from tallyhouse.ingest.compaction import MonthlyOrders, measure_months
+from tallyhouse.sources import folders, retention
 from tallyhouse.sources.schemas import ORDERS, conform
 from tallyhouse.sources.sinks import publish, write_parquet
 
 logger = logging.getLogger(__name__)
 
 
-def append_deliveries(rows: DataFrame, path: str) -> list[int]:
-    """Add a folder to ``path`` for each ``delivery`` number that has none; return those numbers.
+def append_deliveries(rows: DataFrame, path: str, elsewhere: Sequence[str] = ()) -> list[int]:
+    """Add a folder to ``path`` for each ``delivery`` number that has none and is not ``elsewhere``; return those.
 
     One Spark job writes all new deliveries out of sight. They are then renamed into place one by
     one in ascending order, so a folder that exists is both the data and the record that it is done.
     """
     spark = rows.sparkSession
-    done = folders.partition_values(spark, path, "delivery")
+    done = [*folders.partition_values(spark, path, "delivery"), *elsewhere]
     with folders.staging(spark, path) as staged:
         write_parquet(rows.where(~F.col("delivery").cast("string").isin(done)), staged, "delivery")
         added = sorted(map(int, folders.partition_values(spark, staged, "delivery")))
@@ -39,24 +41,56 @@ def quarantine_rejects(chunks: DataFrame, folder: str) -> None:
 
 
 class OrderLog:
-    """All order rows ever delivered, repeats included, as the dataset ``orders`` under ``folder``."""
+    """All order rows ever delivered, repeats included, under ``folder``.
+
+    Deliveries are appended to the dataset ``orders``. Compacting takes them into ``months``.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
         self._path = join(folder, "orders")
+        self._datasets = [self._path, join(folder, "months")]
+        self.months = MonthlyOrders(spark, join(folder, "months"))
 
     def start_from(self, orders: DataFrame) -> None:
         """Store the existing orders, unless an earlier run has."""
-        initial = join(self._path, "delivery=initial")
-        if not folders.exists(self._spark, initial):
-            publish(conform(orders, ORDERS), initial)
+        if "initial" not in [*self._deliveries(), *self.months.absorbed()]:
+            publish(conform(orders, ORDERS), self._delivery("initial"))
 
     def append(self, chunks: DataFrame) -> list[int]:
         """Append the fitting rows of the chunks that are not yet stored; return their numbers."""
         quarantine_rejects(chunks, self._folder)
-        return append_deliveries(accepted_rows(chunks).withColumnRenamed("chunk_no", "delivery"), self._path)
+        rows = accepted_rows(chunks).withColumnRenamed("chunk_no", "delivery")
+        return append_deliveries(rows, self._path, elsewhere=self.months.absorbed())
 
     def read(self) -> DataFrame:
         """The stored rows."""
-        return self._spark.read.schema(ORDERS).parquet(self._path).select(*ORDERS.names)
+        return self._rows_of(self._loose()).unionByName(self.months.read())
+
+    def compact(self) -> None:
+        """Merge the deliveries since the last time into their months, and leave all other months alone."""
+        if loose := self._loose():
+            self.months.absorb(self._rows_of(loose), loose)
+
+    def stale(self) -> list[str]:
+        """The folders that are no longer current: absorbed deliveries, restated months and unfinished output."""
+        absorbed = [self._delivery(name) for name in set(self._deliveries()).intersection(self.months.absorbed())]
+        unfinished = [path for dataset in self._datasets for path in retention.leftovers(self._spark, dataset)]
+        return sorted(absorbed + self.months.superseded() + unfinished)
+
+    def measure(self, ignored: list[str]) -> DataFrame:
+        """Per month, the rows and files on disk, whether current or not, except in the ``ignored`` folders."""
+        return measure_months(self._spark, self._datasets, ignored)
+
+    def _deliveries(self) -> list[str]:
+        return folders.partition_values(self._spark, self._path, "delivery")
+
+    def _loose(self) -> list[str]:
+        return sorted(set(self._deliveries()).difference(self.months.absorbed()))
+
+    def _delivery(self, name: str) -> str:
+        return join(self._path, f"delivery={name}")
+
+    def _rows_of(self, deliveries: list[str]) -> DataFrame:
+        return self._spark.read.schema(ORDERS).parquet(*map(self._delivery, deliveries))

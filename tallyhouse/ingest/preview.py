@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.ingest.chunks import conform_chunks
-from tallyhouse.operators.joins import in_range_of, lookup
+from tallyhouse.operators.membership import KeyFilter
 from tallyhouse.sources.schemas import ORDERS, conform
 
 
@@ -16,8 +16,8 @@ def order_chunk_preview(orders: DataFrame, chunks: DataFrame) -> DataFrame:
     """
     conformed = conform_chunks(chunks)
     delivered = conformed.groupBy(*conformed.columns).agg(F.count("*").alias("copies"))
-    nearby = in_range_of(conform(orders, ORDERS), chunks, "order_id")
-    stored = lookup(nearby, chunks.select("order_id").distinct(), "order_id").distinct()
+    nearby = KeyFilter(conform(conformed, ORDERS), "order_id").maybe(conform(orders, ORDERS))
+    stored = nearby.distinct()
     values = F.struct(*ORDERS.names)
     before = F.lag(values).over(Window.partitionBy("order_id", "reject_reason").orderBy("chunk_no"))
     fits = F.isnull("reject_reason")

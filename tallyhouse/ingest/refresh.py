@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.ingest.append import quarantine_rejects
-from tallyhouse.ingest.upsert import ORDER_VERSIONS, order_changes, originals
+from tallyhouse.ingest.upsert import ORDER_VERSIONS, named_orders, order_changes, originals
 from tallyhouse.plans.lines import priced_lines
 from tallyhouse.plans.sales import present_daily_sales
 from tallyhouse.sources.scratch import materialize
@@ -25,8 +25,8 @@ class DailySalesReport:
     """The stored daily report over ``orders`` and all chunks since, counting each order once.
 
     A refresh first logs what the chunks change, as versions to add and versions to take back. It
-    then adds these differences to the months that they touch. The existing orders are never copied:
-    they are only searched for the versions that chunks replace.
+    then adds these differences to the months that they touch. The existing orders are neither copied nor
+    shuffled: they are only scanned for the versions that chunks replace.
 
     Versions are taken back at catalogue prices, so start a new ``folder`` if ``orders`` or
     ``products`` change.
@@ -51,7 +51,8 @@ class DailySalesReport:
         self.build()
         quarantine_rejects(chunks, self._folder)
         known = self._originals.unionByName(self.changes.read().where("sign > 0").drop("sign"))
-        self.changes.append(max(self.changes.versions(), default=0) + 1, order_changes(known, chunks))
+        changes = order_changes(named_orders(chunks).maybe(known), chunks)
+        self.changes.append(max(self.changes.versions(), default=0) + 1, changes)
         for version in sorted(set(self.changes.versions()) - set(self.totals.versions())):
             logged = self.changes.read(version)
             self.totals.merge(version, materialize(_add_up(self._differences(logged, logged))), _apply)

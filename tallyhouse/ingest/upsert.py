@@ -8,10 +8,10 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.ingest.append import quarantine_rejects
 from tallyhouse.ingest.chunks import accepted_rows
-from tallyhouse.operators.joins import in_range_of, lookup
+from tallyhouse.operators.membership import KeyFilter
+from tallyhouse.sources.corrected import CorrectedTable
 from tallyhouse.sources.schemas import ORDERS, conform
-from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.versioned import RestatedTable, by_month
+from tallyhouse.sources.scratch import materialize, release
 
 # ``source_chunk`` is the chunk that brought a version of an order, null for an original.
 ORDER_VERSIONS = StructType(list(ORDERS)).add("source_chunk", "integer")
@@ -25,14 +25,29 @@ def originals(orders: DataFrame) -> DataFrame:
     return conform(orders.withColumn("source_chunk", F.lit(None)), ORDER_VERSIONS)
 
 
+def offered_orders(chunks: DataFrame) -> DataFrame:
+    """The latest fitting version of every order that ``chunks`` hold."""
+    return _latest(_chunk_versions(chunks), "version").select("order_id", "version.*")
+
+
+def latest_orders(orders: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The latest version of every order, worked out afresh without a stored table."""
+    return _latest(originals(orders).unionByName(_chunk_versions(chunks)), "version").select("order_id", "version.*")
+
+
+def named_orders(chunks: DataFrame) -> KeyFilter:
+    """A filter that picks the orders of ``chunks`` out of a stored table while it is scanned."""
+    return KeyFilter(chunks.select(F.col("order_id").cast("bigint")), "order_id")
+
+
 def order_changes(known: DataFrame, chunks: DataFrame) -> DataFrame:
-    """What ``chunks`` change, given the ``known`` versions of orders, which may hold repeats.
+    """What ``chunks`` change, given the ``known`` versions of at least their orders, which may hold repeats.
 
     Each order for which the chunks have a later version gives that version with ``sign`` 1, and the
     version that it replaces, if any, with ``sign`` -1. Chunks that were applied before give nothing.
     """
-    offered = _latest(accepted_rows(chunks).withColumnRenamed("chunk_no", "source_chunk"), "new")
-    replaced = _latest(lookup(in_range_of(known, chunks, "order_id"), offered.select("order_id"), "order_id"), "old")
+    offered = _latest(_chunk_versions(chunks), "new")
+    replaced = _latest(known, "old")
     return (
         offered.join(replaced, "order_id", "left")
         .where("old.source_chunk IS NULL OR old.source_chunk < new.source_chunk")
@@ -42,6 +57,10 @@ def order_changes(known: DataFrame, chunks: DataFrame) -> DataFrame:
     )
 
 
+def _chunk_versions(chunks: DataFrame) -> DataFrame:
+    return accepted_rows(chunks).withColumnRenamed("chunk_no", "source_chunk")
+
+
 def _latest(versions: DataFrame, name: str) -> DataFrame:
     """Rows of one order and chunk are copies, so picking column by column picks one whole row."""
     recency = F.coalesce("source_chunk", F.lit(_BEFORE_ANY_CHUNK))
@@ -50,31 +69,28 @@ def _latest(versions: DataFrame, name: str) -> DataFrame:
 
 
 class OrderTable:
-    """One row per order under ``folder``, partitioned by month.
+    """One row per order under ``folder``.
 
-    The version from the highest chunk wins, so chunks may come twice or in any order.
+    The version from the highest chunk wins, so chunks may come twice or in any order. A merge shuffles
+    and writes only the orders that its chunks name.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self.table = RestatedTable(spark, join(folder, "orders"), ORDER_VERSIONS, by_month("order_date"))
+        self.table = CorrectedTable(spark, join(folder, "orders"), ORDER_VERSIONS, "order_id")
 
     def start_from(self, orders: DataFrame) -> None:
         """Store each existing order once, unless an earlier run has."""
-        self.table.replace(0, originals(orders).distinct())
+        self.table.correct(0, originals(orders).distinct().withColumn("sign", F.lit(1)))
 
     def merge(self, chunks: DataFrame) -> None:
-        """Merge all ``chunks`` in one step that rewrites only the months in which an order changes."""
+        """Merge all ``chunks`` in one step."""
         quarantine_rejects(chunks, self._folder)
-        changes = materialize(order_changes(self.read(), chunks))
+        changes = materialize(order_changes(self.table.read(near=named_orders(chunks)), chunks))
         if not changes.isEmpty():
-            self.table.merge(max(self.table.versions(), default=-1) + 1, changes, _apply)
+            self.table.correct(self.table.next_version(), changes)
+        release(changes)
 
     def read(self) -> DataFrame:
         """The latest version of every order."""
         return self.table.read()
-
-
-def _apply(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    kept = stored.join(changes.where("sign < 0"), "order_id", "anti")
-    return kept.unionByName(changes.where("sign > 0").drop("sign"))

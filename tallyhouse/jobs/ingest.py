@@ -1,12 +1,14 @@
-"""Jobs that bring delivered order chunks into stored tables under ``output``."""
+"""Jobs that bring delivered order chunks into stored tables under ``output``, and that maintain such tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.ingest import preview
+from tallyhouse.ingest import allocation, preview, purge
 from tallyhouse.ingest.append import OrderLog
+from tallyhouse.ingest.books import Books
 from tallyhouse.ingest.chunks import conform_chunks, write_conformed
 from tallyhouse.ingest.refresh import DailySalesReport
 from tallyhouse.ingest.upsert import OrderTable
+from tallyhouse.sources import retention
 from tallyhouse.sources.raw import RawFolder
 from tallyhouse.sources.scratch import output_folder
 
@@ -26,11 +28,18 @@ def conform_order_chunks(spark: SparkSession, folder: str, output: str | None =
 
 def append_order_chunks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Append each chunk once to a stored copy of the orders, keeping repeated rows."""
-    raw = RawFolder(spark, folder)
-    log = OrderLog(spark, output_folder(spark, output))
-    log.start_from(raw.orders)
-    log.append(raw.order_chunks)
-    return log.read()
+    return _appended(RawFolder(spark, folder), output).read()
+
+
+def compact_order_store(spark: SparkSession, folder: str, output: str | None = None, expire: bool = False) -> DataFrame:
+    """Append the chunks, merge the stored orders into few files per month, and measure what is on disk.
+
+    With ``expire``, or without an ``output`` that anyone else could be reading, the files of this run that are no
+    longer current are removed. Stale files that stay are left out of the measures.
+    """
+    log = _appended(RawFolder(spark, folder), output)
+    log.compact()
+    return log.measure(ignored=retention.expire(spark, log.stale()) if expire or output is None else log.stale())
 
 
 def upsert_order_chunks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -48,3 +57,29 @@ def daily_sales_incremental_refresh(spark: SparkSession, folder: str, output: st
     report = DailySalesReport(raw.orders, raw.products, output_folder(spark, output))
     report.refresh(raw.order_chunks)
     return report.read()
+
+
+def net_sales_run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Close the books: merge the chunks, book sales and refunds, and publish checked monthly net sales."""
+    books = Books(spark, output_folder(spark, output))
+    books.close(RawFolder(spark, folder))
+    return books.read()
+
+
+def allocate_stock_to_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What each waiting order gets from the stock on hand, and what must be backordered."""
+    raw = RawFolder(spark, folder)
+    return allocation.allocate_stock_to_orders(raw.order_chunks, raw.orders, raw.products)
+
+
+def purge_dormant_accounts(spark: SparkSession, folder: str, output: str | None = None, **options) -> DataFrame:
+    """Store the customers without long-inactive accounts, and all orders without their ids."""
+    raw = RawFolder(spark, folder)
+    return purge.purge(raw.customers, raw.orders, output_folder(spark, output), **options)
+
+
+def _appended(raw: RawFolder, output: str | None) -> OrderLog:
+    log = OrderLog(raw.spark, output_folder(raw.spark, output))
+    log.start_from(raw.orders)
+    log.append(raw.order_chunks)
+    return log

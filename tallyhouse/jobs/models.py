@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.models import catalogue, forecast, outliers, outlook, recommendations, segments
+from tallyhouse.models import catalogue, forecast, outliers, outlook, recommendations, return_risk, segments
 from tallyhouse.sources.raw import RawFolder
 
 
@@ -51,3 +51,9 @@ def unusual_customer_scores(spark: SparkSession, folder: str, **options) -> Data
     """How unlike a private customer each account buys, and why."""
     raw = RawFolder(spark, folder)
     return outliers.unusual_customer_scores(raw.orders, raw.products, raw.customers, **options)
+
+
+def return_risk_model(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """Each purchase's chance of being sent back within 30 days."""
+    raw = RawFolder(spark, folder)
+    return return_risk.return_risk_model(raw.orders, raw.returns, raw.products, **options)

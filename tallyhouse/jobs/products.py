@@ -1,9 +1,13 @@
 """Jobs about the catalogue and how its products go together."""
 
+from posixpath import join
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans import affinity, products
+from tallyhouse.plans import affinity, products, returns
 from tallyhouse.sources.raw import RawFolder
+from tallyhouse.sources.scratch import output_folder
+from tallyhouse.sources.sinks import publish
 
 
 def top_products_by_category_month(spark: SparkSession, folder: str, **options) -> DataFrame:
@@ -57,3 +61,20 @@ def frequent_product_sets(spark: SparkSession, folder: str, **options) -> DataFr
     """The sets of products that are often bought on one day, with their lift."""
     raw = RawFolder(spark, folder)
     return affinity.frequent_product_sets(raw.orders, raw.products, **options)
+
+
+def product_communities(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """The groups of products that customers shop within."""
+    raw = RawFolder(spark, folder)
+    return affinity.product_communities(raw.orders, raw.products, **options)
+
+
+def return_rates(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Match each return to its purchase, and report every product's share of units sent back.
+
+    One write makes the datasets ``returns/verdict=matched`` and ``returns/verdict=unmatched``.
+    """
+    raw = RawFolder(spark, folder)
+    judged = returns.match_returns(raw.returns, raw.orders, raw.products)
+    stored = publish(judged, join(output_folder(spark, output), "returns"), "verdict")
+    return returns.return_rates(stored, raw.orders, raw.products)

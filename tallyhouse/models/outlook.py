@@ -4,11 +4,8 @@ Both models look at customers as they were at earlier dates, learn from what tho
 next, and are then applied to the customers as they are at the cutoff.
 """
 
-from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +13,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import day_of, moment
 from tallyhouse.functions.numbers import from_cents
 from tallyhouse.models import DEFAULT_CUTOFF
+from tallyhouse.models.regression import PENALTY, features, linear, logistic_chance
 from tallyhouse.plans.lines import priced_lines
 from tallyhouse.sources.scratch import materialize
 
 _QUARTER_DAYS = 91
 _YEAR_DAYS = 364
 _ACTIVITY = ("recency", "tenure", "lines_ever", "weeks_year", "weeks_quarter")
-_PENALTY = 1e-3
 
 
 def repeat_purchase_model(
@@ -94,13 +91,7 @@ def _snapshot(days_back: int, horizon_days: int) -> Column:
 
 def _chance_to_buy(training: DataFrame) -> Column:
     """A logistic regression on how recently, for how long and how often a buyer has ordered."""
-    outcomes = {bought for (bought,) in training.select("bought").distinct().collect()}
-    if len(outcomes) < 2:
-        return F.lit(float(True in outcomes))
-    inputs = [F.log1p(name) for name in _ACTIVITY]
-    examples = training.select(_vector(inputs), F.col("bought").cast("double").alias("label"))
-    model = LogisticRegression(regParam=_PENALTY, tol=1e-4).fit(examples)
-    return 1 / (1 + F.exp(-_linear(inputs, model.coefficients, model.intercept)))
+    return logistic_chance(training, [F.log1p(name) for name in _ACTIVITY], "bought")
 
 
 def _spend_if_buying(buyers: DataFrame) -> Column:
@@ -113,14 +104,6 @@ def _spend_if_buying(buyers: DataFrame) -> Column:
         return F.lit(max(highest or 0.0, 0.0))
     inputs = [F.col("spend_ever") / F.col("lines_ever"), F.col("spend_year"), F.col("spend_quarter")]
     weight = 1 / (1 + F.col("lines_year"))
-    examples = buyers.select(_vector(inputs), F.col("later_spend").alias("label"), weight.alias("weight"))
-    model = LinearRegression(regParam=_PENALTY, weightCol="weight", solver="normal").fit(examples)
-    return F.greatest(_linear(inputs, model.coefficients, model.intercept), F.lit(0.0))
-
-
-def _vector(inputs: Sequence[Column]) -> Column:
-    return array_to_vector(F.array(*inputs)).alias("features")
-
-
-def _linear(inputs: Sequence[Column], coefficients: Sequence[float], intercept: float) -> Column:
-    return sum((value * float(weight) for value, weight in zip(inputs, coefficients)), F.lit(intercept))
+    examples = buyers.select(features(inputs), F.col("later_spend").alias("label"), weight.alias("weight"))
+    model = LinearRegression(regParam=PENALTY, weightCol="weight", solver="normal").fit(examples)
+    return F.greatest(linear(inputs, model.coefficients, model.intercept), F.lit(0.0))

@@ -19,7 +19,7 @@ from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.spans import explode_span
 from tallyhouse.plans.affinity import product_steps, purchases
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, release
 
 # Imaginary steps that keep a rarely sold product from staking everything on one companion.
 _PRIOR_STEPS = 5
@@ -41,11 +41,12 @@ def product_recommendations(
     Two products form a rule if customers ordered them one after the other ``min_support`` times, and
     the companion's share of the product's neighbours lies ``min_gain`` above its share overall.
     """
-    earlier = orders.where(F.col("order_date") < moment(cutoff))
-    owned = materialize(purchases(earlier, products).select("customer_id", "product_id").distinct())
+    earlier = materialize(purchases(orders.where(F.col("order_date") < moment(cutoff)), products))
+    owned = materialize(earlier.select("customer_id", "product_id").distinct())
     holdings = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("holding")))
     chart = materialize(_sales_chart(owned, products))
-    rules = materialize(_rules(product_steps(earlier, products), chart, min_support, min_gain))
+    rules = materialize(_rules(product_steps(earlier), chart, min_support, min_gain))
+    release(earlier)
 
     held = lookup(owned, holdings, "customer_id")
     by_rule = (

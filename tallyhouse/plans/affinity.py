@@ -2,19 +2,22 @@
 
 import math
 from fractions import Fraction
+from functools import partial
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.domain import DEFAULT_SEED
 from tallyhouse.functions.dates import day_of
+from tallyhouse.operators.communities import communities
+from tallyhouse.operators.itemsets import frequent_sets
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import OrderedRows
 from tallyhouse.operators.pagerank import pagerank
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.similarity import similar_sets
-from tallyhouse.operators.sizing import shuffle_partitions
 from tallyhouse.plans.lines import catalogued_orders
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, release
 
 
 def purchases(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -23,9 +26,13 @@ def purchases(orders: DataFrame, products: DataFrame) -> DataFrame:
     return catalogued_orders(placed, products).select("customer_id", "order_date", "order_id", "product_id")
 
 
-def product_steps(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """A row for each time that a customer's order of ``product_id`` is followed by one of another product."""
-    paths = OrderedRows(purchases(orders, products), ["order_date", "order_id"], ["customer_id"], orders.count())
+def product_steps(orders: DataFrame, products: DataFrame | None = None) -> DataFrame:
+    """A row for each time that a customer's order of ``product_id`` is followed by one of another product.
+
+    Without ``products``, the orders must be ``purchases`` already.
+    """
+    catalogued = None if products is None else partial(purchases, products=products)
+    paths = OrderedRows(orders, ["order_date", "order_id"], ["customer_id"], derive=catalogued)
     return (
         paths.scan(previous={"earlier": "product_id"})
         .where("earlier != product_id")
@@ -56,6 +63,21 @@ def product_pagerank(orders: DataFrame, products: DataFrame, damping: float = 0.
     return scores.withColumnRenamed("node", "product_id")
 
 
+def product_communities(orders: DataFrame, products: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Group the products between which customers tend to move, from purchases alone.
+
+    ``community_id`` is a community's smallest product. A product that nobody moves to or from stands alone.
+    """
+    members = communities(product_moves(orders, products), seed)
+    named = members.groupBy("community").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
+    grouped = lookup(members, named, "community").withColumnRenamed("node", "product_id")
+    return products.join(grouped, "product_id", "left").select(
+        "product_id",
+        F.coalesce("smallest", "product_id").alias("community_id"),
+        F.coalesce("size", F.lit(1)).alias("community_size"),
+    )
+
+
 def similar_products(orders: DataFrame, products: DataFrame, threshold: float = 0.2) -> DataFrame:
     """Every pair of products that shares at least ``threshold`` of the buyers of either."""
     bought = catalogued_orders(orders.where("customer_id IS NOT NULL"), products)
@@ -69,34 +91,34 @@ def frequent_product_sets(orders: DataFrame, products: DataFrame, min_share: flo
     A basket is what one customer ordered on one day. ``lift`` is how much more often the set occurs
     than if its products were bought independently.
 
-    A product with fewer rows than that cannot be frequent, and is dropped before baskets become arrays.
-    So even a reseller's basket holds at most the mean rows per basket divided by ``min_share``.
+    A product with too few rows cannot be frequent, and is dropped before baskets become arrays. So even a
+    reseller's basket holds at most about twice the mean rows per basket divided by ``min_share``.
     """
-    basket = ["customer_id", day_of("order_date")]
-    basket_count = purchases(orders, products).select(*basket).distinct().count()
-    min_baskets = max(2, math.ceil(basket_count * Fraction(str(min_share))))
-    contenders = orders.groupBy("product_id").count().where(F.col("count") >= min_baskets)
-    shortlist = materialize(products.select("product_id").join(contenders, "product_id", "semi"))
-    contents = materialize(
-        purchases(orders, shortlist)
-        .groupBy(*basket)
-        .agg(F.collect_set("product_id").alias("items"))
-        .select("items")
-    )
-    sets = _frequent_sets(contents.where(F.size("items") > 1), min_baskets)
-    singles = contents.select(F.explode("items").alias("product_id")).groupBy("product_id").count()
-    expected = F.product(F.col("count") / basket_count) * basket_count
+    share = Fraction(str(min_share))
+    bought = materialize(purchases(orders, products).select("customer_id", day_of("order_date"), "product_id"))
+    estimate = bought.agg(F.approx_count_distinct(F.xxhash64("customer_id", "order_date"))).first()[0]
+    baskets = materialize(_baskets(bought, math.ceil(estimate // 2 * share)))
+    basket_count = baskets.agg(F.sum("weight")).first()[0] or 0
+    # Half the estimate is all but certain to lie below the true count, but the result must not rest on that.
+    if basket_count < estimate // 2:
+        baskets = materialize(_baskets(bought, math.ceil(basket_count * share)))
+    release(bought)
+
+    sets = frequent_sets(baskets, max(2, math.ceil(basket_count * share))).toDF("product_ids", "baskets")
+    singles = sets.where(F.size("product_ids") == 1).select(F.explode("product_ids"), "baskets").toDF("member", "own")
+    expected = F.product(F.col("own") / basket_count) * basket_count
     return (
-        sets.withColumn("product_id", F.explode("product_ids"))
-        .join(singles, "product_id")
+        sets.where(F.size("product_ids") > 1)
+        .withColumn("member", F.explode("product_ids"))
+        .join(singles, "member")
         .groupBy("product_ids", "baskets")
         .agg((F.col("baskets") / expected).alias("lift"))
     )
 
 
-def _frequent_sets(baskets: DataFrame, min_baskets: int) -> DataFrame:
-    # FP-growth takes a share and rounds it up to a count; half a basket less lands on ours exactly.
-    support = (min_baskets - 0.5) / max(baskets.count(), min_baskets)
-    model = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(baskets)).fit(baskets)
-    sets = model.freqItemsets.where((F.size("items") > 1) & (F.col("freq") >= min_baskets))
-    return sets.select(F.sort_array("items").alias("product_ids"), F.col("freq").alias("baskets"))
+def _baskets(bought: DataFrame, min_rows: int) -> DataFrame:
+    """Each different set of ``items`` with the ``weight`` of its baskets, leaving out products with fewer rows."""
+    contenders = materialize(bought.groupBy("product_id").count().where(F.col("count") >= min_rows))
+    items = F.sort_array(F.collect_set(F.when(F.isnotnull("count"), F.col("product_id")))).alias("items")
+    contents = lookup(bought, contenders, "product_id", "left").groupBy("customer_id", "order_date").agg(items)
+    return contents.groupBy("items").agg(F.count("*").alias("weight"))

@@ -53,6 +53,11 @@ class RawFolder:
         """Numbered deliveries of orders that are not yet in the declared types."""
         return self._open(join(self.folder, "order_chunks.parquet"), schemas.ORDER_CHUNKS)
 
+    @cached_property
+    def returns(self) -> DataFrame:
+        """One row per parcel that is sent back. Rows that share a ``return_id`` are copies."""
+        return self._open(join(self.folder, "order_returns.parquet"), schemas.ORDER_RETURNS)
+
     @cached_property
     def word_lists(self) -> DataFrame:
         """The vocabulary from which synthetic names and places are made."""

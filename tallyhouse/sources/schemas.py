@@ -44,6 +44,14 @@ ORDER_CHUNKS = (
     .add("chunk_no", "integer")
 )
 
+ORDER_RETURNS = (
+    StructType()
+    .add("return_id", "long")
+    .add("order_id", "long")
+    .add("quantity", "integer")
+    .add("return_date", "timestamp_ntz")
+)
+
 WORD_LISTS = StructType().add("term_id", "long").add("kind", "string").add("term", "string")
 
 

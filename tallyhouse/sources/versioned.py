@@ -57,9 +57,13 @@ class AppendedTable(_VersionedTable):
             write_parquet(conform(rows, self._schema), staged)
             folders.rename(self._spark, staged, self._folder(version))
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """All rows, or those that one version added."""
-        return self._read([self._folder(each) for each in self.versions() if version in (None, each)])
+    def read(self, version: int | None = None, after: int = -1) -> DataFrame:
+        """All rows, those that one version added, or those added ``after`` one."""
+        return self._read([self._folder(each) for each in self.versions() if version in (None, each) and each > after])
+
+    def folders(self, through: int) -> list[str]:
+        """The folders of the versions up to and including one."""
+        return [self._folder(each) for each in self.versions() if each <= through]
 
 
 class RestatedTable(_VersionedTable):

@@ -6,12 +6,12 @@ from posixpath import join
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import in_range_of
+from tallyhouse.operators.membership import KeyFilter
 from tallyhouse.plans.lines import with_registration
 from tallyhouse.sources.raw import RawFolder
 from tallyhouse.sources.schemas import CUSTOMERS, ORDERS
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.versioned import AppendedTable, RestatedTable
+from tallyhouse.sources.versioned import AppendedTable
 from tallyhouse.streaming.base import StreamJob
 
 _REGISTRATIONS = "customer_id long, registration_date timestamp_ntz"
@@ -23,7 +23,7 @@ def _append_unseen(table: AppendedTable, batch_id: int, orders: DataFrame) -> No
     """Append those of ``orders`` that the table lacks, once each; the table is the memory of what was seen."""
     unseen = orders.distinct()
     if table.versions():
-        unseen = unseen.join(in_range_of(table.read(), orders, "order_id"), "order_id", "anti")
+        unseen = unseen.join(KeyFilter(orders, "order_id").maybe(table.read()), "order_id", "anti")
     table.append(batch_id, unseen)
 
 
@@ -46,14 +46,14 @@ class SignupOrders(StreamJob):
 
     A stream-stream join without a watermark would keep every order for ever. But an account
     registers only once, so an order is settled as soon as its account is known. Only orders of
-    accounts that have not arrived yet are kept waiting.
+    accounts that have not arrived yet join the waiting list, and only new accounts are looked up there.
     """
 
     def __init__(self, raw: RawFolder, folder: str, days: int = 7, **options):
         super().__init__(raw, folder, **options)
         self._period = timedelta(days)
         self.registrations = AppendedTable(self.spark, join(folder, "registrations"), _REGISTRATIONS)
-        self.waiting = RestatedTable(self.spark, join(folder, "waiting"), _WAITING)
+        self.waiting = AppendedTable(self.spark, join(folder, "waiting"), _WAITING)
         self.matches = AppendedTable(self.spark, join(folder, "matches"), _MATCHES)
 
     def read(self) -> DataFrame:
@@ -66,11 +66,16 @@ class SignupOrders(StreamJob):
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         self.registrations.append(batch_id, batch.where("order_id IS NULL"))
-        arrived = batch.where("order_id IS NOT NULL").drop("registration_date")
-        looked_up = with_registration(self.waiting.read().unionByName(arrived), self.registrations.read(), "left")
+        accounts = self.registrations.read(batch_id)
+        orders = batch.where("order_id IS NOT NULL").drop("registration_date")
+        buyers = KeyFilter(orders, "customer_id").maybe(self.registrations.read())
+        looked_up = with_registration(orders, materialize(buyers), "left")
+        if self.waiting.versions():
+            awaited = KeyFilter(accounts, "customer_id").maybe(self.waiting.read())
+            looked_up = looked_up.unionByName(with_registration(awaited, accounts, "inner"))
+
         ordered, registered = F.col("order_date"), F.col("registration_date")
         early = (ordered >= registered) & (ordered - registered < F.lit(self._period))
         relevant = materialize(looked_up.where(early | ~F.col("known_customer")))
         _append_unseen(self.matches, batch_id, relevant.where("known_customer"))
-        # The waiting list goes last: until it is restated, a replay sees the batch's own input again.
-        self.waiting.replace(batch_id, relevant.where("NOT known_customer").distinct())
+        self.waiting.append(batch_id, relevant.where("NOT known_customer").distinct())

@@ -6,53 +6,69 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of
+from tallyhouse.operators.membership import KeyFilter
 from tallyhouse.operators.ranking import top_per_group
+from tallyhouse.sources.corrected import CorrectedTable, difference
 from tallyhouse.sources.raw import RawFolder
-from tallyhouse.sources.versioned import RestatedTable
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.versioned import AppendedTable
 from tallyhouse.streaming.base import StreamJob
 
 _WEEKLY = "week date, product_id long, units_sold long"
 _BOARDS = "window_start date, position int, product_id long, units_sold long"
-_MIN_WEEKS_PER_PART = 13
 
 
 class TrendingProducts(StreamJob):
     """The ``n`` products with the most units in every window of ``weeks`` that starts on a Monday.
 
-    Units are stored once, per week and product, rather than once for each window that they lie in.
-    Both that table and the boards are cut into parts of a quarter, and a batch ranks again only the
-    windows that can reach a part it has changed.
+    Each batch appends its units per week and product, rather than once for each window that they lie in.
+    In the windows that hold one of its weeks, only its own products can enter the board, so only those are
+    summed again; all are if a product on the board has lost units. Only the places that change are written.
     """
 
     def __init__(self, raw: RawFolder, folder: str, n: int = 10, weeks: int = 4, **options):
         super().__init__(raw, folder, **options)
         self._n = n
         self._weeks = weeks
-        self.weekly = RestatedTable(self.spark, join(folder, "weekly"), _WEEKLY, self._part("week"))
-        self.boards = RestatedTable(self.spark, join(folder, "boards"), _BOARDS, self._part("window_start"))
+        self.weekly = AppendedTable(self.spark, join(folder, "weekly"), _WEEKLY)
+        self.boards = CorrectedTable(self.spark, join(folder, "boards"), _BOARDS, "window_start")
 
     def read(self) -> DataFrame:
         return self.boards.read()
 
-    def _part(self, monday: str) -> Column:
-        """A part is at least as long as a window, so a window reaches into the next part at most."""
-        return F.floor(F.unix_date(monday) / (7 * max(self._weeks, _MIN_WEEKS_PER_PART)))
-
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         week = F.trunc(day_of("order_date"), "week").alias("week")
         sold = batch.select(week, "product_id", F.col("quantity").alias("units_sold")).dropna()
-        self.weekly.merge(batch_id, sold, lambda stored, added: _units_by(stored.unionByName(added), "week"))
-        changed = {int(part) for part in self.weekly.parts_of(batch_id)}
-        stale = changed | {part - 1 for part in changed}
-        weeks = self.weekly.read({str(part + step) for part in stale for step in (0, 1)})
-        self.boards.replace(batch_id, self._rank(weeks, stale), {str(part) for part in stale})
-
-    def _rank(self, weeks: DataFrame, parts: set[int]) -> DataFrame:
-        starts = F.array(*(F.date_sub("week", 7 * back) for back in range(self._weeks)))
-        windows = weeks.withColumn("window_start", F.explode(starts))
-        totals = _units_by(windows.where(self._part("window_start").isin(sorted(parts))), "window_start")
+        self.weekly.append(batch_id, _units_by(sold, "week").sortWithinPartitions("week"))
+
+        changes = self.weekly.read(batch_id).withColumn("window_start", self._mondays_from("week", -7))
+        if not self.boards.next_version():
+            self.boards.correct(batch_id, self._rank(_units_by(changes, "window_start")).withColumn("sign", F.lit(1)))
+            return
+        standing = materialize(self.boards.read().join(changes.select("window_start").distinct(), "window_start"))
+        self.boards.correct(batch_id, difference(standing, self._rank(self._contenders(changes, standing))))
+
+    def _contenders(self, changes: DataFrame, standing: DataFrame) -> DataFrame:
+        """The current units of every product that can be on the board of a changed window."""
+        place = ["window_start", "product_id"]
+        reopened = standing.join(changes.where("units_sold < 0"), place, "semi").select("window_start").distinct()
+        elsewhere = self._weeks_in(changes.join(reopened, "window_start", "anti"))
+        changed = KeyFilter(changes, *place).maybe(elsewhere)
+        summed = _units_by(changed.unionByName(self._weeks_in(reopened)), "window_start")
+        holding = standing.join(reopened, "window_start", "anti").drop("position")
+        return summed.unionByName(holding).groupBy(*place).agg(F.max("units_sold").alias("units_sold"))
+
+    def _weeks_in(self, windows: DataFrame) -> DataFrame:
+        """The stored weekly units, once for each of the windows that holds them. The calendar bounds those."""
+        weeks = windows.select("window_start").distinct().withColumn("week", self._mondays_from("window_start", 7))
+        return self.weekly.read().join(F.broadcast(weeks), "week")
+
+    def _rank(self, totals: DataFrame) -> DataFrame:
         return top_per_group(totals, ["window_start"], [F.desc("units_sold"), F.asc("product_id")], self._n)
 
+    def _mondays_from(self, monday: str, step: int) -> Column:
+        return F.explode(F.array(*(F.date_add(monday, step * weeks) for weeks in range(self._weeks))))
+
 
 def _units_by(rows: DataFrame, period: str) -> DataFrame:
     return rows.groupBy(period, "product_id").agg(F.sum("units_sold").alias("units_sold"))

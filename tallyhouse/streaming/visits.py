@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import EPOCH, moment, month_of, plus_seconds, seconds_between
 from tallyhouse.functions.numbers import from_cents
+from tallyhouse.operators.membership import KeyFilter
 from tallyhouse.plans.lines import priced_lines
+from tallyhouse.sources.corrected import CorrectedTable, difference
 from tallyhouse.sources.raw import RawFolder
-from tallyhouse.sources.versioned import RestatedTable, by_month
 from tallyhouse.streaming.base import StreamJob
 
 _VISITS = "customer_id long, visit_start timestamp_ntz, visit_end timestamp_ntz, line_count long, cents long"
@@ -53,15 +54,15 @@ def join_pieces(pieces: DataFrame, pause_seconds: int, scope: Column) -> DataFra
 class CustomerVisits(StreamJob):
     """Every customer's visits; an order more than ``pause_minutes`` after the last starts a new one.
 
-    Visits are stored month by month, so a batch reworks only the months in which it has orders, and
-    there a late order can join two visits. A visit that crosses the turn of a month is stored in
-    pieces, which are joined on reading.
+    A batch reworks only the customers and months of its own orders, where a late order can join two
+    visits, and writes only the visits that change. A visit that crosses the turn of a month is stored
+    in pieces, which are joined on reading.
     """
 
     def __init__(self, raw: RawFolder, folder: str, pause_minutes: int = 30, **options):
         super().__init__(raw, folder, **options)
         self._pause = pause_minutes * 60
-        self.visits = RestatedTable(self.spark, join(folder, "visits"), _VISITS, by_month("visit_start"))
+        self.visits = CorrectedTable(self.spark, join(folder, "visits"), _VISITS, "customer_id", "visit_start")
 
     def read(self) -> DataFrame:
         stored = self.visits.read()
@@ -75,8 +76,12 @@ class CustomerVisits(StreamJob):
         return super()._stream().drop("order_id").where("customer_id IS NOT NULL AND order_date IS NOT NULL")
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        self.visits.merge(batch_id, batch.withColumn("visit_start", F.col("order_date")), self._with_orders)
-
-    def _with_orders(self, stored: DataFrame, orders: DataFrame) -> DataFrame:
-        pieces = visit_pieces(priced_lines(orders, self._raw.products), self._pause)
-        return join_pieces(stored.unionByName(pieces), self._pause, scope=month_of("visit_start"))
+        pieces = visit_pieces(priced_lines(batch, self._raw.products), self._pause)
+        month = month_of("visit_start")
+        if self.visits.next_version():
+            touched = KeyFilter(batch.withColumnRenamed("order_date", "visit_start"), "customer_id", month)
+            stored = self.visits.read(near=touched)
+            changes = difference(stored, join_pieces(stored.unionByName(pieces), self._pause, scope=month))
+        else:
+            changes = join_pieces(pieces, self._pause, scope=month).withColumn("sign", F.lit(1))
+        self.visits.correct(batch_id, changes)

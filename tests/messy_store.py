@@ -55,6 +55,7 @@ def write_messy_store(folder: Path) -> None:
         "store_orders": orders,
         "order_chunks": _chunks(chance, orders),
         "word_lists": word_rows(),
+        "order_returns": _returns(random.Random(12), orders),
     }
     for table, rows in tables.items():
         chance.shuffle(rows)
@@ -137,3 +138,17 @@ def _chunks(chance: random.Random, orders: list[tuple]) -> list[tuple]:
         for order_id in chance.sample(contested, 50)
     ]
     return rows + chance.choices(rows, k=20) + [(HOT_ORDER, 9, 15, 1, 1_767_225_600, 2)] * 150
+
+
+def _returns(chance: random.Random, orders: list[tuple]) -> list[tuple]:
+    delays = [timedelta(days) for days in (-1, 0, 0, 3, 3, 30, 45)] + [timedelta(30, microseconds=-1)]
+    rows = [
+        (
+            7 * number,
+            _mostly(chance, order_id, [None, 9999, 5001, 5002]),
+            _mostly(chance, chance.randint(1, 3), [None, 0, -1, 2**31 - 1]),
+            _mostly(chance, (ordered or at("2026-02-01")) + chance.choice(delays), [None]),
+        )
+        for number, (order_id, *_, ordered) in enumerate(chance.choices(orders, k=900))
+    ]
+    return rows + chance.choices(rows, k=40)

@@ -1,11 +1,14 @@
 """Building small tables, and comparing results."""
 
+import json
 import math
 import os
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from tempfile import mkdtemp
 from unittest.mock import patch
 
 import duckdb
@@ -26,6 +29,7 @@ TABLES = {
     "store_customers": schemas.CUSTOMERS,
     "store_products": schemas.PRODUCTS,
     "order_chunks": schemas.ORDER_CHUNKS,
+    "order_returns": schemas.ORDER_RETURNS,
     "word_lists": schemas.WORD_LISTS,
 }
 
@@ -129,6 +133,28 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def measured(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """Count the rows that the block has ``shuffled`` and ``written``, from an event log under ``folder``."""
+    context, jvm, events = spark.sparkContext._jsc.sc(), spark._jvm, Path(mkdtemp(dir=folder))
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    listener = getattr(jvm, "org.apache.spark.scheduler.EventLoggingListener")
+    log = listener("events", jvm.scala.Option.empty(), jvm.java.net.URI(events.as_uri()), plain)
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield (rows := Counter())
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for line in (events / "events").read_text(encoding="utf-8").splitlines():
+        if metrics := json.loads(line).get("Task Metrics"):
+            rows["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            rows["written"] += metrics["Output Metrics"]["Records Written"]
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

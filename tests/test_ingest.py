@@ -132,4 +132,5 @@ def test_a_correction_leaves_no_trace_and_touches_only_its_months(spark, tmp_pat
     latest.merge(chunks)
     versions = [(1, 3, 1), (2, 2, None), (3, None, 1)]
     assert_same_rows(latest.read().select("order_id", "quantity", "source_chunk"), versions)
-    assert report.totals.parts_of(1) == latest.table.parts_of(1) == ["2025-01", "2025-03", "2025-05"]
+    assert report.totals.parts_of(1) == ["2025-01", "2025-03", "2025-05"]
+    assert_same_rows(latest.table.log.read(1).select("order_id", "sign"), [(1, -1), (1, 1), (3, -1), (3, 1)])

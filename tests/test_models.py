@@ -1,6 +1,7 @@
 """Models on held-out data: they beat simple yardsticks and never look past the cutoff."""
 
 from collections import Counter, defaultdict
+from datetime import date
 
 import numpy as np
 import pytest
@@ -10,6 +11,8 @@ from tallyhouse.domain import CATEGORIES
 from tallyhouse.functions.dates import moment
 from tallyhouse.jobs import models
 from tallyhouse.models import DEFAULT_CUTOFF, catalogue, forecast, outliers, outlook, recommendations, segments
+from tallyhouse.models.return_risk import return_risk_model
+from tallyhouse.plans.affinity import product_communities, product_steps
 from tallyhouse.sources.raw import RawFolder
 from tallyhouse.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS
 from tests.support import assert_same_rows, at, frame, query, rows_of, sample_folder
@@ -78,12 +81,15 @@ def test_the_forecast_covers_every_category_and_day(spark, store):
     assert table(result).forecast_revenue.between(0, 1e12).all()
 
 
-def test_everyone_gets_a_full_list_of_new_products_and_it_beats_the_chart(spark, store):
-    owned, later = purchased(store, "earlier"), purchased(store, "NOT earlier")
+@pytest.mark.parametrize("cutoff", [DEFAULT_CUTOFF, date(2024, 7, 1)], ids=str)
+def test_everyone_gets_a_full_list_of_new_products_and_it_beats_the_chart(spark, store, cutoff):
+    earlier = f"order_date < DATE '{cutoff}'"
+    owned, later = purchased(store, earlier), purchased(store, f"NOT {earlier}")
     sql = f"""SELECT product_id FROM store_products LEFT JOIN {LINES} USING (product_id)
-              GROUP BY product_id ORDER BY count(DISTINCT customer_id) FILTER (earlier) DESC, product_id"""
+              GROUP BY product_id ORDER BY count(DISTINCT customer_id) FILTER ({earlier}) DESC, product_id"""
     chart = query(store, sql)[0].to_pylist()
-    lists = table(models.product_recommendations(spark, store)).sort_values("position").groupby("customer_id").agg(list)
+    suggestions = table(models.product_recommendations(spark, store, cutoff=cutoff))
+    lists = suggestions.sort_values("position").groupby("customer_id").agg(list)
     assert set(lists.index) == owned.keys()
     hits = chart_hits = 0
     for customer, positions, suggested in lists.itertuples():
@@ -239,3 +245,47 @@ def test_every_buyer_is_scored_on_their_true_signals(spark, store):
     assert_same_rows(result.drop("score", "main_signal", "unusual"), query(store, sql))
     scored = table(result)
     assert (scored.score >= 0).all() and scored.unusual[scored.line_count.idxmax()]
+
+
+def test_return_risks_are_ranked_and_calibrated(spark, store):
+    sql = f"""SELECT DISTINCT order_id, EXISTS (
+                  FROM order_returns r WHERE r.order_id = o.order_id AND r.quantity > 0
+                  AND return_date >= order_date AND return_date < order_date + INTERVAL 30 DAY)
+              FROM {LINES} o WHERE quantity > 0 AND day BETWEEN 0 AND 91"""
+    result = models.return_risk_model(spark, store)
+    assert_same_rows(result.drop("probability"), query(store, sql))
+    scored = table(result)
+    assert scored.probability.between(0, 1).all()
+    if len(scored) >= 5000:
+        returned, kept = scored.returned.sum(), (~scored.returned).sum()
+        pairs_in_order = scored.probability.rank()[scored.returned].sum() - returned * (returned + 1) / 2
+        assert pairs_in_order / (returned * kept) >= 0.7
+        assert scored.probability.mean() == pytest.approx(scored.returned.mean(), rel=0.3)
+
+
+def test_later_returns_and_orders_change_no_return_risk(spark):
+    raw, end = RawFolder(spark, sample_folder("sf0.001")), moment(date(2025, 11, 1))
+
+    def risks(orders, returns) -> dict[int, float]:
+        return dict(rows_of(return_risk_model(orders, returns, raw.products).drop("returned")))
+
+    known_returns = raw.returns.where(F.col("return_date") < moment(DEFAULT_CUTOFF))
+    early = risks(raw.orders.where(F.col("order_date") < end), known_returns)
+    everything = risks(raw.orders, raw.returns)
+    assert early and early == pytest.approx({order_id: everything[order_id] for order_id in early})
+
+
+def test_product_communities_rival_the_categories(spark, sample_store):
+    raw = RawFolder(spark, sample_store)
+    found = table(product_communities(raw.orders, raw.products)).set_index("product_id")
+    members = found.reset_index().groupby("community_id").product_id
+    assert len(found) == raw.products.count() and (members.min() == members.min().index).all()
+    assert (found.community_id.map(members.size()) == found.community_size).all()
+    links = table(product_steps(raw.orders, raw.products))
+
+    def modularity(groups) -> float:
+        ends = links.apply(lambda products: products.map(groups))
+        return (ends.product_id == ends.next_product_id).mean() - (ends.stack().value_counts(normalize=True) ** 2).sum()
+
+    categories = table(raw.products).set_index("product_id").category.fillna("none")
+    assert modularity(found.community_id) >= modularity(categories)

@@ -1,7 +1,9 @@
 """General operators against brute force, on inputs with hot keys, ties and nulls."""
 
+import math
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import accumulate, combinations
 
 import numpy as np
@@ -11,16 +13,19 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.draws import Draws
 from tallyhouse.operators.blocks import BLOCK, RangeBlocks
+from tallyhouse.operators.communities import communities
 from tallyhouse.operators.components import component_roots
+from tallyhouse.operators.itemsets import frequent_sets
 from tallyhouse.operators.joins import HotKeys, lookup
+from tallyhouse.operators.membership import KeyFilter
 from tallyhouse.operators.ordering import OrderedRows, number_rows
 from tallyhouse.operators.pagerank import pagerank
 from tallyhouse.operators.ranking import top_per_group
-from tallyhouse.operators.sampling import WeightLine, mark_sample
-from tallyhouse.operators.similarity import similar_sets
+from tallyhouse.operators.sampling import WeightLine, sample_counts
+from tallyhouse.operators.similarity import _meetings, _ordered_entries, similar_sets
 from tallyhouse.operators.sizing import fits_broadcast
 from tallyhouse.operators.spans import explode_span, serial_numbers
-from tests.support import assert_same_rows, frame, physical_plan, rows_of, settings
+from tests.support import assert_same_rows, frame, largest_gap, physical_plan, rows_of, settings
 
 
 def busiest_share(rows) -> float:
@@ -157,9 +162,15 @@ def test_the_draws_of_a_heavy_entity_are_spread_over_tasks(large_cluster):
 
 
 def test_copies_of_a_row_are_sampled_one_by_one(spark):
-    marked = mark_sample(spark.range(40_000).select(F.lit("same").alias("value")), 0.1, seed=3)
-    assert marked.count() == 40_000
-    assert marked.where("sampled").count() == pytest.approx(4_000, abs=240)
+    counted = sample_counts(spark.range(40_000).select(F.lit("same").alias("value")), 0.1, seed=3)
+    assert rows_of(counted) == [("same", pytest.approx(4_000, abs=240))]
+
+
+@pytest.mark.parametrize(("copies", "fraction"), [(1, 0.1), (7, 0.1), (400, 0.1), (6, 0.9), (900, 0.5), (3, 1.0)])
+def test_sampled_copies_are_binomial(spark, copies, fraction):
+    counted = sample_counts(spark.range(3000 * copies).select((F.col("id") % 3000).alias("value")), fraction, seed=3)
+    masses = [math.comb(copies, k) * fraction**k * (1 - fraction) ** (copies - k) for k in range(copies + 1)]
+    assert largest_gap((n for _, n in rows_of(counted)), lambda counts: np.cumsum(masses)[counts.astype(int)]) < 1.7
 
 
 def test_components_of_long_chains_a_hub_and_a_tangle(large_cluster):
@@ -206,3 +217,51 @@ def test_the_similarity_join_misses_nothing(large_cluster, threshold):
     rows = [(set_id, member) for set_id, members in sets.items() for member in members]
     found = similar_sets(frame(large_cluster, "set_id long, member long", rows + rows[:50]), threshold, slice_rows=8)
     assert_same_rows(found, [pair for pair in pairs if pair[2] >= threshold])
+
+
+@pytest.mark.parametrize("products", [1000, 4000])
+def test_a_few_buyers_of_everything_bring_no_sets_together(spark, products):
+    member = F.when(F.col("id") % 12 < 3, -(F.col("id") % 12) - 1).otherwise(F.col("id") % (12 * products))
+    with_one_twin = spark.range(12 * (products + 1)).select(F.expr("id DIV 12 AS set_id"), member.alias("member"))
+    assert _meetings(_ordered_entries(with_one_twin), Fraction(1, 5), 20_000).count() == 9
+    assert rows_of(similar_sets(with_one_twin, 0.2)) == [(0, products, 1.0)]
+
+
+def test_sets_that_are_similar_through_widespread_members_are_found(spark):
+    chance = random.Random(10)
+    sets = {
+        number: {*chance.sample(range(6), chance.randint(1, 5)), *chance.sample(range(6, 300), number % 14)}
+        for number in range(330)
+    }
+    pairs = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sets, 2)]
+    rows = [(set_id, member) for set_id, members in sets.items() for member in members]
+    found = similar_sets(frame(spark, "set_id long, member long", rows), 0.2)
+    assert_same_rows(found, [pair for pair in pairs if pair[2] >= 0.2])
+
+
+def test_frequent_sets_beside_a_huge_basket_and_an_item_in_a_third_of_all(large_cluster):
+    chance = random.Random(11)
+    staples = (range(number % 4 + 1) if number % 3 == 0 else [] for number in range(3000))
+    small = [sorted({*chance.choices(range(1, 600), k=3), *items}) for items in staples]
+    counts = Counter(items for basket in small for size in range(1, 8) for items in combinations(basket, size))
+    rows = [(items, 1) for items in [*small, list(range(5000))]]
+    baskets = frame(large_cluster, "items array<long>, weight long", rows)
+    assert_same_rows(frequent_sets(baskets, 8), [(list(items), n + 1) for items, n in counts.items() if n + 1 >= 8])
+
+
+def test_a_key_filter_passes_all_wanted_rows_and_few_others(spark):
+    rows, wanted = spark.range(200_000), KeyFilter(spark.range(0, 200_000, 100), "id")
+    passed = wanted.maybe(rows)
+    assert passed.where("id % 100 = 0").count() == 2000 and passed.count() < 2000 + 200_000 / 100
+    both = wanted.others(rows).union(passed)
+    assert both.count() == both.distinct().count() == 200_000
+    assert KeyFilter(spark.range(0), "id").others(rows).count() == 200_000
+
+
+def test_communities_of_cliques_in_a_ring(spark):
+    cliques = [range(first, first + 6) for first in range(0, 24, 6)]
+    links = [(a, b, 2) for clique in cliques for a, b in combinations(clique, 2)]
+    links += [(clique[0], (clique[0] + 7) % 24, 1) for clique in cliques]
+    found = communities(frame(spark, "a long, b long, weight long", links), seed=1).groupBy("community")
+    members = found.agg(F.sort_array(F.collect_list("node"))).drop("community")
+    assert_same_rows(members, [(list(clique),) for clique in cliques])

@@ -6,8 +6,10 @@ import pytest
 
 from tallyhouse.cli import all_jobs
 from tallyhouse.jobs import ingest, products, sales, synthesis
+from tallyhouse.sources import scratch
+from tallyhouse.sources.raw import RawFolder
 from tallyhouse.statements import sql_statements
-from tests.support import physical_plan
+from tests.support import assert_matches_sql, measured, physical_plan, sample_folder
 
 
 def scanned_columns(plan: str) -> list[set[str]]:
@@ -31,11 +33,32 @@ def test_a_catalogue_beyond_the_broadcast_limit_is_joined_with_salt(large_cluste
     assert re.search(r"(SortMerge|ShuffledHash)Join \[product_id#\w+, _salt#", plan)
 
 
-def test_sales_per_period_are_summed_before_they_meet_a_large_catalogue(large_cluster, sample_store):
-    plan = physical_plan(sales.daily_sales_by_category(large_cluster, sample_store))
+def test_monthly_sales_are_summed_before_they_meet_a_large_catalogue(large_cluster, sample_store):
+    plan = physical_plan(sales.monthly_revenue_trend(large_cluster, sample_store))
     assert "Broadcast" not in plan and "partial_sum(quantity" in plan.partition("Join")[2]
 
 
+@pytest.mark.parametrize(
+    ("job", "shuffles"),
+    [("daily_sales_by_category", 1), ("customer_order_history", 2), ("revenue_weighted_order_sample", 2)],
+)
+def test_orders_meet_a_large_catalogue_only_once(large_cluster, tmp_path, job, shuffles):
+    folder = sample_folder("sf0.1")
+    with measured(large_cluster, tmp_path) as rows:
+        all_jobs()[job](large_cluster, folder).write.format("noop").mode("overwrite").save()
+    assert rows["shuffled"] < (shuffles + 0.4) * RawFolder(large_cluster, folder).orders.count()
+
+
+def test_a_salted_join_needs_no_shared_folder(large_cluster, messy_store, monkeypatch):
+    monkeypatch.delattr(scratch, "shared_folder")
+    top_customers = sales.top_customers_by_revenue(large_cluster, messy_store)
+    assert_matches_sql(top_customers, "top_customers_by_revenue", messy_store)
+
+
+def test_a_sample_does_not_rebuild_the_lines_that_it_has_counted(spark, sample_store):
+    assert "Generate" not in physical_plan(all_jobs()["sampled_monthly_revenue"](spark, sample_store))
+
+
 def test_a_date_bound_reaches_the_scan(spark, sample_store):
     assert "LessThan(order_date" in physical_plan(products.stock_cover_days(spark, sample_store))
 
