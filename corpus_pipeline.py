@@ -29,7 +29,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without their repeated passages. One that loses all its words goes."""
-    cut = substrings.remove_repeats(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")))
+    other_columns = F.struct("*").withField("text", F.lit("")).alias("row")
+    cut = substrings.remove_repeats(docs.select("doc_id", "text", other_columns))
     left = cut.where("n_removed = 0 OR n_removed < n_words")
     return _recounted(left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*"))
 

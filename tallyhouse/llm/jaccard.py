@@ -51,7 +51,8 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """Every row's ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
         roots = component_roots(self.copies().union(self._verified(self._pairs_with_leaders()).drop("similarity")))
-        placed = self._keys.join(roots, "node", "left").select("block", "node", F.coalesce("root", "node").alias("part"))
+        part = F.coalesce("root", "node").alias("part")
+        placed = self._keys.join(roots, "node", "left").select("block", "node", part)
         more = materialize(self._links_across(placed))
         if not more.isEmpty():
             roots = component_roots(roots.union(more.drop("similarity")))
@@ -112,7 +113,7 @@ class JaccardJoin:
         """
         leaders = self._keys.groupBy("block").agg(F.min(F.struct("oddity", "node")).alias("best"))
         led = lookup(self._keys, leaders, "block", hot_keys=self._common_blocks).where("node != best.node")
-        pairs = materialize(led.select(F.col("node").alias("left"), F.col("best.node").alias("right"), "best").distinct())
+        pairs = materialize(led.select("node", "best.node", "best").toDF("left", "right", "best").distinct())
         sketched = self._with_sets(pairs, "folded")
         close = sketched.where(self._similarity.may_hold(F.col("left_set"), F.col("right_set")))
         return close.groupBy("left").agg(F.min("best")["node"])

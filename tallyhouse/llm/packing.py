@@ -74,7 +74,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, search: Search = Se
     """
     length = F.coalesce(F.col("length").cast("bigint"), F.lit(0)).alias("length")
     # Once stored, these numbers are the same for every reader and after every lost task.
-    items = materialize(pieces.select(F.monotonically_increasing_id().alias("item"), length, F.struct("*").alias("row")))
+    item = F.monotonically_increasing_id().alias("item")
+    items = materialize(pieces.select(item, length, F.struct("*").alias("row")))
     count, misfits = items.agg(F.count("*"), F.count_if(~F.col("length").between(0, capacity))).first()
     if misfits:
         raise ValueError(f"{misfits} lengths lie outside 0 to {capacity}")

@@ -104,7 +104,8 @@ def _mentions(docs: DataFrame) -> DataFrame:
 
     def matches(name: str, regex: str) -> Column:
         found = F.regexp_extract_all(text, F.lit(regex), 0).alias("value")
-        return F.when(text.rlike(regex), F.struct(F.lit(name).alias("format"), found, F.split(text, regex).alias("gap")))
+        between = F.split(text, regex).alias("gap")
+        return F.when(text.rlike(regex), F.struct(F.lit(name).alias("format"), found, between))
 
     formats = F.array(*(matches(name, regex) for name, regex in {**SEED_FORMATS, "instance": _INSTANCE}.items()))
     following = F.slice("gap", 2, F.size("value")).alias("next_gap")

@@ -86,7 +86,8 @@ def packed_sequences(spark: SparkSession, folder: str, vocabularies: str | None
 
 def document_pieces(docs: DataFrame, vocabularies: str | None = None) -> DataFrame:
     """The documents as ids of the word vocabulary, in pieces that each fit a sequence."""
-    return packing.cut_pieces(tokens.tokenize(docs, tokens.vocabulary_file(WORD_VOCABULARY, vocabularies), by_word=True))
+    encoded = tokens.tokenize(docs, tokens.vocabulary_file(WORD_VOCABULARY, vocabularies), by_word=True)
+    return packing.cut_pieces(encoded)
 
 
 def byte_pair_round_trip(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:

@@ -204,7 +204,9 @@ def _header(fields: dict[str, str]) -> dict:
 
 def _origin(fields: dict[str, str]) -> str | None:
     """The id of the record of which this is a segment, if it is one."""
-    return fields.get("warc-segment-origin-id", fields.get("warc-record-id")) if "warc-segment-number" in fields else None
+    if "warc-segment-number" not in fields:
+        return None
+    return fields.get("warc-segment-origin-id", fields.get("warc-record-id"))
 
 
 def _read_unsegmented(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -231,7 +233,8 @@ def _reassemble(segments: DataFrame) -> DataFrame:
     block = F.array_join(F.col("parts.block").cast("array<string>"), "").cast("binary")
     declared = F.element_at("parts.total_length", -1)
     is_complete = F.col("parts.number").eqNullSafe(F.sequence(F.lit(1).cast("bigint"), F.size("parts")))
-    fault = F.when(~is_complete | declared.isNull(), "segments missing").when(F.length("block") != declared, "wrong length")
+    fault = F.when(~is_complete | declared.isNull(), "segments missing")
+    fault = fault.when(F.length("block") != declared, "wrong length")
     return records.withColumn("block", block).select(
         F.col("parts.header")[0].alias("header"), F.size("parts").alias("segments"), "block", fault.alias("fault")
     )

@@ -24,15 +24,15 @@ ODD_TEXTS = [
     "",
     " \t\r\n\v\f ",
     "one",
-    " no-break spaces\u0085stay\x1cinside",
-    "﻿École İstanbul ǅ ß 😀 𝒳 \x00 é",
+    "\u00a0no-break\u2003spaces\u0085stay\x1cinside",
+    "\ufeffÉcole İstanbul ǅ ß 😀 𝒳 \x00 e\u0301",
     "x" * 30_000,
     "again " * 3000,
 ]
 
 # Names that the operators use for their own columns.
-CLASHING = """key row which spans gaps n_words n_removed repeats kept perplexity language content shared digest node root
-    component_id copy item piece start ids sequence_id offset count value kind""".split()
+CLASHING = """key row which spans gaps n_words n_removed repeats kept perplexity language content shared digest
+    node root half component_id copy item piece start ids sequence_id offset count value kind""".split()
 
 
 def prose(chance: random.Random, words: int, lang: str = "en") -> str:

@@ -29,7 +29,8 @@ def test_the_sample(spark, sample_store):
     encoding, expected = library_encoding(RANKS), []
     for number, text in texts_by_id(sample_store).items():
         ids = encoding.encode_ordinary(text or "")
-        expected.append((number, len(ids), *(sha256(data).hexdigest() for data in (packed_ids(ids), (text or "").encode()))))
+        digests = (sha256(data).hexdigest() for data in (packed_ids(ids), (text or "").encode()))
+        expected.append((number, len(ids), *digests))
     assert_same_rows(queries.byte_pair_round_trip(spark, sample_store), expected)
 
 

@@ -28,7 +28,8 @@ def all_links(sets: dict[int, set], percent: int = 80) -> list[tuple[int, int, f
         for a, b in combinations(sorted(sets), 2)
         if 100 * min(len(sets[a]), len(sets[b])) >= percent * max(len(sets[a]), len(sets[b]), 1)
     )
-    return [(a, b, common / (both - common)) for a, b, common, both in sized if 100 * common >= percent * (both - common)]
+    united = ((a, b, common, both - common) for a, b, common, both in sized)
+    return [(a, b, common / union) for a, b, common, union in united if 100 * common >= percent * union]
 
 
 def plain_components(sets: dict[int, set], percent: int = 80) -> list[tuple[int, int, int]]:
@@ -100,7 +101,7 @@ def test_a_large_group_of_near_copies_costs_links_and_not_pairs(spark, monkeypat
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     exactly_at_threshold = ["a b c d e f g h", "a b c d e f g h i"]
-    rows = [(4, exactly_at_threshold[0]), (3, exactly_at_threshold[1]), (3, exactly_at_threshold[1]), (5, None), (6, None)]
+    rows = [(4, exactly_at_threshold[0]), *[(3, exactly_at_threshold[1])] * 2, (5, None), (6, None)]
     rows += [(None, "same"), (None, "same"), (7, "one text"), (7, "another text"), (8, "one text")]
     docs = corpora.with_clashing_columns(documents(spark, [(*row, None) for row in rows]))
     kept = keep_one_of_each(docs)

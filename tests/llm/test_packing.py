@@ -54,7 +54,7 @@ def test_the_sample(spark, sample_store):
 @pytest.mark.parametrize("by_word", [True, False])
 def test_odd_texts_get_the_tokenizers_ids(spark, by_word):
     tokenizer = Tokenizer.from_file(VOCABULARY)
-    texts = [*ODD_TEXTS, "it 's ΟΔΟΣ ́a   a<|endoftext|>b", " "]
+    texts = [*ODD_TEXTS, "it 's ΟΔΟΣ \u0301a \u00a0 a<|endoftext|>b", "^ x^2 ^^", "\u2003"]
     rows = [(number, text, None) for text in texts for number in (None, 1, 1)]
     expected = [(n, packed_ids(tokenizer.encode(text or "", add_special_tokens=False).ids)) for n, text, _ in rows]
     assert_same_rows(tokens.tokenize(with_clashing_columns(documents(spark, rows)), VOCABULARY, by_word), expected)

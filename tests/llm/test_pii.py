@@ -24,7 +24,8 @@ def is_valid(kind: str, match: str) -> bool:
     if kind == "ip":
         return all(int(part) <= 255 for part in match.split("."))
     if kind == "card":
-        return 14 <= len(digits) <= 19 and (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+        checksum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
+        return 14 <= len(digits) <= 19 and checksum % 10 == 0
     return kind == "email" or 10 <= len(digits) <= 15
 
 
@@ -51,7 +52,8 @@ def test_seeds_of_the_sample(spark, sample_store):
 
 def test_seeds_of_awkward_texts(large_cluster, tmp_path):
     chance = random.Random(4)
-    pieces = [*"a@.-+ _(😀é\n09", "b.c", "255", "256", "007.", "1.2.", "+49 30 ", "1234567", "4111 1111 1111 1111", "x@y.z"]
+    numbers = ["255", "256", "007.", "1.2.", "+49 30 ", "1234567", "4111 1111 1111 1111"]
+    pieces = [*"a@.-+ _(😀é\n09", "b.c", *numbers, "x@y.z"]
     texts = ["".join(chance.choices(pieces, k=chance.randint(1, 25))) for _ in range(1500)]
     texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "300.1.1.1.1", "4111111111111112", *ODD_TEXTS[:6]]
     assert_seeds_are_exact(large_cluster, stored(tmp_path, "documents", documents(large_cluster, texts)))
@@ -81,7 +83,7 @@ def test_discoveries_vouch_for_further_patterns(large_cluster):
 
 def test_redaction_changes_only_the_spans(large_cluster):
     changes = {
-        "😀 a@b.example,﻿10.1.2.3﻿!": "😀 [EMAIL],﻿[IP]﻿!",
+        "😀 a@b.example,\ufeff10.1.2.3\ufeff!": "😀 [EMAIL],\ufeff[IP]\ufeff!",
         "root@10.0.0.1 twice": "[EMAIL] twice",
         "4111 1111 1111 1111": "[CARD]",
         **{text: text for text in ODD_TEXTS},
@@ -91,7 +93,8 @@ def test_redaction_changes_only_the_spans(large_cluster):
     redacted = pii.redact(docs)
     assert redacted.columns == docs.columns
     assert not re.search("Python|Arrow|Pandas", physical_plan(redacted))
-    assert_same_rows(redacted.select("doc_id", "text", "spans"), [(n, changes[text], "my spans") for n, text, _ in rows])
+    expected = [(number, changes[text], "my spans") for number, text, _ in rows]
+    assert_same_rows(redacted.select("doc_id", "text", "spans"), expected)
 
 
 def test_an_empty_table(spark):

@@ -74,7 +74,8 @@ def test_odd_rows_are_measured_and_passed_on(large_cluster):
     window = prose(chance, 15)
     at_the_limit = [f"{window} {prose(chance, words)} {window}" for words in (69, 70)]
     texts = [*ODD_TEXTS, *at_the_limit, "a\n\na\na \n \n \n<b>#\na", prose(chance, 19), prose(chance, 20)]
-    rows = [(n, text, "en") for n, text in enumerate(texts)] + [(None, prose(chance, 50), None)] * 2 + [(3, "two", "en")]
+    rows = [(number, text, "en") for number, text in enumerate(texts)]
+    rows += [(None, prose(chance, 50), None)] * 2 + [(3, "two", "en")]
     docs = with_clashing_columns(documents(large_cluster, rows))
     judged = quality.assess(docs).toArrow()
     assert_same_rows(judged.select(range(7)), [(number, *plain_measures(text)) for number, text, _ in rows])

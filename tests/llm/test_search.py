@@ -30,7 +30,8 @@ def test_ties_and_copies_across_tiles_shards_and_merge_levels(large_cluster):
     vectors = {n: [1, 1, 1] if n % 3 == 0 else chance.choices([-1, 0, 1], k=3) for n in range(-50, 250)}
     table = with_clashing_columns(frame(large_cluster, VECTORS, [*vectors.items(), *vectors.items()]))
     tiling = search.Tiling(block_rows=16, shard_rows=40, tile_queries=5, tile_rows=16, fan_in=2)
-    assert_same_rows(search.top_k(table.where("vec_id % 7 = 0"), table, 10, tiling), plain_top(range(-49, 250, 7), vectors))
+    found = search.top_k(table.where("vec_id % 7 = 0"), table, 10, tiling)
+    assert_same_rows(found, plain_top(range(-49, 250, 7), vectors))
 
 
 def test_scores_beyond_doubles_ragged_vectors_and_few_candidates(spark):
@@ -40,7 +41,8 @@ def test_scores_beyond_doubles_ragged_vectors_and_few_candidates(spark):
 
 
 def test_vectors_that_are_not_finite_take_no_part(spark, tmp_path):
-    rows = [(0, [0.5, -0.001]), (1, [1.0, 1.0]), (2, [math.nan, 1.0]), (3, [math.inf, 1.0]), (100, [None, 1.0]), (4, None)]
+    rows = [(0, [0.5, -0.001]), (1, [1.0, 1.0])]
+    rows += [(2, [math.nan, 1.0]), (3, [math.inf, 1.0]), (100, [None, 1.0]), (4, None)]
     folder = stored(tmp_path, "embeddings", frame(spark, "vec_id long, embedding array<float>", rows))
     assert_same_rows(queries.nearest_vectors(spark, folder), [(0, 1, 1, (512 - 2) * 1024)])
 

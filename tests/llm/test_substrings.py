@@ -16,7 +16,8 @@ def kept_words(texts: list[str | None], window: int = 35) -> list[list[str]]:
     split = [words_of(text) for text in texts]
     windows = [[" ".join(words[at : at + window]) for at in range(len(words) - window + 1)] for words in split]
     times = Counter(each for own in windows for each in own)
-    removed = [{at + step for at, each in enumerate(own) if times[each] > 1 for step in range(window)} for own in windows]
+    repeated = [[at for at, each in enumerate(own) if times[each] > 1] for own in windows]
+    removed = [{at + step for at in starts for step in range(window)} for starts in repeated]
     return [[word for at, word in enumerate(words) if at not in gone] for words, gone in zip(split, removed)]
 
 

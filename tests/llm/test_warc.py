@@ -17,7 +17,8 @@ def plain_index(pages: list[tuple[int, str | None]], revisit_from: int = 0) -> l
     last = {payload: number for number, payload in payloads.items()}
     rows = []
     for number, payload in payloads.items():
-        kind = ("response", None) if last[payload] == number or len(payload) < revisit_from else ("revisit", last[payload])
+        is_response = last[payload] == number or len(payload) < revisit_from
+        kind = ("response", None) if is_response else ("revisit", last[payload])
         rows.append((number, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind))
     return rows
 
@@ -34,7 +35,8 @@ def test_the_sample(spark, sample_store):
 
 
 def test_odd_pages_come_back_from_small_segments(large_cluster, tmp_path):
-    looks_like_framing = ["\r\n\r\nWARC/1.1\r\nContent-Length: 9\r\n\r\n0\r\n\r\n", "\r\n" * 301, "\r\r\n\r\r\n\r\n\r" * 50]
+    looks_like_framing = ["\r\n\r\nWARC/1.1\r\nContent-Length: 9\r\n\r\n0\r\n\r\n"]
+    looks_like_framing += ["\r\n" * 301, "\r\r\n\r\r\n\r\n\r" * 50]
     pages = list(enumerate([*ODD_TEXTS, *looks_like_framing, *["shared " * 99] * 30, "one"]))
     rows = [(number, None if number % 2 else f"http://a.example/{number} x\r\nA: b", html) for number, html in pages]
     folder, layout = str(tmp_path / "archives"), warc.Layout(revisit_from_bytes=4, segment_bytes=101, chunk_bytes=37)
@@ -64,7 +66,8 @@ def test_every_record_is_a_gzip_member_and_a_null_id_sorts_first(spark, tmp_path
 
 
 def test_segments_from_several_files_and_every_kind_of_damage(spark, tmp_path):
-    message = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n3;x=y\r\nabc\r\nA\r\n0123456789\r\n0\r\nT: v\r\n\r\n"
+    body = b"3;x=y\r\nabc\r\nA\r\n0123456789\r\n0\r\nT: v\r\n\r\n"
+    message = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n" + body
 
     def segments(name: str, total: int = len(message)) -> list[bytes]:
         more = {"type": "continuation", "segment_origin_id": name}
