@@ -42,9 +42,9 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     system, location = _resolve(spark, source)
     if not system.rename(location, _resolve(spark, target)[1]):
         raise OSError(f"could not rename {source} to {target}")
-    if is_own(source):
-        _forget(spark, source)
+    if is_own(source) and not is_own(target):
         _made.add(target)
+    _forget(spark, source)
 
 
 def children(spark: SparkSession, path: str) -> list[str]:

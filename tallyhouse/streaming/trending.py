@@ -10,7 +10,6 @@ from tallyhouse.operators.membership import KeyFilter
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.sources.corrected import CorrectedTable, difference
 from tallyhouse.sources.raw import RawFolder
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.versioned import AppendedTable
 from tallyhouse.streaming.base import StreamJob
 
@@ -45,7 +44,7 @@ class TrendingProducts(StreamJob):
         if not self.boards.next_version():
             self.boards.correct(batch_id, self._rank(_units_by(changes, "window_start")).withColumn("sign", F.lit(1)))
             return
-        standing = materialize(self.boards.read().join(changes.select("window_start").distinct(), "window_start"))
+        standing = self.boards.read().join(F.broadcast(changes.select("window_start").distinct()), "window_start")
         self.boards.correct(batch_id, difference(standing, self._rank(self._contenders(changes, standing))))
 
     def _contenders(self, changes: DataFrame, standing: DataFrame) -> DataFrame:
