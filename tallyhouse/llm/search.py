@@ -5,6 +5,7 @@ of bounded size. There, matrix products are taken tile by tile, and each tile is
 A query's lists from all shards are then merged in a tree, so no task gathers one from every shard.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,9 +20,10 @@ from tallyhouse.llm.batches import Columns, lists, map_groups
 from tallyhouse.operators.sizing import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
-# Between vectors whose squared norms are below these, every partial sum fits 64 bits, or is exact as a double.
+# Between vectors whose squared norms are below these, every partial sum fits 64 bits or is exact as a double.
 _FITS_INTEGER = 2.0**62
 _FITS_DOUBLE = 2.0**52
+_TOP_SCORE = np.iinfo(np.int64).max
 _NO_SCORE = np.iinfo(np.int64).min
 
 
@@ -41,13 +43,8 @@ class Tiling:
 
 
 def quantized(embedding: Column, scale: int = 1024) -> Column:
-    """``floor(scale * x)`` of every component; null where that is no finite 64-bit number."""
-
-    def component(value: Column) -> Column:
-        scaled = value.cast("double") * scale
-        return F.when(F.abs(scaled) < _FITS_INTEGER, F.floor(scaled))
-
-    return F.transform(embedding, component)
+    """``floor(scale * x)`` of every component as a 64-bit integer, or null where it is not finite."""
+    return F.transform(embedding, lambda x: F.when(F.abs(x) < math.inf, F.floor(x.cast("double") * scale)))
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, tiling: Tiling = Tiling()) -> DataFrame:
@@ -56,8 +53,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, tiling: Tiling
     Both tables have a ``vec_id`` and a ``vector`` of integers; other columns are ignored. Ties go to the smaller
     id, and a query with fewer candidates gets them all. A shorter vector counts as padded with zeros.
 
-    A row takes no part if its id, its vector or a component is null, or if its squared norm is 2 ** 62 or more.
-    Of rows that share an id, the vector that sorts first counts. An empty table gives an empty result.
+    A row takes no part if its id, its vector or a component is null. Of rows that share an id, the vector that
+    sorts first counts. A score beyond 64 bits is held at that limit. An empty table gives an empty result.
     """
     if k < 1:
         raise ValueError(f"k must be positive, got {k}")
@@ -85,8 +82,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, tiling: Tiling
 
 def _usable(rows: DataFrame) -> DataFrame:
     rows = rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
-    sound = rows.where(F.col("vec_id").isNotNull() & (squared_norm < _FITS_INTEGER))
+    sound = rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda value: value.isNotNull()))
     return materialize(sound.groupBy("vec_id").agg(F.min("vector").alias("vector")))
 
 
@@ -106,12 +102,13 @@ def _search_shard(k: int, tiling: Tiling, meeting: pa.Table) -> Columns:
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
-    """The vectors as rows. Doubles multiply far faster than integers, and are taken wherever they are exact."""
+    """The vectors as rows. Their type is the fastest in which all products are exact."""
     lengths = pc.list_value_length(vectors).to_numpy()
     matrix = np.zeros((len(vectors), lengths.max()), np.int64)
     matrix[np.arange(lengths.max()) < lengths[:, None]] = vectors.flatten().to_numpy()
     doubles = matrix.astype(np.float64)
-    return doubles if np.einsum("ij,ij->i", doubles, doubles).max() < _FITS_DOUBLE else matrix
+    largest = np.einsum("ij,ij->i", doubles, doubles).max()
+    return doubles if largest < _FITS_DOUBLE else matrix if largest < _FITS_INTEGER else matrix.astype(object)
 
 
 def _sweep(
@@ -121,7 +118,8 @@ def _sweep(
     scores, neighbours = [], []
     for first in range(0, len(ids), tile_rows):
         tile_ids = ids[first : first + tile_rows]
-        products = (queries @ vectors[first : first + tile_rows].T).astype(np.int64)
+        exact = queries @ vectors[first : first + tile_rows].T
+        products = exact.clip(-_TOP_SCORE, _TOP_SCORE).astype(np.int64)
         products[query_ids[:, None] == tile_ids] = _NO_SCORE
         columns = _best_columns(products, min(k, len(tile_ids)))
         scores.append(np.take_along_axis(products, columns, axis=1))

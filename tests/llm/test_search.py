@@ -36,10 +36,16 @@ def test_ties_and_copies_across_tiles_shards_and_merge_levels(large_cluster):
 
 def test_scores_beyond_doubles_ragged_vectors_and_few_candidates(spark):
     vectors = {1: [2**30 + 1, 3], 2: [2**30 + 3], 3: [2**30 + 3, 1], 4: []}
-    table = frame(spark, VECTORS, [*vectors.items(), (5, [2**31]), (6, None), (7, [1, None]), (None, [1])])
+    table = frame(spark, VECTORS, [*vectors.items(), (6, None), (7, [1, None]), (None, [1])])
     assert_same_rows(search.top_k(table, table), plain_top(vectors, vectors))
 
 
+def test_a_huge_vector_takes_part_and_its_scores_do_not_wrap_around(spark):
+    table = frame(spark, VECTORS, [(1, [2**40]), (2, [3]), (3, [2**30]), (4, [-(2**30)])])
+    expected = [(1, 1, 3, 2**63 - 1), (1, 2, 2, 3 * 2**40), (1, 3, 4, 1 - 2**63)]
+    assert_same_rows(search.top_k(table.where("vec_id = 1"), table), expected)
+
+
 def test_vectors_that_are_not_finite_take_no_part(spark, tmp_path):
     rows = [(0, [0.5, -0.001]), (1, [1.0, 1.0])]
     rows += [(2, [math.nan, 1.0]), (3, [math.inf, 1.0]), (100, [None, 1.0]), (4, None)]
