@@ -29,12 +29,12 @@ SEED_FORMATS = {
 OTHER = "id"
 KINDS = (*SEED_FORMATS, OTHER)
 
-# An instance: seven or more digits with separators, or a token of six or more characters that has both a
-# letter and a digit or an at sign.
+# An instance: a token of six or more characters that has both a letter and a digit or an at sign, or else
+# seven or more digits with separators.
 _INSTANCE = (
     r"(?<![\p{L}0-9._%+@-])(?:"
-    r"\+?\(?[0-9](?:[ ()./-]{0,2}+[0-9]){6,}+(?![\p{L}_@])"
-    r"|(?=[A-Za-z._%+-]*+[0-9@])(?=[0-9._%+@-]*+[A-Za-z])[A-Za-z0-9][A-Za-z0-9._%+@-]{4,}[A-Za-z0-9])"
+    r"(?=[A-Za-z._%+-]*+[0-9@])(?=[0-9._%+@-]*+[A-Za-z])[A-Za-z0-9][A-Za-z0-9._%+@-]{4,}[A-Za-z0-9]"
+    r"|\+?\(?[0-9](?:[ ()./-]{0,2}+[0-9]){6,}+)"
 )
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _CONTEXT_CHARACTERS = 48

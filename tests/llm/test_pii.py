@@ -60,7 +60,8 @@ def test_seeds_of_awkward_texts(large_cluster, tmp_path):
 
 
 def test_very_long_runs_and_very_many_spans(spark):
-    texts = ["1" * 300_000, "1 " * 200_000, "a" * 300_000 + " @", "a@b" + ".c" * 100_000, "é 10.0.0.1 " * 20_000]
+    texts = ["1" * 300_000, "1 " * 200_000 + "1a", "a" * 300_000 + " @"]
+    texts += ["a@b" + ".c" * 100_000, "é 10.0.0.1 " * 20_000]
     redacted = dict(rows_of(pii.redact(documents(spark, texts)).select("doc_id", "text")))
     assert redacted == dict(enumerate([*texts[:3], "[EMAIL]", "é [IP] " * 20_000]))
 
