@@ -5,6 +5,7 @@ All but the last return the columns that they were given, with ``n_chars`` follo
 does with nulls, repeated rows and other odd input is told by the operator that it calls.
 """
 
+import argparse
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import jaccard, packing, pii, quality, substrings
 from tallyhouse.llm.queries import document_pieces, read_table
+from tallyhouse.session import open_session
 from tallyhouse.sources import folders
 from tallyhouse.sources.scratch import output_folder, scratch_scope
 from tallyhouse.sources.sinks import publish
@@ -74,3 +76,19 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: boo
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or under ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="where the stages write their datasets")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that a stopped run finished")
+    args = parser.parse_args()
+    packed = run(open_session("tallyhouse corpus pipeline"), args.folder, args.output, args.resume)
+    totals = F.count_distinct("doc_id"), F.count_distinct("sequence_id"), F.sum("length")
+    packed.agg(*totals).toDF("documents", "sequences", "tokens").show()
+
+
+if __name__ == "__main__":
+    main()
