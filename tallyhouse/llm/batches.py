@@ -20,24 +20,32 @@ Columns = Sequence[Sequence | np.ndarray | pa.Array]
 
 
 def map_partitions(
-    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: StructType | str
+    rows: DataFrame,
+    work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    schema: StructType | str,
+    slice_bytes: int = _SLICE_BYTES,
 ) -> DataFrame:
-    """Give ``work`` each partition as slices of about a megabyte; it yields lists of result columns.
+    """Give ``work`` each partition as slices of about ``slice_bytes``; it yields lists of result columns.
 
     A slice holds whole rows, so a longer row is not cut.
     """
     schema, arrow_schema = _prepare(rows, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(piece for batch in batches for piece in _slices(batch)):
+        for columns in work(piece for batch in batches for piece in _slices(batch, slice_bytes)):
             yield _batch(columns, arrow_schema)
 
     return rows.mapInArrow(run, schema)
 
 
-def map_slices(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: StructType | str) -> DataFrame:
+def map_slices(
+    rows: DataFrame,
+    work: Callable[[pa.RecordBatch], Columns],
+    schema: StructType | str,
+    slice_bytes: int = _SLICE_BYTES,
+) -> DataFrame:
     """As ``map_partitions``, for work that turns every slice into columns on its own."""
-    return map_partitions(rows, lambda slices: map(work, slices), schema)
+    return map_partitions(rows, lambda slices: map(work, slices), schema, slice_bytes)
 
 
 def map_groups(
@@ -86,12 +94,12 @@ def _prepare(rows: DataFrame, schema: StructType | str) -> tuple[StructType, pa.
     return schema, to_arrow_schema(schema)
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _slices(batch: pa.RecordBatch, slice_bytes: int) -> Iterator[pa.RecordBatch]:
     sizes = np.full(batch.num_rows, 8 * batch.num_columns)
     for column in batch.columns:
         if column.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
             sizes += pc.binary_length(column).fill_null(0).to_numpy()
-    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // _SLICE_BYTES, prepend=-1))
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // slice_bytes, prepend=-1))
     for start, end in pairwise([*starts, batch.num_rows]):
         yield batch.slice(start, end - start)
 

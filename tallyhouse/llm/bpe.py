@@ -105,8 +105,8 @@ class Vocabulary:
         tokens = self._bytes.take(np.minimum(np.frombuffer(b"".join(whole), ID_TYPE), unknown))
         return pc.binary_join(lists(tokens, [len(ids) // ID_TYPE.itemsize for ids in whole]), b"")
 
-    def _packed(self, piece: str) -> bytes:
-        tokens = self.encode_piece(piece.encode())
+    def _packed(self, piece: bytes) -> bytes:
+        tokens = self.encode_piece(piece)
         return struct.pack(f"<{len(tokens)}I", *tokens)
 
     def _learn(self, token: str, rank: int) -> None:
@@ -114,7 +114,8 @@ class Vocabulary:
         cuts = [(self._rank.get(token[:at]), self._rank.get(token[at:])) for at in range(len(token) - 1, 0, -1)]
         self._shorter[rank] = next((left for left, _ in cuts if left is not None), None)
         for halves in cuts:
-            if all(half in self._halves or self._length.get(half) == 1 for half in halves) and self._stay_apart(*halves):
+            came_earlier = all(half in self._halves or self._length.get(half) == 1 for half in halves)
+            if came_earlier and self._stay_apart(*halves):
                 self._halves[rank], self._merged[halves] = halves, rank
                 return
         if cuts:
@@ -144,8 +145,9 @@ def _share(rows: DataFrame, ranks_file: str) -> Broadcast:
 
 def _encode_slice(ranks: Broadcast, pattern: str, round_trip: bool, piece: pa.RecordBatch) -> Columns:
     vocabulary, split = _load(ranks.value), regex.compile(pattern).findall
-    ids = vocabulary.memo.ids_of([split(text, concurrent=False) for text in piece["text"].to_pylist()])
-    return (piece["doc_id"], ids, vocabulary.decode(ids)) if round_trip else (piece["doc_id"], ids)
+    pieces = pa.array([split(text, concurrent=False) for text in piece["text"].to_pylist()], pa.list_(pa.string()))
+    ids = vocabulary.memo.ids_of(pieces)
+    return (piece["doc_id"], ids, vocabulary.decode(ids.to_pylist())) if round_trip else (piece["doc_id"], ids)
 
 
 def _decode_slice(ranks: Broadcast, piece: pa.RecordBatch) -> Columns:

@@ -3,24 +3,30 @@
 import os
 from collections.abc import Callable, Sequence
 from functools import lru_cache, partial
-from itertools import chain, pairwise
+from itertools import islice
 from pathlib import Path
-from typing import AnyStr, Generic
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.batches import Columns, map_slices, utf8
+from tallyhouse.llm.batches import Columns, lists, map_slices, utf8
 from tallyhouse.llm.columns import doc_id, whole_text
 
 ID_TYPE = np.dtype("<u4")
 
-_MEMO_BYTES = 128 << 20
-_BYTES_PER_MEMO_ENTRY = 140
-_WORDS_PER_CALL = 2000
+# Larger slices share more words.
+_SLICE_BYTES = 4 << 20
+
+# A full memo takes about 100 MB.
+_MEMO_ENTRIES = 650_000
+_LONGEST_REMEMBERED = 40
+
+_WORDS_PER_CALL = 128
+_WORD_MARK = b" ^ "
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -39,30 +45,39 @@ def tokenize(docs: DataFrame, tokenizer_file: str, by_word: bool = False) -> Dat
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     texts = docs.select(doc_id(), whole_text())
-    return map_slices(texts, partial(_tokenize_slice, definition, by_word), "doc_id long, ids binary")
+    return map_slices(texts, partial(_tokenize_slice, definition, by_word), "doc_id long, ids binary", _SLICE_BYTES)
 
 
-class PieceMemo(Generic[AnyStr]):
-    """The ids of pieces of text, each worked out once by ``encode``. A full memo starts afresh."""
+class PieceMemo:
+    """The ids of pieces of text, each worked out once by ``encode``.
 
-    def __init__(self, encode: Callable[[list[AnyStr]], Sequence[bytes]]):
-        self._encode = encode
-        self._ids: dict[AnyStr, bytes] = {}
-        self._size = 0
+    A full memo forgets its newer half, since frequent pieces are met early.
+    """
 
-    def ids_of(self, texts: Sequence[Sequence[AnyStr]]) -> list[bytes]:
-        """The ids of texts that are split into pieces."""
-        if self._size > _MEMO_BYTES:
-            self._ids, self._size = {}, 0
-        new = list(set(chain.from_iterable(texts)).difference(self._ids))
-        encoded = self._encode(new)
-        self._ids.update(zip(new, encoded, strict=True))
-        self._size += len(new) * _BYTES_PER_MEMO_ENTRY + sum(map(len, new)) + sum(map(len, encoded))
-        return [b"".join(map(self._ids.__getitem__, pieces)) for pieces in texts]
+    def __init__(self, encode: Callable[[list[bytes]], Sequence[bytes]]):
+        self._encode = encode
+        self._ids: dict[bytes, bytes] = {}
+
+    def ids_of(self, texts: pa.ListArray) -> pa.Array:
+        """The ids of texts that are split into pieces. Only the different pieces pass through Python."""
+        pieces = texts.flatten().cast(pa.binary()).dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self._ids.get, distinct))
+        new = [place for place, known in enumerate(ids) if known is None]
+        for place, encoded in zip(new, self._encode([distinct[place] for place in new]), strict=True):
+            ids[place] = encoded
+            if len(distinct[place]) <= _LONGEST_REMEMBERED:
+                self._ids[distinct[place]] = encoded
+        if len(self._ids) > _MEMO_ENTRIES:
+            self._ids = dict(islice(self._ids.items(), _MEMO_ENTRIES // 2))
+        in_order = pa.array(ids, pa.binary()).take(pieces.indices)
+        return pc.binary_join(lists(in_order, pc.list_value_length(texts).to_numpy()), b"")
 
 
 @lru_cache(maxsize=1)
-def _load(definition: str) -> tuple[Tokenizer, PieceMemo[bytes]]:
+def _load(definition: str) -> tuple[Tokenizer, PieceMemo]:
+    # A task has one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -72,17 +87,26 @@ def _load(definition: str) -> tuple[Tokenizer, PieceMemo[bytes]]:
 def _tokenize_slice(definition: Broadcast, by_word: bool, piece: pa.RecordBatch) -> Columns:
     tokenizer, memo = _load(definition.value)
     if by_word:
-        return piece["doc_id"], memo.ids_of([text.split() for text in utf8(piece["text"])])
-    encodings = (tokenizer.encode(text, add_special_tokens=False) for text in piece["text"].to_pylist())
-    return piece["doc_id"], [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+        return piece["doc_id"], memo.ids_of(pc.ascii_split_whitespace(piece["text"]))
+    return piece["doc_id"], [_encode(tokenizer, text).tobytes() for text in utf8(piece["text"])]
+
+
+def _encode(tokenizer: Tokenizer, text: bytes) -> np.ndarray:
+    (encoding,) = tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+    return np.array(encoding.ids, ID_TYPE)
 
 
 def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
-    encoded = []
+    """Encode many words per call, with a mark between them; one by one where the marks cannot be told apart."""
+    mark, encoded = _encode(tokenizer, _WORD_MARK), []
     for first in range(0, len(words), _WORDS_PER_CALL):
-        some = [word.decode() for word in words[first : first + _WORDS_PER_CALL]]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize
-        encoded += [ids[start:end] for start, end in pairwise(bounds.tolist())]
+        some = words[first : first + _WORDS_PER_CALL]
+        ids = _encode(tokenizer, _WORD_MARK.join([b"", *some, b""]))
+        marks = np.flatnonzero(ids == mark[0]) * ID_TYPE.itemsize if len(mark) == 1 else []
+        if len(marks) == len(some) + 1:
+            packed = ids.tobytes()
+            starts, ends = (marks + ID_TYPE.itemsize).tolist(), marks[1:].tolist()
+            encoded += [packed[start:end] for start, end in zip(starts, ends)]
+        else:
+            encoded += [_encode(tokenizer, word).tobytes() for word in some]
     return encoded
