@@ -4,7 +4,8 @@ Strict formats find the seeds: mail addresses, IP addresses, card numbers and ph
 string that is shaped like an identifier is an instance, and the words around it are its patterns. On
 the graph between the two, a pattern is as reliable as its instances, and an instance as its best pattern
 (Agichtein and Gravano, "Snowball", 2000). So "call" is learned from international numbers and then finds a
-local one, which vouches for the other contexts in which it stands.
+local one, which vouches for the other contexts in which it stands. Look-alikes, such as card numbers with a
+wrong check digit, are counter-examples: they weigh against their patterns and are never reported.
 """
 
 from codecs import BOM_UTF32_BE
@@ -29,12 +30,16 @@ SEED_FORMATS = {
 OTHER = "id"
 KINDS = (*SEED_FORMATS, OTHER)
 
-# An instance: a token of six or more characters that has both a letter and a digit or an at sign, or else
-# seven or more digits with separators.
+# An instance of these shapes that holds no seed has failed its format's check.
+_LOOK_ALIKE = rf"^(?:[0-9](?:[ -]?[0-9]){{13,18}}|{SEED_FORMATS['ip']})$"
+
+# An instance: a token of six or more characters that has both a letter and a digit or an at sign; or else
+# seven or more digits with separators; or an IP address.
 _INSTANCE = (
     r"(?<![\p{L}0-9._%+@-])(?:"
     r"(?=[A-Za-z._%+-]*+[0-9@])(?=[0-9._%+@-]*+[A-Za-z])[A-Za-z0-9][A-Za-z0-9._%+@-]{4,}[A-Za-z0-9]"
-    r"|\+?\(?[0-9](?:[ ()./-]{0,2}+[0-9]){6,}+)"
+    r"|\+?\(?[0-9](?:[ ()./-]{0,2}+[0-9]){6,}+"
+    rf"|{SEED_FORMATS['ip']})"
 )
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _CONTEXT_CHARACTERS = 48
@@ -95,7 +100,7 @@ def _with_spans(rows: DataFrame, docs: DataFrame, min_confidence: float, iterati
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
-    """Every match of a ``format`` with its place, its ``patterns``, and its ``kind`` if it is or holds a seed.
+    """Every match of a ``format`` with its place, its ``patterns``, and its ``kind`` if the formats decide that.
 
     Spark gives matches but not their places, so these are summed from the lengths of the matches and of
     the text between them.
@@ -157,7 +162,8 @@ def _held_kind(instance: Column) -> Column:
     def holds(kind: str) -> Column:
         return F.exists(F.regexp_extract_all(instance, F.lit(SEED_FORMATS[kind]), 0), lambda m: _is_valid(kind, m))
 
-    return F.coalesce(*(F.when(holds(kind), kind) for kind in SEED_FORMATS))
+    look_alike = F.when(instance.rlike(_LOOK_ALIKE), "look-alike")
+    return F.coalesce(*(F.when(holds(kind), kind) for kind in SEED_FORMATS), look_alike)
 
 
 def _patterns(gap_before: Column, gap_after: Column) -> Column:
@@ -175,7 +181,7 @@ def _patterns(gap_before: Column, gap_after: Column) -> Column:
 
 
 def _bootstrap(instances: DataFrame, least: int, iterations: int) -> DataFrame:
-    """The ``value`` and ``kind`` of the instances that are no seeds but stand in a trusted pattern."""
+    """The ``value`` and ``kind`` of the instances that the formats leave open and that stand in a trusted pattern."""
     graph = materialize(instances.select(F.explode("patterns").alias("pattern"), "value", "kind").distinct())
     votes = [F.sum(F.when(F.col("kind") == kind, F.col("confidence")).otherwise(0)).alias(kind) for kind in KINDS]
     seeded = graph.withColumn("confidence", F.lit(_CERTAIN)).groupBy("pattern").agg(F.count("*").alias("size"), *votes)

@@ -82,6 +82,13 @@ def test_discoveries_vouch_for_further_patterns(large_cluster):
     assert found(3) == [[(9, 17, "phone", False)], [(12, 20, "phone", False)], *[[]] * 20]
 
 
+def test_look_alikes_are_not_discovered_even_in_a_trusted_context(spark):
+    seeds = [f"Host 10.0.0.{number}" for number in range(30)]
+    docs = documents(spark, ["Host 300.100.100.1", "Host 4111 1111 1111 1112", "Host db-07.lan", *seeds])
+    redacted = [row.text for row in pii.redact(docs).orderBy("doc_id").take(3)]
+    assert redacted == ["Host 300.100.100.1", "Host 4111 1111 1111 1112", "Host [IP]"]
+
+
 def test_redaction_changes_only_the_spans(large_cluster):
     changes = {
         "😀 a@b.example,\ufeff10.1.2.3\ufeff!": "😀 [EMAIL],\ufeff[IP]\ufeff!",
