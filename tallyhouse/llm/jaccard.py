@@ -24,6 +24,7 @@ from tallyhouse.llm.columns import doc_id, whole_text
 from tallyhouse.llm.parity import Similarity, folded
 from tallyhouse.operators.components import component_roots
 from tallyhouse.operators.joins import HotKeys, lookup
+from tallyhouse.operators.membership import KeyFilter
 from tallyhouse.operators.sizing import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
@@ -61,7 +62,7 @@ class JaccardJoin:
 
     def copies(self) -> DataFrame:
         """Each ``doc_id`` whose shingles are those of a smaller id, with the smallest such ``representative``."""
-        members = lookup(self._described.where("digest IS NOT NULL"), self._representatives, "digest")
+        members = lookup(self._candidates, self._representatives, "digest")
         return members.where("doc_id != representative").select("doc_id", "representative")
 
     def pairs(self) -> DataFrame:
@@ -73,22 +74,25 @@ class JaccardJoin:
 
     @cached_property
     def _described(self) -> DataFrame:
-        """Every row's ``n_shingles``; if it can have a partner, also their ``digest`` and its ``text``."""
-        counted = self._texts.join(_shared_block_counts(self._texts, self._similarity), "doc_id", "left")
-        schema = "doc_id long, n_shingles long, digest binary, text string"
-        return materialize(map_slices(counted, partial(_describe, self._similarity), schema))
+        """Every row's ``n_shingles``, their ``digest``, and the shared blocks ``needed`` to have a partner."""
+        schema = "doc_id long, n_shingles long, digest binary, needed long"
+        return materialize(map_slices(self._texts, partial(_describe, self._similarity), schema))
+
+    @cached_property
+    def _candidates(self) -> DataFrame:
+        counted = self._described.join(_shared_block_counts(self._texts, self._similarity), "doc_id")
+        return materialize(counted.where("shared >= needed").select("doc_id", "digest"))
 
     @cached_property
     def _representatives(self) -> DataFrame:
-        candidates = self._described.where("digest IS NOT NULL")
-        return materialize(candidates.groupBy("digest").agg(F.min("doc_id").alias("representative")))
+        return materialize(self._candidates.groupBy("digest").agg(F.min("doc_id").alias("representative")))
 
     @cached_property
     def _sets(self) -> DataFrame:
-        chosen = self._representatives.withColumnRenamed("representative", "doc_id")
-        texts = self._described.join(chosen, ["doc_id", "digest"], "semi")
-        spread = texts.repartition(shuffle_partitions(texts), "doc_id", "digest").dropDuplicates(["doc_id", "digest"])
-        return materialize(map_slices(spread.drop("digest"), partial(_sketch_sets, self._similarity), _SETS))
+        chosen = self._representatives.select(F.col("representative").alias("doc_id"))
+        nearly = KeyFilter(chosen, "doc_id").maybe(self._texts).repartition(shuffle_partitions(chosen), "doc_id")
+        texts = nearly.join(chosen, "doc_id", "semi").distinct()
+        return materialize(map_slices(texts, partial(_sketch_sets, self._similarity), _SETS))
 
     @cached_property
     def _keys(self) -> DataFrame:
@@ -194,8 +198,8 @@ def _shared_block_counts(texts: DataFrame, similarity: Similarity) -> DataFrame:
     buckets = tasks * (size // (tasks * _BYTES_PER_BUCKET) + 1)
     schema = "bucket int, marks array<int>, owners array<long>"
     packed = map_partitions(texts, partial(_deal_blocks, similarity, buckets), schema).repartitionById(tasks, "bucket")
-    counts = map_groups(packed, ["bucket"], _count_shared, "doc_id long, shared long")
-    return materialize(counts.groupBy("doc_id").agg(F.sum("shared").alias("shared")))
+    owners = map_groups(packed, ["bucket"], _owners_of_shared, "doc_id long")
+    return owners.groupBy("doc_id").agg(F.count("*").alias("shared"))
 
 
 def _deal_blocks(similarity: Similarity, buckets: int, slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -226,19 +230,17 @@ def _deal_blocks(similarity: Similarity, buckets: int, slices: Iterator[pa.Recor
         yield used, lists(blocks[sent].astype(np.int32), lengths), lists(owners[sent], lengths)
 
 
-def _count_shared(bucket: pa.Table) -> Columns:
+def _owners_of_shared(bucket: pa.Table) -> Columns:
     marks, owners = (bucket[name].combine_chunks().flatten().to_numpy() for name in ("marks", "owners"))
     _, which, times = np.unique(marks, return_inverse=True, return_counts=True)
-    return np.unique(owners[times[which] > 1], return_counts=True)
+    return [owners[times[which] > 1]]
 
 
 def _describe(similarity: Similarity, piece: pa.RecordBatch) -> Columns:
-    texts, described = utf8(piece["text"]), []
-    for text, shared, shingles in zip(texts, piece["shared"].to_pylist(), similarity.shingle_sets(texts)):
-        if shared and any(len(blocks) - shared <= slack for _, slack, blocks in similarity.sketches(shingles)):
-            described.append((len(shingles), xxh3_128_digest(shingles), text))
-        else:
-            described.append((len(shingles), None, None))
+    described = []
+    for shingles in similarity.shingle_sets(utf8(piece["text"])):
+        needed = min((len(sketch.blocks) - sketch.slack for sketch in similarity.sketches(shingles)), default=None)
+        described.append((len(shingles), xxh3_128_digest(shingles), needed))
     return piece["doc_id"], *zip(*described)
 
 
