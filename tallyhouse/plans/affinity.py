@@ -17,7 +17,7 @@ from tallyhouse.operators.pagerank import pagerank
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.similarity import similar_sets
 from tallyhouse.plans.lines import catalogued_orders
-from tallyhouse.sources.scratch import materialize, release
+from tallyhouse.sources.scratch import condense, materialize, release
 
 
 def purchases(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def product_communities(orders: DataFrame, products: DataFrame, seed: int = DEFA
 
     ``community_id`` is a community's smallest product. A product that nobody moves to or from stands alone.
     """
-    members = communities(product_moves(orders, products), seed)
+    members = condense(orders.sparkSession, lambda: communities(product_moves(orders, products), seed))
     named = members.groupBy("community").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
     grouped = lookup(members, named, "community").withColumnRenamed("node", "product_id")
     return products.join(grouped, "product_id", "left").select(

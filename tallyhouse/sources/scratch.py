@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -46,13 +46,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     Its readers can prune columns, and the optimizer knows its true size. It lasts until it is released,
     or else to the end of the ``scratch_scope`` or of the application.
     """
-    spark = rows.sparkSession
-    folder = folders.create_temporary(spark, _scope.get() or shared_folder(spark))
-    with _dropping_shuffles(spark):
-        rows.write.parquet(join(folder, "rows"))
-    stored = spark.read.schema(rows.schema).parquet(join(folder, "rows"))
-    _stored_at[stored] = folder
-    return stored
+    return _store(rows, _scope.get())
+
+
+def condense(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove all that it materialized on the way."""
+    outer = _scope.get()
+    with scratch_scope(spark):
+        return _store(compute(), outer)
 
 
 def release(*tables: DataFrame) -> None:
@@ -72,6 +73,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
+def _store(rows: DataFrame, scope: str | None) -> DataFrame:
+    spark = rows.sparkSession
+    folder = folders.create_temporary(spark, scope or shared_folder(spark))
+    with _dropping_shuffles(spark):
+        rows.write.parquet(join(folder, "rows"))
+    stored = spark.read.schema(rows.schema).parquet(join(folder, "rows"))
+    _stored_at[stored] = folder
+    return stored
+
+
 @cache
 def _folder_of_this_process() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="tallyhouse-", ignore_cleanup_errors=True)

@@ -14,7 +14,7 @@ from tallyhouse.jobs import ingest
 from tallyhouse.sources import folders, retention
 from tallyhouse.sources.raw import RawFolder
 from tallyhouse.sources.schemas import ORDER_CHUNKS
-from tallyhouse.sources.scratch import materialize, release
+from tallyhouse.sources.scratch import condense, materialize, release
 from tallyhouse.sources.sinks import publish
 from tallyhouse.statements import sql_statements
 from tests.support import assert_matches_sql, assert_same_rows, crash_before_rename_to, frame, query, rows_of
@@ -57,6 +57,17 @@ def test_a_released_table_leaves_no_files(spark):
     assert files and not any(folders.exists(spark, file) for file in files)
 
 
+def test_condensing_keeps_the_result_and_none_of_the_steps(spark):
+    steps = []
+
+    def doubled():
+        steps.append(materialize(spark.range(3)))
+        return steps[0].select(F.col("id") * 2)
+
+    assert_same_rows(condense(spark, doubled), [(0,), (2,), (4,)])
+    assert not any(folders.exists(spark, file) for file in steps[0].inputFiles())
+
+
 def test_compaction_survives_a_stop_and_then_changes_nothing(spark, messy_store, tmp_path):
     def run():
         return ingest.compact_order_store(spark, messy_store, str(tmp_path), expire=True)
