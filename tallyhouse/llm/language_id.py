@@ -8,6 +8,8 @@ sample, and classifying needs no shuffle.
 import string
 from collections.abc import Iterator, Mapping
 from functools import partial
+from itertools import groupby
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Columns, columns_of, map_partitions, rows_in
 from tallyhouse.llm.columns import doc_id, whole_text
-from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.sources.scratch import materialize, release
 
 UNDETERMINED = "und"
@@ -36,23 +37,23 @@ _NO_CLUE = (string.digits + string.punctuation).encode()
 def learn(labelled: DataFrame, sample_rows: int = 400, excerpt_chars: int = 400) -> dict[str, bytes]:
     """A dictionary for every ``lang``, from a passage of each of at most ``sample_rows`` of its ``text``s.
 
-    A passage has at most ``excerpt_chars`` characters. Hashes of the texts choose rows and passages, so the
-    order of the table does not matter, and copies count once. Rows without a language or a letter teach
-    nothing. More than ``MAX_LANGUAGES`` languages raise ``ValueError``.
+    A passage has at most ``excerpt_chars`` characters. A hash of the text deals it to one of ``sample_rows`` slots,
+    and the smallest hash wins the slot. So the order of the table does not matter, and copies count once. Rows
+    without a language or a letter teach nothing. More than ``MAX_LANGUAGES`` languages raise ``ValueError``.
     """
-    texts = labelled.select(F.col("lang").cast("string"), whole_text()).where("lang IS NOT NULL")
-    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))) + 1
-    excerpts = texts.where(F.col("text").rlike(r"\p{L}")).select(
-        "lang", F.xxhash64("text").alias("draw"), F.substring("text", start, excerpt_chars).alias("excerpt")
+    texts = labelled.select(F.col("lang").cast("string"), whole_text(), F.xxhash64("text").alias("draw"))
+    start = F.pmod(F.hash("draw"), F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))) + 1
+    sample = materialize(
+        texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        .select("lang", "draw", F.substring("text", start, excerpt_chars).alias("excerpt"))
+        .groupBy("lang", F.pmod("draw", F.lit(sample_rows)).alias("slot"))
+        .agg(F.min_by("excerpt", "draw").alias("excerpt"))
     )
-    sample = top_per_group(excerpts.distinct(), ["lang"], [F.col("draw")], sample_rows)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "excerpt")))["excerpt"]
-    contents = materialize(sample.groupBy("lang").agg(F.array_join(in_order, " ").alias("content")))
-    if (count := contents.count()) > MAX_LANGUAGES:
+    if (count := sample.select("lang").distinct().count()) > MAX_LANGUAGES:
         raise ValueError(f"lang has {count} values; at most {MAX_LANGUAGES} languages can be learned")
-    dictionaries = {lang: _normalized(content) for lang, content in sorted(contents.collect())}
-    release(contents)
-    return dictionaries
+    by_language = groupby(sorted(sample.collect()), attrgetter("lang"))
+    release(sample)
+    return {lang: _normalized(" ".join(row.excerpt for row in rows)) for lang, rows in by_language}
 
 
 def identify(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.02) -> DataFrame:
