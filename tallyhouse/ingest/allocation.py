@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.ingest.upsert import named_orders, offered_orders, originals
+from tallyhouse.ingest.upsert import offered_orders
 from tallyhouse.operators.joins import HotKeys, lookup
+from tallyhouse.operators.membership import KeyFilter
 from tallyhouse.operators.ordering import OrderedRows
 from tallyhouse.sources.scratch import materialize
 
@@ -15,7 +16,7 @@ def allocate_stock_to_orders(chunks: DataFrame, orders: DataFrame, products: Dat
     An order counts as its latest chunk has it, and only with a positive quantity. Orders are served by time
     and id, undated ones last; null or negative stock is none. A best seller's queue can span many tasks.
     """
-    new = offered_orders(chunks).join(named_orders(chunks).maybe(originals(orders)), "order_id", "anti")
+    new = offered_orders(chunks).join(KeyFilter(chunks, "order_id").maybe(orders), "order_id", "anti")
     shelves = products.select("product_id", F.greatest("stock", F.lit(0)).alias("stock"))
     waiting = lookup(new.where("quantity > 0"), shelves, "product_id", hot_keys=HotKeys(chunks, "product_id"))
     waiting = materialize(waiting.drop("customer_id", "source_chunk").withColumn("undated", F.isnull("order_date")))

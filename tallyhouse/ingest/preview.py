@@ -16,7 +16,7 @@ def order_chunk_preview(orders: DataFrame, chunks: DataFrame) -> DataFrame:
     """
     conformed = conform_chunks(chunks)
     delivered = conformed.groupBy(*conformed.columns).agg(F.count("*").alias("copies"))
-    nearby = KeyFilter(conform(conformed, ORDERS), "order_id").maybe(conform(orders, ORDERS))
+    nearby = KeyFilter(chunks, "order_id").maybe(conform(orders, ORDERS))
     stored = nearby.distinct()
     values = F.struct(*ORDERS.names)
     before = F.lag(values).over(Window.partitionBy("order_id", "reject_reason").orderBy("chunk_no"))

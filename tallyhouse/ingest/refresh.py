@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.ingest.append import quarantine_rejects
-from tallyhouse.ingest.upsert import ORDER_VERSIONS, named_orders, order_changes, originals
+from tallyhouse.ingest.upsert import ORDER_VERSIONS, order_changes, originals
+from tallyhouse.operators.membership import KeyFilter
 from tallyhouse.plans.lines import priced_lines
 from tallyhouse.plans.sales import present_daily_sales
 from tallyhouse.sources.scratch import materialize
@@ -51,7 +52,7 @@ class DailySalesReport:
         self.build()
         quarantine_rejects(chunks, self._folder)
         known = self._originals.unionByName(self.changes.read().where("sign > 0").drop("sign"))
-        changes = order_changes(named_orders(chunks).maybe(known), chunks)
+        changes = order_changes(KeyFilter(chunks, "order_id").maybe(known), chunks)
         self.changes.append(max(self.changes.versions(), default=0) + 1, changes)
         for version in sorted(set(self.changes.versions()) - set(self.totals.versions())):
             logged = self.changes.read(version)

@@ -35,11 +35,6 @@ def latest_orders(orders: DataFrame, chunks: DataFrame) -> DataFrame:
     return _latest(originals(orders).unionByName(_chunk_versions(chunks)), "version").select("order_id", "version.*")
 
 
-def named_orders(chunks: DataFrame) -> KeyFilter:
-    """A filter that picks the orders of ``chunks`` out of a stored table while it is scanned."""
-    return KeyFilter(chunks.select(F.col("order_id").cast("bigint")), "order_id")
-
-
 def order_changes(known: DataFrame, chunks: DataFrame) -> DataFrame:
     """What ``chunks`` change, given the ``known`` versions of at least their orders, which may hold repeats.
 
@@ -86,7 +81,7 @@ class OrderTable:
     def merge(self, chunks: DataFrame) -> None:
         """Merge all ``chunks`` in one step."""
         quarantine_rejects(chunks, self._folder)
-        changes = materialize(order_changes(self.table.read(near=named_orders(chunks)), chunks))
+        changes = materialize(order_changes(self.table.read(near=KeyFilter(chunks, "order_id")), chunks))
         if not changes.isEmpty():
             self.table.correct(self.table.next_version(), changes)
         release(changes)

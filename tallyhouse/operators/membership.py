@@ -4,6 +4,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallyhouse.functions import ColumnOrName, column
 
@@ -17,13 +18,17 @@ class KeyFilter:
     """A Bloom filter of the ``key`` values of ``wanted``, which is read more than once.
 
     The filter is a table of at most four million 64-bit words, so it can always be broadcast. Beyond sixteen
-    million keys it lets more strangers pass, but it never holds back a wanted row. The range of the first
-    key column also reaches the scan, which skips files only if no wanted key is old. Keys must not be null.
+    million keys it lets more strangers pass, but it never holds back a wanted row. If the first key column
+    is an integer, its range also reaches the scan, which skips files unless a wanted key is old. Keys must
+    not be null.
     """
 
     def __init__(self, wanted: DataFrame, *key: ColumnOrName):
-        self._key = [column(each) for each in key]
-        count, *self._range = wanted.agg(F.count("*"), F.min(key[0]), F.max(key[0])).first()
+        kinds = [field.dataType for field in wanted.select(*key).schema]
+        # Equal numbers of different widths have different hashes.
+        self._key = [column(each).try_cast(kind) for each, kind in zip(key, kinds)]
+        ends = [F.min(key[0]), F.max(key[0])] if isinstance(kinds[0], IntegralType) else []
+        count, *self._range = wanted.agg(F.count("*"), *ends).first()
         self._word_count = min(count // _KEYS_PER_WORD + 1, _MAX_WORDS)
         self._words = self._hashed(wanted).groupBy("_word").agg(F.bit_or("_mask").alias("_bits"))
 
@@ -36,7 +41,8 @@ class KeyFilter:
         return self._probed(rows).where(~self._passes().eqNullSafe(True)).select(*rows.columns)
 
     def _passes(self) -> Column:
-        return self._key[0].between(*self._range) & F.expr("_bits & _mask = _mask")
+        has_bits = F.expr("_bits & _mask = _mask")
+        return self._key[0].between(*self._range) & has_bits if self._range else has_bits
 
     def _probed(self, rows: DataFrame) -> DataFrame:
         return self._hashed(rows).join(F.broadcast(self._words), "_word", "left")

@@ -11,6 +11,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import default_setting
 from tallyhouse.sources import folders
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -76,7 +77,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def _store(rows: DataFrame, scope: str | None) -> DataFrame:
     spark = rows.sparkSession
     folder = folders.create_temporary(spark, scope or shared_folder(spark))
-    with _dropping_shuffles(spark):
+    with default_setting(spark, _SHUFFLE_CLEANUP, "true"):
         rows.write.parquet(join(folder, "rows"))
     stored = spark.read.schema(rows.schema).parquet(join(folder, "rows"))
     _stored_at[stored] = folder
@@ -86,13 +87,3 @@ def _store(rows: DataFrame, scope: str | None) -> DataFrame:
 @cache
 def _folder_of_this_process() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="tallyhouse-", ignore_cleanup_errors=True)
-
-
-@contextmanager
-def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)

@@ -1,15 +1,14 @@
 """What all streaming jobs share: their sources, their checkpoint, and how they are run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from posixpath import join, split
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.plans.lines import priced_lines
+from tallyhouse.session import default_setting
 from tallyhouse.sources import folders
 from tallyhouse.sources.raw import RawFolder
 from tallyhouse.sources.schemas import ORDERS
@@ -86,7 +85,7 @@ class AggregatingJob(StreamJob):
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start the stream with its state in RocksDB, where it can outgrow the executors' heaps."""
-        with _default_setting(self.spark, _STATE_STORE_SETTING, _ROCKSDB):
+        with default_setting(self.spark, _STATE_STORE_SETTING, _ROCKSDB):
             return super().start(interval)
 
     def _lines(self) -> DataFrame:
@@ -97,16 +96,3 @@ class AggregatingJob(StreamJob):
         # Computing the batch is what advances the state. That has to happen exactly once, also for
         # a replayed batch whose result is already stored.
         return materialize(batch)
-
-
-@contextmanager
-def _default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give a setting a value for the length of the block, unless the session has chosen one."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(key)

@@ -256,6 +256,7 @@ def test_a_key_filter_passes_all_wanted_rows_and_few_others(spark):
     both = wanted.others(rows).union(passed)
     assert both.count() == both.distinct().count() == 200_000
     assert KeyFilter(spark.range(0), "id").others(rows).count() == 200_000
+    assert rows_of(KeyFilter(frame(spark, "id int", [(7,)]), "id").maybe(rows)) == [(7,)]
 
 
 def test_communities_of_cliques_in_a_ring(spark):
