@@ -1,9 +1,14 @@
-"""Running Python on the executors over Arrow batches of bounded size."""
+"""Running Python on the executors over Arrow batches of bounded size.
+
+Spark's own batches of text reach 64 MB, which each task holds several times outside the heap. Unless the
+session has chosen a size, the first use of this module lowers it for the session.
+"""
 
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice, pairwise
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +21,13 @@ from pyspark.sql.types import StructType
 _SLICE_BYTES = 1 << 20
 _ROWS_PER_BATCH = 512
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
+# What a Python worker keeps from task to task, and the result schema of the work that it is for.
+_kept: dict[tuple, Any] = {}
+_kept_for: list[pa.Schema] = []
+
 Columns = Sequence[Sequence | np.ndarray | pa.Array]
 
 
@@ -32,6 +44,7 @@ def map_partitions(
     schema, arrow_schema = _prepare(rows, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _start_task(arrow_schema)
         for columns in work(piece for batch in batches for piece in _slices(batch, slice_bytes)):
             yield _batch(columns, arrow_schema)
 
@@ -60,6 +73,14 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
+def kept(load: Callable, source: str | bytes) -> Any:
+    """``load(source)``, which this worker remembers until it gets a task of another kind."""
+    if (load, source) not in _kept:
+        _kept.clear()
+        _kept[load, source] = load(source)
+    return _kept[load, source]
+
+
 def rows_in(slices: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of the slices as tuples of Python values."""
     for piece in slices:
@@ -84,6 +105,8 @@ def lists(values: np.ndarray | pa.Array, lengths: Sequence[int] | np.ndarray) ->
 
 
 def _prepare(rows: DataFrame, schema: StructType | str) -> tuple[StructType, pa.Schema]:
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     # A cluster gets the package through --py-files. Local workers are told where this process found it.
     context = rows.sparkSession.sparkContext
     if context.master.startswith("local"):
@@ -94,6 +117,14 @@ def _prepare(rows: DataFrame, schema: StructType | str) -> tuple[StructType, pa.
     return schema, to_arrow_schema(schema)
 
 
+def _start_task(schema: pa.Schema) -> None:
+    # With one allocator for Arrow and NumPy, each can reuse what the other has freed.
+    pa.set_memory_pool(pa.system_memory_pool())
+    if _kept_for != [schema]:
+        _kept.clear()
+        _kept_for[:] = [schema]
+
+
 def _slices(batch: pa.RecordBatch, slice_bytes: int) -> Iterator[pa.RecordBatch]:
     sizes = np.full(batch.num_rows, 8 * batch.num_columns)
     for column in batch.columns:

@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import Columns, lists, map_slices
+from tallyhouse.llm.batches import Columns, kept, lists, map_slices
 from tallyhouse.llm.columns import doc_id, whole_text
 from tallyhouse.llm.tokens import ID_TYPE, PieceMemo
 
@@ -136,19 +136,16 @@ class Vocabulary:
         return False
 
 
-_load = lru_cache(maxsize=1)(Vocabulary)
-
-
 def _share(rows: DataFrame, ranks_file: str) -> Broadcast:
     return rows.sparkSession.sparkContext.broadcast(Path(ranks_file).read_bytes())
 
 
 def _encode_slice(ranks: Broadcast, pattern: str, round_trip: bool, piece: pa.RecordBatch) -> Columns:
-    vocabulary, split = _load(ranks.value), regex.compile(pattern).findall
+    vocabulary, split = kept(Vocabulary, ranks.value), regex.compile(pattern).findall
     pieces = pa.array([split(text, concurrent=False) for text in piece["text"].to_pylist()], pa.list_(pa.string()))
     ids = vocabulary.memo.ids_of(pieces)
     return (piece["doc_id"], ids, vocabulary.decode(ids.to_pylist())) if round_trip else (piece["doc_id"], ids)
 
 
 def _decode_slice(ranks: Broadcast, piece: pa.RecordBatch) -> Columns:
-    return piece["doc_id"], _load(ranks.value).decode(piece["ids"].to_pylist())
+    return piece["doc_id"], kept(Vocabulary, ranks.value).decode(piece["ids"].to_pylist())

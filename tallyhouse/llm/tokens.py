@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Callable, Sequence
-from functools import lru_cache, partial
+from functools import partial
 from itertools import islice
 from pathlib import Path
 
@@ -13,13 +13,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.batches import Columns, lists, map_slices, utf8
+from tallyhouse.llm.batches import Columns, kept, lists, map_slices, utf8
 from tallyhouse.llm.columns import doc_id, whole_text
 
 ID_TYPE = np.dtype("<u4")
 
 # Larger slices share more words.
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 6 << 20
 
 # A full memo takes about 100 MB.
 _MEMO_ENTRIES = 650_000
@@ -74,7 +74,6 @@ class PieceMemo:
         return pc.binary_join(lists(in_order, pc.list_value_length(texts).to_numpy()), b"")
 
 
-@lru_cache(maxsize=1)
 def _load(definition: str) -> tuple[Tokenizer, PieceMemo]:
     # A task has one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -85,7 +84,7 @@ def _load(definition: str) -> tuple[Tokenizer, PieceMemo]:
 
 
 def _tokenize_slice(definition: Broadcast, by_word: bool, piece: pa.RecordBatch) -> Columns:
-    tokenizer, memo = _load(definition.value)
+    tokenizer, memo = kept(_load, definition.value)
     if by_word:
         return piece["doc_id"], memo.ids_of(pc.ascii_split_whitespace(piece["text"]))
     return piece["doc_id"], [_encode(tokenizer, text).tobytes() for text in utf8(piece["text"])]
