@@ -197,8 +197,10 @@ def _shared_block_counts(texts: DataFrame, similarity: Similarity) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = tasks * (size // (tasks * _BYTES_PER_BUCKET) + 1)
     schema = "bucket int, marks array<int>, owners array<long>"
-    packed = map_partitions(texts, partial(_deal_blocks, similarity, buckets), schema).repartitionById(tasks, "bucket")
-    owners = map_groups(packed, ["bucket"], _owners_of_shared, "doc_id long")
+    # A task that is run again must cut the same slices, whatever the order in which its rows arrive.
+    ordered = texts.sortWithinPartitions("doc_id", "text")
+    packed = map_partitions(ordered, partial(_deal_blocks, similarity, buckets), schema)
+    owners = map_groups(packed.repartitionById(tasks, "bucket"), ["bucket"], _owners_of_shared, "doc_id long")
     return owners.groupBy("doc_id").agg(F.count("*").alias("shared"))
 
 
