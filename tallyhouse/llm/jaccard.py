@@ -26,7 +26,7 @@ from tallyhouse.operators.components import component_roots
 from tallyhouse.operators.joins import HotKeys, lookup
 from tallyhouse.operators.membership import KeyFilter
 from tallyhouse.operators.sizing import shuffle_partitions
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import condense, materialize
 
 # The blocks of so much text make a bucket: under a million for prose.
 _BYTES_PER_BUCKET = 8 << 20
@@ -184,7 +184,8 @@ def keep_one_of_each(docs: DataFrame, similarity: Similarity = Similarity()) ->
     Of rows that share that id, the one with the first text in sort order stays. Rows whose id is null
     link with nothing and all stay.
     """
-    first = JaccardJoin(docs, similarity).components().where("doc_id = component_id").select("doc_id")
+    components = condense(docs.sparkSession, JaccardJoin(docs, similarity).components)
+    first = components.where("doc_id = component_id").select("doc_id")
     rows = docs.select(doc_id(), F.struct("*").alias("row")).join(first, "doc_id", "semi")
     numbered = rows.withColumn("copy", F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text")))
     return numbered.where("copy = 1").select("row.*").union(docs.where("doc_id IS NULL"))

@@ -35,7 +35,7 @@ from tallyhouse.llm.columns import ROW_KEY_TYPE, row_key, whole_text
 from tallyhouse.llm.words import Words, covered, mix, runs
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.sizing import shuffle_partitions
-from tallyhouse.sources.scratch import materialize, release
+from tallyhouse.sources.scratch import condense, materialize, release
 
 _STRETCHES = f"anchor long, times long, key {ROW_KEY_TYPE}, starts array<int>, lead int, passage binary"
 _MATCHES = f"key {ROW_KEY_TYPE}, starts array<int>, offset int, length int, digest binary"
@@ -57,19 +57,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, group_size: int = 256) ->
         raise ValueError("window must be positive and group_size at least 2")
     winnowing = _Winnowing(window, anchor_words=(window + 3) // 4)
     texts = docs.select(row_key(), whole_text())
-
-    seeded = texts.join(_shared_anchors(texts, winnowing), "key")
-    group = F.pmod(F.xxhash64("key", F.get("starts", 0)), F.ceil(F.col("times") / group_size))
-    stretches = (
-        map_slices(seeded, partial(_cut_stretches, winnowing), _STRETCHES)
-        .select("anchor", group.alias("group"), "times", "lead", "passage", "key", "starts")
-        .repartition(shuffle_partitions(docs), "anchor", "group")
-        .sortWithinPartitions("anchor", "group")
-    )
-    matches = materialize(map_partitions(stretches, partial(_extend_groups, window, group_size), _MATCHES))
-    repeats = materialize(_repeats_per_text(matches))
-    release(matches)
-    return _cut(docs, repeats)
+    return _cut(docs, condense(docs.sparkSession, lambda: _repeats_per_text(_matches(texts, winnowing, group_size))))
 
 
 @dataclass(frozen=True)
@@ -91,6 +79,19 @@ class _Winnowing:
         return hashes[anchors].view(np.int64), anchors, windows[first], windows[first] + count - 1 + self.window
 
 
+def _matches(texts: DataFrame, winnowing: _Winnowing, group_size: int) -> DataFrame:
+    """The repeats that extension finds, and the windows that it leaves open with their ``digest``."""
+    seeded = texts.join(_shared_anchors(texts, winnowing), "key")
+    group = F.pmod(F.xxhash64("key", F.get("starts", 0)), F.ceil(F.col("times") / group_size))
+    stretches = (
+        map_slices(seeded, partial(_cut_stretches, winnowing), _STRETCHES)
+        .select("anchor", group.alias("group"), "times", "lead", "passage", "key", "starts")
+        .repartition(shuffle_partitions(texts), "anchor", "group")
+        .sortWithinPartitions("anchor", "group")
+    )
+    return materialize(map_partitions(stretches, partial(_extend_groups, winnowing.window, group_size), _MATCHES))
+
+
 def _shared_anchors(texts: DataFrame, winnowing: _Winnowing) -> DataFrame:
     """For each ``key``, its ``shared`` anchors with the ``times`` that they occur in all texts."""
     schema = f"key {ROW_KEY_TYPE}, anchors array<struct<anchor: bigint, times: bigint>>"
