@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import computed_once, row_key, whole_text
 from tallyhouse.operators.joins import HotKeys, lookup
-from tallyhouse.sources.scratch import materialize, release
+from tallyhouse.operators.membership import KeyFilter
+from tallyhouse.sources.scratch import condense, materialize
 
 # The seed formats. Look-behinds and possessive repeats change no match; they keep the search linear and
 # its stack flat on very long runs.
@@ -61,7 +62,9 @@ def find(docs: DataFrame, min_confidence: float = 0.7, iterations: int = 3) -> D
     add nothing to a confidence. Texts of any length are read whole, other columns are ignored, and an empty
     table gives an empty result.
     """
-    return _with_spans(docs.select(row_key()), docs, min_confidence, iterations).select("key.doc_id", "spans")
+    found = condense(docs.sparkSession, lambda: _spans_per_text(docs, min_confidence, iterations))
+    spans = F.coalesce("spans", F.array().cast(_SPANS)).alias("spans")
+    return docs.select(row_key()).join(found, "key", "left").select("key.doc_id", spans)
 
 
 def redact(docs: DataFrame, min_confidence: float = 0.7, iterations: int = 3) -> DataFrame:
@@ -70,14 +73,15 @@ def redact(docs: DataFrame, min_confidence: float = 0.7, iterations: int = 3) ->
     Overlapping spans become one mark. Texts without spans, null ones included, and all other columns
     stay as they are.
     """
-    rows = docs.select(row_key(), F.struct("*").alias("row"))
-    text = F.when(F.size("spans") > 0, _redacted(F.col("row.text"), F.col("gaps"))).otherwise(F.col("row.text"))
-    found = _with_spans(rows, docs, min_confidence, iterations)
-    return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    found = condense(docs.sparkSession, lambda: _spans_per_text(docs, min_confidence, iterations).drop("spans"))
+    rows, affected = docs.select(row_key(), F.struct("*").alias("row")), KeyFilter(found, F.xxhash64("key"))
+    text = F.when(F.isnull("gaps"), F.col("row.text")).otherwise(_redacted(F.col("row.text"), F.col("gaps")))
+    changed = affected.maybe(rows).join(found, "key", "left").select(F.col("row").withField("text", text))
+    return affected.others(rows).select("row").union(changed).select("row.*")
 
 
-def _with_spans(rows: DataFrame, docs: DataFrame, min_confidence: float, iterations: int) -> DataFrame:
-    """Add the ``spans`` of each ``key``, and the ``gaps`` of text that no span covers."""
+def _spans_per_text(docs: DataFrame, min_confidence: float, iterations: int) -> DataFrame:
+    """The ``spans`` of each ``key`` that has any, and the ``gaps`` of text that no span covers."""
     if not 0 < min_confidence <= 1 or iterations < 1:
         raise ValueError("min_confidence must be above 0 and at most 1, and iterations positive")
     mentions = materialize(_mentions(docs))
@@ -94,9 +98,7 @@ def _with_spans(rows: DataFrame, docs: DataFrame, min_confidence: float, iterati
     listed = F.sort_array(F.collect_list(F.struct("place", F.struct("start", "end", "kind", "seed").alias("span"))))
     gap = F.when(F.col("gap_start") <= F.col("start"), F.struct("gap_start", F.col("start").alias("gap_end"), "kind"))
     gaps = F.struct(F.sort_array(F.collect_list(gap)).alias("before_spans"), F.max("end").alias("rest_start"))
-    per_text = materialize(spans.groupBy("key").agg(listed["span"].alias("spans"), gaps.alias("gaps")))
-    release(mentions)
-    return rows.join(per_text, "key", "left").withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
+    return spans.groupBy("key").agg(listed["span"].alias("spans"), gaps.alias("gaps"))
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
@@ -201,9 +203,7 @@ def _bootstrap(instances: DataFrame, least: int, iterations: int) -> DataFrame:
     for _ in range(iterations - 1):
         added = lookup(open_edges, found, "value", hot_keys=hot_values).groupBy("pattern").agg(*votes)
         rescored = seeded.unionByName(added, allowMissingColumns=True).groupBy("pattern")
-        earlier, found = found, discover(rescored.agg(*(F.sum(name).alias(name) for name in ("size", *KINDS))))
-        release(earlier)
-    release(graph, seeded)
+        found = discover(rescored.agg(*(F.sum(name).alias(name) for name in ("size", *KINDS))))
     return found.select("value", "kind")
 
 
