@@ -38,6 +38,9 @@ _UNIFORM = 1 / 256
 # The discounts of counts 1, 2 and above where there are too few n-grams to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# The larger a slice, the more of its n-grams are the same.
+_SLICE_BYTES = 6 << 20
+
 
 def estimate(docs: DataFrame, order: int = 4, by: ColumnOrName = "lang") -> DataFrame:
     """Count the n-grams of all ``docs``, and return a stored table of entries: ``hash``, ``weight`` and ``count``.
@@ -47,7 +50,7 @@ def estimate(docs: DataFrame, order: int = 4, by: ColumnOrName = "lang") -> Data
     if not 1 <= order <= 7:
         raise ValueError(f"order must be from 1 to 7, got {order}")
     texts = docs.select(F.xxhash64(by).alias("language"), whole_text())
-    counts = map_partitions(texts, partial(_count_grams, order), "language long, gram long, count long")
+    counts = map_partitions(texts, partial(_count_grams, order), "language long, gram long, count long", _SLICE_BYTES)
     grams = materialize(_all_orders(counts.groupBy("language", "gram").agg(F.sum("count").alias("count")), order))
     shares = materialize(_discounted(grams))
     entries = materialize(map_partitions(_weights(shares, order), _hash_entries, "hash long, weight long, count long"))
@@ -73,6 +76,7 @@ def perplexities(
         docs.select(F.xxhash64(by).alias("language"), whole_text(), row_key(), F.col("lang").cast("string")),
         partial(_score, arrays, order, least > 1),
         f"key {ROW_KEY_TYPE}, lang string, language long, predicted long, weight long, missed array<long>",
+        _SLICE_BYTES,
     ).distinct()
     if least > 1:
         scored = _add_rare_weights(materialize(scored), model.where(F.col("count") < least))
@@ -188,13 +192,15 @@ def _score(arrays: Broadcast, order: int, report_missed: bool, slices: Iterator[
         grams, predicted = _grams(utf8(piece["text"]), order)
         encoded = pc.dictionary_encode(grams)
         distinct, which = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-        wanted = []
+        roles = []
         for length in range(1, order + 1):
             gram = distinct >> 8 * (order - length)
             context = gram % 256 ** (length - 1)
-            wanted += [_entry_hashes(language, length, gram), _entry_hashes(language, -length, context)]
-        wanted = np.stack(wanted, axis=1)
-        places = np.searchsorted(hashes, wanted)
+            roles += [_entry_hashes(language, length, gram), _entry_hashes(language, -length, context)]
+        wanted = np.stack(roles, axis=1)
+        # Searching in ascending order keeps the arrays in the processor's cache.
+        ascending, unsorted = np.unique(wanted, return_inverse=True)
+        places = np.searchsorted(hashes, ascending)[unsorted].reshape(wanted.shape)
         absent = hashes[places] != wanted
 
         firsts = np.cumsum(predicted) - predicted
