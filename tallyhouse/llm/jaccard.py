@@ -7,7 +7,8 @@
 4. The Hamming distance of the folded sketches discards most false pairs, and the shingles decide the rest.
 
 For components, every document is first verified against one central neighbour only. Then just the pairs
-that are not yet connected are looked at, so a group of near copies costs links and not pairs.
+that are not yet connected are looked at, so a group of near copies costs links and not pairs. Pages of one
+template cost no pairs either: of two similar sets, the smaller has hardly any shingles that are unique to it.
 """
 
 from collections.abc import Iterator
@@ -52,8 +53,7 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """Every row's ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
         roots = component_roots(self.copies().union(self._verified(self._pairs_with_leaders()).drop("similarity")))
-        part = F.coalesce("root", "node").alias("part")
-        placed = self._keys.join(roots, "node", "left").select("block", "node", part)
+        placed = self._keys.join(roots, "node", "left").withColumn("part", F.coalesce("root", "node"))
         more = materialize(self._links_across(placed))
         if not more.isEmpty():
             roots = component_roots(roots.union(more.drop("similarity")))
@@ -70,7 +70,7 @@ class JaccardJoin:
 
         Near copies all link with each other, so this grows with the square of their number.
         """
-        return self._links_across(self._keys.select("block", "node", F.col("node").alias("part")))
+        return self._links_across(self._keys.withColumn("part", F.col("node")))
 
     @cached_property
     def _described(self) -> DataFrame:
@@ -94,10 +94,21 @@ class JaccardJoin:
         texts = nearly.join(chosen, "doc_id", "semi").distinct()
         return materialize(map_slices(texts, partial(_sketch_sets, self._similarity), _SETS))
 
+    def _sketches(self) -> DataFrame:
+        """The sketches of the sets that can be the larger of a similar pair; a ``tight`` one can be the smaller."""
+        sets, percent = self._sets.withColumn("set", F.xxhash64("folded")), self._similarity.percent
+        holders = sets.withColumn("shingle", F.explode("shingles")).groupBy("shingle")
+        unique = holders.agg(F.min("node"), F.min("set"), F.count("*")).toDF("shingle", "node", "set", "holders")
+        counted = sets.join(unique.where("holders = 1").groupBy("node", "set").count(), ["node", "set"], "left")
+        shareable = F.col("size") - F.coalesce("count", F.lit(0))
+        tight = (shareable * (100 + percent) >= 2 * percent * F.col("size")).alias("tight")
+        viable = counted.where(shareable * 100 >= percent * F.col("size"))
+        return materialize(viable.select("node", "set", tight, F.inline("sketches")))
+
     @cached_property
     def _keys(self) -> DataFrame:
         """Each ``block`` on which a ``node`` joins, and the node's ``oddity``: low if its blocks are common."""
-        sketches = self._sets.select("node", F.xxhash64("folded").alias("set"), F.inline("sketches"))
+        sketches = self._sketches()
         blocks = sketches.withColumn("filled", F.size("blocks")).withColumn("block", F.explode("blocks")).drop("blocks")
         shared = lookup(blocks, blocks.groupBy("block").count().where("count > 1"), "block")
         in_sketch = Window.partitionBy("node", "set", "band")
@@ -108,7 +119,8 @@ class JaccardJoin:
                 "oddity": (own + F.sum(1 / F.col("count")).over(in_sketch)) / F.col("filled"),
             }
         )
-        return materialize(ranked.where("place <= slack + 1").select("block", "node", F.col("oddity").cast("float")))
+        rarest = ranked.where("place <= slack + 1")
+        return materialize(rarest.select("block", "node", "tight", F.col("oddity").cast("float")))
 
     def _pairs_with_leaders(self) -> DataFrame:
         """Each node with the least odd of the leaders of its blocks that the sketches allow.
@@ -137,30 +149,28 @@ class JaccardJoin:
     def _links_across(self, keys: DataFrame) -> DataFrame:
         """The links between nodes that share a block and lie in different ``part``s.
 
-        Only the nodes outside a block's largest part go looking, and large blocks are cut into tiles.
+        Only the nodes outside a block's largest part go looking: the tight ones among all its nodes, and
+        the others among the tight ones of that part. Each such ``search`` is cut into tiles.
         """
-        parts = keys.groupBy("block", "part").count().groupBy("block")
-        sizes = parts.agg(F.max(F.struct("count", "part")).alias("main"), F.sum("count").alias("members"))
-        outsiders = (F.col("members") - F.col("main.count")).alias("outsiders")
-        mixed = sizes.select("block", F.col("main.part").alias("main"), "members", outsiders).where("outsiders > 0")
-        folds = self._sets.select("node", "size", "folded")
-        members = materialize(lookup(keys, mixed, "block", hot_keys=self._common_blocks).join(folds, "node"))
-
-        def tiled(rows: DataFrame, name: str, own: str, other: str) -> DataFrame:
-            def tiles(count: str) -> Column:
-                return F.ceil(F.col(count) / self._tile)
-
-            return rows.select(
+        keys = keys.select("block", "node", "part", "tight")
+        searches = lookup(keys, _searches(keys), "block", hot_keys=self._common_blocks)
+        in_main, tight, is_wide = F.col("part") == F.col("main"), F.col("tight"), F.col("search") == "wide"
+        roles = {"seeks": ~in_main & (tight == is_wide), "is_sought": is_wide | (in_main & tight)}
+        involved = searches.select("*", F.inline("searches")).withColumns(roles).where("seeks OR is_sought")
+        involved = materialize(involved.drop("searches").join(self._sets.select("node", "size", "folded"), "node"))
+
+        def tiled(role: str, name: str, own: str, other: str) -> DataFrame:
+            return involved.where(role).select(
                 "block",
-                "main",
-                F.pmod(F.xxhash64("node"), tiles(own)).alias(own),
-                F.explode(F.sequence(F.lit(0), tiles(other) - 1)).alias(other),
+                "search",
+                F.pmod(F.xxhash64("node"), F.ceil(F.col(own) / self._tile)).alias(own),
+                F.explode(F.sequence(F.lit(0), F.ceil(F.col(other) / self._tile) - 1)).alias(other),
                 F.struct("node", "part", "size", "folded").alias(name),
             )
 
-        seekers = tiled(members.where("part != main"), "seeker", "outsiders", "members")
-        met = seekers.join(tiled(members, "member", "members", "outsiders"), ["block", "main", "outsiders", "members"])
-        apart = met.where("member.part = main OR member.part < seeker.part")
+        seekers = tiled("seeks", "seeker", "seekers", "members")
+        members = tiled("is_sought", "member", "members", "seekers")
+        apart = seekers.join(members, ["block", "search", "seekers", "members"]).where("member.part != seeker.part")
         close = apart.where(self._similarity.may_hold(F.col("seeker"), F.col("member")))
         return self._verified(close.select("seeker.node", "member.node"))
 
@@ -191,6 +201,22 @@ def keep_one_of_each(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return numbered.where("copy = 1").select("row.*").union(docs.where("doc_id IS NULL"))
 
 
+def _searches(keys: DataFrame) -> DataFrame:
+    """Each block's ``main`` part, and those of its two ``searches`` that have both ``seekers`` and ``members``."""
+    parts = keys.groupBy("block", "part").agg(F.count("*").alias("all"), F.count_if("tight").alias("tight"))
+    main = F.max(F.struct("all", "part", "tight"))
+    outside, tight_outside = F.sum("all") - main["all"], F.sum("tight") - main["tight"]
+
+    def search(name: str, seekers: Column, members: Column) -> Column:
+        described = F.struct(F.lit(name).alias("search"), seekers.alias("seekers"), members.alias("members"))
+        return F.when((seekers > 0) & (members > 0), described)
+
+    wide = search("wide", tight_outside, F.sum("all"))
+    both = F.array(wide, search("narrow", outside - tight_outside, main["tight"]))
+    blocks = parts.groupBy("block").agg(main["part"].alias("main"), F.array_compact(both).alias("searches"))
+    return blocks.where(F.size("searches") > 0)
+
+
 def _shared_block_counts(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """For each ``doc_id``, at least the number of its blocks that are ``shared`` with another row."""
     texts = texts.where("doc_id IS NOT NULL")

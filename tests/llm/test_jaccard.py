@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import jaccard, queries
 from tallyhouse.llm.jaccard import JaccardJoin, keep_one_of_each
 from tallyhouse.llm.parity import Similarity, folded
 from tests.llm import corpora
@@ -99,6 +99,21 @@ def test_a_large_group_of_near_copies_costs_links_and_not_pairs(spark, monkeypat
     assert sum(compared) < 4 * 3000
 
 
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    chance, compared, searches = random.Random(12), [], jaccard._searches
+    template = prose(chance, 100)
+
+    def counting(keys):
+        compared.extend(rows_of(searches(keys).selectExpr("inline(searches)").selectExpr("sum(seekers * members)")))
+        return searches(keys)
+
+    monkeypatch.setattr(jaccard, "_searches", counting)
+    pages = [f"{template} page{number} {prose(chance, 15)}" for number in range(2000)]
+    found = JaccardJoin(documents(spark, [*pages, f"{pages[0]} again"])).components()
+    assert rows_of(found.where("doc_id != component_id").drop("n_shingles")) == [(2000, 0)]
+    assert (compared[0][0] or 0) < 50 * len(pages)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     exactly_at_threshold = ["a b c d e f g h", "a b c d e f g h i"]
     rows = [(4, exactly_at_threshold[0]), *[(3, exactly_at_threshold[1])] * 2, (5, None), (6, None)]
