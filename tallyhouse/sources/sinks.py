@@ -12,6 +12,9 @@ from tallyhouse.sources import folders
 MAX_ROWS_PER_FILE = 1_000_000
 REPLACED = "_replaced"
 
+# This asks ``show`` for everything: no JVM array is longer.
+_ALL_ROWS = 2**31 - 1
+
 
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write a new dataset in files of bounded length; fails if ``path`` exists."""
@@ -48,4 +51,4 @@ def print_report(title: str, report: DataFrame) -> None:
     """Print all rows of a report with whole cells, and amounts with two decimals instead of exponents."""
     amounts = {name: F.col(name).cast("decimal(38, 2)") for name, kind in report.dtypes if kind == "double"}
     print(title)
-    report.withColumns(amounts).show(report.count(), truncate=False)
+    report.withColumns(amounts).show(_ALL_ROWS, truncate=False)
