@@ -17,7 +17,8 @@ from tallyhouse.llm.batches import Columns, map_slices, utf8
 from tallyhouse.llm.columns import ROW_KEY_TYPE, row_key, whole_text
 from tallyhouse.llm.words import Words, covered, mix
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import materialize, release
+from tallyhouse.operators.membership import KeyFilter
+from tallyhouse.sources.scratch import condense, materialize, release
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -52,10 +53,13 @@ def assess(docs: DataFrame, band: Sequence[float] = (0.6, 2.0), order: int = 4)
 
 
 def keep_good(docs: DataFrame, band: Sequence[float] = (0.6, 2.0), order: int = 4) -> DataFrame:
-    """The rows that ``assess`` keeps, with all their columns."""
-    rejected = _judged(docs, band, order).where("NOT kept").select(F.struct("key", "lang").alias("which"))
-    rows = docs.select(_which(), F.struct("*").alias("row"))
-    return rows.join(materialize(rejected), "which", "anti").select("row.*")
+    """The rows that ``assess`` keeps, with all their columns. Few but the rejected ones are shuffled."""
+    which = F.struct("key", "lang").alias("which")
+    rejected = condense(docs.sparkSession, lambda: _judged(docs, band, order).where("NOT kept").select(which))
+    rows, suspects = docs.select(_which(), F.struct("*").alias("row")), KeyFilter(rejected, F.xxhash64("which"))
+    # The optimizer would move an anti join ahead of the filter, and shuffle all texts.
+    looked_up = suspects.maybe(rows).join(rejected.withColumn("rejected", F.lit(True)), "which", "left")
+    return suspects.others(rows).union(looked_up.where("rejected IS NULL").drop("rejected")).select("row.*")
 
 
 def _which() -> Column:
