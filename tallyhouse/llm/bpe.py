@@ -17,13 +17,13 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Columns, kept, lists, map_slices
 from tallyhouse.llm.columns import doc_id, whole_text
+from tallyhouse.llm.splitting import split_texts
 from tallyhouse.llm.tokens import ID_TYPE, PieceMemo
 
 # The usual split pattern of byte-level vocabularies: contractions, words, numbers, symbols and white space.
@@ -141,9 +141,8 @@ def _share(rows: DataFrame, ranks_file: str) -> Broadcast:
 
 
 def _encode_slice(ranks: Broadcast, pattern: str, round_trip: bool, piece: pa.RecordBatch) -> Columns:
-    vocabulary, split = kept(Vocabulary, ranks.value), regex.compile(pattern).findall
-    pieces = pa.array([split(text, concurrent=False) for text in piece["text"].to_pylist()], pa.list_(pa.string()))
-    ids = vocabulary.memo.ids_of(pieces)
+    vocabulary = kept(Vocabulary, ranks.value)
+    ids = vocabulary.memo.ids_of(split_texts(piece["text"], pattern))
     return (piece["doc_id"], ids, vocabulary.decode(ids.to_pylist())) if round_trip else (piece["doc_id"], ids)
 
 

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 
 from tallyhouse.llm import bpe, queries, tokens
@@ -53,6 +54,19 @@ def test_odd_rows_make_the_round_trip(spark):
     assert_same_rows(bpe.decode(encoded, RANKS), [(n, (text or "").encode()) for n, text, _ in rows])
 
 
+def test_every_letter_digit_and_space_is_split_as_the_library_splits_it(spark):
+    characters = regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(0x110000))))
+    texts = ["'s ".join(characters[first : first + 100]) + "'s" for first in range(0, len(characters), 100)]
+    expected = map(packed_ids, map(library_encoding(RANKS).encode_ordinary, texts))
+    assert_same_rows(bpe.encode(documents(spark, texts), RANKS), list(enumerate(expected)))
+
+
+def test_a_pattern_with_groups_splits_into_whole_matches(spark):
+    pattern, text = r"'(s|ll)| ?(\p{L})+|\s+|.", "We'll see what it's worth: 12"
+    expected = packed_ids(library_encoding(RANKS, pattern).encode_ordinary(text))
+    assert_same_rows(bpe.encode(documents(spark, [text]), RANKS, pattern), [(0, expected)])
+
+
 def test_a_word_of_a_million_bytes_makes_the_round_trip(spark):
     word = "".join(random.Random(14).choices("aet", k=1_000_000))
     assert bpe.encode(documents(spark, [word]), RANKS, round_trip=True).first().decoded == word.encode()
