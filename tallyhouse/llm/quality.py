@@ -28,9 +28,6 @@ SYMBOLS = "#*$%&|<>"
 # What the model is not taught, so that junk stays surprising however much of it the corpus holds.
 _MARKUP = f"[{SYMBOLS}]+|[!?]{{2,}}"
 
-# A text is counted once if its copies are more than one in so many documents.
-_MUCH_COPIED = 10_000
-
 # White space and the continuation bytes of UTF-8.
 _NO_WORD_CHARACTER = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 
@@ -43,7 +40,7 @@ def assess(docs: DataFrame, band: Sequence[float] = (0.6, 2.0), order: int = 4)
     A document has ``base_failed`` if it has fewer than 20 words, or if more than 30% of them lie in
     eight-word windows that it holds twice. It is ``kept`` if it has not, and if its ``perplexity`` lies from
     ``lowest_perplexity`` to ``highest_perplexity``: the two ends of ``band`` times the median of its half
-    of its language. The models and the medians come from all of ``docs``.
+    of its language. The models and the medians come from all of ``docs``; exact copies count once.
 
     A null text is empty and fails. A null language is one like any other. Ids may be null or repeated, and
     equal rows get equal results. Texts of any length are read whole, other columns are ignored, and an
@@ -97,16 +94,13 @@ def _judged(docs: DataFrame, band: Sequence[float], order: int) -> DataFrame:
 
 
 def _teaching_texts(docs: DataFrame) -> DataFrame:
-    """All texts without markup. A much copied one counts once, so that it does not crowd out its language."""
-    docs = docs.withColumn("content", F.xxhash64("text", "lang"))
-    much_copied = (
-        docs.groupBy(F.col("content").alias("copied"))
-        .agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
-        .where(F.col("copies") > max(1, docs.count() // _MUCH_COPIED))
-    )
-    is_copy = (F.col("content") == F.col("copied")) & (F.col("doc_id") > F.col("original"))
-    # Fewer than _MUCH_COPIED texts can have that many copies.
-    once = docs.join(F.broadcast(materialize(much_copied)), is_copy, "anti")
+    """Every different text of a language once and without markup, so that copies crowd nothing out.
+
+    Only the texts that may have a copy are shuffled, and each task sends one of its copies.
+    """
+    texts = docs.select("text", "lang", "half", F.xxhash64("text", "lang").alias("content"))
+    copied = KeyFilter(materialize(texts.groupBy("content").count().where("count > 1")), "content")
+    once = copied.others(texts).union(copied.maybe(texts).distinct())
     return once.withColumn("text", F.regexp_replace("text", _MARKUP, ""))
 
 

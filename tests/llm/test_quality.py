@@ -104,6 +104,18 @@ def test_both_ends_of_each_languages_band_reject(spark):
     assert judged[len(junk)].highest_perplexity > 1.5 * judged[len(junk) + 1].highest_perplexity
 
 
+def test_copies_change_no_verdict_however_large_the_corpus(spark):
+    chance = random.Random(20)
+    rows = [(number, prose(chance, 60), "en") for number in range(30)]
+    copies = [rows[0], (None, *rows[1][1:]), (30, *rows[2][1:])]
+    many_more = [(number, "kurz", "de") for number in range(100, 40_000)]
+
+    def verdicts(corpus: list[tuple]) -> set[tuple]:
+        return set(rows_of(quality.assess(documents(spark, corpus)).where("doc_id < 30")))
+
+    assert verdicts(rows + copies + many_more) == verdicts(rows)
+
+
 def test_the_sample_is_measured_exactly_and_judged_like_its_labels(spark, sample_store):
     judged = queries.document_quality(spark, sample_store).toArrow()
     expected = [(number, *plain_measures(text)) for number, text in texts_by_id(sample_store).items()]
