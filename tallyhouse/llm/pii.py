@@ -6,6 +6,9 @@ the graph between the two, a pattern is as reliable as its instances, and an ins
 (Agichtein and Gravano, "Snowball", 2000). So "call" is learned from international numbers and then finds a
 local one, which vouches for the other contexts in which it stands. Look-alikes, such as card numbers with a
 wrong check digit, are counter-examples: they weigh against their patterns and are never reported.
+
+Two more sorts of instances are certain from the start, and teach patterns as the seeds do: those that the
+caller knows to be personal, and the long values that any text assigns to a name such as ``password``.
 """
 
 from codecs import BOM_UTF32_BE
@@ -27,9 +30,20 @@ SEED_FORMATS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 
-# The kind of a discovered identifier whose patterns point to no single kind of seed.
-OTHER = "id"
-KINDS = (*SEED_FORMATS, OTHER)
+# Numbers that stand side by side run together in the seed formats and fail as one. These usual shapes of
+# phone and card numbers end by themselves.
+_ADJOINING = (
+    r"\+[0-9]{1,3}[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"
+    r"|(?<![0-9])[3-6](?:[0-9]{13,18}|[0-9]{3}(?:[ -][0-9]{4}){3})(?![0-9])"
+)
+
+# The kind of a credential, and that of an identifier whose patterns point to no single other kind.
+SECRET, OTHER = "secret", "id"
+KINDS = (*SEED_FORMATS, SECRET, OTHER)
+
+# The pattern of a value that is assigned to the name of a credential, and the length from which it surely is one.
+_ASSIGNMENT = r"""(?:token|secret|password|passwd|api.?key|access.?key)["']? ?[=:] ?["']?\t"""
+_SECRET_CHARACTERS = 16
 
 # An instance of these shapes that holds no seed has failed its format's check.
 _LOOK_ALIKE = rf"^(?:[0-9](?:[ -]?[0-9]){{13,18}}|{SEED_FORMATS['ip']})$"
@@ -51,48 +65,58 @@ _CERTAIN = 1_000_000
 _SPANS = "array<struct<start: bigint, end: bigint, kind: string, seed: boolean>>"
 
 
-def find(docs: DataFrame, min_confidence: float = 0.7, iterations: int = 3) -> DataFrame:
+def find(
+    docs: DataFrame, min_confidence: float = 0.7, iterations: int = 3, known: DataFrame | None = None
+) -> DataFrame:
     """The ``doc_id`` and the ``spans`` of personal data of every row of ``docs``.
 
     A span has ``start`` and an exclusive ``end`` in code points, a ``kind`` and whether it is a ``seed``. Spans
     are sorted by start and then by kind as in ``KINDS``, and may overlap. A pattern is trusted if the mean
     confidence of its distinct instances, with one doubtful one added, reaches ``min_confidence``.
 
+    ``known`` is a table of any size with the ``value``s of identifiers that have no format, such as customer
+    numbers. They are found as kind ``id``, and lead to others. Values that are null or no instance are ignored.
+
     A null or empty text has no spans. Ids may be null or repeated, equal rows get equal results, and copies
     add nothing to a confidence. Texts of any length are read whole, other columns are ignored, and an empty
     table gives an empty result.
     """
-    found = condense(docs.sparkSession, lambda: _spans_per_text(docs, min_confidence, iterations))
+    found = condense(docs.sparkSession, lambda: _spans_per_text(docs, min_confidence, iterations, known))
     spans = F.coalesce("spans", F.array().cast(_SPANS)).alias("spans")
     return docs.select(row_key()).join(found, "key", "left").select("key.doc_id", spans)
 
 
-def redact(docs: DataFrame, min_confidence: float = 0.7, iterations: int = 3) -> DataFrame:
+def redact(
+    docs: DataFrame, min_confidence: float = 0.7, iterations: int = 3, known: DataFrame | None = None
+) -> DataFrame:
     """``docs`` with every span of ``find`` replaced by its kind, such as ``[EMAIL]``.
 
     Overlapping spans become one mark. Texts without spans, null ones included, and all other columns
     stay as they are.
     """
-    found = condense(docs.sparkSession, lambda: _spans_per_text(docs, min_confidence, iterations).drop("spans"))
+    found = condense(docs.sparkSession, lambda: _spans_per_text(docs, min_confidence, iterations, known).drop("spans"))
     rows, affected = docs.select(row_key(), F.struct("*").alias("row")), KeyFilter(found, F.xxhash64("key"))
     text = F.when(F.isnull("gaps"), F.col("row.text")).otherwise(_redacted(F.col("row.text"), F.col("gaps")))
     changed = affected.maybe(rows).join(found, "key", "left").select(F.col("row").withField("text", text))
     return affected.others(rows).select("row").union(changed).select("row.*")
 
 
-def _spans_per_text(docs: DataFrame, min_confidence: float, iterations: int) -> DataFrame:
+def _spans_per_text(docs: DataFrame, min_confidence: float, iterations: int, known: DataFrame | None) -> DataFrame:
     """The ``spans`` of each ``key`` that has any, and the ``gaps`` of text that no span covers."""
     if not 0 < min_confidence <= 1 or iterations < 1:
         raise ValueError("min_confidence must be above 0 and at most 1, and iterations positive")
     mentions = materialize(_mentions(docs))
-    seeds = mentions.where("format != 'instance' AND kind IS NOT NULL").withColumn("seed", F.lit(True))
+    checked = mentions.where((F.col("format") != "instance") & F.col("kind").isin(*SEED_FORMATS))
     instances = mentions.where("format = 'instance'")
-    discovered = _bootstrap(instances, round(min_confidence * _CERTAIN), iterations)
-    others = lookup(instances.where("kind IS NULL").drop("kind"), discovered, "value").withColumn("seed", F.lit(False))
+    discovered = _bootstrap(instances, known, round(min_confidence * _CERTAIN), iterations)
+    others = lookup(instances.where("kind IS NULL").drop("kind"), discovered, "value")
+    is_seed = F.col("format") == F.col("kind")
+    seeded_to = F.max(F.when(is_seed, F.col("end")).otherwise(0)).over(Window.partitionBy("key").orderBy("start"))
+    found = checked.unionByName(others).withColumns({"seed": is_seed, "seeded_to": seeded_to})
 
     in_text = Window.partitionBy("key").orderBy("start", F.array_position(F.lit(list(KINDS)), F.col("kind")), "end")
     covered_to = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    spans = seeds.unionByName(others).withColumns(
+    spans = found.where("seed OR end > seeded_to").withColumns(
         {"place": F.row_number().over(in_text), "gap_start": F.coalesce(covered_to, F.lit(0))}
     )
     listed = F.sort_array(F.collect_list(F.struct("place", F.struct("start", "end", "kind", "seed").alias("span"))))
@@ -114,10 +138,11 @@ def _mentions(docs: DataFrame) -> DataFrame:
         between = F.split(text, regex).alias("gap")
         return F.when(text.rlike(regex), F.struct(F.lit(name).alias("format"), found, between))
 
-    formats = F.array(*(matches(name, regex) for name, regex in {**SEED_FORMATS, "instance": _INSTANCE}.items()))
+    regexes = SEED_FORMATS | {"adjoining": _ADJOINING, "instance": _INSTANCE}
+    formats = F.array(*(matches(name, regex) for name, regex in regexes.items()))
     following = F.slice("gap", 2, F.size("value")).alias("next_gap")
     end = F.sum("advance").over(Window.partitionBy("key", "format").orderBy("pos"))
-    is_instance = F.col("format") == "instance"
+    is_seed, is_instance = F.col("format").isin(*SEED_FORMATS), F.col("format") == "instance"
     own_kind = (F.when((F.col("format") == kind) & _is_valid(kind, value), kind) for kind in SEED_FORMATS)
     return (
         docs.where(text.rlike("[0-9@]"))
@@ -132,7 +157,7 @@ def _mentions(docs: DataFrame) -> DataFrame:
             "pos",
             "value",
             (F.length("gap") + F.length(value)).alias("advance"),
-            F.when(is_instance, _held_kind(value)).otherwise(F.coalesce(*own_kind)).alias("kind"),
+            F.when(is_seed, F.coalesce(*own_kind)).otherwise(_held_kind(value)).alias("kind"),
             F.when(is_instance, _patterns(F.col("gap"), F.col("next_gap"))).alias("patterns"),
         )
         .repartition("key")
@@ -182,8 +207,17 @@ def _patterns(gap_before: Column, gap_after: Column) -> Column:
     return F.array_compact(F.array(F.concat(one, slot), F.concat(two, slot), F.concat(one, slot, following)))
 
 
-def _bootstrap(instances: DataFrame, least: int, iterations: int) -> DataFrame:
-    """The ``value`` and ``kind`` of the instances that the formats leave open and that stand in a trusted pattern."""
+def _certain(open_edges: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The ``value``, ``confidence`` and ``kind`` of the instances that need no trusted pattern."""
+    assigned = (F.length("value") >= _SECRET_CHARACTERS) & F.col("pattern").rlike(_ASSIGNMENT)
+    values = open_edges.where(assigned).select("value", F.lit(SECRET).alias("kind"))
+    if known is not None:
+        values = values.union(known.select(F.col("value").cast("string"), F.lit(OTHER)))
+    return values.groupBy("value").agg(F.lit(_CERTAIN).cast("bigint").alias("confidence"), F.max("kind").alias("kind"))
+
+
+def _bootstrap(instances: DataFrame, known: DataFrame | None, least: int, iterations: int) -> DataFrame:
+    """The ``value`` and ``kind`` of the instances without a format that are certain or stand in a trusted pattern."""
     graph = materialize(instances.select(F.explode("patterns").alias("pattern"), "value", "kind").distinct())
     votes = [F.sum(F.when(F.col("kind") == kind, F.col("confidence")).otherwise(0)).alias(kind) for kind in KINDS]
     seeded = graph.withColumn("confidence", F.lit(_CERTAIN)).groupBy("pattern").agg(F.count("*").alias("size"), *votes)
@@ -191,19 +225,19 @@ def _bootstrap(instances: DataFrame, least: int, iterations: int) -> DataFrame:
     hot_patterns, hot_values = HotKeys(open_edges, "pattern"), HotKeys(open_edges, "value")
 
     support = sum(map(F.col, KINDS))
-    leading = F.coalesce(*(F.when(2 * F.col(kind) > support, kind) for kind in SEED_FORMATS), F.lit(OTHER))
-    verdict = F.struct(F.floor(support / (F.col("size") + 1)).alias("confidence"), leading.alias("kind"))
-
-    def discover(patterns: DataFrame) -> DataFrame:
-        trusted = patterns.select("pattern", verdict.alias("verdict")).where(F.col("verdict.confidence") >= least)
-        vouched = lookup(open_edges, trusted, "pattern", hot_keys=hot_patterns)
-        return materialize(vouched.groupBy("value").agg(F.max("verdict").alias("best")).select("value", "best.*"))
+    leading = F.coalesce(*(F.when(2 * F.col(kind) > support, kind) for kind in KINDS), F.lit(OTHER))
+    confidence = F.floor(support / (F.col("size") + 1))
+    totals = [F.sum(name).alias(name) for name in ("size", *KINDS)]
+    best = F.max(F.struct("confidence", "kind")).alias("best")
 
-    found = discover(seeded)
-    for _ in range(iterations - 1):
+    found = certain = materialize(_certain(open_edges, known))
+    for _ in range(iterations):
         added = lookup(open_edges, found, "value", hot_keys=hot_values).groupBy("pattern").agg(*votes)
-        rescored = seeded.unionByName(added, allowMissingColumns=True).groupBy("pattern")
-        found = discover(rescored.agg(*(F.sum(name).alias(name) for name in ("size", *KINDS))))
+        scored = seeded.unionByName(added, allowMissingColumns=True).groupBy("pattern").agg(*totals)
+        trusted = scored.where(confidence >= least).select("pattern", confidence, leading)
+        vouched = lookup(open_edges, trusted.toDF("pattern", "confidence", "kind"), "pattern", hot_keys=hot_patterns)
+        verdicts = vouched.drop("pattern").unionByName(certain)
+        found = materialize(verdicts.groupBy("value").agg(best).select("value", "best.*"))
     return found.select("value", "kind")
 
 

@@ -1,6 +1,6 @@
 """Seeds against plain regular expressions, and bootstrapping on worked examples.
 
-All addresses and numbers are made up for the tests.
+All addresses, numbers and credentials are made up for the tests.
 """
 
 import random
@@ -9,7 +9,7 @@ from hashlib import sha256
 
 from tallyhouse.llm import pii, queries
 from tests.llm.corpora import ODD_TEXTS, documents, stored, texts_by_id, with_clashing_columns
-from tests.support import assert_same_rows, physical_plan, rows_of
+from tests.support import assert_same_rows, frame, physical_plan, rows_of
 
 PLAIN_FORMATS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -89,6 +89,32 @@ def test_look_alikes_are_not_discovered_even_in_a_trusted_context(spark):
     assert redacted == ["Host 300.100.100.1", "Host 4111 1111 1111 1112", "Host [IP]"]
 
 
+def test_numbers_that_stand_side_by_side_are_found_once_each(spark):
+    spans = {
+        "+1 (202) 555-0143 10.20.30.40": [(0, 17, "phone", False), (18, 29, "ip", True)],
+        "4111111111111112 4111111111111111": [(17, 33, "card", False)],
+        "4111-1111-1111-1111 2031 123": [(0, 19, "card", False)],
+        "+1 202 555 0143 or 4111111111111111": [(0, 15, "phone", True), (19, 35, "card", True)],
+        "2016 2017 2018 2019 2020 2021": [],
+    }
+    found = pii.find(documents(spark, spans)).orderBy("doc_id").collect()
+    assert [list(map(tuple, row.spans)) for row in found] == list(spans.values())
+
+
+def test_assigned_credentials_and_known_identifiers_lead_to_unseen_ones(large_cluster):
+    # These keys are made up and open nothing.
+    keys, numbers = [f"made-up-key-{n:06}" for n in range(9)], [f"K-{n:06}" for n in range(9)]
+    changes = {
+        **{f'API_KEY = "{key}"': 'API_KEY = "[SECRET]"' for key in keys[:-1]},
+        **{f"Bearer {key}": "Bearer [SECRET]" for key in keys},
+        **{f"Customer {number}": "Customer [ID]" for number in numbers},
+        **{text: text for text in ("token = lexer2.next", "commit 0123456789abcdef0123", "Shelf K-999999")},
+    }
+    known = frame(large_cluster, "value string", [(value,) for value in [*numbers[:-1], numbers[0], None, "Shelf"]])
+    redacted = pii.redact(documents(large_cluster, changes), iterations=1, known=known)
+    assert_same_rows(redacted.select("doc_id", "text"), list(enumerate(changes.values())))
+
+
 def test_redaction_changes_only_the_spans(large_cluster):
     changes = {
         "😀 a@b.example,\ufeff10.1.2.3\ufeff!": "😀 [EMAIL],\ufeff[IP]\ufeff!",
