@@ -72,6 +72,22 @@ class JaccardJoin:
         """
         return self._links_across(self._keys.withColumn("part", F.col("node")))
 
+    def link_counts(self) -> DataFrame:
+        """Every row's ``doc_id`` and ``n_links``, the number of other documents that it is similar to.
+
+        Copies are counted and never paired up, so this costs what ``pairs`` does. It is exact where no id has
+        two different texts; the links of such an id can count more than once.
+        """
+        own = self._representatives.select("representative", "representative").toDF("doc_id", "representative")
+        members = materialize(self.copies().union(own).distinct())
+        sizes = materialize(members.groupBy("representative").agg(F.count("*").alias("size")))
+        pairs = materialize(self.pairs().drop("similarity"))
+        partners = pairs.union(pairs.select("right", "left")).toDF("node", "representative")
+        reached = lookup(partners, sizes, "representative").select("node", "size")
+        counts = sizes.union(reached).groupBy("representative").agg((F.sum("size") - 1).alias("n_links"))
+        linked = lookup(members, counts, "representative").groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
+        return self._described.select("doc_id").join(linked, "doc_id", "left").fillna(0, "n_links")
+
     @cached_property
     def _described(self) -> DataFrame:
         """Every row's ``n_shingles``, their ``digest``, and the shared blocks ``needed`` to have a partner."""

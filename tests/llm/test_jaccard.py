@@ -1,6 +1,7 @@
 """The parity-sketch join against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -71,6 +72,8 @@ def test_pairs_and_copies_hold_every_link(spark, percent, width):
     join = JaccardJoin(documents(spark, texts), Similarity(percent, width), tile=8)
     assert_same_rows(join.copies(), [pair for pair in first.items() if pair[0] != pair[1]])
     assert_same_rows(join.pairs(), all_links({number: sets[number] for number in set(first.values())}, percent))
+    links = Counter(end for *ends, _ in all_links(sets, percent) for end in ends)
+    assert_same_rows(join.link_counts(), [(number, links[number]) for number in sets])
 
 
 def test_sketches_never_differ_more_than_their_sets():
@@ -125,4 +128,5 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
 
 
 def test_an_empty_table(spark):
-    assert JaccardJoin(documents(spark, [])).components().collect() == []
+    join = JaccardJoin(documents(spark, []))
+    assert join.components().collect() == join.link_counts().collect() == []
