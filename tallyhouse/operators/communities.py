@@ -2,52 +2,58 @@
 
 In a sweep, half of the nodes move to the neighbouring community that gains most; if all moved at once,
 neighbours would only trade places. When sweeps stop paying, every community becomes one node of a smaller
-graph, and that graph is swept in turn.
+graph, and that graph is swept in turn. The links of a graph are put in place once, and no sweep shuffles them.
 """
 
+from contextlib import closing
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.draws import Draws
-from tallyhouse.operators.joins import HotKeys, lookup
-from tallyhouse.operators.sizing import hashed_if_small
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.link_blocks import LinkBlocks
 from tallyhouse.sources.scratch import materialize, release
 
 # So many sweeps in a row may fail to gain the tolerance before a level ends.
 _PATIENCE = 2
 
 
-def communities(links: DataFrame, seed: int, tolerance: float = 0.01) -> DataFrame:
+def communities(links: DataFrame, seed: int, tolerance: float = 0.01, block_edges: int = 2_000_000) -> DataFrame:
     """The ``community`` of every ``node`` that has a link, under an arbitrary number.
 
     ``links`` has two columns of different nodes and one of positive integer weights, and no direction.
-    Gains in modularity below ``tolerance`` per sweep are not pursued.
+    Gains in modularity below ``tolerance`` per sweep are not pursued. A task holds about ``block_edges`` link ends.
     """
     one_way = materialize(links.toDF("node", "neighbour", "weight"))
-    edges = one_way.union(one_way.select("neighbour", "node", "weight"))
-    nodes = materialize(edges.groupBy("node").agg(F.sum("weight").alias("degree")))
+    nodes = materialize(_both_ways(one_way).groupBy("node").agg(F.sum("weight").alias("degree")))
     members = nodes.select("node", F.col("node").alias("community"))
     for level in count():
-        labels, gained = _move_nodes(nodes, edges, Draws(seed + level, "node"), tolerance)
-        onward = labels.select(F.col("node").alias("community"), F.col("community").alias("merged"))
-        members = materialize(lookup(members, onward, "community").select("node", F.col("merged").alias("community")))
-        if gained < tolerance:
-            return members
+        with closing(LinkBlocks(nodes, _both_ways(one_way), block_edges)) as graph:
+            labels, gained = _move_nodes(nodes, graph, Draws(seed + level, "node"), tolerance)
+            onward = labels.select(F.col("node").alias("community"), F.col("community").alias("merged"))
+            merged = lookup(members, onward, "community")
+            members = materialize(merged.select("node", F.col("merged").alias("community")))
+            if gained < tolerance:
+                return members
+            one_way = materialize(graph.contracted(labels))
         nodes = materialize(labels.groupBy(F.col("community").alias("node")).agg(F.sum("degree").alias("degree")))
-        edges = materialize(_contracted(edges, labels))
 
 
-def _move_nodes(nodes: DataFrame, edges: DataFrame, draws: Draws, tolerance: float) -> tuple[DataFrame, float]:
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.union(links.select("neighbour", "node", "weight"))
+
+
+def _move_nodes(nodes: DataFrame, graph: LinkBlocks, draws: Draws, tolerance: float) -> tuple[DataFrame, float]:
     """The best ``community`` of every node that the sweeps reach, and the modularity that this gains."""
     size, ends = nodes.agg(F.count("*"), F.sum("degree")).first()
     labels = best = nodes.withColumn("community", F.col("node"))
     if not size:
         return best, 0.0
-    hubs, scores, stored, stalled = HotKeys(edges, "neighbour"), [], [], 0
+    scores, stored, stalled = [], [], 0
     for sweep in count():
-        judged = materialize(_judge(labels, edges, hubs, size, ends))
+        judged = materialize(graph.best_moves(_with_volumes(labels, size), ends))
         score, offered = judged.agg(F.sum("score") / ends, 2 * F.sum("gain") / ends).first()
         stalled = stalled + 1 if scores and score < max(scores) + tolerance else 0
         if not scores or score > max(scores):
@@ -62,37 +68,6 @@ def _move_nodes(nodes: DataFrame, edges: DataFrame, draws: Draws, tolerance: flo
         labels = judged.select("node", "degree", moved.alias("community"))
 
 
-def _judge(labels: DataFrame, edges: DataFrame, hubs: HotKeys, size: int, ends: int) -> DataFrame:
-    """Add each node's part of the modularity as ``score``, its best ``target``, and the ``gain`` of moving there."""
-    of_neighbours = labels.select(F.col("node").alias("neighbour"), F.col("community").alias("target"))
-    ties = (
-        lookup(edges, of_neighbours, "neighbour", hot_keys=hubs, dimension_rows=size)
-        .select("node", "target", "weight")
-        .union(labels.select("node", "community", F.lit(0)))
-        .groupBy("node", "target")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    volumes = labels.groupBy(F.col("community").alias("target")).agg(F.sum("degree").alias("volume"))
-    sized = lookup(ties, volumes, "target", hot_keys=HotKeys(of_neighbours, "target"), dimension_rows=size)
-    is_home = F.col("target") == F.col("community")
-    others = F.col("volume") - F.when(is_home, F.col("degree")).otherwise(0)
-    pull = F.col("weight") - F.col("degree") / ends * others
-    at_home = F.max(F.when(is_home, pull))
-    return (
-        sized.join(hashed_if_small(labels, size), "node")
-        .groupBy("node", "degree", "community")
-        .agg(
-            (at_home - F.col("degree") / ends * F.col("degree")).alias("score"),
-            F.max(F.struct(pull, is_home, "target"))["target"].alias("target"),
-            (F.max(pull) - at_home).alias("gain"),
-        )
-    )
-
-
-def _contracted(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    merged = edges
-    for end in ("node", "neighbour"):
-        renamed = labels.select(F.col("node").alias(end), "community")
-        labelled = lookup(merged, renamed, end, hot_keys=HotKeys(edges, end))
-        merged = labelled.drop(end).withColumnRenamed("community", end)
-    return merged.where("node != neighbour").groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
+def _with_volumes(labels: DataFrame, size: int) -> DataFrame:
+    volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
+    return lookup(labels, volumes, "community", dimension_rows=size)

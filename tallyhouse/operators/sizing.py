@@ -26,6 +26,11 @@ def tasks_for(rows: DataFrame, row_count: int) -> int:
     return max(1, min(shuffle_partitions(rows), row_count // _MIN_ROWS_PER_TASK))
 
 
+def bounded_tasks(rows: DataFrame, row_count: int, rows_per_task: int) -> int:
+    """As ``tasks_for``, but more than the session's partitions if a task would otherwise exceed ``rows_per_task``."""
+    return max(tasks_for(rows, row_count), -(-row_count // rows_per_task))
+
+
 def fits_broadcast(rows: DataFrame, row_count: int | None = None) -> bool:
     """Whether ``rows`` stays within the session's ``spark.sql.autoBroadcastJoinThreshold``.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.domain import DEFAULT_SEED
 from tallyhouse.functions.dates import day_of
+from tallyhouse.operators.blocks import Derivation
 from tallyhouse.operators.communities import communities
 from tallyhouse.operators.itemsets import frequent_sets
 from tallyhouse.operators.joins import lookup
@@ -16,14 +17,18 @@ from tallyhouse.operators.ordering import OrderedRows
 from tallyhouse.operators.pagerank import pagerank
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.similarity import similar_sets
-from tallyhouse.plans.lines import catalogued_orders
+from tallyhouse.plans.lines import catalogue_filter, catalogued_orders
 from tallyhouse.sources.scratch import condense, materialize, release
 
 
 def purchases(orders: DataFrame, products: DataFrame) -> DataFrame:
     """The order rows that say who bought which catalogued product, and when."""
+    return _purchases(orders, catalogue_filter(orders, products))
+
+
+def _purchases(orders: DataFrame, catalogued: Derivation) -> DataFrame:
     placed = orders.where("customer_id IS NOT NULL AND order_date IS NOT NULL")
-    return catalogued_orders(placed, products).select("customer_id", "order_date", "order_id", "product_id")
+    return catalogued(placed).select("customer_id", "order_date", "order_id", "product_id")
 
 
 def product_steps(orders: DataFrame, products: DataFrame | None = None) -> DataFrame:
@@ -31,8 +36,8 @@ def product_steps(orders: DataFrame, products: DataFrame | None = None) -> DataF
 
     Without ``products``, the orders must be ``purchases`` already.
     """
-    catalogued = None if products is None else partial(purchases, products=products)
-    paths = OrderedRows(orders, ["order_date", "order_id"], ["customer_id"], derive=catalogued)
+    bought = None if products is None else partial(_purchases, catalogued=catalogue_filter(orders, products))
+    paths = OrderedRows(orders, ["order_date", "order_id"], ["customer_id"], derive=bought)
     return (
         paths.scan(previous={"earlier": "product_id"})
         .where("earlier != product_id")

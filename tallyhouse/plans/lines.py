@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import ColumnOrName
 from tallyhouse.functions.dates import day_of, month_label, month_of
 from tallyhouse.functions.numbers import to_cents
+from tallyhouse.operators.blocks import Derivation
 from tallyhouse.operators.joins import HotKeys, lookup
 from tallyhouse.operators.sizing import fits_broadcast
+from tallyhouse.sources.scratch import materialize
 
 _PERIODS = {"order_day": day_of, "month": month_of}
 
@@ -46,7 +48,21 @@ def period_sales(orders: DataFrame, products: DataFrame, period: str, *product_k
 
 def catalogued_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
     """The orders whose product is in the catalogue, for work that needs no prices."""
-    return lookup(orders, products.select("product_id"), "product_id")
+    return catalogue_filter(orders, products)(orders)
+
+
+def catalogue_filter(orders: DataFrame, products: DataFrame) -> Derivation:
+    """A function that keeps the rows with a catalogued product, of ``orders`` or of any part of them.
+
+    If the catalogue is too large to broadcast, the ordered products that it lacks may still be few enough.
+    Only if they are not do the orders have to be shuffled.
+    """
+    catalogue = products.select("product_id")
+    if not fits_broadcast(catalogue) and fits_broadcast(catalogue, row_count=1):
+        unknown = materialize(orders.select("product_id").distinct().join(catalogue, "product_id", "anti"))
+        if fits_broadcast(unknown):
+            return lambda rows: rows.where("product_id IS NOT NULL").join(F.broadcast(unknown), "product_id", "anti")
+    return lambda rows: lookup(rows, catalogue, "product_id")
 
 
 def with_registration(
