@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of
+from tallyhouse.operators.joins import HotKeys
 from tallyhouse.operators.membership import KeyFilter
 from tallyhouse.operators.ranking import top_per_group
+from tallyhouse.operators.sizing import bounded_tasks
 from tallyhouse.sources.corrected import CorrectedTable, difference
 from tallyhouse.sources.raw import RawFolder
 from tallyhouse.sources.versioned import AppendedTable
@@ -16,6 +18,8 @@ from tallyhouse.streaming.base import StreamJob
 _WEEKLY = "week date, product_id long, units_sold long"
 _BOARDS = "window_start date, position int, product_id long, units_sold long"
 
+_SUMS_PER_TASK = 500_000
+
 
 class TrendingProducts(StreamJob):
     """The ``n`` products with the most units in every window of ``weeks`` that starts on a Monday.
@@ -23,6 +27,9 @@ class TrendingProducts(StreamJob):
     Each batch appends its units per week and product, rather than once for each window that they lie in.
     In the windows that hold one of its weeks, only its own products can enter the board, so only those are
     summed again; all are if a product on the board has lost units. Only the places that change are written.
+
+    Rows are dealt out before they are summed, to as many tasks as keep the sums of each one few. Stored rows
+    are so compact that a task which summed its whole part of a file could hold many millions.
     """
 
     def __init__(self, raw: RawFolder, folder: str, n: int = 10, weeks: int = 4, **options):
@@ -38,12 +45,14 @@ class TrendingProducts(StreamJob):
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         week = F.trunc(day_of("order_date"), "week").alias("week")
         sold = batch.select(week, "product_id", F.col("quantity").alias("units_sold")).dropna()
-        self.weekly.append(batch_id, _units_by(sold, "week").sortWithinPartitions("week"))
+        self.weekly.append(batch_id, _weekly_units(sold, batch.count()).sortWithinPartitions("week"))
 
-        changes = self.weekly.read(batch_id).withColumn("window_start", self._mondays_from("week", -7))
+        added, windows = self.weekly.read(batch_id), self._mondays_from("week", -7)
         if not self.boards.next_version():
-            self.boards.correct(batch_id, self._rank(_units_by(changes, "window_start")).withColumn("sign", F.lit(1)))
+            totals = _units_by(self._by_product(added).withColumn("window_start", windows), "window_start")
+            self.boards.correct(batch_id, self._rank(totals).withColumn("sign", F.lit(1)))
             return
+        changes = added.withColumn("window_start", windows)
         standing = self.boards.read().join(F.broadcast(changes.select("window_start").distinct()), "window_start")
         self.boards.correct(batch_id, difference(standing, self._rank(self._contenders(changes, standing))))
 
@@ -53,7 +62,7 @@ class TrendingProducts(StreamJob):
         reopened = standing.join(changes.where("units_sold < 0"), place, "semi").select("window_start").distinct()
         elsewhere = self._weeks_in(changes.join(reopened, "window_start", "anti"))
         changed = KeyFilter(changes, *place).maybe(elsewhere)
-        summed = _units_by(changed.unionByName(self._weeks_in(reopened)), "window_start")
+        summed = _units_by(self._by_product(changed.unionByName(self._weeks_in(reopened))), "window_start")
         holding = standing.join(reopened, "window_start", "anti").drop("position")
         return summed.unionByName(holding).groupBy(*place).agg(F.max("units_sold").alias("units_sold"))
 
@@ -62,6 +71,11 @@ class TrendingProducts(StreamJob):
         weeks = windows.select("window_start").distinct().withColumn("week", self._mondays_from("window_start", 7))
         return self.weekly.read().join(F.broadcast(weeks), "week")
 
+    def _by_product(self, weekly: DataFrame) -> DataFrame:
+        """Stored weekly units in tasks of whole products. The calendar bounds even a best seller's sums."""
+        most_sums = self.weekly.read().count() * self._weeks
+        return weekly.repartition(bounded_tasks(weekly, most_sums, _SUMS_PER_TASK), "product_id")
+
     def _rank(self, totals: DataFrame) -> DataFrame:
         return top_per_group(totals, ["window_start"], [F.desc("units_sold"), F.asc("product_id")], self._n)
 
@@ -69,5 +83,14 @@ class TrendingProducts(StreamJob):
         return F.explode(F.array(*(F.date_add(monday, step * weeks) for weeks in range(self._weeks))))
 
 
-def _units_by(rows: DataFrame, period: str) -> DataFrame:
-    return rows.groupBy(period, "product_id").agg(F.sum("units_sold").alias("units_sold"))
+def _weekly_units(sold: DataFrame, row_count: int) -> DataFrame:
+    """The units per week and product; those of a week that would overload a task come in several parts."""
+    key = ["week", "product_id"]
+    part = F.spark_partition_id() % F.coalesce("_slices", F.lit(1))
+    parted = sold.join(F.broadcast(HotKeys(sold, *key).slices), key, "left").withColumn("part", part)
+    dealt = parted.repartition(bounded_tasks(sold, row_count, _SUMS_PER_TASK), *key, "part")
+    return _units_by(dealt, "week", "part").drop("part")
+
+
+def _units_by(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys, "product_id").agg(F.sum("units_sold").alias("units_sold"))

@@ -135,7 +135,10 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 @contextmanager
 def measured(spark: SparkSession, folder: Path) -> Iterator[Counter]:
-    """Count the rows that the block has ``shuffled`` and ``written``, from an event log under ``folder``."""
+    """Count the rows that the block has ``shuffled`` and ``written``, from an event log under ``folder``.
+
+    ``bytes`` is the size of both, and ``fullest_task`` the most shuffled rows that one task has read.
+    """
     context, jvm, events = spark.sparkContext._jsc.sc(), spark._jvm, Path(mkdtemp(dir=folder))
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     listener = getattr(jvm, "org.apache.spark.scheduler.EventLoggingListener")
@@ -153,6 +156,9 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Counter]:
         if metrics := json.loads(line).get("Task Metrics"):
             rows["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             rows["written"] += metrics["Output Metrics"]["Records Written"]
+            rows["bytes"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            rows["bytes"] += metrics["Output Metrics"]["Bytes Written"]
+            rows["fullest_task"] = max(rows["fullest_task"], metrics["Shuffle Read Metrics"]["Total Records Read"])
 
 
 def physical_plan(result: DataFrame) -> str:
