@@ -7,7 +7,7 @@ then measured. This is prefix and positional filtering (Xiao et al., WWW 2008) w
 
 Counting is worth its price only on rare members. A widespread one is held to the full bound: it comes
 late in each set, and brings two sets together only if the members from there on could alone make them
-similar. Sets are never collected into arrays, so their size does not matter.
+similar. Sets are compared as arrays, large ones slice by slice, so their size does not matter.
 """
 
 from fractions import Fraction
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import quotient
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.sizing import hashed_if_small
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.sizing import bounded_tasks
+from tallyhouse.sources.scratch import materialize, release
 
 # Members are ordered by tiers of their number of sets: two tiers per doubling, so fewer than 128.
 _TIERS_PER_DOUBLING = 2
@@ -26,6 +26,9 @@ _TIERS_PER_DOUBLING = 2
 # A member of about 128 sets or more is widespread.
 _WIDESPREAD_TIER = 7 * _TIERS_PER_DOUBLING
 
+# An entry leads to several meetings, which a task counts in memory.
+_ENTRIES_PER_TASK = 250_000
+
 
 def similar_sets(memberships: DataFrame, threshold: float, slice_rows: int = 20_000) -> DataFrame:
     """All pairs ``set_a < set_b`` whose Jaccard ``similarity`` is at least ``threshold``.
@@ -38,8 +41,14 @@ def similar_sets(memberships: DataFrame, threshold: float, slice_rows: int = 20_
     # The filters use a fraction just at or below the threshold, so that they are exact in integers.
     bound = Fraction(int(Fraction(str(threshold)) * 10_000), 10_000)
     entries = _ordered_entries(materialize(memberships.select("set_id", "member").distinct()))
-    overlaps = _overlaps(_candidates(entries, bound, slice_rows), entries, slice_rows)
+    tasks = bounded_tasks(entries, entries.count(), _ENTRIES_PER_TASK)
     similarity = F.col("shared") / (F.col("small_size") + F.col("large_size") - F.col("shared"))
+    overlaps = (
+        _overlaps(_candidates(entries, bound, slice_rows, tasks), entries, slice_rows, tasks)
+        .where((F.col("large_slices") > 1) | (similarity >= threshold))
+        .groupBy("small", "large", "small_size", "large_size")
+        .agg(F.sum("shared").alias("shared"))
+    )
     return overlaps.select(
         F.least("small", "large").alias("set_a"),
         F.greatest("small", "large").alias("set_b"),
@@ -52,7 +61,7 @@ def _ordered_entries(memberships: DataFrame) -> DataFrame:
     and how many members are ``left`` in the set from this member's tier on."""
     tier = F.floor(F.log2(F.count("*")) * _TIERS_PER_DOUBLING)
     spreads = memberships.groupBy("member").agg(F.count("*").alias("spread"), tier.alias("tier"))
-    tiered = lookup(memberships, materialize(spreads), "member")
+    tiered = materialize(lookup(memberships, materialize(spreads), "member"))
     in_set = Window.partitionBy("set_id")
     from_tier_on = in_set.orderBy(F.desc("tier"))
     places = (
@@ -62,7 +71,9 @@ def _ordered_entries(memberships: DataFrame) -> DataFrame:
         .withColumn("widespread", F.sum(F.when(_is_widespread(), F.col("count")).otherwise(0)).over(in_set))
         .drop("count")
     )
-    return materialize(lookup(tiered, materialize(places), ["set_id", "tier"]))
+    entries = materialize(lookup(tiered, materialize(places), ["set_id", "tier"]))
+    release(tiered)
+    return entries
 
 
 def _is_widespread() -> Column:
@@ -95,28 +106,46 @@ def _meetings(entries: DataFrame, bound: Fraction, slice_rows: int) -> DataFrame
     )
 
 
-def _candidates(entries: DataFrame, bound: Fraction, slice_rows: int) -> DataFrame:
-    """The pairs that meet ``needed / 2`` times, or so often that their widespread members could do the rest."""
+def _candidates(entries: DataFrame, bound: Fraction, slice_rows: int, tasks: int) -> DataFrame:
+    """The pairs that meet ``needed / 2`` times, or so often that their widespread members could do the rest.
+
+    Meetings are the bulk of what is shuffled. They go to their small set's task, so that they travel in runs
+    that differ in little but the large set, and compress well.
+    """
     part, whole = (bound / (1 + bound)).as_integer_ratio()
-    uncounted = F.greatest(F.count("*"), F.max(F.least("small_widespread", "large_widespread")))
-    return (
-        _meetings(entries, bound, slice_rows)
-        .groupBy("small", "large", "small_size", "large_size")
-        .agg((F.count("*") + uncounted).alias("attainable"))
-        .where(F.col("attainable") * whole >= (F.col("small_size") + F.col("large_size")) * part)
+    needed = quotient((F.col("small_size") + F.col("large_size")) * part + (whole - 1), whole)
+    enough = F.least(quotient(needed + 1, 2), needed - F.least("small_widespread", "large_widespread"))
+    meetings = _meetings(entries, bound, slice_rows).select(
+        "small",
+        _slices("small_size", slice_rows).alias("small_slices"),
+        _slices("large_size", slice_rows).alias("large_slices"),
+        F.pmod(F.xxhash64("large"), _slices("small_size", slice_rows)).alias("salt"),
+        F.greatest(enough, F.lit(1)).alias("enough"),
+        "large",
     )
+    counted = meetings.repartition(tasks, "small", "salt").groupBy(*meetings.columns).count()
+    return counted.where("count >= enough").select("small", "small_slices", "large_slices", "large")
+
+
+def _overlaps(candidates: DataFrame, entries: DataFrame, slice_rows: int, tasks: int) -> DataFrame:
+    """Count each pair's ``shared`` members, in one row for each slice of the large set."""
+    own_slice = F.pmod(F.xxhash64("member"), _slices("size", slice_rows))
+    sliced = entries.withColumn("slice", own_slice).repartition(tasks, "set_id", "slice")
+    arrays = sliced.groupBy("set_id", "slice", "size").agg(F.collect_list("member"))
 
+    def side(name: str) -> DataFrame:
+        return arrays.toDF(name, f"{name}_slice", f"{name}_size", f"{name}_members")
 
-def _overlaps(candidates: DataFrame, entries: DataFrame, slice_rows: int) -> DataFrame:
-    """Count each pair's ``shared`` members by looking up those of the small set in the large one."""
-    every_slice = F.explode(F.sequence(F.lit(0), F.ceil(F.col("small_size") / slice_rows) - 1))
-    own_slice = F.pmod(F.xxhash64("member"), F.ceil(F.col("size") / slice_rows))
-    of_small = entries.select(F.col("set_id").alias("small"), own_slice.alias("slice"), "member")
-    of_large = entries.select(F.col("set_id").alias("large"), "member")
     return (
-        candidates.withColumn("slice", every_slice)
-        .join(of_small, ["small", "slice"])
-        .join(hashed_if_small(of_large), ["large", "member"], "semi")
-        .groupBy("small", "large", "small_size", "large_size")
-        .agg(F.count("*").alias("shared"))
+        candidates.withColumn("large_slice", F.explode(F.sequence(F.lit(0), F.col("large_slices") - 1)))
+        .withColumn("small_slice", F.col("large_slice") % F.col("small_slices"))
+        .join(side("small").hint("merge"), ["small", "small_slice"])
+        .join(side("large").hint("shuffle_hash"), ["large", "large_slice"])
+        .withColumn("shared", F.size(F.array_intersect("large_members", "small_members")))
     )
+
+
+def _slices(size: str, slice_rows: int) -> Column:
+    """A power of two, so that each slice of a larger set can share members with only one of a smaller set."""
+    doublings = F.ceil(F.log2(F.col(size) / slice_rows))
+    return F.when(F.col(size) > slice_rows, F.pow(F.lit(2), doublings).cast("bigint")).otherwise(1)
