@@ -17,9 +17,10 @@ from tallyhouse.models import DEFAULT_CUTOFF
 from tallyhouse.operators.joins import HotKeys, lookup
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.ranking import top_per_group
+from tallyhouse.operators.sizing import bounded_tasks
 from tallyhouse.operators.spans import explode_span
 from tallyhouse.plans.affinity import product_steps, purchases
-from tallyhouse.sources.scratch import materialize, release
+from tallyhouse.sources.scratch import materialize
 
 # Imaginary steps that keep a rarely sold product from staking everything on one companion.
 _PRIOR_STEPS = 5
@@ -27,6 +28,12 @@ _PRIOR_STEPS = 5
 # Shares are integers, in this many parts of the whole, so that ties do not depend on the order of addition.
 _WHOLE = 10**12
 
+# The candidates of a customer who owns more products than this are spread over many tasks.
+_LARGE_HOLDING = 1_000
+
+# An owned product leads to several candidates, which a task sums in memory.
+_OWNED_PER_TASK = 200_000
+
 
 def product_recommendations(
     orders: DataFrame,
@@ -41,26 +48,61 @@ def product_recommendations(
     Two products form a rule if customers ordered them one after the other ``min_support`` times, and
     the companion's share of the product's neighbours lies ``min_gain`` above its share overall.
     """
-    earlier = materialize(purchases(orders.where(F.col("order_date") < moment(cutoff)), products))
-    owned = materialize(earlier.select("customer_id", "product_id").distinct())
-    holdings = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("holding")))
+    earlier = orders.where(F.col("order_date") < moment(cutoff))
+    owned = materialize(purchases(earlier, products).select("customer_id", "product_id").distinct())
     chart = materialize(_sales_chart(owned, products))
-    rules = materialize(_rules(product_steps(earlier), chart, min_support, min_gain))
-    release(earlier)
-
-    held = lookup(owned, holdings, "customer_id")
-    by_rule = (
-        lookup(held, rules, "product_id", hot_keys=HotKeys(owned, "product_id"))
-        .select("customer_id", "holding", F.inline("rules"))
-        .withColumn("gain", quotient("gain", F.col("holding")))
+    rules = materialize(_rules(product_steps(earlier, products), chart, min_support, min_gain))
+
+    holdings = owned.groupBy("customer_id").agg(F.count("*").alias("holding"))
+    large = materialize(holdings.where(F.col("holding") > _LARGE_HOLDING))
+    held = lookup(owned, large, "customer_id", "left")
+    best_sellers = HotKeys(owned, "product_id")
+    few = lookup(held.where("holding IS NULL"), rules, "product_id", "left", best_sellers)
+    many = lookup(held.where("holding IS NOT NULL"), rules, "product_id", "left", best_sellers)
+    gathered = _gathered_candidates(few, chart, n, bounded_tasks(owned, owned.count(), _OWNED_PER_TASK))
+    return _best(gathered, n).unionByName(_best(_spread_candidates(many, large, chart, n), n))
+
+
+def _gathered_candidates(held: DataFrame, chart: DataFrame, n: int, tasks: int) -> DataFrame:
+    """The candidates of ordinary customers. They arise in the task that ranks them, and are never shuffled.
+
+    Whoever owns k products finds n others among the first k + n of the chart, or else there are none.
+    """
+
+    def candidate(product: Column, share: Column, gain: Column) -> Column:
+        return F.struct(product.alias("product_id"), share.alias("share"), gain.cast("bigint").alias("gain"))
+
+    listed = F.struct("rank", candidate(F.col("product_id"), F.col("share"), F.lit(0)).alias("candidate"))
+    head = chart.where(F.col("rank") <= _LARGE_HOLDING + n).agg(F.sort_array(F.collect_list(listed))["candidate"])
+    holding = F.size("owned")
+    candidates = F.concat(
+        F.transform("rules", lambda rule: candidate(rule.product_id, rule.share, quotient(rule.gain, holding))),
+        F.slice(head.scalar(), 1, holding + n),
+        F.transform("owned", lambda product: candidate(product, F.lit(-_WHOLE), F.lit(0))),
     )
-    # Whoever owns k products finds n others among the first k + n of the chart, or else there are none.
+    return (
+        held.repartition(tasks, "customer_id")
+        .groupBy("customer_id")
+        .agg(F.collect_list("product_id").alias("owned"), F.flatten(F.collect_list("rules")).alias("rules"))
+        .select("customer_id", F.inline(candidates))
+    )
+
+
+def _spread_candidates(held: DataFrame, holdings: DataFrame, chart: DataFrame, n: int) -> DataFrame:
+    """The same candidates as single rows, for customers who may own the whole catalogue."""
+    by_rule = held.select("customer_id", "holding", F.inline("rules"))
     by_chart = lookup(explode_span(holdings, F.lit(1), F.col("holding") + n, "rank"), chart, "rank")
-    # Owned products take part with a share that no gains can make up for, which saves an anti join.
+    return (
+        by_rule.withColumn("gain", quotient("gain", F.col("holding")))
+        .unionByName(by_chart.withColumn("gain", F.lit(0)), allowMissingColumns=True)
+        .unionByName(held.select("customer_id", "product_id", F.lit(-_WHOLE).alias("share")), allowMissingColumns=True)
+    )
+
+
+def _best(candidates: DataFrame, n: int) -> DataFrame:
+    """Owned products take part with a share that no gains can make up for, which saves an anti join."""
     scores = (
-        by_rule.unionByName(by_chart.withColumn("gain", F.lit(0)), allowMissingColumns=True)
-        .unionByName(owned.withColumn("share", F.lit(-_WHOLE)), allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
+        candidates.groupBy("customer_id", "product_id")
         .agg((F.min("share") + F.sum("gain")).alias("score"))
         .where("score >= 0")
     )
