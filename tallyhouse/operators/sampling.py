@@ -39,6 +39,7 @@ class WeightLine:
         The line is cut into equal bins, which turns the search for a point into an equi-join. Points
         are spread evenly over the bins, and a heavy entity covers many of them, so its draws are
         spread over many tasks. The join looks at about as many pairs as both sides have rows.
+        A row's point follows from its key, so it is worked out again after a shuffle and not carried through it.
         """
         entity_count, length = self._extent
         bins = max(1, min(entity_count, row_count))
@@ -48,12 +49,12 @@ class WeightLine:
         binned = explode_span(stretches, first_bin, last_bin, "_bin", longest=bins)
         if row_count > entity_count:
             binned = hashed_if_small(binned, entity_count + bins)
+        point = draws.integer(name, 0, length - 1)
+        added = stretches.drop("weight_before", "_end").columns
         return (
-            rows.withColumn("_point", draws.integer(name, 0, length - 1))
-            .withColumn("_bin", quotient("_point", width))
-            .join(binned, "_bin")
-            .where("weight_before <= _point AND _point < _end")
-            .drop("_point", "_bin", "weight_before", "_end")
+            binned.join(rows, F.col("_bin") == quotient(point, width))
+            .where((F.col("weight_before") <= point) & (point < F.col("_end")))
+            .select(*rows.columns, *added)
         )
 
     def evenly_spaced(self, count: int, row_count: int | None = None) -> DataFrame:

@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import moment
+from tallyhouse.operators.joins import HotKeys, lookup
 from tallyhouse.plans.lines import priced_lines, with_registration
 from tallyhouse.sources import folders
 from tallyhouse.sources.raw import RawFolder
 from tallyhouse.sources.schemas import ORDERS
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.sinks import set_aside, write_parquet
 from tallyhouse.synthesis.demand import make_orders
 from tallyhouse.synthesis.dimensions import make_customers, make_products
@@ -39,18 +41,34 @@ def measure_star(raw: RawFolder, settings: Settings = Settings()) -> DataFrame:
     A row is bad if it holds a null. An order is also bad if it refers to no customer or product, or
     lies before its customer's registration or after the period.
     """
-    registered = with_registration(raw.orders, raw.customers, "left")
-    orders = priced_lines(registered, raw.products, "left", stored_orders=raw.orders)
-    in_time = F.col("order_date").between(F.col("registration_date"), moment(settings.period_end))
+    orders = _with_faults(raw)
+    known = F.isnull("unknown_product")
+    registered = F.isnull("suspect_customer") | (F.col("order_date") >= F.col("registration_date"))
+    sound = _complete(ORDERS.names) & known & registered & (F.col("order_date") <= moment(settings.period_end))
     return (
         _measure("customers", raw.customers, "customer_id", _complete(raw.customers.columns))
         .unionByName(_measure("products", raw.products, "product_id", _complete(raw.products.columns)))
-        .unionByName(
-            _measure("orders", orders, "order_id", _complete([*ORDERS.names, "known_product"]) & in_time)
-        )
+        .unionByName(_measure("orders", orders, "order_id", sound))
     )
 
 
+def _with_faults(raw: RawFolder) -> DataFrame:
+    """The orders, marked if they have an ``unknown_product`` or a ``suspect_customer``, whose registration is added.
+
+    Every ordered product is checked once, and every buyer by their first order. Only those that fail are joined
+    to the orders, which therefore stay in place unless very many do.
+    """
+    firsts = raw.orders.groupBy("customer_id").agg(F.min("order_date").alias("first_order"))
+    buyers = with_registration(materialize(firsts), raw.customers, "left")
+    suspects = buyers.where("registration_date IS NULL OR first_order < registration_date")
+    suspects = suspects.select("customer_id", "registration_date", F.lit(True).alias("suspect_customer"))
+    ordered = raw.orders.groupBy("product_id").agg(*(F.max(name).alias(name) for name in ("quantity", "order_date")))
+    unknown = priced_lines(ordered, raw.products, "left", stored_orders=raw.orders).where("known_product IS NULL")
+    unknown = unknown.select("product_id", F.lit(True).alias("unknown_product"))
+    marked = lookup(raw.orders, materialize(suspects), "customer_id", "left")
+    return lookup(marked, materialize(unknown), "product_id", "left", HotKeys(raw.orders, "product_id"))
+
+
 def _complete(columns: list[str]) -> Column:
     return F.least(*map(F.isnotnull, columns))
 
