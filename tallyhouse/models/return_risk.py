@@ -14,14 +14,17 @@ from tallyhouse.functions.dates import moment
 from tallyhouse.models import DEFAULT_CUTOFF
 from tallyhouse.models.regression import logistic_chance
 from tallyhouse.operators.joins import HotKeys, lookup
+from tallyhouse.operators.sizing import bounded_tasks
 from tallyhouse.plans.lines import catalogued_orders
 from tallyhouse.plans.returns import with_orders
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, release
 
 # How many purchases of a product its peers' rate counts for, and how many returns of a customer the expectation.
 _PRIOR_PURCHASES = 40
 _PRIOR_RETURNS = 1
 
+_PURCHASES_PER_TASK = 1_000_000
+
 
 def return_risk_model(
     orders: DataFrame,
@@ -37,12 +40,20 @@ def return_risk_model(
     in_period = (delay >= F.lit(timedelta(0))) & (delay < F.lit(timedelta(return_days)))
     in_time = in_period & (F.col("returned_quantity") > 0)
     sent_back = with_orders(returns, placed).where(in_time).select("order_id", F.lit(True).alias("returned")).distinct()
+    periods = {
+        "settled": F.col("order_date") <= moment(cutoff - timedelta(return_days)),
+        "upcoming": F.col("order_date") >= moment(cutoff),
+    }
+    # The whole history is shuffled and stored several times, so each step passes on only what later ones read.
     purchases = materialize(
         catalogued_orders(placed, products)
+        .withColumns(periods)
+        .select("order_id", "customer_id", "product_id", *periods)
+        .repartition(bounded_tasks(orders, orders.count(), _PURCHASES_PER_TASK), "order_id")
         .dropDuplicates(["order_id"])
-        .join(sent_back, "order_id", "left")
+        .join(sent_back.hint("shuffle_hash"), "order_id", "left")
         .fillna({"returned": False})
-        .withColumn("settled", F.col("order_date") <= moment(cutoff - timedelta(return_days)))
+        .withColumn("order_id", F.when(F.col("upcoming"), F.col("order_id")))
     )
 
     seen, back = F.col("settled").cast("int"), (F.col("settled") & F.col("returned")).cast("int")
@@ -50,7 +61,8 @@ def return_risk_model(
         F.col("product_purchases") - seen + _PRIOR_PURCHASES
     )
     recorded = lookup(purchases, _product_records(purchases, products), "product_id")
-    rated = materialize(recorded.select(*purchases.columns, rate.alias("rate")))
+    carried = ["order_id", *periods, "returned"]
+    rated = materialize(recorded.select(*carried, "customer_id", rate.alias("rate")))
     history = rated.where("settled").groupBy("customer_id")
     habits = history.agg(F.sum(back).alias("actual"), F.sum("rate").alias("expected"))
 
@@ -59,11 +71,11 @@ def return_risk_model(
 
     habit = F.log(without_own("actual", back) / without_own("expected", seen * F.col("rate")))
     described = lookup(rated, materialize(habits), "customer_id", "left", HotKeys(purchases, "customer_id"))
-    described = materialize(described.withColumn("habit", habit))
+    described = materialize(described.select(*carried, "rate", habit.alias("habit")))
+    release(purchases, rated)
     inputs = [F.log(F.col("rate") / (1 - F.col("rate"))), F.col("habit")]
     probability = logistic_chance(described.where("settled"), inputs, "returned")
-    upcoming = described.where(F.col("order_date") >= moment(cutoff))
-    return upcoming.select("order_id", probability.alias("probability"), "returned")
+    return described.where("upcoming").select("order_id", probability.alias("probability"), "returned")
 
 
 def _product_records(purchases: DataFrame, products: DataFrame) -> DataFrame:
