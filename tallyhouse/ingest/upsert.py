Bound the orders that one task of net_sales_run holds

Symptom: net_sales_run spilled to disk on a long history while it picked the latest version of each order.
Evidence: That aggregation hashed a whole input split before the shuffle, merging under 1% of the rows, and a fixed share of all orders after it. On 80 million orders its two stages caused all 4,413 MB of spill.
Fix: Deal the versions by order_id to as many tasks as keep each near a million rows, and take the newest from a sort there. Only an order that would crowd a task loses its copies before the shuffle; a count and a sample of the ids size this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1238 -> 1017 s, shuffle 3.28 -> 3.15 GB, spill 1.76 -> 0.00 GB, read 9.37 -> 9.64 GB, longest task 20 -> 7 s, peak JVM execution memory of a task 805 -> 135 MB; at 6 GB of input CPU 4838 -> 3636 s, shuffle 33.60 -> 32.83 GB, spill 12.09 -> 0.00 GB, read 56.50 -> 57.95 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 805 -> 436 MB; with hot keys, at 1 GB of input CPU 1103 -> 915 s, shuffle 3.20 -> 3.08 GB, spill 1.39 -> 0.00 GB, read 9.17 -> 9.47 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 805 -> 135 MB.

@@ -2,12 +2,13 @@
 
 from posixpath import join
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.ingest.append import quarantine_rejects
 from tallyhouse.ingest.chunks import accepted_rows
+from tallyhouse.operators.grouping import deal_by_key
 from tallyhouse.operators.membership import KeyFilter
 from tallyhouse.sources.corrected import CorrectedTable
 from tallyhouse.sources.schemas import ORDERS, conform
@@ -17,7 +18,6 @@ from tallyhouse.sources.scratch import materialize, release
 ORDER_VERSIONS = StructType(list(ORDERS)).add("source_chunk", "integer")
 
 _VALUES = [name for name in ORDER_VERSIONS.names if name != "order_id"]
-_BEFORE_ANY_CHUNK = -(2**32)
 
 
 def originals(orders: DataFrame) -> DataFrame:
@@ -32,7 +32,8 @@ def offered_orders(chunks: DataFrame) -> DataFrame:
 
 def latest_orders(orders: DataFrame, chunks: DataFrame) -> DataFrame:
     """The latest version of every order, worked out afresh without a stored table."""
-    return _latest(originals(orders).unionByName(_chunk_versions(chunks)), "version").select("order_id", "version.*")
+    versions = originals(orders).unionByName(_chunk_versions(chunks))
+    return _latest(deal_by_key(versions, "order_id", versions.count()), "version").select("order_id", "version.*")
 
 
 def order_changes(known: DataFrame, chunks: DataFrame) -> DataFrame:
@@ -57,10 +58,10 @@ def _chunk_versions(chunks: DataFrame) -> DataFrame:
 
 
 def _latest(versions: DataFrame, name: str) -> DataFrame:
-    """Rows of one order and chunk are copies, so picking column by column picks one whole row."""
-    recency = F.coalesce("source_chunk", F.lit(_BEFORE_ANY_CHUNK))
-    values = F.struct(*(F.max_by(value, recency).alias(value) for value in _VALUES))
-    return versions.groupBy("order_id").agg(values.alias(name))
+    """Rows of one order and chunk are copies, so any row from an order's highest chunk will do."""
+    newest_first = Window.partitionBy("order_id").orderBy(F.desc_nulls_last("source_chunk"))
+    ranked = versions.withColumn("rank", F.row_number().over(newest_first))
+    return ranked.where("rank = 1").select("order_id", F.struct(*_VALUES).alias(name))
 
 
 class OrderTable:
