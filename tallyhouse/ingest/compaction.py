Hold one file's rows per task in compact_order_store

Symptom: compact_order_store spilled to disk while it wrote the months and again while it measured them.
Evidence: Files were hashed onto a fixed number of tasks, so on 80 million orders one task sorted 6.2 million rows (410 MB spilled in that stage). Counting distinct ids hashed whole input splits and then up to 10.3 million ids a task (886 MB).
Fix: Size both shuffles by the rows. Each file gets its own task, planned from one count per month, and copies of an order spread over their month's files. Distinct ids are counted from a sort, in tasks of about a million rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 922 -> 680 s, shuffle 2.35 -> 2.31 GB, spill 0.43 -> 0.00 GB, read 4.30 -> 4.69 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 919 -> 101 MB; at 6 GB of input CPU 3836 -> 2864 s, shuffle 14.68 -> 14.50 GB, spill 2.69 -> 0.00 GB, read 26.16 -> 28.76 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 1611 -> 738 MB; with hot keys, at 1 GB of input CPU 848 -> 622 s, shuffle 2.32 -> 2.28 GB, spill 0.46 -> 0.00 GB, read 4.26 -> 4.64 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 919 -> 101 MB.

@@ -1,12 +1,17 @@
 """Order rows by month, in few files of bounded length."""
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from itertools import accumulate
+from math import ceil
 from posixpath import join
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_label
+from tallyhouse.functions.dates import month_label, month_of
+from tallyhouse.operators.grouping import deal_by_key
 from tallyhouse.sources import folders
 from tallyhouse.sources.schemas import ORDERS
 from tallyhouse.sources.sinks import MAX_ROWS_PER_FILE, write_parquet
@@ -29,32 +34,62 @@ class MonthlyOrders(RestatedTable):
 
     def absorb(self, rows: DataFrame, deliveries: list[str]) -> None:
         """Add the ``rows`` of some deliveries, rewriting only the months into which they fall."""
-        touched = {part for (part,) in rows.select(self._part).distinct().collect()}
-        merged = self.read(touched).unionByName(rows).withColumn("part", self._part)
-        # The calendar bounds the number of months.
-        files = F.broadcast(merged.groupBy("part").agg(F.ceil(F.count("*") / _ROWS_PER_FILE).alias("files")))
-        file = F.pmod(F.xxhash64("order_id", F.spark_partition_id()), F.col("files"))
-        dealt = merged.join(files, "part").withColumn("file", file).repartition("part", "file").drop("file", "files")
+        arrived = self._rows_per_part(rows)
+        stored = self.read(arrived.keys())
+        merged = stored.unionByName(rows).withColumn("part", self._part)
+        dealt = _deal_to_files(merged, arrived + self._rows_per_part(stored))
         with folders.staging(self._spark, self._path) as staged:
             write_parquet(dealt, staged, "part")
             for name in deliveries:
                 folders.create(self._spark, join(staged, f"absorbed={name}"))
             folders.rename(self._spark, staged, self._folder(max(self.versions(), default=-1) + 1))
 
+    def _rows_per_part(self, rows: DataFrame) -> Counter[str]:
+        # The calendar bounds the number of months.
+        return Counter(dict(rows.groupBy(self._part).count().collect()))
+
+
+def _deal_to_files(rows: DataFrame, rows_per_part: Mapping[str, int]) -> DataFrame:
+    """Give each file a task of its own, since a task sorts all the rows that it writes."""
+    files = [ceil(count / _ROWS_PER_FILE) for count in rows_per_part.values()]
+    layout = pa.table({"part": list(rows_per_part), "files": files, "first_file": [0, *accumulate(files)][:-1]})
+    parts = F.broadcast(rows.sparkSession.createDataFrame(layout, "part string, files int, first_file int"))
+    # A row's place in the scan also spreads the copies of one order, and is the same for a retried task.
+    file = F.col("first_file") + F.pmod(F.hash(F.monotonically_increasing_id()), F.col("files"))
+    placed = rows.join(parts, "part").select(*rows.columns, file.alias("file"))
+    return placed.repartitionById(max(sum(files), 1), "file").drop("file")
+
 
 def measure_months(spark: SparkSession, paths: list[str], ignored: list[str]) -> DataFrame:
     """Per month, the rows and files that lie anywhere under ``paths``, except in the ``ignored`` folders."""
-    rows = spark.read.schema(ORDERS).parquet(*_without(spark, paths, ignored), recursiveFileLookup=True)
-    return rows.groupBy(month_label("order_date").alias("year_month")).agg(
+    stored = spark.read.schema(ORDERS).parquet(*_without(spark, paths, ignored), recursiveFileLookup=True)
+    rows = stored.select("*", "_metadata.file_path", month_of("order_date").alias("month"))
+    totals = rows.groupBy("month").agg(
         F.count("*").alias("row_count"),
-        F.count_distinct("order_id").alias("distinct_orders"),
         F.sum("quantity").alias("units_sold"),
         F.min("order_date").alias("first_order"),
         F.max("order_date").alias("last_order"),
-        F.count_distinct("_metadata.file_path").alias("data_files"),
+        F.count_distinct("file_path").alias("data_files"),
+    )
+    distinct = _distinct_orders(rows).withColumnRenamed("month", "of_month")
+    return totals.join(distinct, F.col("month").eqNullSafe(F.col("of_month"))).select(
+        month_label("month").alias("year_month"),
+        "row_count",
+        "distinct_orders",
+        "units_sold",
+        "first_order",
+        "last_order",
+        "data_files",
     )
 
 
+def _distinct_orders(rows: DataFrame) -> DataFrame:
+    """The different ids per month. Sorting them takes less memory than the hash tables of ``count_distinct``."""
+    ids = deal_by_key(rows.select("order_id", "month"), "order_id", rows.count())
+    numbered = ids.withColumn("copy", F.row_number().over(Window.partitionBy("order_id", "month").orderBy("month")))
+    return numbered.groupBy("month").agg(F.expr("count_if(copy = 1 AND order_id IS NOT NULL)").alias("distinct_orders"))
+
+
 def _without(spark: SparkSession, paths: list[str], ignored: list[str]) -> Iterator[str]:
     for path in paths:
         if any(other.startswith(f"{path}/") for other in ignored):
