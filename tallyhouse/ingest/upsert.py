@@ -10,7 +10,7 @@ from tallyhouse.ingest.append import quarantine_rejects
 from tallyhouse.ingest.chunks import accepted_rows
 from tallyhouse.operators.grouping import deal_by_key
 from tallyhouse.operators.membership import KeyFilter
-from tallyhouse.sources.corrected import CorrectedTable
+from tallyhouse.sources.corrected import CorrectedTable, corrected
 from tallyhouse.sources.schemas import ORDERS, conform
 from tallyhouse.sources.scratch import materialize, release
 
@@ -79,14 +79,34 @@ class OrderTable:
         """Store each existing order once, unless an earlier run has."""
         self.table.correct(0, originals(orders).distinct().withColumn("sign", F.lit(1)))
 
-    def merge(self, chunks: DataFrame) -> None:
-        """Merge all ``chunks`` in one step."""
+    def merge(self, chunks: DataFrame, known: DataFrame | None = None) -> None:
+        """Merge all ``chunks`` in one step. Pass the current rows of their orders as ``known`` to spare the search."""
         quarantine_rejects(chunks, self._folder)
-        changes = materialize(order_changes(self.table.read(near=KeyFilter(chunks, "order_id")), chunks))
+        if known is None:
+            known = self.table.read(near=KeyFilter(chunks, "order_id"))
+        changes = materialize(order_changes(known, chunks))
         if not changes.isEmpty():
             self.table.correct(self.table.next_version(), changes)
         release(changes)
 
+    def upsert(self, orders: DataFrame, chunks: DataFrame) -> DataFrame:
+        """Start from ``orders``, merge ``chunks`` and return the latest version of every order.
+
+        A run that stores the orders keeps the rows that its merge has found, so that its result need not search
+        for them again. A later run does not: the filter's strangers grow with the table, and it writes only changes.
+        """
+        if self.table.next_version() > 0:
+            self.merge(chunks)
+            return self.read()
+        self.start_from(orders)
+        named = KeyFilter(chunks, "order_id")
+        untouched, found = named.others(self.read()), materialize(self.table.read(near=named))
+        self.merge(chunks, found)
+        return untouched.unionByName(corrected(found, self.table.log.read(after=0)))
+
     def read(self) -> DataFrame:
         """The latest version of every order."""
+        if self.table.next_version() == 1 and self.table.log.has(0):
+            # Before the first change, nothing can have been taken back.
+            return self.table.log.read(0).drop("sign")
         return self.table.read()

@@ -46,9 +46,7 @@ def upsert_order_chunks(spark: SparkSession, folder: str, output: str | None = N
     """Merge the chunks into a stored table of the latest version of each order."""
     raw = RawFolder(spark, folder)
     table = OrderTable(spark, output_folder(spark, output))
-    table.start_from(raw.orders)
-    table.merge(raw.order_chunks)
-    return table.read()
+    return table.upsert(raw.orders, raw.order_chunks)
 
 
 def daily_sales_incremental_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -15,6 +15,11 @@ def difference(old: DataFrame, new: DataFrame) -> DataFrame:
     return _net(old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1))))
 
 
+def corrected(rows: DataFrame, signed: DataFrame) -> DataFrame:
+    """The distinct ``rows`` after the ``signed`` ones have been added or taken back."""
+    return _net(rows.withColumn("sign", F.lit(1)).unionByName(signed)).drop("sign")
+
+
 def _net(signed: DataFrame) -> DataFrame:
     return signed.groupBy(*signed.drop("sign").columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
 

@@ -135,9 +135,9 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 @contextmanager
 def measured(spark: SparkSession, folder: Path) -> Iterator[Counter]:
-    """Count the rows that the block has ``shuffled`` and ``written``, from an event log under ``folder``.
+    """Count the rows that the block has ``read``, ``shuffled`` and ``written``, from an event log under ``folder``.
 
-    ``bytes`` is the size of both, and ``fullest_task`` the most shuffled rows that one task has read.
+    ``bytes`` is the size of the last two, and ``fullest_task`` the most shuffled rows that one task has read.
     """
     context, jvm, events = spark.sparkContext._jsc.sc(), spark._jvm, Path(mkdtemp(dir=folder))
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -154,6 +154,7 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Counter]:
         log.stop()
     for line in (events / "events").read_text(encoding="utf-8").splitlines():
         if metrics := json.loads(line).get("Task Metrics"):
+            rows["read"] += metrics["Input Metrics"]["Records Read"]
             rows["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             rows["written"] += metrics["Output Metrics"]["Records Written"]
             rows["bytes"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
